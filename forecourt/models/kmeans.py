@@ -42,7 +42,10 @@ class Points:
         return vectors.select("features", "weight")
 
     def _fit(self, vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-        learner = KMeans(k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol="weight")
+        # The block solver, which MLlib would pick, fails when seeding finds fewer than k points.
+        learner = KMeans(
+            k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol="weight", solver="row"
+        )
         model = learner.setInitSteps(SEEDING_STEPS).fit(vectors)
         if len(model.clusterCenters()) < min(k, self.count):
             # A few far outliers can take all the draws of a seeding step and leave centres unused.

@@ -24,6 +24,8 @@ _ROW_NUMBER_BITS = 33
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this is the NUL character, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.cells import none_bad
@@ -46,6 +46,11 @@ def load_uploads(files: DataFrame, output: str, every: str | None = None) -> Run
     return start(judged, leads, step, every)
 
 
+def load_dropped_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load the lead files that dealers have dropped into ``folder`` since the last run."""
+    return load_uploads(uploads.watch_uploads(spark, folder), output).finish()
+
+
 def score(leads: DataFrame, model_path: str, output: str, every: str | None = None) -> RunningStream:
     """Append the saved model's score of each valid lead to ``scores``, other leads to ``quarantine``."""
     spark = leads.sparkSession

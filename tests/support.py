@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +17,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from forecourt.layout import LEADS, SALES
+from forecourt.plans.sql import with_terms
+from forecourt.sources import commits
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 _TIME = pa.timestamp("us", "UTC")
@@ -80,7 +85,9 @@ def deliver(folder: Path | str, name: str, rows: Iterable[Mapping] | pa.Table) -
     table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), SCHEMAS[name])
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
+    # Readers skip names that start with an underscore, so they never see the file half written.
+    pq.write_table(table, target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
@@ -140,3 +147,43 @@ def ranking_area(scores: Sequence[float], labels: Sequence[float]) -> float:
     negatives = np.sort(scores[~positive])
     below, not_above = (np.searchsorted(negatives, scores[positive], s) for s in ("left", "right"))
     return float((below + not_above).mean() / 2 / len(negatives))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in columns])
+
+
+def sq_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distance from every one of ``rows`` to every one of ``others``."""
+    return np.stack([((rows - other) ** 2).sum(1) for other in others], axis=1)
+
+
+def select(folder: str, query: str) -> pa.Table:
+    """The result of a DuckDB query that may use the shared terms."""
+    return run_sql(folder, with_terms(query))
+
+
+class Interrupted(Exception):
+    """Stands in for a job being stopped."""
+
+
+@contextlib.contextmanager
+def interrupt_at(path: str, committed: bool = False) -> Iterator[None]:
+    """Stop any job that has written the table ``path``, just before or just after it commits."""
+    create = commits.create_empty_file
+
+    def create_and_stop(spark, marker: str) -> None:
+        is_target = marker.startswith(f"{path}/_commits/")
+        if committed or not is_target:
+            create(spark, marker)
+        if is_target:
+            raise Interrupted(path)
+
+    with mock.patch.object(commits, "create_empty_file", create_and_stop):
+        yield
