@@ -75,17 +75,19 @@ def salted_join(
     *,
     spread_left: Column | str,
     spread_right: Column | str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An equi-join that divides the rows of hot values of ``on[0]`` among many tasks.
 
     ``spread_left`` must vary among the left rows of a key and be the same when a task is retried.
     Give ``spread_right`` if the right side can repeat keys too; a key that is hot on both sides
-    is then joined as a grid of blocks. That is only sound for an inner join.
+    is then joined as a grid of blocks. That is only sound for an inner join. The left side's
+    ``hot`` keys can be given if they are known, or cheaper to find on an earlier form of its rows.
     """
     if spread_right is not None and how != "inner":
         raise ValueError("only an inner join can be spread on both sides")
     keys = list(on)
-    hot_left = HotKeys.find(left, keys[0])
+    hot_left = HotKeys.find(left, keys[0]) if hot is None else hot
     hot_right = None if spread_right is None else HotKeys.find(right, keys[0])
     if hot_left:
         left = hot_left.scatter(left, spread_left, "_left_salt")
@@ -106,6 +108,7 @@ def lookup_join(
     *,
     spread: Column | str,
     max_rows: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join to a table that is usually small, on a key with few values such as a segment.
 
@@ -116,7 +119,7 @@ def lookup_join(
     if table.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return rows.join(F.broadcast(table), list(on), how)
     whole_row = F.struct(*table.columns) if how == "inner" else None
-    return salted_join(rows, table, on, how, spread_left=spread, spread_right=whole_row)
+    return salted_join(rows, table, on, how, spread_left=spread, spread_right=whole_row, hot=hot)
 
 
 def same_values(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:

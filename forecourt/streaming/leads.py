@@ -14,8 +14,8 @@ from forecourt.jobs.propensity import lead_scores
 from forecourt.layout import LEADS
 from forecourt.models.centres import Centres
 from forecourt.operators.encoding import to_features
-from forecourt.operators.skew import MAX_BROADCAST_ROWS
-from forecourt.session import cached, materialise
+from forecourt.operators.skew import HotKeys, lookup_join
+from forecourt.session import cached, shuffle_partitions
 from forecourt.sources import uploads
 from forecourt.sources.quarantine import with_bad_numbers
 from forecourt.sources.saved_models import load_model
@@ -37,8 +37,9 @@ def load_uploads(files: DataFrame, output: str, every: str | None = None) -> Run
     leads = StoredTable(files.sparkSession, f"{output}/leads", schema=features(judged).schema)
     quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
 
-    def step(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+    def step(arrived: DataFrame, batch: int) -> None:
+        # Uploads are tiny, and the tasks that read a handful each would write as many tiny files.
+        with cached(arrived.coalesce(shuffle_partitions(files.sparkSession))) as rows:
             rejected = rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
             append_once(quarantine, rejected, batch)
             leads.append(features(rows), batch)
@@ -86,11 +87,11 @@ def send_offers(
     leads: DataFrame, centres: Centres, offers: DataFrame, output: str, every: str | None = None
 ) -> RunningStream:
     """Append to ``sent_offers`` the ``offers`` of each lead's segment that its customer still lacks."""
-    offers = materialise(offers)
-    if offers.count() > MAX_BROADCAST_ROWS:
-        raise ValueError(f"a stream can send from a list of at most {MAX_BROADCAST_ROWS} offers")
-    customers = centres.place(leads, keep=()).where("customer_id IS NOT NULL")
-    due = customers.selectExpr("customer_id", "segment AS lead_segment").join(F.broadcast(offers), "lead_segment")
+    placed = centres.place(leads, keep=()).where("customer_id IS NOT NULL")
+    customers = placed.selectExpr("customer_id", "segment AS lead_segment")
+    # A stream cannot be sampled in advance, so any segment has to be taken for a hot one.
+    hot = HotKeys("lead_segment", dict.fromkeys(centres.points, shuffle_partitions(leads.sparkSession)))
+    due = lookup_join(customers, offers, ["lead_segment"], spread="customer_id", hot=hot)
     unsent = first_arrivals(due.drop("lead_segment"))
     table = StoredTable(leads.sparkSession, f"{output}/sent_offers", schema=unsent.schema)
     return start(unsent, table, table.append, every)
