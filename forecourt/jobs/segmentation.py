@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.splits import lead_held_out, sale_held_out
 from forecourt.layout import LEADS, sale_layout_of
 from forecourt.models.centres import Centres
-from forecourt.models.kmeans import Points
+from forecourt.models.kmeans import CAREFUL_STARTS, Points
 from forecourt.operators.affinity import held_out_catalog
 from forecourt.operators.encoding import to_features
 from forecourt.operators.labelling import weighted_buyers
@@ -28,9 +28,13 @@ def buyer_points(leads: DataFrame, sales: DataFrame, held_out: bool = False) ->
 
 
 def sale_points(sales: DataFrame) -> Points:
-    """The valid training sales, with all their number columns as features."""
+    """The valid training sales, with all their number columns as features.
+
+    Seeding ignores weights, and these points have very uneven ones, so a fit takes several starts.
+    """
     layout = sale_layout_of(sales.columns)
-    return Points(to_features(sales.where(~sale_held_out()), layout, keep=()), layout)
+    training = to_features(sales.where(~sale_held_out()), layout, keep=())
+    return Points(training, layout, starts=CAREFUL_STARTS)
 
 
 @dataclass(frozen=True)

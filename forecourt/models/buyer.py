@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.splits import lead_bucket, lead_held_out
 from forecourt.functions.sql_text import literal
 from forecourt.layout import LEADS
-from forecourt.models.inputs import arranged, with_vector
+from forecourt.models.inputs import training_vectors, with_vector
 from forecourt.operators.labelling import weighted_examples
 from forecourt.operators.metrics import BinaryMetrics
 from forecourt.session import materialise, side_by_side, small_table
@@ -42,7 +42,7 @@ def fit_classifier(examples: DataFrame, max_depth: int = MAX_DEPTH) -> GBTClassi
     learner = GBTClassifier(
         maxIter=BOOSTING_ROUNDS, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, weightCol="weight"
     )
-    return learner.fit(with_vector(arranged(training, count), LEADS.features))
+    return learner.fit(training_vectors(training, count, LEADS.features, "label", "weight"))
 
 
 def learn_buyers(leads: DataFrame, sales: DataFrame) -> GBTClassificationModel | None:

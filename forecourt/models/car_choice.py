@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.layout import LEADS, SALES
-from forecourt.models.inputs import arranged, with_vector
+from forecourt.models.inputs import training_vectors, with_vector
 from forecourt.operators.encoding import to_features, to_items
 from forecourt.operators.ordered import last_per_customer
 
@@ -30,11 +30,11 @@ def fit_choice_model(examples: DataFrame) -> RandomForestClassificationModel | N
         return None
     label = (F.array_position(F.lit(CAR_MODELS), F.col("bought_model")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(CAR_MODELS)}}
-    labelled = arranged(examples, count).select("*", label.alias("label", metadata=classes))
+    labelled = examples.select("*", label.alias("label", metadata=classes))
     learner = RandomForestClassifier(
         numTrees=20, maxDepth=6, featureSubsetStrategy="0.5", minInstancesPerNode=10, seed=1
     )
-    return learner.fit(with_vector(labelled, LEADS.features))
+    return learner.fit(training_vectors(labelled, count, LEADS.features, "label"))
 
 
 def with_choice(model: RandomForestClassificationModel | None, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import literal, quoted
+from forecourt.session import materialise
 
 MAX_ROWS_PER_PARTITION = 2_000_000
 ROWS_WORTH_A_TASK = 2_500
@@ -35,6 +36,11 @@ def arranged(rows: DataFrame, count: int) -> DataFrame:
     return shuffled.sortWithinPartitions("_order").drop("_order")
 
 
+def training_vectors(rows: DataFrame, count: int, features: Sequence[str], *keep: str) -> DataFrame:
+    """The ``arranged`` rows as ``features`` and ``keep``, computed once as MLlib reads them repeatedly."""
+    return materialise(with_vector(arranged(rows, count), features).select("features", *keep))
+
+
 @dataclass(frozen=True)
 class Standardiser:
     """Each feature's mean and sample standard deviation; a constant feature has deviation 0."""

@@ -8,17 +8,18 @@ any number of sales at list prices come down to a few hundred.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql_text import quoted
 from forecourt.layout import Layout
 from forecourt.models.centres import Centres
-from forecourt.models.inputs import arranged, with_vector
+from forecourt.models.inputs import arranged, training_vectors
 from forecourt.session import cached, materialise, side_by_side, small_table
 
 SEGMENTS = 7
@@ -26,56 +27,72 @@ SEED = 1
 MAX_ROUNDS = 20
 TOLERANCE = 1e-4
 SEEDING_STEPS = 2
+CAREFUL_STARTS = 5
 
 
 class Points:
-    """The distinct features of ``rows``, computed once. Rows count ``weight`` times each."""
+    """The distinct features of ``rows``, computed once. Rows count ``weight`` times each.
 
-    def __init__(self, rows: DataFrame, layout: Layout, weight: str | None = None) -> None:
+    A fit keeps the best of ``starts`` differently seeded tries.
+    """
+
+    def __init__(self, rows: DataFrame, layout: Layout, weight: str | None = None, starts: int = 1) -> None:
         total = F.sum(weight) if weight else F.count("*")
-        self.layout = layout
+        self.layout, self.starts = layout, starts
         self.rows = materialise(rows.groupBy(*layout.features).agg(total.alias("weight")))
         self.count = self.rows.count()
 
+    def _fit_all(self, trials: Sequence[tuple[int, int]]) -> list[KMeansModel]:
+        """A model for each pair of k and seed, fitted side by side."""
+        vectors = self._vectors
+
+        def fit(k: int, seed: int) -> KMeansModel:
+            # The block solver, which MLlib would pick, fails when seeding finds fewer than k points.
+            learner = KMeans(
+                k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol="weight", solver="row"
+            )
+            model = learner.setInitSteps(SEEDING_STEPS).fit(vectors)
+            if len(model.clusterCenters()) < min(k, self.count):
+                # A few far outliers can take all the draws of a seeding step and leave centres unused.
+                model = learner.setInitSteps(k + SEEDING_STEPS).fit(vectors)
+            return model
+
+        return side_by_side(self.rows.sparkSession, *[partial(fit, *trial) for trial in trials])
+
+    @cached_property
     def _vectors(self) -> DataFrame:
-        vectors = with_vector(arranged(self.rows, self.count), self.layout.features)
-        return vectors.select("features", "weight")
-
-    def _fit(self, vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-        # The block solver, which MLlib would pick, fails when seeding finds fewer than k points.
-        learner = KMeans(
-            k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol="weight", solver="row"
-        )
-        model = learner.setInitSteps(SEEDING_STEPS).fit(vectors)
-        if len(model.clusterCenters()) < min(k, self.count):
-            # A few far outliers can take all the draws of a seeding step and leave centres unused.
-            model = learner.setInitSteps(k + SEEDING_STEPS).fit(vectors)
-        return model
-
-    def fit(self, k: int = SEGMENTS, seed: int = SEED) -> KMeansModel | None:
+        return training_vectors(self.rows, self.count, self.layout.features, "weight")
+
+    def fit(self, k: int = SEGMENTS) -> KMeansModel | None:
         """``k`` centres, or one per point if there are fewer; None without points."""
-        return self._fit(self._vectors(), k, seed) if self.count else None
+        if not self.count:
+            return None
+        return min(self._fit_all([(k, SEED + n) for n in range(self.starts)]), key=_training_cost)
 
-    def fit_each(self, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
-        """A model for each of ``ks``, fitted side by side from one cached copy of the points."""
+    def fit_each(self, ks: Sequence[int]) -> dict[int, KMeansModel]:
+        """A model for each of the rising ``ks``.
+
+        One that is no better than a model with fewer centres has met a poor local optimum, and is
+        given further starts.
+        """
         if not self.count:
             return {}
-        with cached(self._vectors()) as vectors:
-            vectors.count()
-            fits = [partial(self._fit, vectors, k, seed) for k in ks]
-            return dict(zip(ks, side_by_side(self.rows.sparkSession, *fits)))
+        models = dict(zip(ks, self._fit_all([(k, SEED) for k in ks])))
+        costs = [_training_cost(model) for model in models.values()]
+        stuck = [k for at, k in enumerate(ks) if at and costs[at] >= min(costs[:at]) and costs[at] > 0]
+        retries = [(k, SEED + n) for k in stuck for n in range(1, CAREFUL_STARTS)]
+        for (k, _), model in zip(retries, self._fit_all(retries)):
+            models[k] = min(models[k], model, key=_training_cost)
+        return models
 
     def refine(self, centres: Centres) -> tuple[Centres, int]:
         """Run Lloyd's algorithm from ``centres``; return where they end up and the rounds run.
 
-        Segments keep their numbers, which MLlib cannot offer as it takes no starting centres. Each
-        round is one aggregation that returns a row per segment.
+        Segments keep their numbers, which MLlib cannot offer as it takes no starting centres.
         """
-        means = [F.expr(f"sum(weight * {quoted(x)}) / sum(weight)") for x in self.layout.features]
         with cached(arranged(self.rows, self.count)) as points:
             for rounds in range(1, MAX_ROUNDS + 1):
-                found = centres.assign(points).groupBy("segment").agg(*means).collect()
-                moved = {row[0]: tuple(row[1:]) for row in found}
+                moved = _segment_means(points, centres) if centres.points else {}
                 settled = all(math.dist(to, centres.points[s]) <= TOLERANCE for s, to in moved.items())
                 centres = Centres(self.layout, {**centres.points, **moved})
                 if settled:
@@ -97,6 +114,33 @@ class Points:
         return fit_by(centres.assign(self.rows), []).first().cost or 0.0
 
 
+def _training_cost(model: KMeansModel) -> float:
+    return model.summary.trainingCost
+
+
+def _segment_means(points: DataFrame, centres: Centres) -> dict[int, tuple[float, ...]]:
+    """The weighted mean of the points nearest to each centre that has any.
+
+    Each task sums up its points into one row per segment. It does so with NumPy because a query
+    with the centres in it would have to be compiled and warmed up anew in every round.
+    """
+    segments, features = sorted(centres.points), centres.layout.features
+    at = np.array([centres.points[segment] for segment in segments])
+    sums = ["weight", *[f"sum_{n}" for n in range(len(features))]]
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(sums), len(segments)))
+        for batch in batches:
+            columns, weight = [batch[name].to_numpy() for name in features], batch["weight"].to_numpy()
+            nearest = sum((column - at[:, [n]]) ** 2 for n, column in enumerate(columns)).argmin(0)
+            totals += [np.bincount(nearest, weight * column, len(segments)) for column in (1, *columns)]
+        yield pa.record_batch([segments, *totals], ["segment", *sums])
+
+    schema = ", ".join(["segment bigint", *[f"{name} double" for name in sums]])
+    found = points.mapInArrow(sum_up, schema).groupBy("segment").sum(*sums).collect()
+    return {segment: tuple(x / weight for x in xs) for segment, weight, *xs in found if weight}
+
+
 def fit_by(assigned: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``members`` and ``cost`` of each group of weighted rows that have been given a segment."""
     return assigned.groupBy(*groups).agg(

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from forecourt.layout import LEADS
-from forecourt.models.inputs import Standardiser, arranged, with_vector
+from forecourt.models.inputs import Standardiser, training_vectors
 from forecourt.session import small_table
 
 RIDGE_PENALTY = 0.005
@@ -27,9 +27,10 @@ def odds_ratios(examples: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFram
         scaled = Standardiser.fit(examples, LEADS.features, "weight").apply(examples)
         # MLlib halves its L2 penalty, and would otherwise apply it on a scale of its own.
         learner = LogisticRegression(
-            regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-14, maxIter=300
+            regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-9, maxIter=300
         )
-        model = learner.fit(with_vector(arranged(scaled, sum(labels.values())), LEADS.features))
+        count = sum(labels.values())
+        model = learner.fit(training_vectors(scaled, count, LEADS.features, "label", "weight"))
         terms = [*zip(LEADS.features, model.coefficients.toArray()), ("intercept", model.intercept)]
     ratios = [(term, math.exp(weight)) for term, weight in terms]
     return small_table(examples.sparkSession, ratios, "term string, odds_ratio double")

@@ -105,6 +105,8 @@ def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.orderBy("_split")).cast("bigint")
     splits = rows.select("_split").distinct().withColumn("_rank", rank)
     position = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    ranked = lookup_join(rows.withColumn("_position", position), splits, ["_split"], spread="_position")
-    row_seq = F.shiftleft("_rank", _ROW_NUMBER_BITS) + F.col("_position")
+    positioned = rows.withColumn("_position", position)
+    ranked = lookup_join(positioned, splits, ["_split"], "left", spread="_position")
+    resplit = F.raise_error("the files were split anew; set spark.sql.files.minPartitionNum")
+    row_seq = F.shiftleft(F.coalesce("_rank", resplit), _ROW_NUMBER_BITS) + F.col("_position")
     return ranked.select(row_seq.alias("row_seq"), *rows.columns[1:])
