@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
@@ -15,25 +16,36 @@ POINTS_PER_LEAF = 1_024
 QUERIES_PER_BLOCK = 2_048
 
 
+def as_matrix(block: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([block[name].to_numpy() for name in columns])
+
+
+def _even_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
+    """An axis and a cut near its mean that leaves ``least`` points on each side; widest axis first."""
+    for axis in np.argsort(-points.var(0), kind="stable"):
+        values, counts = np.unique(points[:, axis], return_counts=True)
+        below = counts.cumsum()[:-1]
+        cuts = values[:-1] / 2 + values[1:] / 2
+        cuts = cuts[(below >= least) & (len(points) - below >= least) & (cuts < values[1:])]
+        if len(cuts):
+            return int(axis), float(cuts[np.abs(cuts - points[:, axis].mean()).argmin()])
+    return None
+
+
 class Boxes:
-    """A k-d tree that cuts space into boxes with at most ``size`` of ``points``, copies aside."""
+    """A k-d tree that cuts space into boxes of ``least`` to ``most`` of ``points``, where it can."""
 
-    def __init__(self, points: np.ndarray, size: int) -> None:
+    def __init__(self, points: np.ndarray, least: int, most: int) -> None:
         self.splits: dict[int, tuple[int, float, int]] = {}
         pending = [(0, points)]
         while pending:
             box, inside = pending.pop()
-            if len(inside) <= size or not (varies := inside.min(0) < inside.max(0)).any():
-                continue
-            axis = int(np.where(varies, inside.var(0), -1.0).argmax())
-            column = inside[:, axis]
-            values = np.unique(column)
-            above = np.clip(np.searchsorted(values, column.mean(), "right"), 1, len(values) - 1)
-            middle = values[above - 1] / 2 + values[above] / 2
-            cut = middle if values[above - 1] <= middle < values[above] else values[above - 1]
-            low = 2 * len(self.splits) + 1
-            self.splits[box] = (axis, float(cut), low)
-            pending += [(low, inside[column <= cut]), (low + 1, inside[column > cut])]
+            if len(inside) > most and (split := _even_cut(inside, least)):
+                axis, cut = split
+                low = 2 * len(self.splits) + 1
+                self.splits[box] = (axis, cut, low)
+                is_low = inside[:, axis] <= cut
+                pending += [(low, inside[is_low]), (low + 1, inside[~is_low])]
 
     def reached(self, points: np.ndarray, sq_reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each box with the positions of the points that lie in it or nearer than their reach."""
@@ -66,20 +78,21 @@ def nearest_points(
     The furthest of them is at most ``slack`` times as far, squared, as it is among the nearest.
     """
     count = min(count, len(points))
-    boxes = Boxes(points, POINTS_PER_LEAF)
+    boxes = Boxes(points, count, POINTS_PER_LEAF)
     members = dict(boxes.homes(points))
     best = np.zeros((len(queries), count), dtype=np.int64)
     distances = np.full((len(queries), count), np.nan)
     home = np.empty(len(queries), dtype=np.int64)
 
     def search(box: int, asking: np.ndarray) -> None:
+        """Shortlist the box's points by a matrix product, then merge them in by true distance."""
         own = members[box]
         origin = points[own[0]]
         centred = points[own] - origin
         for start in range(0, len(asking), QUERIES_PER_BLOCK):
             rows = asking[start : start + QUERIES_PER_BLOCK]
             rough = (centred**2).sum(1) - 2 * (queries[rows] - origin) @ centred.T
-            found = own[rough.argpartition(min(count, len(own)) - 1)[:, :count]]
+            found = own[rough.argpartition(count - 1)[:, :count]]
             exact = ((queries[rows, None, :] - points[found]) ** 2).cumsum(2)[:, :, -1]
             found, exact = np.hstack([best[rows], found]), np.hstack([distances[rows], exact])
             order = np.lexsort((found, exact))[:, :count]
@@ -89,6 +102,6 @@ def nearest_points(
     for box, rows in boxes.homes(queries):
         home[rows] = box
         search(box, rows)
-    for box, rows in boxes.reached(queries, np.nan_to_num(distances[:, -1] / slack, nan=np.inf)):
+    for box, rows in boxes.reached(queries, distances[:, -1] / slack):
         search(box, rows[home[rows] != box])
     return best, distances

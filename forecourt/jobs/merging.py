@@ -122,7 +122,8 @@ def merge_labels(
 
     table = StoredTable(leads.sparkSession, f"{output}/labels", ["customer_id"])
     if not table.exists():
-        table.replace(seen(past_leads, past_sales).selectExpr("*", "IF(has_lead, label, NULL) AS label_before"))
+        past = seen(past_leads, past_sales)
+        table.replace(past.selectExpr("*", "IF(has_lead, label, NULL) AS label_before"))
     arrived = seen(leads, sales).selectExpr("*", "double(NULL) AS label_before")
     table.accumulate(arrived, [*flags, F.max("label_before").alias("label_before")])
     return table.read().where("has_lead").select("customer_id", "label_before", "label")
@@ -140,11 +141,14 @@ def merge_reach(past: DataFrame, feed: DataFrame, output: str) -> DataFrame:
 class OfferBook:
     """The stored ``customers``, ``catalog`` and ``offers`` of fixed lead and sale segments."""
 
-    def __init__(self, spark: SparkSession, output: str, lead_centres: Centres, sale_centres: Centres) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, lead_centres: Centres, sale_centres: Centres
+    ) -> None:
         self._spark = spark
         self._lead_centres, self._sale_centres = lead_centres, sale_centres
         self.customers = StoredTable(spark, f"{output}/customers", ["customer_id"])
-        self.catalog = StoredTable(spark, f"{output}/catalog", ["sale_segment", *sale_centres.layout.features])
+        entry = ["sale_segment", *sale_centres.layout.features]
+        self.catalog = StoredTable(spark, f"{output}/catalog", entry)
         self.offers = StoredTable(spark, f"{output}/offers")
         self.starting_offers = StoredTable(spark, f"{output}/starting_offers")
 

@@ -33,16 +33,22 @@ def split_examples(leads: DataFrame, sales: DataFrame) -> DataFrame:
     return materialise(weighted_examples(leads, sales).withColumn("held_out", lead_held_out()))
 
 
-def fit_classifier(examples: DataFrame, max_depth: int = MAX_DEPTH) -> GBTClassificationModel | None:
-    """Fit the model to the training side of ``split_examples``."""
+def _vectors(examples: DataFrame) -> DataFrame | None:
     training = examples.where("NOT held_out").select("lead_seq", "label", "weight", *LEADS.features)
     count = training.count()
-    if not count:
-        return None
+    return training_vectors(training, count, LEADS.features, "label", "weight") if count else None
+
+
+def _boost(vectors: DataFrame | None, max_depth: int) -> GBTClassificationModel | None:
     learner = GBTClassifier(
         maxIter=BOOSTING_ROUNDS, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, weightCol="weight"
     )
-    return learner.fit(training_vectors(training, count, LEADS.features, "label", "weight"))
+    return None if vectors is None else learner.fit(vectors)
+
+
+def fit_classifier(examples: DataFrame, max_depth: int = MAX_DEPTH) -> GBTClassificationModel | None:
+    """Fit the model to the training side of ``split_examples``."""
+    return _boost(_vectors(examples), max_depth)
 
 
 def learn_buyers(leads: DataFrame, sales: DataFrame) -> GBTClassificationModel | None:
@@ -95,10 +101,11 @@ def cross_validate_depths(
     )
     classes = {fold: counts for fold, *counts in sizes.collect()}
     trials = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in sorted(classes)]
+    preparations = [partial(_vectors, folded.where(F.col("fold") != fold)) for fold in classes]
+    other_folds = dict(zip(classes, side_by_side(spark, *preparations)))
 
     def score_fold(depth: int, fold: int) -> DataFrame:
-        model = fit_classifier(folded.where(F.col("fold") != fold), depth)
-        scored = with_scores(model, folded.where(F.col("fold") == fold))
+        scored = with_scores(_boost(other_folds[fold], depth), folded.where(F.col("fold") == fold))
         return scored.select(F.lit(depth).alias("max_depth"), "fold", "probability", "label", "weight")
 
     areas: dict[tuple[int, int], float] = {}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.neighbours import Boxes, nearest_points
+from forecourt.functions.neighbours import Boxes, as_matrix, nearest_points
 from forecourt.layout import LEADS, SALES
 from forecourt.operators.encoding import decode, to_features
 from forecourt.operators.ordered import last_per_customer, top_per_group
@@ -32,22 +32,26 @@ MAX_SAMPLE = 500_000
 MAX_BUYERS_PER_TASK = 1_000_000
 
 
-def _matrix(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([block[name].to_numpy() for name in LEADS.features])
-
-
 class _Cells:
-    """The buyers, divided among cells whose borders come from a bounded sample of them."""
+    """The buyers, divided among cells whose borders come from a bounded sample of them.
 
-    def __init__(self, buyers: DataFrame, buyers_per_cell: int) -> None:
-        total = max(buyers.count(), 1)
-        one_in = math.ceil(max(buyers_per_cell / SAMPLED_PER_CELL, total / MAX_SAMPLE))
-        sample = buyers.where(F.xxhash64("buyer_id") % one_in == 0).select("buyer_id", *LEADS.features)
-        self._boxes = Boxes(_matrix(sample.toArrow().sort_by("buyer_id")), SAMPLED_PER_CELL)
+    Every cell holds more than ``count`` buyers if there are that many, so a lead always finds
+    enough at home to limit its further search.
+    """
+
+    def __init__(self, buyers: DataFrame, count: int, buyers_per_cell: int) -> None:
+        one_in = math.ceil(max(buyers_per_cell / SAMPLED_PER_CELL, buyers.count() / MAX_SAMPLE))
+        sampled = buyers.where(F.xxhash64("buyer_id") % one_in == 0).select("buyer_id", *LEADS.features)
+        sample = as_matrix(sampled.toArrow().sort_by("buyer_id"), LEADS.features)
+        self._boxes = Boxes(sample, count + 1, SAMPLED_PER_CELL)
         # Once the sample is at its limit the cells grow, and are dealt out to several tasks each.
         self._shards = math.ceil(one_in * SAMPLED_PER_CELL / MAX_BUYERS_PER_TASK)
         shard = F.pmod(F.hash("buyer_id"), F.lit(self._shards))
-        self._buyers = materialise(self.in_reach(buyers.withColumn("reach", F.lit(0.0)))).withColumn("shard", shard)
+        self._buyers = self.at_home(buyers).withColumn("shard", shard)
+
+    def at_home(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``cell`` that they lie in, computed once."""
+        return materialise(self.in_reach(rows.withColumn("reach", F.lit(0.0))).drop("reach"))
 
     def in_reach(self, rows: DataFrame) -> DataFrame:
         """Each row once for the ``cell`` it lies in and for each cell nearer than its ``reach``."""
@@ -55,8 +59,7 @@ class _Cells:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                points = np.column_stack([batch[name].to_numpy() for name in features])
-                found = list(boxes.reached(points, batch["reach"].to_numpy()))
+                found = list(boxes.reached(as_matrix(batch, features), batch["reach"].to_numpy()))
                 if found:
                     cells = np.concatenate([np.full(len(at), cell) for cell, at in found])
                     taken = batch.take(np.concatenate([at for _, at in found]))
@@ -72,12 +75,8 @@ class _Cells:
             buyers = buyers.sort_by("buyer_id")
             found = distances = np.empty((len(leads), 0), dtype=np.int64)
             if len(leads) and len(buyers):
-                found, distances = nearest_points(
-                    np.column_stack([leads[name].to_numpy() for name in features]),
-                    np.column_stack([buyers[name].to_numpy() for name in features]),
-                    count + 1,
-                    slack,
-                )
+                queries, points = as_matrix(leads, features), as_matrix(buyers, features)
+                found, distances = nearest_points(queries, points, count + 1, slack)
             asking = np.repeat(np.arange(len(leads)), found.shape[1])
             matches = buyers.select(["buyer_id", *item]).take(found.ravel())
             matches = matches.append_column("customer_id", leads["customer_id"].take(asking))
@@ -112,13 +111,13 @@ def lookalike_buyers(
     buyers = buyers.drop("row_seq").withColumnRenamed("customer_id", "buyer_id")
     # Ties go to the lowest id, so of buyers with equal features only the first few can be chosen.
     eligible = top_per_group(buyers, LEADS.features, ["buyer_id"], count + 1).drop("place")
-    cells = _Cells(materialise(eligible), buyers_per_cell)
+    cells = _Cells(materialise(eligible), count, buyers_per_cell)
 
     def best(matches: DataFrame) -> DataFrame:
         return top_per_group(matches, ["customer_id"], ["sq_distance", "buyer_id"], count)
 
     leads = last_per_customer(to_features(new_leads, LEADS)).drop("row_seq")
-    at_home = materialise(cells.in_reach(leads.withColumn("reach", F.lit(0.0))))
+    at_home = cells.at_home(leads)
     first = materialise(best(cells.search(at_home, count, slack)))
 
     bounds = first.where(F.col("place") == count).select("customer_id", "sq_distance")

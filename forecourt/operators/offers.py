@@ -145,13 +145,17 @@ class OfferTrial:
         """
         offers = materialise(offers.select("lead_segment", *SALES.features))
         segments = F.col("all_segments" if pooled else "last_segment").alias("segments")
+        # As text, an item is a single join key in which null equals null.
         item = F.to_json(F.struct(*SALES.features)).alias("item")
         purchases = self._purchases.select("customer_id", segments, item)
         on_offer = offers.groupBy(item).agg(F.collect_set("lead_segment").alias("offered_in"))
         cohorts = materialise(
             lookup_join(purchases, on_offer, ["item"], "left", spread="customer_id")
             .groupBy("customer_id", "segments")
-            .agg(F.expr("count(*) AS purchases"), F.expr("count_if(arrays_overlap(segments, offered_in)) AS hits"))
+            .agg(
+                F.expr("count(*) AS purchases"),
+                F.expr("count_if(arrays_overlap(segments, offered_in)) AS hits"),
+            )
             .groupBy("segments")
             .agg(
                 F.expr("count(*) AS customers"),

@@ -41,7 +41,8 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
     rows = rows.withColumn("passed", F.lit(0))
     for bit in reversed(range(SCORE_BORDERS.bit_length())):
         further = f"passed + {1 << bit}"
-        rows = rows.withColumn("passed", F.expr(f"IF(get(borders, {further} - 1) <= score, {further}, passed)"))
+        step = f"IF(get(borders, {further} - 1) <= score, {further}, passed)"
+        rows = rows.withColumn("passed", F.expr(step))
     ranged = rows.withColumn("range", F.expr("2 * passed - IF(get(borders, passed - 1) = score, 1, 0)"))
 
     areas = BinaryMetrics(ranged, [by], "range").areas()
@@ -85,7 +86,7 @@ def heavy_buyers(sales: DataFrame, one_in: int = HEAVY_SHARE) -> DataFrame:
 
 def reach_sketches(sales: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the buyers of each model and colour among valid sales."""
-    items = to_items(sales, keep=()).where("customer_id IS NOT NULL")
+    items = to_items(sales, keep=()).where("customer_id IS NOT NULL").coalesce(MAX_PARTIAL_SUMMARIES)
     grouped = items.fillna("(unknown)", ["model", "colour"]).groupBy("model", "colour")
     return grouped.agg(F.hll_sketch_agg("customer_id", REACH_PRECISION).alias("sketch"))
 

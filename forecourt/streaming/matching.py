@@ -11,7 +11,7 @@ from forecourt.operators.labelling import label_scores, sale_counts
 from forecourt.operators.metrics import confusion_counts, with_confusion_rates
 from forecourt.operators.outcomes import CONVERSION_MICROS, conversions, timeline
 from forecourt.operators.skew import salted_join
-from forecourt.session import cached, materialise
+from forecourt.session import materialise
 from forecourt.sources.stored import StoredTable
 from forecourt.streaming.runner import RunningStream, append_once, start
 
@@ -40,7 +40,9 @@ def track_links(
     return start(latest, links, step, every)
 
 
-def track_conversions(leads: DataFrame, sales: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def track_conversions(
+    leads: DataFrame, sales: DataFrame, output: str, every: str | None = None
+) -> RunningStream:
     """Keep in ``conversions`` each lead's first sale within thirty days, whichever arrives first.
 
     A join of the two streams would hold all history as state and pair every lead of a customer with
@@ -55,17 +57,23 @@ def track_conversions(leads: DataFrame, sales: DataFrame, output: str, every: st
 
     def step(rows: DataFrame, batch: int) -> None:
         append_once(events, rows.distinct(), batch)
-        with cached(rows.groupBy("customer_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))) as touched:
-            first, last = touched.selectExpr("coalesce(min(first), 0)", "coalesce(max(last), 0)").first()
-            nearby = events.read().where(F.col("at").between(first - CONVERSION_MICROS, last + CONVERSION_MICROS))
-            event = F.struct("lead_seq", "sale_seq")
-            history = salted_join(nearby, touched, ["customer_id"], "left_semi", spread_left=event)
-            converted.upsert(conversions(materialise(history)), batch)
+        first, last = rows.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
+        is_nearby = F.col("at").between(first - CONVERSION_MICROS, last + CONVERSION_MICROS)
+        history = salted_join(
+            events.read().where(is_nearby),
+            rows.select("customer_id").distinct(),
+            ["customer_id"],
+            "left_semi",
+            spread_left=F.struct("lead_seq", "sale_seq"),
+        )
+        converted.upsert(conversions(materialise(history)), batch)
 
     return start(arriving, converted, step, every)
 
 
-def track_confusion(scores: DataFrame, sales: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def track_confusion(
+    scores: DataFrame, sales: DataFrame, output: str, every: str | None = None
+) -> RunningStream:
     """Keep each scorer's running ``confusion`` counts against the buyers in the fixed ``sales``."""
     buyers = materialise(sale_counts(sales).select("customer_id"))
     schema = "scorer string, tp bigint, fp bigint, fn bigint, tn bigint"

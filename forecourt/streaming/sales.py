@@ -13,7 +13,9 @@ from forecourt.sources.stored import StoredTable
 from forecourt.streaming.runner import RunningStream, first_arrivals, start
 
 
-def track_customers(sales: DataFrame, centres: Centres, output: str, every: str | None = None) -> RunningStream:
+def track_customers(
+    sales: DataFrame, centres: Centres, output: str, every: str | None = None
+) -> RunningStream:
     """Keep the segment and item of each customer's last sale in ``customer_segments``."""
     last = last_per_customer(to_features(sales, centres.layout))
     current = decode(centres.assign(last), centres.layout).select(

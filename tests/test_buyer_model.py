@@ -97,7 +97,8 @@ def test_new_leads_are_scored_or_quarantined(spark, medium, new_leads, output):
 
 
 def test_losses_are_those_of_the_first_trees(spark, medium, nodes, examples):
-    losses = {(row.rounds, row.held_out): row[2:] for row in scoring.boosting_round_losses(spark, medium).collect()}
+    rows = scoring.boosting_round_losses(spark, medium).collect()
+    losses = {(row.rounds, row.held_out): row[2:] for row in rows}
     assert len(losses) == 20
     for held_out in (False, True):
         side = examples.filter(pc.field("held_out") == held_out)
@@ -246,7 +247,9 @@ def test_predicted_cars_beat_the_commonest_choice(spark):
 
 
 def test_one_buyer_is_enough_to_learn_from(spark, tmp_path):
-    folder = write_tables(tmp_path, past_leads=[lead(1, "1")], past_sales=[sale(1, "1")], new_leads=[lead(1, "n")])
+    folder = write_tables(
+        tmp_path, past_leads=[lead(1, "1")], past_sales=[sale(1, "1")], new_leads=[lead(1, "n")]
+    )
     assert tuples(scoring.predict_car_model(spark, folder)) == [("new_leads", "n", None, "sports", 1.0)]
     assert tuples(scoring.score_new_leads(spark, folder), "prediction") == [(1.0,)]
     assert scoring.buyer_odds_ratios(spark, folder).isEmpty()

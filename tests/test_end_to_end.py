@@ -100,7 +100,8 @@ def test_the_command_line_stores_the_result_of_a_plan(spark, awkward, output, ca
 
 
 def test_the_command_line_runs_a_file_job(spark, small, tmp_path, output):
-    cli.main(["load_sales", "--input", as_csv(spark, small, tmp_path), "--output", output, "--no-line-breaks"])
+    files = as_csv(spark, small, tmp_path)
+    cli.main(["load_sales", "--input", files, "--output", output, "--no-line-breaks"])
     assert_same_rows(stored(spark, output, "sales"), select(small, "FROM encoded_sales"))
 
 

@@ -22,13 +22,15 @@ def assert_within_slack(found, folder, slack):
     distances = sq_distances(matrix(leads, LEADS.features), matrix(buyers, LEADS.features))
     distances[lead_ids[:, None] == buyer_ids] = np.inf
 
-    found = found.toArrow().sort_by([(name, "ascending") for name in ("customer_id", "sq_distance", "buyer_id")])
+    order = [(name, "ascending") for name in ("customer_id", "sq_distance", "buyer_id")]
+    found = found.toArrow().sort_by(order)
     assert found["customer_id"].to_pylist() == np.repeat(lead_ids, 5).tolist()
     assert found["place"].to_pylist() == [1, 2, 3, 4, 5] * len(leads)
     position = {buyer: at for at, buyer in enumerate(buyer_ids)}
     chosen = np.array([position[buyer] for buyer in found["buyer_id"].to_pylist()]).reshape(-1, 5)
     assert all(len(set(five)) == 5 for five in chosen)
-    assert found.select(SALES.features).to_pylist() == buyers.select(SALES.features).take(chosen.ravel()).to_pylist()
+    items = buyers.select(SALES.features).take(chosen.ravel())
+    assert found.select(SALES.features).to_pylist() == items.to_pylist()
     reported = found["sq_distance"].to_numpy().reshape(-1, 5)
     np.testing.assert_allclose(reported, np.take_along_axis(distances, chosen, 1))
     assert (reported[:, 4] <= slack * np.sort(distances)[:, 4] * (1 + 1e-9)).all()

@@ -21,7 +21,8 @@ def links(spark):
 @pytest.fixture(scope="module")
 def catalog(spark):
     rows = [(0, *SPORTS, 1), (0, *SALOON, 2), (1, *ELECTRIC, 5), (2, "sports", "white", 15e3, 4)]
-    return small_table(spark, rows, "sale_segment bigint, model string, colour string, price double, last_seq bigint")
+    schema = "sale_segment bigint, model string, colour string, price double, last_seq bigint"
+    return small_table(spark, rows, schema)
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,8 @@ def buyer_rows(folder, held_out=False):
 
 
 def sale_rows(folder):
-    query = "FROM sale_vectors JOIN sides USING (source, row_seq) WHERE source = 'past_sales' AND NOT held_out"
+    query = """FROM sale_vectors JOIN sides USING (source, row_seq)
+    WHERE source = 'past_sales' AND NOT held_out"""
     return matrix(select(folder, query), SALES.features)
 
 
@@ -67,7 +68,8 @@ def test_buyer_segments_fit_well_and_are_stored(spark, request, output, tables):
     assert sum(report["cost"].to_pylist()) < cost_around_mean(rows) / 20
 
     centres = matrix(report, LEADS.features)
-    np.testing.assert_array_equal(load_model(spark, KMeansModel, f"{output}/lead_model").clusterCenters(), centres)
+    saved = load_model(spark, KMeansModel, f"{output}/lead_model")
+    np.testing.assert_array_equal(saved.clusterCenters(), centres)
     placed = StoredTable(spark, f"{output}/held_out_buyers").read().groupBy("segment").sum("sale_rows")
     expected = np.unique(sq_distances(buyer_rows(folder, True), centres).argmin(1), return_counts=True)
     assert tuples(placed) == list(zip(*expected))
@@ -138,12 +140,15 @@ def test_refining_equals_lloyds_algorithm_on_all_rows(spark, request, tables, pl
 def test_more_segments_cost_less(spark, small):
     sweep = {row.k: row for row in segmentation.segment_count_sweep(spark, small).collect()}
     training, held_out = buyer_rows(small), buyer_rows(small, True)
-    assert {k: row[1:4] for k, row in sweep.items()} == {k: (k, len(training), len(held_out)) for k in range(2, 13)}
-    assert all(row.training_cost < cost_around_mean(training) / (20 if k >= 7 else 1) for k, row in sweep.items())
+    assert sorted(sweep) == list(range(2, 13))
+    for k, row in sweep.items():
+        assert row[1:4] == (k, len(training), len(held_out))
+        assert row.training_cost < cost_around_mean(training) / (20 if k >= 7 else 1)
     assert sweep[12].training_cost < sweep[7].training_cost
 
     seven = matrix(segmentation.fit_lead_segments(spark, small).toArrow(), LEADS.features)
-    assert sweep[7][4:] == pytest.approx([sq_distances(side, seven).min(1).sum() for side in (training, held_out)])
+    costs = [sq_distances(side, seven).min(1).sum() for side in (training, held_out)]
+    assert sweep[7][4:] == pytest.approx(costs)
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
@@ -170,7 +175,9 @@ def test_scaled_segments_fit_the_standardised_buyers(spark, request, tables):
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_silhouettes_equal_those_from_all_pairs(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    leads = select(folder, "SELECT v.*, segment FROM lead_vectors v JOIN nearest_presets USING (source, row_seq) WHERE source = 'past_leads'")
+    leads = select(
+        folder, "FROM lead_vectors JOIN nearest_presets USING (source, row_seq) WHERE source = 'past_leads'"
+    )
     features, segments = matrix(leads, LEADS.features), leads["segment"].to_numpy()
     distances, expected = sq_distances(features, features), []
     for segment in sorted(set(segments)):

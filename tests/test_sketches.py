@@ -49,7 +49,7 @@ def test_cut_points_are_values_of_nearly_the_right_rank(spark, request, tables):
 
 
 def test_heavy_buyers_are_found_among_many_light_ones(spark):
-    buyer = "CASE WHEN id % 1000 = 0 THEN 'just' WHEN id % 1000 = 1 AND id > 1 THEN 'nearly' ELSE string(id) END"
+    buyer = "IF(id % 1000 = 0, 'just', IF(id % 1000 = 1 AND id > 1, 'nearly', string(id)))"
     sales = spark.range(200_000).selectExpr(f"{buyer} AS customer_id")
     assert tuples(heavy_buyers(sales)) == [("just", 200, 200_000)]
 

@@ -55,7 +55,8 @@ def run_in_three_deliveries(spark, plan, folder, output, table_name, after_each=
         for name, rows in feeds.items():
             deliver(folder, name, rows[part::3])
         if part == 1:
-            with interrupt_at(f"{output}/{table_name}"), pytest.raises(StreamingQueryException, match="Interrupted"):
+            stopped = pytest.raises(StreamingQueryException, match="Interrupted")
+            with interrupt_at(f"{output}/{table_name}"), stopped:
                 plan(spark, str(folder), output)
         else:
             result = plan(spark, str(folder), output)
@@ -113,14 +114,15 @@ def test_centres_follow_the_sales_batch_by_batch(spark, tmp_path, output):
     def note_arrivals():
         arrived.append(select(str(tmp_path), "FROM sale_vectors WHERE source = 'new_sales'"))
 
-    result = run_in_three_deliveries(spark, live.stream_sale_centres, tmp_path, output, "centres", note_arrivals)
+    plan = live.stream_sale_centres
+    result = run_in_three_deliveries(spark, plan, tmp_path, output, "centres", note_arrivals)
 
     centres = matrix(read_table(str(tmp_path), "sale_presets"), SALES.features)
     joined = {}
     for sales in arrived:
         points = matrix(sales, SALES.features)
-        nearest = sq_distances(points, centres).argmin(1)
-        segments = np.array([joined.setdefault(seq, at) for seq, at in zip(sales["row_seq"].to_pylist(), nearest)])
+        nearest = zip(sales["row_seq"].to_pylist(), sq_distances(points, centres).argmin(1))
+        segments = np.array([joined.setdefault(seq, segment) for seq, segment in nearest])
         for segment in set(segments):
             centres[segment] = points[segments == segment].mean(0)
     result = result.toArrow().sort_by("segment")
@@ -156,7 +158,8 @@ def test_dropped_files_are_loaded_exactly_once(spark, table, tmp_path, output):
     assert_same_rows(loaded, to_features(lines, LEADS, ["file_name", "line_no"]))
     rejected = tuples(StoredTable(spark, f"{output}/quarantine").read(), "reason", "file_name", "line_no")
     assert len(rejected) == len(set(rejected))
-    assert {row[0] for row in rejected} == {"bad_header", "bad_number", "broken_quotes", "empty", "wrong_width"}
+    reasons = {row[0] for row in rejected}
+    assert reasons == {"bad_header", "bad_number", "broken_quotes", "empty", "wrong_width"}
 
 
 def test_scoring_switches_only_to_a_better_version(spark, tmp_path, output):
