@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql_text import literal, quoted
 
 
-def _sq_distance(features: Sequence[str], point: Sequence[float]) -> str:
-    gaps = [f"({quoted(name)} - {literal(at)})" for name, at in zip(features, point, strict=True)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 def sq_distance(features: Sequence[str], point: Sequence[float]) -> Column:
-    return F.expr(_sq_distance(features, point))
+    squares = [f"pow({quoted(name)} - {literal(at)}, 2D)" for name, at in zip(features, point, strict=True)]
+    distance = F.expr(" + ".join(squares))
+    # Spark computes an expression that occurs twice only once, in a method of its own. Inline, the
+    # distances to seven centres make a method too long for the JVM to compile.
+    return F.greatest(distance, distance)
 
 
 def nearest(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
     """A struct of ``sq_distance`` and ``segment`` for the nearest centre; ties go to the lowest."""
-    candidates = ", ".join(
-        f"named_struct('sq_distance', {_sq_distance(features, point)}, 'segment', {segment}L)"
+    candidates = [
+        F.struct(sq_distance(features, point).alias("sq_distance"), F.expr(f"{segment}L AS segment"))
         for segment, point in centres.items()
-    )
-    return F.expr(f"least({candidates})" if len(centres) > 1 else candidates)
+    ]
+    return F.least(*candidates) if len(candidates) > 1 else candidates[0]

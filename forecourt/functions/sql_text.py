@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x1f'\\$]")
 
@@ -26,6 +26,11 @@ def literal(value: str | float) -> str:
     return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
+def array_literal(values: Iterable[str | float]) -> str:
+    """Strings or doubles as an SQL array."""
+    return "array(" + ", ".join(map(literal, values)) + ")"
+
+
 def map_literal(entries: Mapping) -> str:
     """A dictionary of strings and doubles as an SQL map."""
     return "map(" + ", ".join(f"{literal(k)}, {literal(v)}" for k, v in entries.items()) + ")"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from forecourt.layout import Layout
 from forecourt.models.centres import Centres
 from forecourt.models.inputs import arranged, training_vectors
+from forecourt.operators.encoding import stack
 from forecourt.session import cached, materialise, side_by_side, small_table
 
 SEGMENTS = 7
@@ -109,10 +110,6 @@ class Points:
     def total_weight(self) -> int:
         return self.rows.agg(F.sum("weight")).first()[0] or 0
 
-    def cost(self, centres: Centres) -> float:
-        """The within-set sum of squared errors."""
-        return fit_by(centres.assign(self.rows), []).first().cost or 0.0
-
 
 def _training_cost(model: KMeansModel) -> float:
     return model.summary.trainingCost
@@ -151,11 +148,13 @@ def fit_by(assigned: DataFrame, groups: Sequence[str]) -> DataFrame:
 def sweep_segment_counts(training: Points, held_out: Points, ks: Sequence[int]) -> DataFrame:
     """The cost on both sides of a model for each of ``ks``, to show where more segments stop paying."""
     spark = training.rows.sparkSession
-    sizes = training.total_weight(), held_out.total_weight()
+    both = stack({"training": training.rows, "held_out": held_out.rows})
 
     def judge(k: int, model: KMeansModel) -> tuple:
         centres = Centres.from_model(model, training.layout)
-        return k, len(centres.points), *sizes, training.cost(centres), held_out.cost(centres)
+        fits = {side: fit for side, *fit in fit_by(centres.assign(both), ["source"]).collect()}
+        sizes, costs = zip(*[fits.get(side, (0, 0.0)) for side in ("training", "held_out")])
+        return k, len(centres.points), *sizes, *costs
 
     judged = side_by_side(spark, *[partial(judge, *fit) for fit in training.fit_each(ks).items()])
     return small_table(

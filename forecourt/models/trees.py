@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.functions.labels import decoded_attribute
-from forecourt.functions.sql_text import literal
+from forecourt.functions.sql_text import array_literal, literal
 from forecourt.layout import LEADS
 from forecourt.models.inputs import with_vector
 from forecourt.operators.encoding import computed_once
@@ -82,19 +82,27 @@ def importance_table(
     return small_table(spark, rows, "feature string, splits int, importance double, place int")
 
 
-def _credits_by_leaf(tree: Sequence[Node]) -> list[Counter]:
-    """For each leaf, how much the splits on each feature moved the log-odds on the way to it."""
+def _credits_by_leaf(tree: Sequence[Node]) -> str:
+    """An SQL array that tells, by leaf and feature, how the path to the leaf moved the log-odds."""
     by_number = {node.number: node for node in tree}
     leaves = []
     for node in tree:
         if node.feature is None:
-            credits = Counter()
+            credit = dict.fromkeys(LEADS.features, 0.0)
             while node.number != ROOT:
                 parent = by_number[node.number // 2]
-                credits[parent.feature] += 2 * (node.value - parent.value)
+                credit[parent.feature] += 2 * (node.value - parent.value)
                 node = parent
-            leaves.append(credits)
-    return leaves
+            leaves.append(array_literal(credit.values()))
+    return f"array({', '.join(leaves)})"
+
+
+def _with_leaves(model: GBTClassificationModel | None, leads: DataFrame) -> DataFrame:
+    """Add ``leaves``: which leaf, counted from the left, the lead reaches in each tree."""
+    if model is None:
+        return leads.limit(0)
+    routed = model.transform(with_vector(leads, LEADS.features), {model.leafCol: "leaves"})
+    return routed.select(*leads.columns, vector_to_array("leaves").alias("leaves"))
 
 
 def explain_scores(
@@ -106,55 +114,40 @@ def explain_scores(
     that the step tested. A lead's ``contribution`` values and ``base_log_odds`` thus add up to the
     log-odds of its ``probability``. ``place`` ranks the lead's features by the size of their effect.
     """
-    trees = [[n for n in nodes if n.tree == root.tree] for root in nodes if root.number == ROOT]
-    credits = [_credits_by_leaf(tree) for tree in trees]
+    trees = [list(own) for _, own in groupby(nodes, key=lambda node: node.tree)]
     base = literal(sum(2 * tree[0].value for tree in trees))
-
-    def contribution(feature: str) -> str:
-        lookups = [
-            f"array({', '.join(literal(leaf[feature]) for leaf in leaves)})[leaf_{tree}]"
-            for tree, leaves in enumerate(credits)
-            if any(feature in leaf for leaf in leaves)
-        ]
-        return " + ".join(["0D", *lookups])
-
-    effects = ", ".join(
-        f"struct({literal(name)} AS feature, {name} AS value, {contribution(name)} AS contribution)"
-        for name in LEADS.features
+    credits = {f"credit_{n}": f"{_credits_by_leaf(tree)}[int(leaves[{n}])]" for n, tree in enumerate(trees)}
+    credited = _with_leaves(model, leads).selectExpr(
+        "row_seq",
+        "customer_id",
+        f"array({', '.join(LEADS.features)}) AS attributes",
+        *[f"{credit} AS {name}" for name, credit in credits.items()],
     )
+    over_trees = " + ".join(["0D", *[f"{name}[at]" for name in credits]])
     ranked = (
-        f"sort_array(transform(filter(array({effects}), e -> e.contribution <> 0),"
-        " e -> struct(-abs(e.contribution) AS weakness, e.feature, e.value, e.contribution)))"
-    )
-    log_odds = f"aggregate(effects, {base}, (total, e) -> total + e.contribution)"
-    explained = (
-        _with_leaves(model, leads)
-        .selectExpr("row_seq", "customer_id", f"{ranked} AS effects")
-        .selectExpr("*", f"1 / (1 + exp(-{log_odds})) AS probability", f"{base} AS base_log_odds")
+        computed_once(credited)
+        .selectExpr("*", f"transform(attributes, (value, at) -> {over_trees}) AS effects")
+        .drop(*credits)
+        .selectExpr(
+            "*",
+            f"1 / (1 + exp(-aggregate(effects, {base}, (total, effect) -> total + effect))) AS probability",
+            "sort_array(transform(effects, (effect, at) -> struct(-abs(effect), at AS at))).at AS ranking",
+        )
     )
     return (
-        explained.selectExpr("*", "posexplode(effects) AS (at, effect)")
-        .selectExpr("*", "at + 1 AS place", "effect.*")
-        .withColumn("label_text", decoded_attribute("feature", "value", LEADS.codes))
-        .select(
+        computed_once(ranked)
+        .selectExpr("*", "posexplode(ranking) AS (stronger, at)")
+        .selectExpr(
             "row_seq",
             "customer_id",
             "probability",
-            "base_log_odds",
-            "place",
-            "feature",
-            "value",
-            "label_text",
-            "contribution",
-            F.expr("IF(contribution > 0, 'raised', 'lowered') AS direction"),
+            f"{base} AS base_log_odds",
+            "stronger + 1 AS place",
+            f"{array_literal(LEADS.features)}[at] AS feature",
+            "attributes[at] AS value",
+            "effects[at] AS contribution",
+            "IF(effects[at] > 0, 'raised', 'lowered') AS direction",
         )
+        .where("contribution <> 0")
+        .withColumn("label_text", decoded_attribute("feature", "value", LEADS.codes))
     )
-
-
-def _with_leaves(model: GBTClassificationModel | None, leads: DataFrame) -> DataFrame:
-    """Add ``leaf_<tree>``: which leaf, counted from the left, the lead reaches in each tree."""
-    if model is None:
-        return leads.limit(0)
-    routed = model.transform(with_vector(leads, LEADS.features), {model.leafCol: "leaves"})
-    routed = computed_once(routed.select(*leads.columns, vector_to_array("leaves").alias("leaves")))
-    return routed.selectExpr("*", *[f"int(leaves[{t}]) AS leaf_{t}" for t in range(model.getNumTrees)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.cells import customer_id
-from forecourt.functions.sql_text import literal
+from forecourt.functions.sql_text import array_literal, literal
 from forecourt.layout import Layout
 from forecourt.operators.encoding import to_items
 from forecourt.operators.metrics import BinaryMetrics
@@ -17,6 +17,7 @@ from forecourt.session import materialise
 MAX_PARTIAL_SUMMARIES = 8_192
 
 SCORE_BORDERS = 999
+BORDER_ACCURACY = 10_000
 QUANTILE_ACCURACY = 1_000
 HEAVY_SHARE = 1_000
 
@@ -32,8 +33,8 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
     of both areas however rare the positives are and however heavy the ties.
     """
     pairs = materialise(pairs.select(by, "score", "label"))
-    shares = ", ".join(literal(step / (SCORE_BORDERS - 1)) for step in range(SCORE_BORDERS))
-    quantiles = F.expr(f"array_distinct(percentile_approx(score, array({shares}), 10000)) AS borders")
+    shares = array_literal(step / (SCORE_BORDERS - 1) for step in range(SCORE_BORDERS))
+    quantiles = F.expr(f"array_distinct(percentile_approx(score, {shares}, {BORDER_ACCURACY})) AS borders")
     borders = pairs.where("label = 1").coalesce(MAX_PARTIAL_SUMMARIES).groupBy(by).agg(quantiles)
     rows = lookup_join(pairs, borders, [by], "left", spread=F.spark_partition_id(), max_rows=2_000)
 
@@ -52,11 +53,11 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
 
 def approx_quantiles(rows: DataFrame, layout: Layout, bands: int) -> DataFrame:
     """The values that cut each feature into equal ``bands``, to within a thousandth of the rows."""
-    shares = ", ".join(literal(cut / bands) for cut in range(1, bands))
+    shares = array_literal(cut / bands for cut in range(1, bands))
     values = rows.select(F.posexplode(F.array(*layout.features)).alias("position", "value"))
     sketched = values.coalesce(MAX_PARTIAL_SUMMARIES).groupBy("position").agg(
         F.count("*").alias("rows"),
-        F.expr(f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY}) AS cuts"),
+        F.expr(f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY}) AS cuts"),
     )
     return sketched.select("*", F.posexplode("cuts").alias("at", "cut_value")).select(
         F.get(F.lit(layout.features), "position").alias("feature"),

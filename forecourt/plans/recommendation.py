@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs.merging import OfferBook
+from forecourt.jobs.offer_book import OfferBook
 from forecourt.operators import affinity, lookalikes, offers
 from forecourt.session import materialise, output_folder, side_by_side
 from forecourt.sources.tables import Tables

@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, which dozens of segments can give rise to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,23 +28,24 @@ RESPONDED = float(LEADS.codes["campaign_response"]["yes"])
 def load_uploads(files: DataFrame, output: str, every: str | None = None) -> RunningStream:
     """Append the valid leads of arriving files to ``leads``, and all other lines to ``quarantine``."""
     lines = uploads.with_lead_cells(uploads.upload_lines(files, uploads.is_lead_header))
-    bad_number = F.when(~none_bad(LEADS.numbers), "bad_number")
-    judged = lines.withColumn("reason", F.coalesce("reason", bad_number))
 
     def features(rows: DataFrame) -> DataFrame:
         return to_features(rows.where("reason IS NULL"), LEADS, ["file_name", "line_no"])
 
-    leads = StoredTable(files.sparkSession, f"{output}/leads", schema=features(judged).schema)
+    def rejected(rows: DataFrame) -> DataFrame:
+        unusable = rows.where(F.col("reason").isNotNull() | ~none_bad(LEADS.numbers))
+        return unusable.selectExpr("file_name", "line_no", "coalesce(reason, 'bad_number') AS reason", "line")
+
+    leads = StoredTable(files.sparkSession, f"{output}/leads", schema=features(lines).schema)
     quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
 
     def step(arrived: DataFrame, batch: int) -> None:
         # Uploads are tiny, and the tasks that read a handful each would write as many tiny files.
         with cached(arrived.coalesce(shuffle_partitions(files.sparkSession))) as rows:
-            rejected = rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-            append_once(quarantine, rejected, batch)
+            append_once(quarantine, rejected(rows), batch)
             leads.append(features(rows), batch)
 
-    return start(judged, leads, step, every)
+    return start(lines, leads, step, every)
 
 
 def load_dropped_files(spark: SparkSession, folder: str, output: str) -> DataFrame:

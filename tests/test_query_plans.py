@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide how the library behaves on large tables."""
 
 import re
-from contextlib import ExitStack
 
 import pytest
 
@@ -15,9 +14,10 @@ JIT_LIMIT = 8_000
 @pytest.fixture
 def plan(spark, small):
     """The plan as it would be for large tables, of which none is small enough to broadcast."""
-    with ExitStack() as settings:
-        settings.enter_context(setting(spark, "spark.sql.adaptive.enabled", "false"))
-        settings.enter_context(setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"))
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
         yield lambda name, mode="simple": plan_of(plans()[name](spark, small), mode)
 
 
@@ -28,7 +28,17 @@ def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["assign_lead_segments", "label_leads", "decode_lead_features"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assign_lead_segments",
+        "label_leads",
+        "decode_lead_features",
+        "scaled_lead_segments",
+        "lead_segment_silhouette",
+        "explain_lead_scores",
+    ],
+)
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(plan, name):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_LIMIT
