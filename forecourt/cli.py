@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.jobs.loading import load_leads, load_sales
 from forecourt.jobs.propensity import run_propensity
 from forecourt.jobs.recommendation import run_recommendation
+from forecourt.models.kmeans import SEGMENTS
 from forecourt.plans import (
     audits,
     evaluation,
@@ -67,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, dest="folder", help=f"folder of {holds}")
         command.add_argument("--output", required=True, help="folder to keep the results in")
         options = inspect.signature(function).parameters
+        if "segments" in options:
+            command.add_argument("--segments", type=int, default=SEGMENTS, help="segments of each kind")
         if "refit" in options:
             command.add_argument("--refit", action="store_true", help="ignore saved models")
         if "line_breaks" in options:

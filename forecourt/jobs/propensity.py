@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.jobs.loading import ingest
 from forecourt.layout import LEADS
@@ -100,6 +99,6 @@ def tune_depth(
     """Cross-validate ``depths``, then save a model of the best one fitted to all training examples."""
     examples = buyer.split_examples(leads, sales)
     report, best = buyer.cross_validate_depths(examples, depths, folds)
-    if (model := buyer.fit_classifier(examples, best)) is not None:
+    if (model := buyer.fit_classifier(examples, buyer.Boosting(max_depth=best))) is not None:
         save_model(leads.sparkSession, model, f"{output}/{MODEL}")
     return report

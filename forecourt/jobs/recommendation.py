@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.loading import ingest
 from forecourt.jobs.segmentation import Segmentation, buyer_points, sale_points
+from forecourt.models.kmeans import SEGMENTS
 from forecourt.operators import affinity
 from forecourt.operators.offers import offer_sets
 from forecourt.session import side_by_side
@@ -16,7 +17,12 @@ from forecourt.sources.stored import store
 
 
 def run_recommendation(
-    spark: SparkSession, folder: str, output: str, line_breaks: bool = True, refit: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    line_breaks: bool = True,
+    segments: int = SEGMENTS,
+    refit: bool = False,
 ) -> DataFrame:
     """Offer each new lead the cars of the sale segments that buyers of its segment bought from.
 
@@ -28,8 +34,8 @@ def run_recommendation(
     leads, sales = inputs.past_leads, inputs.past_sales
     of_leads, of_sales = side_by_side(
         spark,
-        lambda: Segmentation.learn(buyer_points(leads, sales), f"{output}/lead_model", refit),
-        lambda: Segmentation.learn(sale_points(sales), f"{output}/sale_model", refit),
+        lambda: Segmentation.learn(buyer_points(leads, sales), f"{output}/lead_model", segments, refit),
+        lambda: Segmentation.learn(sale_points(sales), f"{output}/sale_model", segments, refit),
     )
     customers = affinity.latest_segments(of_leads.centres.place(leads), of_sales.centres.place(sales))
     links, catalog, *_ = side_by_side(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.splits import lead_held_out, sale_held_out
 from forecourt.layout import LEADS, sale_layout_of
 from forecourt.models.centres import Centres
-from forecourt.models.kmeans import CAREFUL_STARTS, Points
+from forecourt.models.kmeans import CAREFUL_STARTS, SEGMENTS, Points
 from forecourt.operators.affinity import held_out_catalog
 from forecourt.operators.encoding import to_features
 from forecourt.operators.labelling import weighted_buyers
@@ -45,9 +45,10 @@ class Segmentation:
     centres: Centres
 
     @classmethod
-    def learn(cls, points: Points, model_path: str, refit: bool = False) -> Segmentation:
+    def learn(cls, points: Points, model_path: str, segments: int, refit: bool) -> Segmentation:
         """Fit and save a model, or reuse the one under ``model_path`` unless ``refit`` is set."""
-        model = load_or_fit(points.rows.sparkSession, KMeansModel, model_path, points.fit, refit)
+        fit = partial(points.fit, segments)
+        model = load_or_fit(points.rows.sparkSession, KMeansModel, model_path, fit, refit)
         return cls(points, Centres.from_model(model, points.layout))
 
     def store_report(self, path: str) -> DataFrame:
@@ -57,9 +58,11 @@ class Segmentation:
         return store(report.select("segment", "members", "cost", total, *self.centres.layout.features), path)
 
 
-def segment_leads(leads: DataFrame, sales: DataFrame, output: str, refit: bool = False) -> DataFrame:
+def segment_leads(
+    leads: DataFrame, sales: DataFrame, output: str, segments: int = SEGMENTS, refit: bool = False
+) -> DataFrame:
     """Write ``lead_model``, ``lead_centres`` and ``held_out_buyers``; return the centres."""
-    found = Segmentation.learn(buyer_points(leads, sales), f"{output}/lead_model", refit)
+    found = Segmentation.learn(buyer_points(leads, sales), f"{output}/lead_model", segments, refit)
     report, _ = side_by_side(
         leads.sparkSession,
         partial(found.store_report, f"{output}/lead_centres"),
@@ -68,9 +71,9 @@ def segment_leads(leads: DataFrame, sales: DataFrame, output: str, refit: bool =
     return report
 
 
-def segment_sales(sales: DataFrame, output: str, refit: bool = False) -> DataFrame:
+def segment_sales(sales: DataFrame, output: str, segments: int = SEGMENTS, refit: bool = False) -> DataFrame:
     """Write ``sale_model``, ``sale_centres`` and the held-out ``catalog``; return the centres."""
-    found = Segmentation.learn(sale_points(sales), f"{output}/sale_model", refit)
+    found = Segmentation.learn(sale_points(sales), f"{output}/sale_model", segments, refit)
     report, _ = side_by_side(
         sales.sparkSession,
         partial(found.store_report, f"{output}/sale_centres"),

@@ -7,6 +7,7 @@ model is None, and whatever would use it returns no rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -22,10 +23,21 @@ from forecourt.operators.labelling import weighted_examples
 from forecourt.operators.metrics import BinaryMetrics
 from forecourt.session import materialise, side_by_side, small_table
 
-BOOSTING_ROUNDS = 10
-MAX_DEPTH = 5
-STEP_SIZE = 0.1
-SEED = 1
+
+@dataclass(frozen=True)
+class Boosting:
+    """How the trees are grown. They minimise log loss and treat every feature as continuous."""
+
+    rounds: int = 10
+    max_depth: int = 5
+    step: float = 0.1
+    seed: int = 1
+
+    def fit(self, vectors: DataFrame | None) -> GBTClassificationModel | None:
+        if vectors is None:
+            return None
+        learner = GBTClassifier(maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step)
+        return learner.setSeed(self.seed).setWeightCol("weight").fit(vectors)
 
 
 def split_examples(leads: DataFrame, sales: DataFrame) -> DataFrame:
@@ -39,16 +51,9 @@ def _vectors(examples: DataFrame) -> DataFrame | None:
     return training_vectors(training, count, LEADS.features, "label", "weight") if count else None
 
 
-def _boost(vectors: DataFrame | None, max_depth: int) -> GBTClassificationModel | None:
-    learner = GBTClassifier(
-        maxIter=BOOSTING_ROUNDS, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, weightCol="weight"
-    )
-    return None if vectors is None else learner.fit(vectors)
-
-
-def fit_classifier(examples: DataFrame, max_depth: int = MAX_DEPTH) -> GBTClassificationModel | None:
+def fit_classifier(examples: DataFrame, boosting: Boosting = Boosting()) -> GBTClassificationModel | None:
     """Fit the model to the training side of ``split_examples``."""
-    return _boost(_vectors(examples), max_depth)
+    return boosting.fit(_vectors(examples))
 
 
 def learn_buyers(leads: DataFrame, sales: DataFrame) -> GBTClassificationModel | None:
@@ -105,7 +110,8 @@ def cross_validate_depths(
     other_folds = dict(zip(classes, side_by_side(spark, *preparations)))
 
     def score_fold(depth: int, fold: int) -> DataFrame:
-        scored = with_scores(_boost(other_folds[fold], depth), folded.where(F.col("fold") == fold))
+        model = Boosting(max_depth=depth).fit(other_folds[fold])
+        scored = with_scores(model, folded.where(F.col("fold") == fold))
         return scored.select(F.lit(depth).alias("max_depth"), "fold", "probability", "label", "weight")
 
     areas: dict[tuple[int, int], float] = {}

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.functions.distance import nearest
 from forecourt.functions.sql_text import quoted

@@ -64,11 +64,11 @@ class Points:
     def _vectors(self) -> DataFrame:
         return training_vectors(self.rows, self.count, self.layout.features, "weight")
 
-    def fit(self, k: int = SEGMENTS) -> KMeansModel | None:
+    def fit(self, k: int = SEGMENTS, seed: int = SEED) -> KMeansModel | None:
         """``k`` centres, or one per point if there are fewer; None without points."""
         if not self.count:
             return None
-        return min(self._fit_all([(k, SEED + n) for n in range(self.starts)]), key=_training_cost)
+        return min(self._fit_all([(k, seed + n) for n in range(self.starts)]), key=_training_cost)
 
     def fit_each(self, ks: Sequence[int]) -> dict[int, KMeansModel]:
         """A model for each of the rising ``ks``.

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import build_session
+from forecourt.sources import commits
 from tests.awkward import awkward_tables
-from tests.support import SCHEMAS, data_folder, write_tables
+from tests.support import SCHEMAS, Interruptions, data_folder, write_tables
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +23,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # Queries on tiny tables end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
             ),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
@@ -61,3 +65,33 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def folders(small, medium, awkward, empty) -> dict[str, str]:
+    return {"small": small, "medium": medium, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture
+def together(request) -> Callable[[Callable[..., None]], None]:
+    """Runs a check for all selected cases of a parametrised test at once; each case reports its own.
+
+    Jobs on small tables mostly wait for planning and scheduling, so this is several times faster.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
+@pytest.fixture
+def interrupted(monkeypatch) -> Interruptions:
+    interruptions = Interruptions()
+    monkeypatch.setattr(commits, "create_empty_file", interruptions)
+    return interruptions

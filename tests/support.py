@@ -8,17 +8,18 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.layout import LEADS, SALES
 from forecourt.plans.sql import with_terms
-from forecourt.sources import commits
+from forecourt.sources.folders import create_empty_file
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 _TIME = pa.timestamp("us", "UTC")
@@ -173,17 +174,23 @@ class Interrupted(Exception):
     """Stands in for a job being stopped."""
 
 
-@contextlib.contextmanager
-def interrupt_at(path: str, committed: bool = False) -> Iterator[None]:
-    """Stop any job that has written the table ``path``, just before or just after it commits."""
-    create = commits.create_empty_file
+class Interruptions:
+    """Takes the place of the function that writes commit markers, to stop jobs at chosen tables."""
 
-    def create_and_stop(spark, marker: str) -> None:
-        is_target = marker.startswith(f"{path}/_commits/")
-        if committed or not is_target:
-            create(spark, marker)
-        if is_target:
-            raise Interrupted(path)
+    def __init__(self) -> None:
+        self._commits_first: dict[str, bool] = {}
 
-    with mock.patch.object(commits, "create_empty_file", create_and_stop):
-        yield
+    def __call__(self, spark: SparkSession, marker: str) -> None:
+        path = marker.rpartition("/_commits/")[0]
+        if self._commits_first.get(path, True):
+            create_empty_file(spark, marker)
+        if path in self._commits_first:
+            raise Interrupted(f"stopped at {path}")
+
+    @contextlib.contextmanager
+    def at(self, path: str, committed: bool = False) -> Iterator[None]:
+        """The block must write the table ``path``, and is stopped just before or after committing it."""
+        self._commits_first[path] = committed
+        with pytest.raises((Interrupted, StreamingQueryException), match="stopped at"):
+            yield
+        del self._commits_first[path]

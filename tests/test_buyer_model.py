@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
@@ -7,6 +9,7 @@ from forecourt.jobs import propensity
 from forecourt.layout import LEADS
 from forecourt.models import buyer, trees
 from forecourt.plans import scoring
+from forecourt.session import side_by_side
 from forecourt.sources.commits import Commits
 from forecourt.sources.saved_models import load_model
 from forecourt.sources.stored import StoredTable
@@ -47,13 +50,30 @@ def chance(leaf_sum):
 
 
 @pytest.fixture(scope="module")
-def published(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("published"))
+def outputs(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("outputs"))
 
 
 @pytest.fixture(scope="module")
-def nodes(spark, medium, published):
-    return scoring.fit_buyer_model(spark, medium, published).collect()
+def results(spark, medium, outputs):
+    """What each plan returns for the medium tables. Each learns a model of its own, side by side."""
+    runs = {
+        "tuning": partial(scoring.tune_buyer_model, output=f"{outputs}/tuning"),
+        "trees": scoring.fit_buyer_model,
+        "held_out": scoring.score_holdout,
+        "scores": partial(scoring.score_new_leads, output=f"{outputs}/scores"),
+        "losses": scoring.boosting_round_losses,
+        "importance": scoring.buyer_feature_importance,
+        "explanations": scoring.explain_lead_scores,
+        "backtest": scoring.backtest_buyer_model,
+        "calls": partial(scoring.priority_call_list, output=f"{outputs}/calls"),
+    }
+    return dict(zip(runs, side_by_side(spark, *[partial(run, spark, medium) for run in runs.values()])))
+
+
+@pytest.fixture(scope="module")
+def nodes(results):
+    return results["trees"].collect()
 
 
 @pytest.fixture(scope="module")
@@ -76,28 +96,28 @@ def test_the_exported_trees_are_ten_complete_trees_of_depth_five(nodes):
         assert all(((node.tree, 2 * node.node + side) in places) == is_inner for side in (0, 1))
 
 
-def test_held_out_scores_are_those_of_the_exported_trees_and_rank_well(spark, medium, nodes, examples):
+def test_held_out_scores_are_those_of_the_exported_trees_and_rank_well(results, nodes, examples):
     held_out = examples.filter(pc.field("held_out"))
     keys = ["lead_seq", "sale_seq", "customer_id", "label"]
     probability = chance(leaf_values(nodes, held_out).sum(0))
     expected = held_out.select(keys).append_column("probability", [probability])
     expected = expected.append_column("prediction", [(probability > 0.5).astype(float)])
-    assert_same_rows(scoring.score_holdout(spark, medium), expected)
+    assert_same_rows(results["held_out"], expected)
     assert ranking_area(probability, held_out["label"]) > 0.72
     assert ranking_area(probability > 0.5, held_out["label"]) > 0.65
 
 
-def test_new_leads_are_scored_or_quarantined(spark, medium, new_leads, output):
-    scores = scoring.score_new_leads(spark, medium, output).drop("prediction")
+def test_new_leads_are_scored_or_quarantined(spark, medium, results, outputs, new_leads):
+    scores = results["scores"].drop("prediction")
     assert_same_rows(scores, new_leads.select(["row_seq", "customer_id", "probability"]))
-    rejected = StoredTable(spark, f"{output}/quarantine").read().count()
+    rejected = StoredTable(spark, f"{outputs}/scores/quarantine").read().count()
     assert rejected == len(read_table(medium, "new_leads")) - len(new_leads)
     later_buyers = read_table(medium, "new_sales")["customer_id"].drop_null()
     assert ranking_area(new_leads["probability"], pc.is_in(new_leads["customer_id"], later_buyers)) > 0.68
 
 
-def test_losses_are_those_of_the_first_trees(spark, medium, nodes, examples):
-    rows = scoring.boosting_round_losses(spark, medium).collect()
+def test_losses_are_those_of_the_first_trees(results, nodes, examples):
+    rows = results["losses"].collect()
     losses = {(row.rounds, row.held_out): row[2:] for row in rows}
     assert len(losses) == 20
     for held_out in (False, True):
@@ -110,8 +130,8 @@ def test_losses_are_those_of_the_first_trees(spark, medium, nodes, examples):
     assert losses[10, False][1] < losses[1, False][1] and losses[10, True][1] < 0.65
 
 
-def test_importance_favours_the_attributes_that_matter(spark, medium, nodes):
-    rows = scoring.buyer_feature_importance(spark, medium).orderBy("place").collect()
+def test_importance_favours_the_attributes_that_matter(results, nodes):
+    rows = results["importance"].orderBy("place").collect()
     assert [row.place for row in rows] == list(range(1, 19))
     assert rows == sorted(rows, key=lambda row: (-row.importance, row.feature))
     assert all(row.splits == sum(node.feature == row.feature for node in nodes) for row in rows)
@@ -120,8 +140,8 @@ def test_importance_favours_the_attributes_that_matter(spark, medium, nodes):
     assert sum(row.importance for row in rows if row.feature in telling) > 0.45
 
 
-def test_contributions_add_up_to_each_score(spark, medium, new_leads):
-    rows = scoring.explain_lead_scores(spark, medium).toArrow().to_pandas().sort_values(["row_seq", "place"])
+def test_contributions_add_up_to_each_score(results, new_leads):
+    rows = results["explanations"].toArrow().to_pandas().sort_values(["row_seq", "place"])
     leads = rows.groupby("row_seq")
     log_odds = leads.contribution.sum() + leads.base_log_odds.first()
     np.testing.assert_allclose(chance(log_odds / 2), new_leads["probability"])
@@ -142,7 +162,7 @@ def test_only_the_deciding_attribute_is_credited(spark, tmp_path):
     ]
 
 
-def test_the_backtest_counts_only_sales_from_the_capture_on(spark, medium, new_leads):
+def test_the_backtest_counts_only_sales_from_the_capture_on(medium, results, new_leads):
     customers = select(
         medium,
         """SELECT row_seq, date_trunc('week', make_timestamp(epoch_us(captured_at)))::DATE AS week,
@@ -151,7 +171,7 @@ def test_the_backtest_counts_only_sales_from_the_capture_on(spark, medium, new_l
             ) AS bought
         FROM last_leads l WHERE source = 'new_leads'""",
     ).join(new_leads.select(["row_seq", "probability"]), "row_seq")
-    weeks = scoring.backtest_buyer_model(spark, medium).collect()
+    weeks = results["backtest"].collect()
     assert sum(week.customers for week in weeks) == len(customers)
     for week in weeks:
         own = customers.filter([day == week.week_start for day in customers["week"].to_pylist()])
@@ -162,7 +182,7 @@ def test_the_backtest_counts_only_sales_from_the_capture_on(spark, medium, new_l
     assert tp / buyers - fp / (total - buyers) >= 0.25
 
 
-def test_the_call_list_has_the_best_non_buyers_of_each_segment(spark, medium, new_leads, output):
+def test_the_call_list_has_the_best_non_buyers_of_each_segment(spark, medium, results, outputs, new_leads):
     candidates = select(
         medium,
         """SELECT segment AS lead_segment, row_seq, customer_id, model, colour, price,
@@ -173,15 +193,15 @@ def test_the_call_list_has_the_best_non_buyers_of_each_segment(spark, medium, ne
     ranked = candidates.to_pandas().sort_values(["probability", "customer_id"], ascending=[False, True])
     ranked["place"] = ranked.groupby("lead_segment").cumcount().astype("int32") + 1
 
-    calls = scoring.priority_call_list(spark, medium, output)
+    calls = results["calls"]
     expected = candidates.from_pandas(ranked[ranked.place <= 100][calls.columns], preserve_index=False)
     assert_same_rows(calls, expected)
-    written = Commits(spark, f"{output}/call_list").current()[-1].folder
+    written = Commits(spark, f"{outputs}/calls/call_list").current()[-1].folder
     assert_same_rows(spark.read.csv(written, calls.schema, header=True, enforceSchema=False), calls)
 
 
-def test_tuning_judges_every_depth_on_every_fold_and_saves_the_best(spark, medium, examples, output):
-    report = scoring.tune_buyer_model(spark, medium, output).toArrow().to_pandas()
+def test_tuning_judges_every_depth_on_every_fold_and_saves_the_best(spark, results, outputs, examples):
+    report = results["tuning"].toArrow().to_pandas()
     training = examples.filter(~pc.field("held_out")).to_pandas()
     assert len(report) == 12
     for row in report.itertuples():
@@ -189,7 +209,7 @@ def test_tuning_judges_every_depth_on_every_fold_and_saves_the_best(spark, mediu
         assert (row.positives, row.negatives) == (labels.sum(), (1 - labels).sum())
     means = report.groupby("max_depth").area_roc.mean()
     assert (report.chosen == (report.max_depth == means.idxmax())).all() and means.max() > 0.72
-    saved = load_model(spark, GBTClassificationModel, f"{output}/{propensity.MODEL}")
+    saved = load_model(spark, GBTClassificationModel, f"{outputs}/tuning/{propensity.MODEL}")
     assert saved.getMaxDepth() == means.idxmax()
 
 
@@ -272,6 +292,9 @@ def test_one_buyer_is_enough_to_learn_from(spark, tmp_path):
         scoring.predict_car_model,
     ],
 )
-def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, plan):
+def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, together, plan):
     folder = write_tables(tmp_path, past_leads=[lead(1, "a", age="?")], new_leads=[lead(1, "n")])
-    assert plan(spark, folder).collect() == []
+
+    @together
+    def check(plan):
+        assert plan(spark, folder).collect() == []

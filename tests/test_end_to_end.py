@@ -13,9 +13,7 @@ from forecourt.sources.csv_files import write_csv
 from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import Tables
 from tests.support import (
-    Interrupted,
     assert_same_rows,
-    interrupt_at,
     ranking_area,
     read_table,
     run_sql,
@@ -36,9 +34,9 @@ def stored(spark, output, name):
     return StoredTable(spark, f"{output}/{name}").read()
 
 
-def test_propensity_resumes_with_its_saved_model(spark, medium, tmp_path, output):
+def test_propensity_resumes_with_its_saved_model(spark, interrupted, medium, tmp_path, output):
     files = as_csv(spark, medium, tmp_path)
-    with interrupt_at(f"{output}/report"), pytest.raises(Interrupted):
+    with interrupted.at(f"{output}/report"):
         run_propensity(spark, files, output)
     everyone, predicted = sorted(run_propensity(spark, files, output).collect())
     assert len(Commits(spark, f"{output}/buyer_model").history()) == 1
@@ -79,9 +77,9 @@ def test_recommendation_reaches_nearly_all_leads_and_items(spark, medium, tmp_pa
     assert offers.select(*SALES.features).distinct().count() >= 0.8 * len(items)
 
 
-def test_recommendation_resumes_with_its_saved_models(spark, awkward, tmp_path, output):
+def test_recommendation_resumes_with_its_saved_models(spark, interrupted, awkward, tmp_path, output):
     files = as_csv(spark, awkward, tmp_path)
-    with interrupt_at(f"{output}/links"), pytest.raises(Interrupted):
+    with interrupted.at(f"{output}/links"):
         run_recommendation(spark, files, output)
     offers = run_recommendation(spark, files, output)
     assert [len(Commits(spark, f"{output}/{kind}_model").history()) for kind in ("lead", "sale")] == [1, 1]

@@ -1,5 +1,7 @@
 """Merges give the same table however the feed is cut up, ordered, repeated or interrupted."""
 
+from functools import partial
+
 import pytest
 
 from forecourt.cli import plans
@@ -8,16 +10,7 @@ from forecourt.plans.preparation import upsert_leads
 from forecourt.plans.sql import statement
 from forecourt.sources.stored import StoredTable
 from tests.awkward import awkward_tables
-from tests.support import (
-    Interrupted,
-    assert_same_rows,
-    hours,
-    interrupt_at,
-    lead,
-    run_sql,
-    tuples,
-    write_tables,
-)
+from tests.support import assert_same_rows, hours, lead, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +32,16 @@ def deliveries(tmp_path_factory):
         ("refresh_offers", "offers"),
     ],
 )
-def test_merging_in_parts_equals_merging_at_once(spark, awkward, deliveries, output, name, table_name):
-    merge = plans()[name]
-    merge(spark, deliveries[0], output)
-    with interrupt_at(f"{output}/{table_name}"), pytest.raises(Interrupted):
-        merge(spark, deliveries[1], output)
-    assert_same_rows(merge(spark, deliveries[1], output), run_sql(awkward, statement(name)))
+def test_merging_in_parts_equals_merging_at_once(
+    spark, awkward, deliveries, interrupted, together, output, name, table_name
+):
+    @together
+    def check(name, table_name):
+        merge = partial(plans()[name], spark, output=f"{output}/{name}")
+        merge(deliveries[0])
+        with interrupted.at(f"{output}/{name}/{table_name}"):
+            merge(deliveries[1])
+        assert_same_rows(merge(deliveries[1]), run_sql(awkward, statement(name)))
 
 
 def test_reach_sketches_merge_in_parts(spark, awkward, deliveries, output):

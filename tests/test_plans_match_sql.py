@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, run_sql
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(plans()[name](spark, folder), run_sql(folder, statement(name)))
+def test_plan_matches_its_statement(spark, folders, together, name, tables):
+    @together
+    def check(name, tables):
+        assert_same_rows(plans()[name](spark, folders[tables]), run_sql(folders[tables], statement(name)))

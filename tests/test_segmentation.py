@@ -212,5 +212,7 @@ def test_silhouettes_of_lone_rows_and_lone_segments(spark, tmp_path, ages, expec
         segmentation.lead_segment_silhouette,
     ],
 )
-def test_empty_tables_give_no_segments(spark, empty, plan):
-    assert plan(spark, empty).collect() == []
+def test_empty_tables_give_no_segments(spark, empty, together, plan):
+    @together
+    def check(plan):
+        assert plan(spark, empty).collect() == []

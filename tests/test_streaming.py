@@ -1,10 +1,10 @@
 """Streams reach the same tables whatever the order and batching of rows, and across restarts."""
 
 import random
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from forecourt.cli import plans
 from forecourt.jobs.loading import import_lead_uploads
@@ -22,7 +22,6 @@ from tests.support import (
     assert_same_rows,
     deliver,
     hours,
-    interrupt_at,
     lead,
     matrix,
     read_table,
@@ -46,22 +45,24 @@ def few_state_partitions_and_a_far_time_zone(spark):
         yield
 
 
-def run_in_three_deliveries(spark, plan, folder, output, table_name, after_each=lambda: None):
-    """Deliver the awkward feeds shuffled, and stop the second batch just before it commits."""
-    tables = awkward_tables()
-    feeds = {name: random.Random(1).sample(tables[name], len(tables[name])) for name in FEEDS}
-    write_tables(folder, **{name: rows for name, rows in tables.items() if name not in FEEDS})
-    for part in range(3):
-        for name, rows in feeds.items():
-            deliver(folder, name, rows[part::3])
-        if part == 1:
-            stopped = pytest.raises(StreamingQueryException, match="Interrupted")
-            with interrupt_at(f"{output}/{table_name}"), stopped:
-                plan(spark, str(folder), output)
-        else:
-            result = plan(spark, str(folder), output)
-        after_each()
-    return result
+@pytest.fixture
+def in_three_deliveries(spark, interrupted, tmp_path):
+    """Runs a plan as the awkward feeds arrive shuffled, stopping its second batch before it commits."""
+
+    def run(plan, output, table_name, after_each=lambda folder: None):
+        tables = awkward_tables()
+        feeds = {name: random.Random(1).sample(tables[name], len(tables[name])) for name in FEEDS}
+        at_rest = {name: rows for name, rows in tables.items() if name not in FEEDS}
+        folder = write_tables(tmp_path / plan.__name__, **at_rest)
+        for part in range(3):
+            for name, rows in feeds.items():
+                deliver(folder, name, rows[part::3])
+            with interrupted.at(f"{output}/{table_name}") if part == 1 else nullcontext():
+                result = plan(spark, folder, output)
+            after_each(folder)
+        return result
+
+    return run
 
 
 @pytest.mark.parametrize(
@@ -76,14 +77,18 @@ def run_in_three_deliveries(spark, plan, folder, output, table_name, after_each=
         ("stream_confusion_counts", "confusion"),
     ],
 )
-def test_an_interrupted_stream_ends_with_the_exact_table(spark, awkward, tmp_path, output, name, table_name):
-    result = run_in_three_deliveries(spark, plans()[name], tmp_path, output, table_name)
-    assert_same_rows(result, run_sql(awkward, statement(name)))
+def test_an_interrupted_stream_ends_with_the_exact_table(
+    awkward, in_three_deliveries, together, output, name, table_name
+):
+    @together
+    def check(name, table_name):
+        result = in_three_deliveries(plans()[name], f"{output}/{name}", table_name)
+        assert_same_rows(result, run_sql(awkward, statement(name)))
 
 
-def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, tmp_path, output):
+def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, interrupted, tmp_path, output):
     folder = write_tables(tmp_path, new_sales=[sale(1, "a"), sale(2, "b")])
-    with interrupt_at(f"{output}/catalog", committed=True), pytest.raises(StreamingQueryException):
+    with interrupted.at(f"{output}/catalog", committed=True):
         live.stream_segment_catalog(spark, folder, output)
     deliver(folder, "new_sales", [sale(2, "b"), sale(3, "c")])
     assert tuples(live.stream_segment_catalog(spark, folder, output), "sale_rows") == [(3,)]
@@ -108,16 +113,15 @@ def test_a_stream_can_keep_running(spark, tmp_path, output):
         running.query.stop()
 
 
-def test_centres_follow_the_sales_batch_by_batch(spark, tmp_path, output):
+def test_centres_follow_the_sales_batch_by_batch(awkward, in_three_deliveries, output):
     arrived = []
 
-    def note_arrivals():
-        arrived.append(select(str(tmp_path), "FROM sale_vectors WHERE source = 'new_sales'"))
+    def note_arrivals(folder):
+        arrived.append(select(folder, "FROM sale_vectors WHERE source = 'new_sales'"))
 
-    plan = live.stream_sale_centres
-    result = run_in_three_deliveries(spark, plan, tmp_path, output, "centres", note_arrivals)
+    result = in_three_deliveries(live.stream_sale_centres, output, "centres", note_arrivals)
 
-    centres = matrix(read_table(str(tmp_path), "sale_presets"), SALES.features)
+    centres = matrix(read_table(awkward, "sale_presets"), SALES.features)
     joined = {}
     for sales in arrived:
         points = matrix(sales, SALES.features)
@@ -131,15 +135,15 @@ def test_centres_follow_the_sales_batch_by_batch(spark, tmp_path, output):
     assert set(result["sale_rows"].to_pylist()) == {len(joined)}
 
 
-def test_streamed_scores_equal_batch_scores(spark, awkward, tmp_path, output):
-    result = run_in_three_deliveries(spark, live.stream_score_leads, tmp_path, output, "scores")
+def test_streamed_scores_equal_batch_scores(spark, awkward, in_three_deliveries, output):
+    result = in_three_deliveries(live.stream_score_leads, output, "scores")
     assert_same_rows(result.drop("captured_at"), scoring.score_new_leads(spark, awkward))
     rejected = StoredTable(spark, f"{output}/quarantine").read()
     both = result.select("row_seq", "captured_at").union(rejected.select("row_seq", "captured_at"))
     assert_same_rows(both, read_table(awkward, "new_leads").select(["row_seq", "captured_at"]))
 
 
-def test_dropped_files_are_loaded_exactly_once(spark, table, tmp_path, output):
+def test_dropped_files_are_loaded_exactly_once(spark, interrupted, table, tmp_path, output):
     uploads = [row | {"file_name": f"dealer {n}%41.csv"} for n, row in enumerate(lead_uploads())]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -149,7 +153,7 @@ def test_dropped_files_are_loaded_exactly_once(spark, table, tmp_path, output):
             (inbox / file["file_name"]).write_bytes(file["body"].encode())
 
     drop(uploads[::2])
-    with interrupt_at(f"{output}/leads"), pytest.raises(StreamingQueryException):
+    with interrupted.at(f"{output}/leads"):
         load_dropped_files(spark, str(inbox), output)
     drop(uploads[1::2])
     loaded = load_dropped_files(spark, str(inbox), output)
@@ -162,7 +166,7 @@ def test_dropped_files_are_loaded_exactly_once(spark, table, tmp_path, output):
     assert reasons == {"bad_header", "bad_number", "broken_quotes", "empty", "wrong_width"}
 
 
-def test_scoring_switches_only_to_a_better_version(spark, tmp_path, output):
+def test_scoring_switches_only_to_a_better_version(spark, interrupted, tmp_path, output):
     def people(first, count, **cells):
         return [lead(n, str(n), age=str(20 + n % 2 * 40), **cells) for n in range(first, first + count)]
 
@@ -180,7 +184,7 @@ def test_scoring_switches_only_to_a_better_version(spark, tmp_path, output):
     run()
     deliver(folder, "new_sales", [sale(n, str(n), booked_at=hours(800)) for n in range(101, 500, 2)])
     deliver(folder, "new_leads", people(1000, 2, captured_at=hours(799)))
-    with interrupt_at(f"{output}/scores"), pytest.raises(StreamingQueryException):
+    with interrupted.at(f"{output}/scores"):
         run()
     deliver(folder, "new_sales", [sale(n, "stranger", booked_at=hours(801)) for n in range(600, 620)])
     deliver(folder, "new_leads", people(2000, 2, captured_at=hours(801)))
