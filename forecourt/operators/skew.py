@@ -38,11 +38,13 @@ class HotKeys:
         """
         probe = rows.select(key).sample(PROBE_FRACTION, seed=1)
         counts = probe.rollup(key).agg(F.grouping(key).alias("total"), F.count("*").alias("rows"))
-        heaviest = counts.orderBy(F.desc("total"), F.desc("rows")).take(MAX_HOT_KEYS + 1)
+        least = MIN_ROWS_PER_SALT * PROBE_FRACTION
+        frequent = counts.where(F.col("rows") > least)
+        heaviest = frequent.orderBy(F.desc("total"), F.desc("rows")).take(MAX_HOT_KEYS + 1)
         if not heaviest:
             return cls(key, {})
         half_a_task = heaviest[0].rows / shuffle_partitions(rows.sparkSession) / 2
-        fair = max(half_a_task, MIN_ROWS_PER_SALT * PROBE_FRACTION)
+        fair = max(half_a_task, least)
         return cls(key, {r[key]: math.ceil(r.rows / fair) for r in heaviest[1:] if r.rows > fair})
 
     def __bool__(self) -> bool:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -21,10 +22,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Queries on tiny tables end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -73,25 +71,47 @@ def folders(small, medium, awkward, empty) -> dict[str, str]:
 
 
 @pytest.fixture
-def together(request) -> Callable[[Callable[..., None]], None]:
-    """Runs a check for all selected cases of a parametrised test at once; each case reports its own.
+def interrupted(monkeypatch) -> Interruptions:
+    interruptions = Interruptions()
+    monkeypatch.setattr(commits, "create_empty_file", interruptions)
+    return interruptions
 
-    Jobs on small tables mostly wait for planning and scheduling, so this is several times faster.
-    """
 
-    def run(check: Callable[..., None]) -> None:
-        if _OUTCOME not in request.node.stash:
-            with ThreadPoolExecutor(6) as pool:
-                for case in request.session.items:
-                    if case.function is request.function:
-                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
-        request.node.stash[_OUTCOME].result()
+def pytest_configure(config) -> None:
+    config.addinivalue_line("markers", "together: run at the same time as the module's other such tests")
+    config.addinivalue_line("markers", "alone: changes shared state, so never runs beside another test")
 
-    return run
 
+def _runs_together(test: pytest.Item) -> bool:
+    return bool(test.get_closest_marker("together")) and not test.get_closest_marker("alone")
 
-@pytest.fixture
-def interrupted(monkeypatch) -> Interruptions:
-    interruptions = Interruptions()
-    monkeypatch.setattr(commits, "create_empty_file", interruptions)
-    return interruptions
+
+@pytest.fixture(autouse=True)
+def _arguments_of(request, tmp_path_factory) -> Callable[[pytest.Function], dict]:
+    """Gives any test of this module its arguments: folders of its own, and this test's other fixtures."""
+
+    def arguments(test: pytest.Function) -> dict:
+        folder = tmp_path_factory.mktemp("together")
+        own = {"tmp_path": folder, "output": str(folder / "output")}
+        own |= test.callspec.params if hasattr(test, "callspec") else {}
+        names = inspect.signature(test.function).parameters
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    return arguments
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run a module's ``together`` tests when the first is due; each then reports its own outcome.
+
+    Jobs on small tables mostly wait for planning and scheduling, so this is several times faster.
+    """
+    if not _runs_together(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        tests = [t for t in pyfuncitem.session.items if t.path == pyfuncitem.path and _runs_together(t)]
+        arguments = [pyfuncitem.funcargs["_arguments_of"](test) for test in tests]
+        with ThreadPoolExecutor(8) as pool:
+            for test, own in zip(tests, arguments):
+                test.stash[_OUTCOME] = pool.submit(test.function, **own)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

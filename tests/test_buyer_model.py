@@ -27,6 +27,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.together
+
 EXAMPLES = """SELECT e.*, bucket, held_out FROM examples e
 JOIN sides ON source = 'past_leads' AND row_seq = lead_seq ORDER BY lead_seq, sale_seq"""
 
@@ -229,8 +231,8 @@ def test_the_fit_ignores_partitioning_and_held_out_labels(spark, medium, nodes,
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
-def test_odds_ratios_are_the_minimum_that_newtons_method_finds(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_odds_ratios_are_the_minimum_that_newtons_method_finds(spark, folders, tables):
+    folder = folders[tables]
     training = select(folder, EXAMPLES).filter(~pc.field("held_out"))
     features, labels = matrix(training, LEADS.features), training["label"].to_numpy()
     design = np.column_stack([(features - features.mean(0)) / features.std(0, ddof=1), np.ones(len(labels))])
@@ -292,9 +294,6 @@ def test_one_buyer_is_enough_to_learn_from(spark, tmp_path):
         scoring.predict_car_model,
     ],
 )
-def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, together, plan):
+def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, plan):
     folder = write_tables(tmp_path, past_leads=[lead(1, "a", age="?")], new_leads=[lead(1, "n")])
-
-    @together
-    def check(plan):
-        assert plan(spark, folder).collect() == []
+    assert plan(spark, folder).collect() == []

@@ -11,6 +11,8 @@ from forecourt.session import setting
 from tests.awkward import BAD_NUMBERS, ODD_NUMBERS
 from tests.support import assert_same_rows, lead, sale, tuples
 
+pytestmark = pytest.mark.together
+
 PADDING = "".join(map(chr, range(0x21)))
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -41,6 +43,7 @@ def test_a_cell_changes_only_its_own_feature(table, column, cell, feature):
     assert changed.asDict() == plain.asDict() | {"row_seq": 2, column: feature}
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_short_text_is_read_by_the_decimal_grammar(spark, table, ansi):
     short = ["".join(text) for n in range(5) for text in itertools.product("10.e-+ dNA", repeat=n)]

@@ -21,6 +21,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.together
+
 INPUTS = {"past_leads": LEADS, "past_sales": SALES, "new_leads": LEADS}
 
 
@@ -91,18 +93,21 @@ def test_files_with_only_headers_give_no_rows(spark, empty, tmp_path, output, jo
     assert job(spark, as_csv(spark, empty, tmp_path), output).collect() == []
 
 
+@pytest.mark.alone
 def test_the_command_line_stores_the_result_of_a_plan(spark, awkward, output, capsys):
     cli.main(["segment_catalog", "--input", awkward, "--output", output])
     assert "sale_segment" in capsys.readouterr().out
     assert_same_rows(stored(spark, output, "result"), run_sql(awkward, statement("segment_catalog")))
 
 
+@pytest.mark.alone
 def test_the_command_line_runs_a_file_job(spark, small, tmp_path, output):
     files = as_csv(spark, small, tmp_path)
     cli.main(["load_sales", "--input", files, "--output", output, "--no-line-breaks"])
     assert_same_rows(stored(spark, output, "sales"), select(small, "FROM encoded_sales"))
 
 
+@pytest.mark.alone
 def test_the_help_names_every_plan(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

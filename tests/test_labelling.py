@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.splits import drawn
@@ -8,6 +9,8 @@ from forecourt.plans.examples import random_row_split
 from forecourt.plans.sql import statement
 from tests.support import assert_same_rows, lead, run_sql, sale, tuples
 
+pytestmark = pytest.mark.together
+
 
 def test_positives_repeat_per_sale_and_negatives_are_distinct(table):
     leads = table("past_leads", [lead(1, "A"), lead(2, "B"), lead(3, "B"), lead(4, "C")])

@@ -8,6 +8,8 @@ from forecourt.plans.recommendation import lookalike_buyers
 from forecourt.sources.tables import Tables
 from tests.support import lead, matrix, sale, select, sq_distances, tuples, write_tables
 
+pytestmark = pytest.mark.together
+
 LAST_VECTORS = "SELECT v.* FROM lead_vectors v JOIN last_leads USING (source, row_seq)"
 
 
@@ -37,11 +39,12 @@ def assert_within_slack(found, folder, slack):
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
-def test_every_lead_gets_five_buyers_within_the_slack(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_lead_gets_five_buyers_within_the_slack(spark, folders, tables):
+    folder = folders[tables]
     assert_within_slack(lookalike_buyers(spark, folder), folder, lookalikes.SLACK)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("slack", [1.0, 1.5])
 def test_the_bound_holds_across_many_cells_and_shards(spark, medium, monkeypatch, slack):
     monkeypatch.setattr(lookalikes, "MAX_BUYERS_PER_TASK", 100)
@@ -70,6 +73,7 @@ def test_with_few_buyers_a_lead_gets_them_all(spark, tmp_path, buyers):
     assert lookalike_buyers(spark, folder).count() == buyers
 
 
+@pytest.mark.alone
 def test_the_search_within_a_task_is_exact_without_slack(monkeypatch):
     monkeypatch.setattr(neighbours, "POINTS_PER_LEAF", 4)
     rng = np.random.default_rng(1)

@@ -12,6 +12,8 @@ from forecourt.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, hours, lead, run_sql, tuples, write_tables
 
+pytestmark = pytest.mark.together
+
 
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory):
@@ -33,15 +35,13 @@ def deliveries(tmp_path_factory):
     ],
 )
 def test_merging_in_parts_equals_merging_at_once(
-    spark, awkward, deliveries, interrupted, together, output, name, table_name
+    spark, awkward, deliveries, interrupted, output, name, table_name
 ):
-    @together
-    def check(name, table_name):
-        merge = partial(plans()[name], spark, output=f"{output}/{name}")
-        merge(deliveries[0])
-        with interrupted.at(f"{output}/{name}/{table_name}"):
-            merge(deliveries[1])
-        assert_same_rows(merge(deliveries[1]), run_sql(awkward, statement(name)))
+    merge = partial(plans()[name], spark, output=output)
+    merge(deliveries[0])
+    with interrupted.at(f"{output}/{table_name}"):
+        merge(deliveries[1])
+    assert_same_rows(merge(deliveries[1]), run_sql(awkward, statement(name)))
 
 
 def test_reach_sketches_merge_in_parts(spark, awkward, deliveries, output):

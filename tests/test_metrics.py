@@ -8,6 +8,8 @@ from forecourt.operators.metrics import BinaryMetrics
 from forecourt.session import small_table
 from tests.support import assert_same_rows, tuples
 
+pytestmark = pytest.mark.together
+
 PAIRS = "score double, label double, weight bigint"
 
 

@@ -7,6 +7,8 @@ from forecourt.plans.sql import statement
 from forecourt.session import setting, small_table
 from tests.support import assert_same_rows, run_sql, tuples
 
+pytestmark = pytest.mark.together
+
 PLACED = "row_seq bigint, customer_id string, segment bigint"
 SPORTS, SALOON, ELECTRIC = ("sports", "red", 2e4), ("200S", None, 25e3), ("Next Gen", "Blue", 3e4)
 
@@ -54,6 +56,7 @@ def test_the_short_list_has_the_last_item_of_each_segment(links, catalog, new_le
     assert offered(made) == to_both(SALOON, ELECTRIC)
 
 
+@pytest.mark.alone
 def test_a_set_is_one_row_unless_it_needs_pages(links, catalog, new_leads, monkeypatch):
     on_offer = affinity.segment_offers(links, catalog)
     whole = offers.offer_sets(new_leads, on_offer)
@@ -65,6 +68,7 @@ def test_a_set_is_one_row_unless_it_needs_pages(links, catalog, new_leads, monke
         assert offered(sets.select("customer_id", F.inline("items"))) == to_both(SPORTS, SALOON, ELECTRIC)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("name", ["recommend", "offer_hit_rate", "stream_recommend"])
 def test_offers_too_many_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)

@@ -6,10 +6,10 @@ from forecourt.cli import plans
 from forecourt.plans.sql import stated_plans, statement
 from tests.support import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.together
+
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_matches_its_statement(spark, folders, together, name, tables):
-    @together
-    def check(name, tables):
-        assert_same_rows(plans()[name](spark, folders[tables]), run_sql(folders[tables], statement(name)))
+def test_plan_matches_its_statement(spark, folders, name, tables):
+    assert_same_rows(plans()[name](spark, folders[tables]), run_sql(folders[tables], statement(name)))

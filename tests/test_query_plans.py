@@ -8,6 +8,8 @@ from forecourt.cli import plans
 from forecourt.session import setting
 from tests.support import plan_of
 
+pytestmark = pytest.mark.together
+
 JIT_LIMIT = 8_000
 
 

@@ -23,6 +23,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.together
+
 SALE_FEATURES = "model double, colour double, price double"
 
 
@@ -58,8 +60,8 @@ def test_ties_go_to_the_lowest_segment(table):
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
-def test_buyer_segments_fit_well_and_are_stored(spark, request, output, tables):
-    folder = request.getfixturevalue(tables)
+def test_buyer_segments_fit_well_and_are_stored(spark, folders, output, tables):
+    folder = folders[tables]
     report = segmentation.lead_segmentation_job(spark, folder, output).toArrow().sort_by("segment")
     rows = buyer_rows(folder)
     assert report["segment"].to_pylist() == list(range(7))
@@ -76,8 +78,8 @@ def test_buyer_segments_fit_well_and_are_stored(spark, request, output, tables):
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
-def test_sale_segments_fit_well_however_the_rows_are_partitioned(spark, request, output, tables):
-    folder = request.getfixturevalue(tables)
+def test_sale_segments_fit_well_however_the_rows_are_partitioned(spark, folders, output, tables):
+    folder = folders[tables]
     report = segmentation.sale_segmentation_job(spark, folder).toArrow().sort_by("segment")
     rows = sale_rows(folder)
     assert_report_describes(report, rows, SALES)
@@ -122,8 +124,8 @@ def test_there_are_fewer_than_seven_centres_only_for_fewer_points(spark, distinc
     ids=["leads", "sales"],
 )
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_refining_equals_lloyds_algorithm_on_all_rows(spark, request, tables, plan, rows_of, presets, layout):
-    folder = request.getfixturevalue(tables)
+def test_refining_equals_lloyds_algorithm_on_all_rows(spark, folders, tables, plan, rows_of, presets, layout):
+    folder = folders[tables]
     rows, centres = rows_of(folder), matrix(read_table(folder, presets).sort_by("segment"), layout.features)
     for rounds in range(1, 21):
         nearest, before = sq_distances(rows, centres).argmin(1), centres.copy()
@@ -152,8 +154,8 @@ def test_more_segments_cost_less(spark, small):
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
-def test_scaled_segments_fit_the_standardised_buyers(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_scaled_segments_fit_the_standardised_buyers(spark, folders, tables):
+    folder = folders[tables]
     leads = select(
         folder,
         """SELECT * REPLACE (coalesce(sale_rows, 0) AS sale_rows)
@@ -173,8 +175,8 @@ def test_scaled_segments_fit_the_standardised_buyers(spark, request, tables):
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
-def test_silhouettes_equal_those_from_all_pairs(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_silhouettes_equal_those_from_all_pairs(spark, folders, tables):
+    folder = folders[tables]
     leads = select(
         folder, "FROM lead_vectors JOIN nearest_presets USING (source, row_seq) WHERE source = 'past_leads'"
     )
@@ -212,7 +214,5 @@ def test_silhouettes_of_lone_rows_and_lone_segments(spark, tmp_path, ages, expec
         segmentation.lead_segment_silhouette,
     ],
 )
-def test_empty_tables_give_no_segments(spark, empty, together, plan):
-    @together
-    def check(plan):
-        assert plan(spark, empty).collect() == []
+def test_empty_tables_give_no_segments(spark, empty, plan):
+    assert plan(spark, empty).collect() == []

@@ -7,6 +7,8 @@ from forecourt.operators.sketches import approx_areas, heavy_buyers
 from forecourt.plans import audits, evaluation
 from tests.support import select, tuples
 
+pytestmark = pytest.mark.together
+
 
 def assert_close_areas(estimated, exact):
     estimated, exact = (rows.sort_by("scorer").to_pandas() for rows in (estimated, exact))
@@ -17,8 +19,8 @@ def assert_close_areas(estimated, exact):
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-def test_estimated_areas_are_close(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_estimated_areas_are_close(spark, folders, tables):
+    folder = folders[tables]
     estimated = evaluation.approx_curve_areas(spark, folder).toArrow()
     assert_close_areas(estimated, select(folder, "FROM areas"))
 
@@ -36,8 +38,8 @@ def test_estimated_areas_survive_rare_positives_and_heavy_ties(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-def test_cut_points_are_values_of_nearly_the_right_rank(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_cut_points_are_values_of_nearly_the_right_rank(spark, folders, tables):
+    folder = folders[tables]
     leads = select(folder, "FROM lead_vectors WHERE source = 'past_leads'")
     cuts = audits.approx_feature_quantiles(spark, folder).collect()
     assert len(cuts) == (31 * len(LEADS.features) if len(leads) else 0)
@@ -55,8 +57,8 @@ def test_heavy_buyers_are_found_among_many_light_ones(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-def test_reach_is_close_in_every_group(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_reach_is_close_in_every_group(spark, folders, tables):
+    folder = folders[tables]
     exact = select(
         folder,
         """SELECT coalesce(m, '(all)'), coalesce(c, '(all)'), count(DISTINCT customer_id)

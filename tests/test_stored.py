@@ -7,6 +7,8 @@ from forecourt.sources import stored
 from forecourt.sources.stored import StoredTable
 from tests.support import tuples
 
+pytestmark = pytest.mark.together
+
 SCHEMA = "key string, value bigint"
 
 
@@ -46,6 +48,7 @@ def test_appends_add_up_and_record_their_batch(spark, rows, output):
     assert table.holds(1) and not table.holds(3)
 
 
+@pytest.mark.alone
 def test_upserts_replace_by_key_before_and_after_folding(spark, rows, output, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
     table, expected = StoredTable(spark, output, ["key"]), {}
@@ -64,6 +67,7 @@ def test_accumulating_merges_with_the_stored_row(spark, rows, output):
     assert tuples(table.read()) == [(None, 6), ("a", 3), ("b", 1)]
 
 
+@pytest.mark.alone
 def test_unnamed_output_goes_to_a_new_folder_in_the_shared_one(spark, tmp_path):
     shared_folder(spark)
     with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):

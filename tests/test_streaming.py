@@ -33,6 +33,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.together
+
 FEEDS = ("new_leads", "new_sales", "outside_scores")
 
 
@@ -78,12 +80,10 @@ def in_three_deliveries(spark, interrupted, tmp_path):
     ],
 )
 def test_an_interrupted_stream_ends_with_the_exact_table(
-    awkward, in_three_deliveries, together, output, name, table_name
+    awkward, in_three_deliveries, output, name, table_name
 ):
-    @together
-    def check(name, table_name):
-        result = in_three_deliveries(plans()[name], f"{output}/{name}", table_name)
-        assert_same_rows(result, run_sql(awkward, statement(name)))
+    result = in_three_deliveries(plans()[name], output, table_name)
+    assert_same_rows(result, run_sql(awkward, statement(name)))
 
 
 def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, interrupted, tmp_path, output):
