@@ -35,11 +35,13 @@ class HeaderError(ValueError):
     """A CSV file does not start with the header of its table."""
 
 
-def write_csv(rows: DataFrame, path: str, layout: Layout | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, layout: Layout | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write ``rows`` to the new folder ``path``; with a layout, as ``row_seq`` and its headers."""
     if layout is not None:
         rows = rows.select("row_seq", *layout.cells).toDF("row_seq", *layout.headers.values())
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def exact_headers(spark: SparkSession) -> AbstractContextManager[None]:

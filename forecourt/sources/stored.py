@@ -91,7 +91,7 @@ class StoredTable:
         with self.commits.begin(PARTIAL, batch) as commit:
             rows.withColumn("_commit", F.lit(commit.number)).write.parquet(commit.folder)
         if pending >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.replace(self.read(), batch)
 
     def accumulate(self, rows: DataFrame, merges: Sequence[Column], batch: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of the same keys through the aggregates ``merges``."""
