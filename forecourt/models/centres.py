@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.distance import nearest
 from forecourt.functions.sql_text import quoted
 from forecourt.layout import Layout
-from forecourt.operators.encoding import to_features
+from forecourt.operators.encoding import computed_once, to_features
 from forecourt.session import small_table
 
 MAX_CENTRES = 256
@@ -54,7 +55,9 @@ class Centres:
         Ties go to the lowest segment. Without centres no row has a segment, and none is returned.
         """
         if not self.points:
-            return rows.limit(0).selectExpr("*", "0L AS segment", "0D AS sq_distance")
+            # Unlike a limit of 0, this also works on a stream.
+            no_rows = computed_once(rows, where=F.lit(False))
+            return no_rows.selectExpr("*", "0L AS segment", "0D AS sq_distance")
         placed = rows.withColumn("_nearest", nearest(self.layout.features, self.points))
         return placed.select("*", "_nearest.segment", "_nearest.sq_distance").drop("_nearest")
 

@@ -18,6 +18,9 @@ MAX_PARTIAL_SUMMARIES = 8_192
 
 SCORE_BORDERS = 999
 BORDER_ACCURACY = 10_000
+# A group's borders take 8 kB.
+MAX_BROADCAST_GROUPS = 2_000
+
 QUANTILE_ACCURACY = 1_000
 HEAVY_SHARE = 1_000
 
@@ -36,7 +39,8 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
     shares = array_literal(step / (SCORE_BORDERS - 1) for step in range(SCORE_BORDERS))
     quantiles = F.expr(f"array_distinct(percentile_approx(score, {shares}, {BORDER_ACCURACY})) AS borders")
     borders = pairs.where("label = 1").coalesce(MAX_PARTIAL_SUMMARIES).groupBy(by).agg(quantiles)
-    rows = lookup_join(pairs, borders, [by], "left", spread=F.spark_partition_id(), max_rows=2_000)
+    origin = F.spark_partition_id()
+    rows = lookup_join(pairs, borders, [by], "left", spread=origin, max_rows=MAX_BROADCAST_GROUPS)
 
     # A binary search, unrolled, for the number of borders at or below the score.
     rows = rows.withColumn("passed", F.lit(0))

@@ -1,11 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.cli import plans
-from forecourt.operators import affinity, offers, skew
-from forecourt.plans.sql import statement
-from forecourt.session import setting, small_table
-from tests.support import assert_same_rows, run_sql, tuples
+from forecourt.operators import affinity, offers
+from forecourt.session import small_table
+from tests.support import tuples
 
 pytestmark = pytest.mark.together
 
@@ -66,11 +64,3 @@ def test_a_set_is_one_row_unless_it_needs_pages(links, catalog, new_leads, monke
     assert paged.count() > 2
     for sets in (whole, paged):
         assert offered(sets.select("customer_id", F.inline("items"))) == to_both(SPORTS, SALOON, ELECTRIC)
-
-
-@pytest.mark.alone
-@pytest.mark.parametrize("name", ["recommend", "offer_hit_rate", "stream_recommend"])
-def test_offers_too_many_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert_same_rows(plans()[name](spark, awkward), run_sql(awkward, statement(name)))

@@ -101,6 +101,14 @@ def test_a_link_is_withdrawn_when_its_buyer_moves_on(spark, tmp_path, output):
     assert tuples(live.stream_segment_affinity(spark, folder, output)) == [(0, 3, 1)]
 
 
+@pytest.mark.parametrize(
+    "plan", [live.stream_recommend, live.stream_segment_catalog, live.stream_sale_centres]
+)
+def test_without_presets_no_row_has_a_segment(spark, tmp_path, plan):
+    feeds = {"new_leads": [lead(1, "a")], "new_sales": [sale(1, "a")]}
+    assert plan(spark, write_tables(tmp_path, lead_presets=[], sale_presets=[], **feeds)).isEmpty()
+
+
 def test_a_stream_can_keep_running(spark, tmp_path, output):
     tables = Tables(spark, write_tables(tmp_path))
     running = count_by_day(tables.feed("new_leads"), tables.lead_presets, output, every="0 seconds")
