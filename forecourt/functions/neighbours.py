@@ -87,7 +87,7 @@ def nearest_points(
     def search(box: int, asking: np.ndarray) -> None:
         """Shortlist the box's points by a matrix product, then merge them in by true distance."""
         own = members[box]
-        origin = points[own[0]]
+        origin = np.median(points[own], axis=0)
         centred = points[own] - origin
         for start in range(0, len(asking), QUERIES_PER_BLOCK):
             rows = asking[start : start + QUERIES_PER_BLOCK]
