@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -23,6 +24,7 @@ from forecourt.sources.folders import create_empty_file
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 _TIME = pa.timestamp("us", "UTC")
+_STDOUT_LOCK = threading.Lock()
 
 
 def _rows_schema(cells: Sequence[str], *extra: tuple[str, pa.DataType]) -> pa.Schema:
@@ -151,7 +153,8 @@ def ranking_area(scores: Sequence[float], labels: Sequence[float]) -> float:
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    """The plan as ``explain`` prints it. All threads share one standard output, so they take turns."""
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 
