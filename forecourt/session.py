@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources.folders import TaskFolder, qualified
+
 MAX_CONCURRENT_STEPS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -34,6 +41,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SETTING_LOCKS = defaultdict(threading.RLock)
+_SHIPPING_LOCK = threading.Lock()
+_SHIPPED_TO = weakref.WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,6 +78,36 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, whether or not they have it."""
+    with _SHIPPING_LOCK:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for name, code in _modules(resources.files(__package__), __package__):
+                zipped.writestr(name, code)
+        folder, name = shared_folder(spark), f"{__package__}-{uuid.uuid4().hex}.zip"
+        with TaskFolder.at(spark, folder).create(name) as out:
+            out.write(archive.getvalue())
+        spark.sparkContext.addPyFile(qualified(spark, f"{folder}/{name}"))
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def single_use(rows: DataFrame) -> DataFrame:
+    """``rows`` for one action, after which Spark frees their shuffle files at once."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return rows.select("*")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of the block."""

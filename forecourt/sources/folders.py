@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, location = _open(spark, path)
     return files.isDirectory(location)
@@ -27,3 +41,31 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create the file ``path``, which must not exist yet."""
     files, location = _open(spark, path)
     files.create(location, False).close()
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder whose files Python tasks open themselves, through Arrow instead of Hadoop."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> TaskFolder:
+        """The folder that Spark means by ``path``, which without a scheme is on its default file system."""
+        files, location = _open(spark, path)
+        uri = files.makeQualified(location).toUri()
+        scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+        return cls(f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}")
+
+    def create(self, name: str) -> pa.NativeFile:
+        """Open the file ``name`` for writing, making the folder if need be."""
+        files, path = FileSystem.from_uri(self.uri)
+        files.create_dir(path)
+        return files.open_output_stream(f"{path}/{name}", compression=None)
+
+    def open(self, name: str) -> pa.NativeFile:
+        """Open the file ``name`` for random access: memory-mapped, unless it is in a remote store."""
+        files, path = FileSystem.from_uri(self.uri)
+        if isinstance(files, LocalFileSystem):
+            return pa.memory_map(f"{path}/{name}")
+        return files.open_input_file(f"{path}/{name}")
