@@ -148,5 +148,5 @@ def find_contamination(
 
     zero = F.lit(0).cast("long")
     n_hit = F.aggregate("hit_spans", F.struct(zero.alias("hit"), zero.alias("reach")), cover)["hit"]
-    in_order = {"hit_spans": F.sort_array("hit_spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))}
+    in_order = {"hit_spans": F.sort_array("hit_spans"), "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids")))}
     return searched.withColumns(in_order).withColumn("n_hit", n_hit).withColumn("contaminated", F.col("n_hit") > 0)

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
+from forecourt.llm.language_model import fit_language_model
+from forecourt.llm.languages import fit_language_identifier
 from forecourt.llm.minhash import MinHash
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.packed_tokens import checksum_packed_tokens, write_packed_tokens
 from forecourt.llm.secrets import RULES, scan_secrets
+from forecourt.llm.segmentations import sample_segmentations
 from forecourt.llm.tokenising import tokenizer_file
 from forecourt.llm.top_k import top_k_search
+from forecourt.llm.toxicity import fit_toxicity_model
 from forecourt.session import output_folder
 from forecourt.sources.tables import Tables
 
@@ -24,6 +28,26 @@ def _sha256_of_list(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
 
 
+def _held_out(one_in: int) -> Column:
+    """Marks a fixed share of the documents, by a checksum of their ids, as not to be learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)
+
+
+def language_model_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of them, and by single words."""
+    docs = Tables(spark, folder).read("documents")
+    model = fit_language_model(docs.where(~_held_out(7)), output_folder(spark, output))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in a ten-word window of a benchmark item, and of which items."""
     tables = Tables(spark, folder)
@@ -37,6 +61,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, as learned from three quarters of them."""
+    docs = Tables(spark, folder).read("documents")
+    identified = fit_language_identifier(docs.where(~_held_out(4))).identify(docs)
+    return identified.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def packed_token_index(
     spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
@@ -47,6 +78,11 @@ def packed_token_index(
     return checksum_packed_tokens(spark, output)
 
 
+def sampled_segmentations(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Two different SentencePiece segmentations of each document, with their chances of being drawn."""
+    return sample_segmentations(Tables(spark, folder).read("documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets in plain sight, counted by kind, and the spans of these and of hidden ones."""
 
@@ -66,6 +102,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, as learned from three quarters of the labels."""
+    tables = Tables(spark, folder)
+    docs = tables.read("documents")
+    scored = fit_toxicity_model(docs, tables.read("labels").where(~_held_out(4))).score(docs)
+    return scored.select("doc_id", _held_out(4).alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by two-word shingles and a similarity of 0.8."""
     return near_duplicate_groups(Tables(spark, folder).read("documents"), MinHash(shingle_words=2))
@@ -75,3 +119,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products, among all embeddings, of each one whose id is divisible by 50."""
     embeddings = Tables(spark, folder).read("embeddings")
     return top_k_search(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, 5)
+
+
+# What ``nearest_embeddings`` returns, in DuckDB's SQL.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
