@@ -17,13 +17,13 @@ from tokenizers import Tokenizer
 from forecourt.llm.arrays import as_lists, chunks
 from forecourt.llm.frames import ids_and_texts, in_chunks, map_batches, rows_of
 from forecourt.llm.token_files import TokenFile, TokenFileWriter, bits_per_id
-from forecourt.llm.tokenising import TextEncoder
+from forecourt.llm.tokenising import TextEncoder, worker_encoder
 from forecourt.session import shuffle_partitions, single_use, small_table
 from forecourt.sources.folders import TaskFolder
 
 IDS_PER_BLOCK = 1 << 16
 IDS_PER_FILE = 1 << 28
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 2 << 20
 _IDS_PER_READ = 1 << 19
 
 _FILE_COLUMNS = "file string, n_docs long, n_tokens long"
@@ -68,7 +68,7 @@ def write_packed_tokens(
     files = TaskFolder.at(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        blocks = _blocks(batches, TextEncoder(definition.value), end_id)
+        blocks = _blocks(batches, worker_encoder(definition.value), end_id)
         for first in blocks:
             name = f"tokens-{uuid.uuid4().hex}.bin"
             writer = TokenFileWriter(files.create(name), width)

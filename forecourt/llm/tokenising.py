@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import itertools
 import os
+import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from forecourt.llm.arrays import as_bytes, as_lists, from_bytes, from_lists, offsets_of
 from forecourt.llm.frames import in_chunks
 from forecourt.llm.words import SeenWords
 
-MAX_REMEMBERED_BYTES = 16 << 20
-_LIBRARY_CHUNK_BYTES = 1 << 16
+MAX_REMEMBERED_BYTES = 24 << 20
+_LIBRARY_CHUNK_BYTES = 1 << 13
 
 # The first bytes, in UTF-8, of all white-space characters.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,15 +30,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether a word's ids never depend on the words around it."""
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and all(re.fullmatch(r"[\w<|/>]+", token.content, re.ASCII) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
@@ -44,7 +49,8 @@ class TextEncoder:
     """Gives exactly the library's ids for whole texts, without special tokens added.
 
     A byte-level tokenizer always starts a new token at the last space or line feed before a word,
-    so texts are cut there and only unseen words go to the library. Others get whole texts.
+    and at a comma or full stop after a letter. Texts are cut there, and only unseen words go to the
+    library. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -52,6 +58,9 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_words_apart(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -60,9 +69,13 @@ class TextEncoder:
 
     def _by_library(self, words: pa.Array) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return as_lists(offsets, np.fromiter(itertools.chain.from_iterable(ids), np.int32))
+        if not self.by_word:
+            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.array([each.ids for each in encoded], self.word_ids.type)
+        # One sequence is much cheaper than one for each word, and the tokens' sizes tell where words end.
+        (encoded,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32)
+        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), from_bytes(words)[0]), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and the ids. A null text has none."""
@@ -76,9 +89,17 @@ class TextEncoder:
             gaps = gaps[~_MAY_BE_SPACE[data[gaps + 1]] & ~cut[gaps + 1]]
             cut[gaps] = True
             cut[gaps[data[gaps] == ord("\n")] + 1] = True
+            before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+            cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
         word_offsets = np.flatnonzero(cut)
         numbers, unseen = self.seen.number(as_bytes(word_offsets, data))
         learned = [self._by_library(unseen[part]) for part in in_chunks(unseen, _LIBRARY_CHUNK_BYTES)]
         self.word_ids = pa.concat_arrays([self.word_ids, *learned])
         id_offsets, ids = from_lists(self.word_ids.take(numbers))
         return id_offsets[np.searchsorted(word_offsets, text_offsets)], ids
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> TextEncoder:
+    """One encoder for all the tasks of a Python worker, which thus share the words that it remembers."""
+    return TextEncoder(definition)

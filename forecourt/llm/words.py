@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from forecourt.llm.arrays import GOLDEN, as_bytes, mix, offsets_of, ranges
+from forecourt.llm.arrays import GOLDEN, as_bytes, from_bytes, mix, offsets_of, ranges
 from forecourt.llm.bits import PADDING, unaligned_words
 
 SPACE = ord(" ")
+_SLOT_BITS = 22
 _KEEP_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -28,6 +30,19 @@ AT_WHITESPACE = word_rule(b" \t\n\v\f\r")
 AT_PUNCTUATION = word_rule(code for code in range(128) if not chr(code).isalnum())
 
 
+def fingerprint(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the bytes of each stretch of ``data``, which must end in ``PADDING``."""
+    eights = unaligned_words(data)
+    hashes = mix(eights[starts] & _KEEP_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) >> 3
+    word, skipped = np.repeat(long, more), ranges(1, more) << 3
+    rest = eights[starts[word] + skipped] & _KEEP_BYTES[np.minimum(lengths[word] - skipped, 8)]
+    rest = mix(mix(rest) + skipped.view(np.uint64) * GOLDEN)
+    hashes[long] += np.add.reduceat(rest, offsets_of(more)[:-1])
+    return hashes + lengths.view(np.uint64) * GOLDEN
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Those of text ``i`` are numbers ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -53,17 +68,7 @@ class Words:
         return np.diff(self.offsets)
 
     def fingerprints(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each of the chosen words."""
-        starts, lengths = self.starts[which], self.lengths[which]
-        eights = unaligned_words(self.data)
-        hashes = mix(eights[starts] & _KEEP_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) >> 3
-        word, skipped = np.repeat(long, more), ranges(1, more) << 3
-        rest = eights[starts[word] + skipped] & _KEEP_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        rest = mix(mix(rest) + skipped.view(np.uint64) * GOLDEN)
-        hashes[long] += np.add.reduceat(rest, offsets_of(more)[:-1])
-        return hashes + lengths.view(np.uint64) * GOLDEN
+        return fingerprint(self.data, self.starts[which], self.lengths[which])
 
     def spelled(self, which: np.ndarray | None = None) -> pa.LargeBinaryArray:
         """The bytes of the chosen words, or of all."""
@@ -74,14 +79,25 @@ class Words:
 
 
 class SeenWords:
-    """Numbers words as they first appear, so that a task does the work for a word only once."""
+    """Numbers words as they appear, so that a task seldom does the work for a word twice.
+
+    A word's hash picks one slot, and its bytes are compared with the word remembered there. A word
+    that has lost its slot to another simply gets a new number.
+    """
 
     def __init__(self) -> None:
         self.words = pa.array([], pa.large_binary())
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def number(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
         """The number of each word, and the words that have just got theirs, in order."""
-        known = len(self.words)
-        encoded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = encoded.dictionary
-        return encoded.indices.to_numpy()[known:].astype(np.int64), self.words[known:]
+        offsets, data = from_bytes(words)
+        hashes = fingerprint(np.pad(data, (0, PADDING)), offsets[:-1], np.diff(offsets))
+        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        numbers, missed = self._slots.take(slots), np.arange(len(words))
+        if len(self.words):
+            missed = np.flatnonzero(pc.not_equal(self.words.take(numbers), words))
+        fresh = words.take(missed).dictionary_encode()
+        numbers[missed] = self._slots[slots[missed]] = len(self.words) + fresh.indices.to_numpy()
+        self.words = pa.concat_arrays([self.words, fresh.dictionary])
+        return numbers.astype(np.int64), fresh.dictionary

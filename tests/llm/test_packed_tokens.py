@@ -60,7 +60,7 @@ def test_a_file_gives_any_range_and_refuses_what_it_cannot_hold(tmp_path):
         TokenFile(pa.PythonFile(io.BytesIO(Path(path).read_bytes()[:-5]), "r"))
 
 
-PARTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "a", "Word", "'s", "'", "1", ".", "é", "—", "<|endoftext|>"]
+PARTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "a", "Word", "'s", "'", "1", ".", ",", "é", "—", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=500)
