@@ -1,4 +1,4 @@
-"""From raw documents to token ids: keep known languages, drop copies and benchmark leaks, hide secrets, encode.
+"""From raw documents to token ids: drop unknown languages, copies and leaks; hide secrets; encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return the columns that they were given.
@@ -31,12 +31,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and one of repeated rows. Wordless texts all stay."""
+    """Keep the least id of each group of near duplicates, and one of repeated rows. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
+    """Drop documents with ten words in a row of a benchmark item, or all of a shorter one. Nulls stay."""
     benchmark = Tables(spark, sf_dir).read("benchmark")
     return find_contamination(_set_aside(docs), benchmark).where("NOT contaminated").select("row.*")
 
@@ -44,8 +44,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact secrets and recount ``n_chars`` where there were any; drop what is too compressed to scan."""
     redacted = redact_secrets(scan_secrets(_set_aside(docs)).where("scan_complete"))
-    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return redacted.select(F.when(F.size("secrets") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", F.col("text"))
+    changed = changed.withField("n_chars", F.length("text").cast("long"))
+    row = F.when(F.size("secrets") > 0, changed).otherwise(F.col("row"))
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes Parquet under the new folder ``output`` for the next to read."""
+    """Apply the stages to ``documents``. Each writes Parquet under ``output`` for the next one to read."""
     output = output_folder(spark, output)
     docs = Tables(spark, sf_dir).read("documents")
     for name, stage in STAGES:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_heads
+from forecourt.llm.arrays import as_lists, owners_of, ranges, run_heads
 from forecourt.llm.frames import append_columns, column, working_name
 from forecourt.llm.words import AT_PUNCTUATION, Words
 from forecourt.llm.wu_manber import WuManber
@@ -148,5 +148,9 @@ def find_contamination(
 
     zero = F.lit(0).cast("long")
     n_hit = F.aggregate("hit_spans", F.struct(zero.alias("hit"), zero.alias("reach")), cover)["hit"]
-    in_order = {"hit_spans": F.sort_array("hit_spans"), "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids")))}
-    return searched.withColumns(in_order).withColumn("n_hit", n_hit).withColumn("contaminated", F.col("n_hit") > 0)
+    return (
+        searched.withColumn("hit_spans", F.sort_array("hit_spans"))
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+        .withColumn("n_hit", n_hit)
+        .withColumn("contaminated", F.col("n_hit") > 0)
+    )

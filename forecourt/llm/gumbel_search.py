@@ -34,7 +34,7 @@ class Paths:
     edges: np.ndarray
     log_prob: np.ndarray
     perturbed: np.ndarray
-    # The queue: for each step, the perturbed log mass of the paths that first differ there, before truncation.
+    # The queue: for each step, the perturbed log mass of the paths that first differ there.
     queued: np.ndarray
     # Where the path left an earlier one, and the edges of that node which paths have taken so far.
     fork: np.ndarray
@@ -57,7 +57,8 @@ class GumbelSearch:
 
     @staticmethod
     def _uniform(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return ((mix(stream + places.view(np.uint64) * GOLDEN) >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
+        hashes = mix(stream + places.view(np.uint64) * GOLDEN)
+        return ((hashes >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
 
     def _gumbel(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         return -np.log(-np.log(self._uniform(stream, places)))
@@ -78,8 +79,9 @@ class GumbelSearch:
             place = place + lattice.length[edge]
 
     def _log_chances(self, places: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """A row for each place with the log chances of its edges; minus infinity for ``used`` and missing ones."""
-        edges = (self.lattice.first_edge[places][:, None] + self.choices).clip(max=len(self.lattice.below) - 1)
+        """For each place, the log chances of its edges; minus infinity for ``used`` and missing ones."""
+        edges = self.lattice.first_edge[places][:, None] + self.choices
+        edges = edges.clip(max=len(self.lattice.below) - 1)
         last = np.argmax(self.lattice.below[edges] == 0, axis=1)
         return np.where((self.choices <= last[:, None]) & ~used, self.lattice.log_chance[edges], -np.inf)
 
@@ -96,10 +98,11 @@ class GumbelSearch:
         queued = (running[:-1] - np.repeat(running[offsets[:-1]], counts)) * _UNIT + leaving
         queued += self._gumbel(np.repeat(self._new_stream(), counts), places)
         log_prob = np.diff(running[offsets]) * _UNIT
-        self.paths.append(Paths(perturbed > -np.inf, offsets, places, edges, log_prob, perturbed, queued, fork, used))
+        found = perturbed > -np.inf
+        self.paths.append(Paths(found, offsets, places, edges, log_prob, perturbed, queued, fork, used))
 
     def _best_queued(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each earlier path and text, its best queued value, and that truncated to below the path's own."""
+        """For each earlier path and text, its best queued value, and that truncated at the path's own."""
         best = np.stack([reduce_segments(np.maximum, p.queued, p.offsets, -np.inf) for p in self.paths])
         return best, -np.logaddexp(-best, -np.stack([p.perturbed for p in self.paths]))
 
@@ -111,7 +114,8 @@ class GumbelSearch:
         fork, used = self.ends.copy(), np.zeros((len(self.ends), len(self.choices)), bool)
         for number, earlier in enumerate(self.paths):
             chosen, counts = (source == number) & (perturbed > -np.inf), np.diff(earlier.offsets)
-            steps = np.flatnonzero(earlier.queued == np.repeat(np.where(chosen, best[number], np.nan), counts))
+            wanted = np.where(chosen, best[number], np.nan)
+            steps = np.flatnonzero(earlier.queued == np.repeat(wanted, counts))
             steps = steps[run_heads(np.searchsorted(earlier.offsets, steps, "right"))]
             earlier.queued[steps] = -np.inf
             fork[chosen] = earlier.places[steps]

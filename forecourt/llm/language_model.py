@@ -10,188 +10,44 @@ n-gram but all that one block has for one slice, packed to a few bytes apiece.
 from __future__ import annotations
 
 import itertools
-import math
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import as_lists, from_lists, offsets_of, ranges, reduce_segments
-from forecourt.llm.frames import column, ids_and_texts, in_chunks, map_batches, rows_of, stored
-from forecourt.llm.ngram_batches import WordKeys, by_slice, fingerprints, pack_rows, sum_counts, unpack_rows
-from forecourt.llm.ngram_trie import Trie, dequantise, number_grams, read_parts, unseen, write_parts
-from forecourt.llm.words import AT_WHITESPACE, Words
-from forecourt.session import single_use, small_table
+from forecourt.llm.arrays import offsets_of, ranges, reduce_segments
+from forecourt.llm.frames import ids_and_texts, map_batches, rows_of
+from forecourt.llm.ngram_batches import (
+    WordKeys,
+    by_slice,
+    pack_rows,
+    text_blocks,
+    unpack_rows,
+    unpacked_in_steps,
+)
+from forecourt.llm.ngram_trie import Trie, dequantise, read_parts, unseen
 from forecourt.sources.folders import TaskFolder
 
-ORDER = 3
-DISCOUNT = 0.75
-GRAMS_PER_SLICE = 1 << 20
 BLOCK_BYTES = 3 << 20
-# So many of the commonest words are broadcast to get short keys. That saves space and changes no result.
-MAX_RANKED_WORDS = 1 << 21
+SLICE_COLUMNS = "slice int, structure string, values string"
+SUMMARY_COLUMNS = "order int, n_tokens long, n_distinct long, keys string"
 
-_SAMPLED_PER_SLICE = 64
-_GRAMS_PER_STEP = 1 << 19
-_SLICE_COLUMNS = "slice int, structure string, values string"
-_SUMMARY_COLUMNS = "order int, n_tokens long, n_distinct long, keys string"
+_MESSAGE_COLUMNS = "block long, packed array<binary>, documents array<binary>"
+_SCORE_COLUMNS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in in_chunks(batch["text"], block_bytes):
-            yield batch[part]
-
-
-def _unpacked_in_steps(messages: Iterable[dict]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
-    """A bounded number of messages at a time: them, where each one's columns start, and the columns."""
-    messages = iter(messages)
-    for first in messages:
-        taken, matrices, size = [], [], 0
-        for message in itertools.chain([first], messages):
-            taken.append(message)
-            matrices.append(unpack_rows(message.pop("packed")))
-            if (size := size + matrices[-1].shape[1]) >= _GRAMS_PER_STEP:
-                break
-        offsets, matrices = offsets_of([matrix.shape[1] for matrix in matrices]), np.concatenate(matrices, axis=1)
-        yield taken, offsets, matrices
-
-
-def _count_words(texts: DataFrame, max_ranked: int) -> tuple[int, int, np.ndarray]:
-    """The number of tokens, that of distinct tokens, and the commonest words' fingerprints in order."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block in _text_blocks(batches, 2 * BLOCK_BYTES):
-            yield pa.array(fingerprints(Words.split(block["text"], AT_WHITESPACE))).value_counts().flatten()
-            yield [None], [len(block)]
-
-    counts = stored(map_batches(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    tier = F.floor(F.log(1.05, "n"))
-    tiers = sorted(counts.groupBy(tier).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
-    sizes = itertools.accumulate(words for _, words, _ in tiers)
-    lowest = min((row[0] for row, size in zip(tiers, sizes) if size <= max_ranked), default=math.inf)
-    common = counts.where((tier >= lowest) & F.col("word").isNotNull()).toArrow()
-    common = common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-    return sum(row[2] for row in tiers), sum(row[1] for row in tiers), common
-
-
-def _draw_borders(texts: DataFrame, keys: Broadcast, order: int, slices: int, rate: float) -> np.ndarray:
-    """N-grams that cut the sorted n-grams into even slices, from a sample of about ``rate`` of them."""
-    if slices <= 1:
-        return np.zeros((order, 0), np.int64)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        random = np.random.default_rng(TaskContext.get().partitionId())
-        for block in _text_blocks(batches, BLOCK_BYTES):
-            offsets, grams = keys.value.grams(block["text"], order)
-            chances = np.repeat(rate / block["chance"].to_numpy(), np.diff(offsets))
-            drawn = grams[:, random.random(len(chances)) < chances].T
-            yield (as_lists(np.arange(len(drawn) + 1) * order, drawn.ravel()),)
-
-    # Longer texts are likelier to be read at all, and then give up fewer of their n-grams.
-    chance = F.least(F.lit(1.0), (F.coalesce(F.octet_length("text"), F.lit(0)) + 2) * rate)
-    read = texts.withColumn("chance", chance).where(F.rand(1) < F.col("chance"))
-    sample = from_lists(map_batches(read, draw, "gram array<long>").toArrow()["gram"])[1].reshape(-1, order).T
-    sort_keys = number_grams(sample)[2]
-    cuts = np.argsort(sort_keys)[np.arange(1, slices) * len(sort_keys) // slices] if len(sort_keys) else []
-    return sample[:, cuts][:, np.unique(sort_keys[cuts], return_index=True)[1]]
-
-
-def _build_slices(texts: DataFrame, keys: Broadcast, borders: np.ndarray, files: TaskFolder, block_bytes: int) -> list:
-    """Write the structure of every slice, and collect its share of the contexts that it may share."""
-    order = len(borders)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block in _text_blocks(batches, block_bytes):
-            grams = keys.value.grams(block["text"], order)[1]
-            counted = sum_counts(np.vstack([grams, np.ones_like(grams[0])]))
-            yield tuple(zip(*[(slice_, pack_rows(counted[:, at])) for slice_, at in by_slice(counted[:-1], borders)]))
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for number, messages in itertools.groupby(rows_of(batches), lambda message: message["slice"]):
-            # With the next slice's first n-gram, never counted here, each context asked of this slice is in it.
-            next_first = borders[:, number : number + 1]
-            counted = np.vstack([next_first, np.zeros_like(next_first[0])])
-            for *_, more in _unpacked_in_steps(messages):
-                counted = sum_counts(np.concatenate([counted, more], axis=1))
-            trie, name = Trie.build(counted[:-1], counted[-1]), f"structure-{uuid.uuid4().hex}.arrow"
-            write_parts(files.create(name), trie.parts)
-
-            shares = {}
-            for border in range(max(number - 1, 0), min(number + 1, borders.shape[1])):
-                for length in range(1, order):
-                    context = tuple(borders[:length, border].tolist())
-                    occurrences, followers = trie.totals(context)
-                    shares[context] = context, occurrences, followers - (border == number)
-            yield [number], [name], [list(shares.values())]
-
-    messages = map_batches(texts, count, "slice int, packed array<binary>")
-    columns = "slice int, structure string, shares array<struct<context: array<long>, occurrences: long, followers: long>>"
-    return single_use(map_batches(messages.repartition("slice").sortWithinPartitions("slice"), build, columns)).collect()
-
-
-def _smooth_slices(spark: SparkSession, built: list, files: TaskFolder, discount: float) -> DataFrame:
-    """Write the quantised values of every slice, once the shares of its contexts are added up."""
-    totals = defaultdict(lambda: np.zeros(2, np.int64))
-    for context, *share in (share for row in built for share in row.shares):
-        totals[tuple(context)] += share
-
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in rows_of(batches):
-            shared = {tuple(each["context"]): each["totals"] for each in row["shared"]}
-            values, name = Trie(read_parts(files.open(row["structure"]))).smoothed(discount, shared), f"values-{uuid.uuid4().hex}.arrow"
-            write_parts(files.create(name), values)
-            yield [row["slice"]], [row["structure"]], [name]
-
-    work = [(*row[:2], [(s.context, totals[tuple(s.context)].tolist()) for s in row.shares]) for row in built]
-    columns = "slice int, structure string, shared array<struct<context: array<long>, totals: array<long>>>"
-    tasks = max(1, min(len(work), spark.sparkContext.defaultParallelism))
-    return map_batches(small_table(spark, work, columns).repartition(tasks), smooth, _SLICE_COLUMNS)
-
-
-def fit_language_model(
-    docs: DataFrame,
-    folder: str,
-    order: int = ORDER,
-    discount: float = DISCOUNT,
-    *,
-    text: str = "text",
-    grams_per_slice: int = GRAMS_PER_SLICE,
-    block_bytes: int = BLOCK_BYTES,
-    max_ranked_words: int = MAX_RANKED_WORDS,
-) -> LanguageModel:
-    """Count every n-gram of ``docs`` and write the model to ``folder``, which must not hold one yet.
-
-    A text's tokens are its words, separated by ASCII white space and with A-Z in lower case, and then
-    one end mark. Words are told apart by 62-bit fingerprints. Single tokens get add-one smoothing,
-    with one more slot for all unknown words; longer n-grams are interpolated by absolute discounting.
-
-    The last three parameters trade a task's memory against the size of shuffled rows, and have no
-    effect on scores: raise them with the corpus. A null or empty text is just the end mark, and
-    repeated rows count each time. An empty table gives a model under which every text scores 0.
-    """
-    if order < 2 or not 0 < discount < 1:
-        raise ValueError(f"need an order of 2 or more and a discount between 0 and 1, not {order} and {discount}")
-    spark, texts = docs.sparkSession, docs.select(column(text).cast("string").alias("text"))
-    files = TaskFolder.at(spark, folder)
-
-    n_tokens, n_distinct, common = _count_words(texts, max_ranked_words)
-    keys = spark.sparkContext.broadcast(WordKeys(common))
-    slices, rate = math.ceil(n_tokens / grams_per_slice), min(1.0, _SAMPLED_PER_SLICE / grams_per_slice)
-    borders = _draw_borders(texts, keys, order, slices, rate)
-    built = _build_slices(texts, keys, borders, files, block_bytes)
-    _smooth_slices(spark, built, files, discount).write.parquet(f"{folder}/slices")
-    keys.destroy()
-
-    name = f"keys-{uuid.uuid4().hex}.arrow"
-    write_parts(files.create(name), {"common": common.view(np.uint8), "borders": borders.ravel().view(np.uint8)})
-    small_table(spark, [(order, n_tokens, n_distinct, name)], _SUMMARY_COLUMNS).write.parquet(f"{folder}/summary")
-    return LanguageModel(spark, folder)
+def _text_scores(found: np.ndarray, lengths: np.ndarray, slots: int) -> list[np.ndarray]:
+    """Each text's known tokens and two scores, from what ``Trie.look_up`` gave at each of its places."""
+    place = ranges(0, lengths)
+    base = (found[0] + 1) / slots
+    chance = base.copy()
+    for back in range(1, (len(found) + 1) // 2):
+        backoff, own = dequantise(found[2 * back - 1 : 2 * back + 1, :-back])
+        chance[back:] = np.where(place[back:] >= back, own + backoff * chance[back:], chance[back:])
+    measures = np.sign(found[0]), np.log10(base), np.log10(chance)
+    return [reduce_segments(np.add, values[place > 0], offsets_of(lengths - 1)) for values in measures]
 
 
 class LanguageModel:
@@ -199,12 +55,12 @@ class LanguageModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.files = spark, TaskFolder.at(spark, folder)
-        summary = spark.read.schema(_SUMMARY_COLUMNS).parquet(f"{folder}/summary")
+        summary = spark.read.schema(SUMMARY_COLUMNS).parquet(f"{folder}/summary")
         self.order, self.n_tokens, self.n_distinct, keys_file = summary.first()
         parts = read_parts(self.files.open(keys_file))
         self.keys = WordKeys(parts["common"].view(np.int64))
         self.borders = parts["borders"].view(np.int64).reshape(self.order, -1).copy()
-        slices = spark.read.schema(_SLICE_COLUMNS).parquet(f"{folder}/slices").collect()
+        slices = spark.read.schema(SLICE_COLUMNS).parquet(f"{folder}/slices").collect()
         self.slice_files = {number: names for number, *names in slices}
 
     def score(
@@ -222,21 +78,23 @@ class LanguageModel:
         return self._interpolate(self._answer(requests).repartition("block").sortWithinPartitions("block"))
 
     def _ask(self, texts: DataFrame, block_bytes: int) -> DataFrame:
-        """Each block's n-grams by slice, under the gaps between their places. One row also lists its documents."""
+        """A message from each block to each slice: its n-grams, under the gaps between their places.
+
+        The first message of a block also lists the block's documents.
+        """
         keys, borders = self.spark.sparkContext.broadcast(self.keys), self.borders
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for number, block in enumerate(_text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+            first_block = TaskContext.get().partitionId() << 32
+            for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
                 offsets, grams = keys.value.grams(block["text"], len(borders))
+                slices, places = by_slice(grams, borders)
+                packed = [pack_rows(np.vstack([np.diff(at, prepend=0), grams.take(at, 1)])) for at in places]
                 ids = block["doc_id"]
                 documents = pack_rows(np.stack([np.diff(offsets), ids.fill_null(0), ids.is_null()]))
-                rows = [
-                    (slice_, number, pack_rows(np.vstack([np.diff(at, prepend=0), grams[:, at]])), None if i else documents)
-                    for i, (slice_, at) in enumerate(by_slice(grams, borders))
-                ]
-                yield tuple(zip(*rows))
+                yield slices, [number] * len(slices), packed, [documents] + [None] * (len(slices) - 1)
 
-        return map_batches(texts, ask, "slice int, block long, packed array<binary>, documents array<binary>")
+        return map_batches(texts, ask, f"slice int, {_MESSAGE_COLUMNS}")
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         """Replace the n-grams of each request by what their slice of the trie holds on them."""
@@ -246,11 +104,12 @@ class LanguageModel:
             for number, messages in itertools.groupby(rows_of(batches), lambda message: message["slice"]):
                 mapped = [read_parts(files.open(name)) for name in slice_files.value.get(number, ())]
                 look_up = Trie(mapped[0] | mapped[1]).look_up if mapped else unseen
-                for taken, offsets, asked in _unpacked_in_steps(messages):
+                for taken, offsets, asked in unpacked_in_steps(messages):
                     answers = np.split(np.vstack([asked[0], look_up(asked[1:])]), offsets[1:-1], axis=1)
-                    yield [m["block"] for m in taken], list(map(pack_rows, answers)), [m["documents"] for m in taken]
+                    blocks, documents = ([each[name] for each in taken] for name in ("block", "documents"))
+                    yield blocks, list(map(pack_rows, answers)), documents
 
-        return map_batches(requests, answer, "block long, packed array<binary>, documents array<binary>")
+        return map_batches(requests, answer, _MESSAGE_COLUMNS)
 
     def _interpolate(self, answers: DataFrame) -> DataFrame:
         order, slots = self.order, self.n_tokens + self.n_distinct + 1
@@ -263,15 +122,6 @@ class LanguageModel:
                 for message in messages:
                     answered = unpack_rows(message["packed"])
                     found[:, np.cumsum(answered[0])] = answered[1:]
+                yield pa.array(ids, mask=no_id > 0), lengths - 1, *_text_scores(found, lengths, slots)
 
-                place = ranges(0, lengths)
-                base = (found[0] + 1) / slots
-                chance = base.copy()
-                for back in range(1, order):
-                    backoff, own = dequantise(found[2 * back - 1 : 2 * back + 1, :-back])
-                    chance[back:] = np.where(place[back:] >= back, own + backoff * chance[back:], chance[back:])
-                measures = np.sign(found[0]), np.log10(base), np.log10(chance)
-                sums = [reduce_segments(np.add, values[place > 0], offsets_of(lengths - 1)) for values in measures]
-                yield pa.array(ids, mask=no_id > 0), lengths - 1, *sums
-
-        return map_batches(answers, interpolate, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        return map_batches(answers, interpolate, _SCORE_COLUMNS)

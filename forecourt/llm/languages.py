@@ -60,7 +60,8 @@ class LanguageIdentifier:
                 readable = (reading.n_letters > 0) & bool(identifier.languages)
                 score = identifier.chances(reading).max(axis=1) * readable
                 rejected = (score < identifier.least_score) | (reading.coverage < identifier.least_coverage)
-                return names.take(np.where(readable, reading.logits.argmax(axis=1), len(names) - 1)), score, rejected
+                answers = np.where(readable, reading.logits.argmax(axis=1), len(names) - 1)
+                return names.take(answers), score, rejected
 
             return identify
 
@@ -75,10 +76,13 @@ def _with_excerpts(texts: pa.Array, labels: np.ndarray, seed: int) -> tuple[pa.A
         words = text.split()
         starts = random.integers(np.maximum(len(words) - np.array(_EXCERPT_WORDS), 0) + 1)
         excerpts += [b" ".join(words[start : start + size]) for start, size in zip(starts, _EXCERPT_WORDS)]
-    return pa.concat_arrays([texts, pa.array(excerpts, texts.type)]), np.append(labels, labels.repeat(len(_EXCERPT_WORDS)))
+    their_labels = labels.repeat(len(_EXCERPT_WORDS))
+    return pa.concat_arrays([texts, pa.array(excerpts, texts.type)]), np.append(labels, their_labels)
 
 
-def _calibrate(raw: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageIdentifier:
+def _calibrate(
+    raw: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, precision: float
+) -> LanguageIdentifier:
     """Fit the calibration and the two limits on examples that the model has not seen."""
     reading = Reader(raw.model).read(texts)
     readable = reading.n_letters > 0
@@ -112,17 +116,19 @@ def fit_language_identifier(
 
     A fifth of the sample is set aside, with short excerpts of it, to calibrate on. It gives the
     softmax its temperature by length of text, and the least score above which answers reach
-    ``precision``: never under a half, nor so high that most would be rejected. A text is also rejected if it has under a quarter
-    of the usual share of known subwords, as one in an unseen script does. Rows with a null text or
-    language teach nothing, and repeated texts count once.
+    ``precision``: never under a half, nor so high that most would be rejected. A text is also rejected
+    if it has under a quarter of the usual share of known subwords, as one in an unseen script does.
+    Rows with a null text or language teach nothing, and repeated texts count once.
     """
 
     def train(texts: pa.Array, labels: np.ndarray, rates: dict[str, float]) -> LanguageIdentifier:
         aside = np.zeros(len(labels), bool)
         for label in range(len(rates)):
             aside[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-        learned, unseen = (_with_excerpts(texts.filter(side), labels[side], training.seed) for side in (~aside, aside))
+        learned = _with_excerpts(texts.filter(~aside), labels[~aside], training.seed)
+        unseen = _with_excerpts(texts.filter(aside), labels[aside], training.seed)
         model = SubwordModel.train(*learned, max(len(rates), 1), training)
         return _calibrate(LanguageIdentifier(list(rates), model), *unseen, precision)
 
-    return fit_on_sample(docs.select(column(lang).alias("label"), column(text).alias("text")), max_sample_bytes, train)
+    examples = docs.select(column(lang).alias("label"), column(text).alias("text"))
+    return fit_on_sample(examples, max_sample_bytes, train)

@@ -41,11 +41,13 @@ def _line_numbers(texts: pa.Array, words: Words, which: np.ndarray) -> np.ndarra
 
 
 class TemplateIndex:
-    """The templates' unit vectors, as an inverted index. Each licence also gets its SPDX tag as a template."""
+    """The templates' unit vectors, as an inverted index. A licence's SPDX tag is a template too."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
         wordings = [
-            (name, text) for name in sorted(templates) for text in (*templates[name], f"SPDX-License-Identifier: {name}")
+            (name, text)
+            for name in sorted(templates)
+            for text in (*templates[name], f"SPDX-License-Identifier: {name}")
         ]
         self.licences = pa.array([name for name, _ in wordings], pa.string())
         self._only_reserves = np.array([name == RESERVED for name, _ in wordings])
@@ -81,7 +83,8 @@ class TemplateIndex:
         opens = run_heads(np.searchsorted(words.offsets, covered, "right"))
         opens[1:] |= np.diff(covered) > MAX_GAP_WORDS + 1
         lines_on = np.diff(_line_numbers(texts, words, covered), prepend=0)
-        spans = [covered[heads] << 32 | covered[np.roll(heads, -1)] for heads in (opens, opens | (lines_on > 1), opens | (lines_on > 0))]
+        divisions = opens, opens | (lines_on > 1), opens | (lines_on > 0)
+        spans = [covered[heads] << 32 | covered[np.roll(heads, -1)] for heads in divisions]
         first, last = np.divmod(np.unique(np.concatenate(spans)), 1 << 32)
         return first[first < last], last[first < last]
 
@@ -95,17 +98,19 @@ class TemplateIndex:
         sizes = self.postings[term + 1] - self.postings[term]
         posted = ranges(self.postings[term], sizes)
         cells = np.repeat(passage, sizes) * len(self.licences) + self.posted_templates[posted]
-        products = np.bincount(cells, np.repeat(weights, sizes) * self.posted_weights[posted], len(first) * len(self.licences))
+        summands = np.repeat(weights, sizes) * self.posted_weights[posted]
+        products = np.bincount(cells, summands, len(first) * len(self.licences))
         cosines = (products.reshape(len(first), -1) / norms[:, None]).round(9)
         return np.stack([cosines.argmax(axis=1), cosines.max(axis=1), norms])
 
     def match(self, texts: pa.Array, threshold: float) -> tuple[pa.Array, pa.Array]:
-        """Each text's licence and cosine, or nulls. Of the passages that reach ``threshold``, the weightiest wins."""
+        """Each text's licence and cosine, by its weightiest passage that reaches ``threshold``; or nulls."""
         words = Words.split(texts, AT_PUNCTUATION)
         terms = _terms(words)
         first, last = self._passages(texts, words, terms)
         parts = chunks((last - first + 1) * len(self.licences), _PRODUCTS_PER_STEP)
-        template, cosine, norm = np.hstack([np.zeros((3, 0)), *[self._nearest(terms, first[p], last[p]) for p in parts]])
+        nearest = [self._nearest(terms, first[part], last[part]) for part in parts]
+        template, cosine, norm = np.hstack([np.zeros((3, 0)), *nearest])
 
         row = np.searchsorted(words.offsets, first, "right") - 1
         template = template.astype(int)

@@ -24,14 +24,14 @@ def match_licences(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Append the ``licence`` that each text declares anywhere in it, and the cosine ``similarity`` of the wording.
+    """Append the ``licence`` that each text declares anywhere in it, and the cosine ``similarity``.
 
     ``templates`` gives each licence's wordings. Both columns are null if no passage reaches
     ``threshold``, as for a null or empty text. Of several notices the fullest grant wins, and a tie
     goes to the licence that sorts first. Repeated rows each get their result.
     """
     if sum(len(wording) for wordings in templates.values() for wording in wordings) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"templates are broadcast, so they may hold {MAX_TEMPLATE_CHARACTERS} characters at most")
+        raise ValueError(f"templates are broadcast, and may hold {MAX_TEMPLATE_CHARACTERS} characters")
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
     return append_columns(
         docs,
@@ -49,7 +49,8 @@ def _directory(repo: Column, names: Column) -> Column:
 def _nearest_licence_files(files: DataFrame) -> DataFrame:
     """For each ``directory`` that has or lies under a licence file, the nearest such as ``inherited``."""
     recognised_first = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "own.licence", "own.licence_path")
-    stated = files.where("is_licence_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min_by("own", recognised_first).alias("stated"))
+    by_directory = files.where("is_licence_file").groupBy(F.col("directory").alias("ancestor"))
+    stated = by_directory.agg(F.min_by("own", recognised_first).alias("stated"))
     names = F.col("directory.names")
     ancestors = (
         files.select("directory")
@@ -57,7 +58,8 @@ def _nearest_licence_files(files: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(names))))
         .withColumn("ancestor", _directory(F.col("directory.repo"), F.slice(names, 1, F.col("depth"))))
     )
-    return ancestors.join(stored(stated), "ancestor").groupBy("directory").agg(F.max_by("stated", "depth").alias("inherited"))
+    found = ancestors.join(stored(stated), "ancestor")
+    return found.groupBy("directory").agg(F.max_by("stated", "depth").alias("inherited"))
 
 
 def scan_licences(
@@ -70,7 +72,7 @@ def scan_licences(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """For each file: ``doc_id``, ``repo``, ``path``, ``licence``, ``similarity``, ``licence_path``, ``origin``.
+    """Each file's ``doc_id``, ``repo``, ``path``, ``licence``, ``similarity``, ``licence_path``, ``origin``.
 
     ``licence_path`` is the file whose wording decided, and ``origin`` says how:
 
@@ -84,14 +86,15 @@ def scan_licences(
     A file without a path inherits nothing, and those without a repository form one. Of several
     licence files in a directory the closest match wins. Repeated rows each get their result.
     """
-    named = files.select(*[column(old).alias(new) for old, new in ((doc_id, "doc_id"), (repo, "repo"), (path, "path"), (text, "text"))])
+    named = files.select(*map(column, (doc_id, repo, path, text))).toDF("doc_id", "repo", "path", "text")
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
+    directory = _directory(F.col("repo"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
     matched = match_licences(named, "text", templates, threshold).select(
         "doc_id",
         "repo",
         "path",
         F.struct("licence", "similarity", F.col("path").alias("licence_path")).alias("own"),
-        F.when(F.size(parts) > 0, _directory(F.col("repo"), F.slice(parts, 1, F.size(parts) - 1))).alias("directory"),
+        F.when(F.size(parts) > 0, directory).alias("directory"),
         F.try_element_at(parts, F.lit(-1)).rlike(LICENCE_FILE).alias("is_licence_file"),
     )
     # With both sides stored, Spark can split a directory that holds a large share of the files.

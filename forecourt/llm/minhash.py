@@ -127,7 +127,8 @@ class MinHash:
         for row, size in enumerate(np.diff(left_offsets)):
             possible = self.reaches(np.minimum(sizes, size), np.maximum(sizes, size))
             others = np.flatnonzero(possible & (right_components != components[row]))
-            others = others[(right_signatures[others] == left_signatures[row]).sum(axis=1) >= self.least_agreement]
+            agreement = (right_signatures[others] == left_signatures[row]).sum(axis=1)
+            others = others[agreement >= self.least_agreement]
             if not len(others):
                 continue
             own = left_numbers[left_offsets[row] : left_offsets[row + 1]]

@@ -107,7 +107,8 @@ def _open_areas(members: DataFrame, components: DataFrame) -> DataFrame:
     Buckets whose pivots are in one component make up one ``area``, named after that component, so
     a group of copies is searched once and not once for each band.
     """
-    others = _with_components(members.where("size > 2 AND doc_id != pivot"), "doc_id", components, "component")
+    others = members.where("size > 2 AND doc_id != pivot")
+    others = _with_components(others, "doc_id", components, "component")
     others = stored(others.select("bucket", "pivot", "doc_id", "component"))
     mixed = others.groupBy("bucket", "pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
     areas = _with_components(mixed.where("mixed"), "pivot", components, "area").select("bucket", "area")
@@ -118,7 +119,9 @@ def _linkable(sets: DataFrame, method: MinHash) -> DataFrame:
     """The sets of which enough occurs anywhere else in their area for a link to be possible."""
     sets = stored(sets.withColumn("row", F.monotonically_increasing_id()))
     occurrences = sets.select("area", "row", F.explode("shingles").alias("shingle"))
-    holders = occurrences.groupBy("area", "shingle").agg(F.count("*").alias("holders"), F.min("row").alias("row"))
+    holders = occurrences.groupBy("area", "shingle").agg(
+        F.count("*").alias("holders"), F.min("row").alias("row")
+    )
     unshared = holders.where("holders = 1").groupBy("row").agg(F.count("*").alias("unshared"))
     size = F.size("shingles").cast("long")
     enough = method.reaches(size - F.coalesce("unshared", F.lit(0)), size)
@@ -131,8 +134,9 @@ def _remaining_links(sets: DataFrame, method: MinHash, block_size: int) -> DataF
     Blocks of the area's own component are numbered last, and are not compared with one another.
     """
     inside, weight = F.col("component") == F.col("area"), F.size("shingles") + _DOCUMENT_WEIGHT
-    outer, inner = (F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_size) for side in (~inside, inside))
-    blocks = stored(sets.groupBy("area").agg(outer.alias("outer"), inner.alias("inner")).where(F.col("outer") > 0))
+    outer = F.ceil(F.sum(F.when(inside, 0).otherwise(weight)) / block_size).alias("outer")
+    inner = F.ceil(F.sum(F.when(inside, weight).otherwise(0)) / block_size).alias("inner")
+    blocks = stored(sets.groupBy("area").agg(outer, inner).where(F.col("outer") > 0))
 
     spread, block, partner = F.xxhash64("row"), F.col("block"), F.col("partner")
     own_block = F.when(inside, F.col("outer") + F.pmod(spread, "inner")).otherwise(F.pmod(spread, "outer"))
@@ -180,14 +184,16 @@ def near_duplicate_groups(
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id"))
     distinct = stored(usable.withColumn("place", first).where("place = 1"))
-    copies = usable.join(distinct.select("digest", F.col("doc_id").alias("first")), "digest").select("doc_id", "first")
+    firsts = distinct.select("digest", F.col("doc_id").alias("first"))
+    copies = usable.join(firsts, "digest").select("doc_id", "first")
 
     members = stored(_shared_buckets(distinct))
     signatures = distinct.select("doc_id", "signature")
     known = connected_components(_pivot_links(members, signatures, texts, method).union(copies))
 
     areas = stored(_open_areas(members, known).join(signatures, "doc_id"))
-    unsettled = stored(_linkable(areas.join(_full_sets(texts, areas.select("doc_id"), method), "doc_id"), method))
+    sets = _full_sets(texts, areas.select("doc_id"), method)
+    unsettled = stored(_linkable(areas.join(sets, "doc_id"), method))
     merged = connected_components(_remaining_links(unsettled, method, block_size))
 
     groups = _with_components(sketches.select("doc_id", "n_shingles"), "doc_id", known, "component_id")
@@ -208,6 +214,6 @@ def drop_near_duplicates(
     affected = stored(per_id.where("NOT kept OR rows > 1"))
     untouched = filter_by_ids(docs, doc_id, affected.select("doc_id"), "left_anti")
     repeated = filter_by_ids(docs, doc_id, affected.where("kept").select("doc_id"), "left_semi")
-    place = working_name()
-    numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy(column(doc_id)).orderBy(column(text).desc())))
+    place, same_id = working_name(), Window.partitionBy(column(doc_id)).orderBy(column(text).desc())
+    numbered = repeated.withColumn(place, F.row_number().over(same_id))
     return untouched.union(numbered.where(F.col(place) == 1).drop(place))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 from forecourt.llm.arrays import dense_ranks, find_sorted, offsets_of, ranges, run_heads
+from forecourt.llm.frames import in_chunks
 from forecourt.llm.ngram_trie import number_grams
 from forecourt.llm.words import AT_WHITESPACE, Words
 
@@ -17,6 +18,13 @@ from forecourt.llm.words import AT_WHITESPACE, Words
 BEGIN, END, BEYOND = range(3)
 _FIRST_WORD = 3
 _FINGERPRINT_MARK = 1 << 62
+_GRAMS_PER_STEP = 1 << 19
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in in_chunks(batch["text"], block_bytes):
+            yield batch[part]
 
 
 def fingerprints(words: Words) -> np.ndarray:
@@ -58,13 +66,13 @@ def sum_counts(counted: np.ndarray) -> np.ndarray:
     return summed
 
 
-def by_slice(grams: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each slice that gets any of the grams, with their places in order. A border opens the next slice."""
+def by_slice(grams: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The slices that get any of the grams, and the places of each one's. A border opens the next slice."""
     keys = number_grams(np.concatenate([borders, grams], axis=1))[2]
     slices = np.searchsorted(keys[: borders.shape[1]], keys[borders.shape[1] :], "right")
     slices, places = np.divmod(np.sort(slices << 32 | np.arange(len(slices))), 1 << 32)
     heads = np.flatnonzero(run_heads(slices))
-    return zip(slices[heads].tolist(), np.split(places, heads[1:]))
+    return slices[heads], np.split(places, heads[1:])
 
 
 def pack_rows(rows: np.ndarray) -> list[bytes]:
@@ -86,3 +94,17 @@ def unpack_rows(pieces: list[bytes]) -> np.ndarray:
         if piece:
             planes[number // 8, :, number % 8] = np.frombuffer(decompressor.decompress(piece), np.uint8)
     return planes.view("<i8")[:, :, 0]
+
+
+def unpacked_in_steps(messages: Iterable[dict]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """A bounded run of messages at a time: them, where each one's ``packed`` columns start, and those."""
+    messages = iter(messages)
+    for first in messages:
+        taken, matrices, offsets = [], [], [0]
+        for message in itertools.chain([first], messages):
+            taken.append(message)
+            matrices.append(unpack_rows(message.pop("packed")))
+            offsets.append(offsets[-1] + matrices[-1].shape[1])
+            if offsets[-1] >= _GRAMS_PER_STEP:
+                break
+        yield taken, np.array(offsets), np.concatenate(matrices, axis=1)

@@ -46,7 +46,7 @@ def dequantise(codes: np.ndarray) -> np.ndarray:
 
 
 def number_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For n-grams given as columns: their words, the grams in word numbers, and a key that sorts like them."""
+    """For n-grams as columns: their words, the grams in word numbers, and a key that sorts like them."""
     vocabulary, numbers = dense_ranks(grams.ravel())
     numbers = numbers.reshape(grams.shape)
     keys = numbers[0]
@@ -129,7 +129,8 @@ class Trie:
         if level:
             heads = run_heads(contexts)
             pointers, which = self.pointers[level - 1], np.cumsum(heads) - 1
-            base, end = self.words[level][pointers[contexts[heads]]][which], pointers[contexts[heads] + 1][which]
+            base = self.words[level][pointers[contexts[heads]]][which]
+            end = pointers[contexts[heads] + 1][which]
         places, equal = self.words[level].successor(base + words)
         return np.where(equal & (places <= end), places - 1, -1)
 
@@ -160,7 +161,7 @@ class Trie:
         return parts
 
     def look_up(self, grams: np.ndarray) -> np.ndarray:
-        """For each gram, the count of its first word; then a backoff and a probability for each further word."""
+        """For each gram, its first word's count; then a backoff and a probability per further word."""
         answers = []
         for level, (nodes, of_gram) in enumerate(self.walk(grams)):
             if level:
@@ -170,5 +171,6 @@ class Trie:
                 own = frequencies[nodes + 1] - frequencies[np.maximum(nodes, 0)]
             answers.append(own[of_gram])
             if level < self.order - 1:
-                answers.append(np.where(nodes < 0, FULL_BACKOFF, self.parts[f"backoffs{level}"][nodes])[of_gram])
+                backoffs = np.where(nodes < 0, FULL_BACKOFF, self.parts[f"backoffs{level}"][nodes])
+                answers.append(backoffs[of_gram])
         return np.stack(answers)

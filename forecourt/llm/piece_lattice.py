@@ -42,9 +42,13 @@ class Vocabulary:
         ids = list(range(len(processor)))
         names, scores = processor.id_to_piece(ids), np.array(processor.get_score(ids))
         is_byte, is_control = np.array(processor.is_byte(ids)), np.array(processor.is_control(ids))
-        ordinary = np.flatnonzero(~(is_byte | is_control | processor.is_unused(ids) | processor.is_unknown(ids)))
+        is_special = is_byte | is_control | processor.is_unused(ids) | processor.is_unknown(ids)
+        ordinary = np.flatnonzero(~is_special)
 
-        spellings = [b"" if control else name.replace(SPACE_MARK, " ").encode() for name, control in zip(names, is_control)]
+        spellings = [
+            b"" if control else name.replace(SPACE_MARK, " ").encode()
+            for name, control in zip(names, is_control)
+        ]
         spellings[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
         self.byte_ids = np.zeros(256, np.int64) if is_byte.any() else None
         for piece in np.flatnonzero(is_byte):
@@ -57,7 +61,8 @@ class Vocabulary:
             self._opens_text[ordinary] = [names[piece].startswith(SPACE_MARK) for piece in ordinary]
 
         if np.array_equal(scores, np.rint(scores)):
-            scores[ordinary[np.argsort(-scores[ordinary], kind="stable")]] = -np.log(np.arange(len(ordinary)) + 1)
+            ranked = ordinary[np.argsort(-scores[ordinary], kind="stable")]
+            scores[ranked] = -np.log(np.arange(len(ranked)) + 1)
             scores[ordinary] -= np.logaddexp.reduce(scores[ordinary])
         self.weights = np.full(len(ids), scores[ordinary].min() - FALLBACK_PENALTY)
         self.weights[ordinary] = scores[ordinary]
@@ -65,7 +70,8 @@ class Vocabulary:
 
     def _index(self, pieces: dict[bytes, int]) -> None:
         """Lay the pieces out as a trie whose state ``i + 1`` is reached by the ``i``-th sorted step."""
-        prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
+        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self._steps = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
         self._completed = np.array([pieces.get(prefix, -1) for prefix in prefixes])
@@ -83,7 +89,7 @@ class Vocabulary:
         return from_bytes(pa.array([text.replace(SPACE_MARK, " ") for text in normalised], pa.large_string()))
 
     def edges(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """The node, length and piece of every edge, longest first in each node. An edge must fit the ``room``."""
+        """The node, length and piece of each edge that fits its node's ``room``, longest first."""
         found, node, state, length = [], np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(node):
             state = find_sorted(self._steps, state << 8 | data[node + length]) + 1
@@ -138,7 +144,7 @@ class Lattice:
 
 
 class LatticeBuilder:
-    """Builds lattices in which a segmentation's weight is the product of its pieces', to the power ``alpha``."""
+    """Builds lattices in which a path weighs the product of its pieces' weights to the power ``alpha``."""
 
     def __init__(self, vocabulary: Vocabulary, alpha: float, max_remembered_bytes: int = 2 << 20) -> None:
         self.vocabulary, self.alpha, self.max_remembered_bytes = vocabulary, alpha, max_remembered_bytes
@@ -188,9 +194,11 @@ class LatticeBuilder:
         link_offsets = np.flatnonzero(cut)
         numbers, unseen = self._seen.number(as_bytes(link_offsets, data))
 
-        weighed = [self._weigh(unseen[part]) for part in chunks(np.diff(from_bytes(unseen)[0]), _NODES_PER_STEP)]
+        parts = chunks(np.diff(from_bytes(unseen)[0]), _NODES_PER_STEP)
+        weighed = [self._weigh(unseen[part]) for part in parts]
         for counts, _ in weighed:
-            self._first_edge = np.append(self._first_edge, self._first_edge[-1] + np.cumsum(counts, dtype=np.int32))
+            more = self._first_edge[-1] + np.cumsum(counts, dtype=np.int32)
+            self._first_edge = np.append(self._first_edge, more)
         self._edges = [
             np.concatenate([known, *[columns[place] for _, columns in weighed]], dtype=known.dtype)
             for place, known in enumerate(self._edges)

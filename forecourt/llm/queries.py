@@ -1,4 +1,4 @@
-"""Ready-made reports on a folder of Parquet tables: ``documents``, ``benchmark``, ``labels``, ``embeddings``."""
+"""Reports on a folder with the Parquet tables ``documents``, ``benchmark``, ``labels``, ``embeddings``."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
-from forecourt.llm.language_model import fit_language_model
 from forecourt.llm.languages import fit_language_identifier
 from forecourt.llm.minhash import MinHash
 from forecourt.llm.near_duplicates import near_duplicate_groups
+from forecourt.llm.ngram_fitting import fit_language_model
 from forecourt.llm.packed_tokens import checksum_packed_tokens, write_packed_tokens
 from forecourt.llm.secrets import RULES, scan_secrets
 from forecourt.llm.segmentations import sample_segmentations
@@ -34,7 +34,7 @@ def _held_out(one_in: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each document's log10 probability under a trigram model of six sevenths of them, and by single words."""
+    """Each document's log10 probability by trigrams and by single words, learned from six sevenths."""
     docs = Tables(spark, folder).read("documents")
     model = fit_language_model(docs.where(~_held_out(7)), output_folder(spark, output))
     return model.score(docs).select(
@@ -80,7 +80,8 @@ def packed_token_index(
 
 def sampled_segmentations(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Two different SentencePiece segmentations of each document, with their chances of being drawn."""
-    return sample_segmentations(Tables(spark, folder).read("documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+    docs = Tables(spark, folder).read("documents")
+    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL, tokenizers))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,11 +255,13 @@ def redact_secrets(scanned: DataFrame, text: str = "text", placeholder: str = "[
 
     def cut_out(state, secret):
         gap = F.substring(original, state.done + 1, secret.start - state.done)
-        kept = F.when(secret.start >= state.done, F.concat(state.kept, gap, F.lit(placeholder)))
-        return F.struct(kept.otherwise(state.kept).alias("kept"), F.greatest(state.done, secret.end).alias("done"))
+        longer = F.concat(state.kept, gap, F.lit(placeholder))
+        kept = F.when(secret.start >= state.done, longer).otherwise(state.kept)
+        return F.struct(kept.alias("kept"), F.greatest(state.done, secret.end).alias("done"))
+
+    def add_the_rest(state):
+        return F.concat(state.kept, F.substr(original, state.done + 1))
 
     nothing_yet = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("done"))
-    redacted = F.aggregate(
-        "secrets", nothing_yet, cut_out, lambda state: F.concat(state.kept, F.substr(original, state.done + 1))
-    )
+    redacted = F.aggregate("secrets", nothing_yet, cut_out, add_the_rest)
     return scanned.withColumn(text, F.when(F.size("secrets") > 0, redacted).otherwise(original))

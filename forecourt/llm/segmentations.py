@@ -19,7 +19,9 @@ from forecourt.llm.piece_lattice import LatticeBuilder, Vocabulary
 SAMPLES = 2
 ALPHA = 0.5
 
-_COLUMNS = "doc_id long, sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
+_COLUMNS = (
+    "doc_id long, sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
+)
 
 
 @lru_cache(maxsize=1)
@@ -66,7 +68,8 @@ def sample_segmentations(
             for number, (inclusion, paths) in enumerate(zip(search.run(samples), search.paths), 1):
                 ids = search.lattice.piece[paths.edges]
                 same = [a.encode() == b for a, b in zip(vocabulary.decode(paths.offsets, ids), originals)]
-                columns = [np.full(len(rows), number), as_lists(paths.offsets, ids), paths.log_prob, inclusion, same]
+                numbers, lists = np.full(len(rows), number), as_lists(paths.offsets, ids)
+                columns = [numbers, lists, paths.log_prob, inclusion, same]
                 yield [pa.array(values).filter(paths.found) for values in (rows["doc_id"], *columns)]
 
     seeded = ids_and_texts(docs, doc_id, text).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))

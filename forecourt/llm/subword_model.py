@@ -97,7 +97,8 @@ class SubwordModel:
 
                 pull = (output @ error).astype(np.float32)
                 embedding_squares[rows] += shares**2 * (pull @ pull)
-                embeddings[rows] = vectors - np.outer(steps[rows] * shares / np.sqrt(embedding_squares[rows]), pull)
+                sizes = steps[rows] * shares / np.sqrt(embedding_squares[rows])
+                embeddings[rows] = vectors - np.outer(sizes, pull)
                 output_squares += (mean @ mean) * (error @ error)
                 output -= how.output_rate * np.outer(mean, error) / np.sqrt(output_squares)
                 bias_squares += error @ error
@@ -119,7 +120,9 @@ class Reader:
         self.model = model
         # The output layer is linear, so where it narrows the vectors it is applied before the mean.
         dimensions, classes = model.output.shape
-        before, self._after = (model.output, np.eye(classes)) if classes < dimensions else (np.eye(dimensions), model.output)
+        before, self._after = np.eye(dimensions), model.output
+        if classes < dimensions:
+            before, self._after = model.output, np.eye(classes)
         self._vectors = np.vstack([np.zeros(before.shape[1]), model.embeddings @ before]).astype(np.float32)
         self._row_of = np.zeros(1 << model.subwords.bits, np.int32)
         self._row_of[model.buckets] = np.arange(len(model.buckets)) + 1
@@ -142,7 +145,10 @@ class Reader:
             self._forget()
         offsets, tokens = tokens_of(texts)
         numbers, unseen = self._seen.number(tokens)
-        self._sums = np.hstack([self._sums, *[self._token_sums(unseen[part]) for part in in_chunks(unseen, _CHUNK_BYTES)]])
-        *vectors, size, known, letters = (reduce_segments(np.add, row.take(numbers).astype(float), offsets) for row in self._sums)
+        more = [self._token_sums(unseen[part]) for part in in_chunks(unseen, _CHUNK_BYTES)]
+        self._sums = np.hstack([self._sums, *more])
+        *vectors, size, known, letters = (
+            reduce_segments(np.add, row.take(numbers).astype(float), offsets) for row in self._sums
+        )
         size = np.maximum(size, 1)
         return Reading((np.stack(vectors) / size).T @ self._after + self.model.bias, letters, known / size)

@@ -60,7 +60,8 @@ class Subwords:
             if length == 3:
                 whole = hashes * unbroken
             if length >= self.shortest:
-                buckets[:, length - self.shortest], valid[:, length - self.shortest] = hashes >> shift, unbroken
+                buckets[:, length - self.shortest] = hashes >> shift
+                valid[:, length - self.shortest] = unbroken
         before_words = np.flatnonzero(~inside[:size] & inside[1:][:size])
         buckets[before_words, -1] = mix(np.add.reduceat(whole, before_words)) >> shift
         valid[before_words, -1] = True

@@ -85,7 +85,8 @@ class TokenFile:
             skipped = first // 8 * 8
             offset = self.block_offsets[block] + skipped * self.width // 8
             data = self.source.read_at(bits.packed_size(last - skipped, self.width), offset)
-            found.append(bits.unpack(np.frombuffer(data, np.uint8), self.width, np.arange(first, last) - skipped))
+            wanted = np.arange(first, last) - skipped
+            found.append(bits.unpack(np.frombuffer(data, np.uint8), self.width, wanted))
         return np.concatenate(found).astype(np.int32)
 
     def document(self, number: int) -> np.ndarray:

@@ -41,7 +41,7 @@ def _integer_vectors(rows: DataFrame, vec_id: str, vector: str, scale: float) ->
     def scaled(x: Column) -> Column:
         return F.floor(F.least(F.greatest(x * scale, F.lit(-float(MAX_SCORE))), F.lit(float(MAX_SCORE))))
 
-    named = rows.select(column(vec_id).cast("long").alias("id"), column(vector).cast("array<double>").alias("x"))
+    named = rows.select(column(vec_id).cast("long"), column(vector).cast("array<double>")).toDF("id", "x")
     usable = named.where(F.col("id").isNotNull() & F.forall("x", is_finite))
     return usable.select("id", F.transform("x", scaled).alias("vector"))
 
@@ -91,21 +91,24 @@ class _Queries:
         files = [name for name in list_names(spark, path) if name.endswith(".parquet")]
         return cls(path, TaskFolder.at(spark, path), files)
 
+    def _blocks(self) -> Iterator[pa.RecordBatch]:
+        for name in self.files:
+            with self.folder.open(name) as source:
+                yield from pq.ParquetFile(source).iter_batches(QUERIES_PER_BLOCK, use_threads=False)
+
     def against(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each block of queries, the rising ids of a block of vectors, and by how much scores exceed ``low``.
+        """Each block of queries, the rising ids of a block of vectors, and their scores less ``low``.
 
-        The excess is negative for a query's own id.
+        That excess is made negative for a query's own id.
         """
         for batch in batches:
             for part in in_chunks(batch["vector"], _COMPONENTS_PER_BLOCK):
                 vectors = _Block.of(batch[part].sort_by("id"))
-                for name in self.files:
-                    with self.folder.open(name) as source:
-                        for queries in pq.ParquetFile(source).iter_batches(QUERIES_PER_BLOCK, use_threads=False):
-                            block = _Block.of(queries)
-                            excess = block.scores(vectors) - queries["low"].to_numpy()[:, None]
-                            excess[block.ids[:, None] == vectors.ids] = -1
-                            yield queries, vectors.ids, excess
+                for queries in self._blocks():
+                    block = _Block.of(queries)
+                    excess = block.scores(vectors) - queries["low"].to_numpy()[:, None]
+                    excess[block.ids[:, None] == vectors.ids] = -1
+                    yield queries, vectors.ids, excess
 
 
 def _refine(vectors: DataFrame, stored: _Queries, range_bits: int) -> _Queries:
@@ -118,15 +121,18 @@ def _refine(vectors: DataFrame, stored: _Queries, range_bits: int) -> _Queries:
             # Scores outside the range, on either side, fall into one more bin that is then left out.
             cells = np.minimum((excess >> shift).view(np.uint64), bins).view(np.int64)
             cells += np.arange(len(queries))[:, None] * (bins + 1)
-            counts = np.bincount(cells.ravel(), minlength=len(queries) * (bins + 1)).reshape(-1, bins + 1)[:, :bins]
+            counts = np.bincount(cells.ravel(), minlength=len(queries) * (bins + 1))
+            counts = counts.reshape(-1, bins + 1)[:, :bins]
             higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
             # A bin that this block alone pushes past the wanted place cannot hold it.
             row, digit = np.nonzero((counts > 0) & (higher < queries["need"].to_numpy()[:, None]))
             yield queries["key"].take(row), digit, counts[row, digit]
 
-    histograms = map_batches(vectors, count, "key long, digit long, n long").groupBy("key", "digit").agg(F.sum("n").alias("n"))
+    counted = map_batches(vectors, count, "key long, digit long, n long")
+    histograms = counted.groupBy("key", "digit").agg(F.sum("n").alias("n"))
     higher = F.sum("n").over(Window.partitionBy("key").orderBy(F.desc("digit"))) - F.col("n")
-    steps = histograms.withColumn("higher", higher).groupBy("key").agg(F.collect_list(F.struct("digit", "higher")).alias("steps"))
+    listed = F.collect_list(F.struct("digit", "higher")).alias("steps")
+    steps = histograms.withColumn("higher", higher).groupBy("key").agg(listed)
     step = F.array_min(F.filter("steps", lambda step: step.higher < F.col("need")))
     narrowed = {"low": F.col("low") + F.shiftleft(step.digit, shift), "need": F.col("need") - step.higher}
     queries = vectors.sparkSession.read.parquet(stored.path)

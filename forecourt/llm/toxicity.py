@@ -33,7 +33,7 @@ class ToxicityModel:
     model: SubwordModel
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """Append ``score``, the chance that each whole text is toxic, and ``predicted``: 1 from ``threshold`` up.
+        """Append each whole text's toxicity ``score``, and ``predicted``: 1 if it reaches ``threshold``.
 
         A null or empty text scores like one without any telling word. Repeated rows each get their result.
         """
@@ -66,10 +66,13 @@ def fit_toxicity_model(
     Null and other labels, and null ids and texts, teach nothing. Repeats count once, and a document
     with both labels is an example of each. Without any toxic example, all scores are nearly 0.
     """
-    marked = labels.select(column(doc_id).cast("long").alias("doc_id"), column(toxic).cast("int").alias("label"))
+    marked = labels.select(column(doc_id).cast("long"), column(toxic).cast("int")).toDF("doc_id", "label")
     marked = stored(marked.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct())
     counts = dict(marked.groupBy("label").count().collect())
-    clean, harmful = (marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label) for label in (0, 1))
+    clean, harmful = (
+        marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label)
+        for label in (0, 1)
+    )
     examples = ids_and_texts(docs, doc_id, text).join(F.broadcast(clean.union(harmful)), "doc_id")
 
     def train(texts: pa.Array, numbers: np.ndarray, rates: dict[str, float]) -> ToxicityModel:

@@ -73,7 +73,8 @@ class WuManber:
         for part in chunks(sizes, MAX_COMPARED_WORDS // self.window):
             first = np.repeat(stops[part], sizes[part])
             pattern = self.by_bucket[ranges(begin[part], sizes[part])]
-            fits = first + self.lengths[pattern] <= text.offsets[np.searchsorted(text.offsets, first, "right")]
+            text_ends = text.offsets[np.searchsorted(text.offsets, first, "right")]
+            fits = first + self.lengths[pattern] <= text_ends
             first, pattern = first[fits], pattern[fits]
             if len(first):
                 lengths = self.lengths[pattern]

@@ -17,7 +17,11 @@ from forecourt.session import small_table
 from tests.llm.corpora import ODD_DOCS, frame, in_any_order, is_held_out, prose, texts
 from tests.support import ranking_area
 
-SYLLABLES = {"aa": "ka lo mi ne tu en".split(), "bb": "schü berg zwo pf ach en".split(), "cc": "é eau oi qu ier en".split()}
+SYLLABLES = {
+    "aa": "ka lo mi ne tu en".split(),
+    "bb": "schü berg zwo pf ach en".split(),
+    "cc": "é eau oi qu ier en".split(),
+}
 INSULTS = ["blockskull", "dunderpate", "grubnose"]
 
 
@@ -31,38 +35,65 @@ def test_subwords_are_the_word_and_its_ngrams_whatever_the_case_or_punctuation()
 def test_reading_equals_the_softmax_input_of_the_mean_embedding():
     for classes in (2, 20):
         examples = texts(*[prose(n, 30, SYLLABLES["bb" if n % 2 else "aa"]) for n in range(40)])
-        model = SubwordModel.train(examples, np.arange(40) % classes, classes, Training(Subwords(2, 4, 16, True), 3.0))
+        model = SubwordModel.train(
+            examples, np.arange(40) % classes, classes, Training(Subwords(2, 4, 16, True), 3.0)
+        )
         table = np.zeros((1 << 16, model.embeddings.shape[1]))
         table[model.buckets] = model.embeddings
         _, buckets, shares = model.subwords.bags(examples[3:4])
-        assert Reader(model).read(examples).logits[3] == pytest.approx(shares @ table[buckets] @ model.output + model.bias, abs=1e-3)
+        assert (
+            Reader(model).read(examples).logits[3]
+            == pytest.approx(shares @ table[buckets] @ model.output + model.bias, abs=1e-3)
+        )
 
 
 @pytest.mark.together
 def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
-    rows = [("common", prose(n, 100)) for n in range(900)] + [("common", "copied")] * 900 + [("rare", "one"), (None, "x"), ("rare", None)]
+    rows = (
+        [("common", prose(n, 100)) for n in range(900)]
+        + [("common", "copied")] * 900
+        + [("rare", "one"), (None, "x"), ("rare", None)]
+    )
     examples = small_table(spark, rows, "label string, text string")
-    first, second = (fit_on_sample(examples.repartition(n), 100_000, lambda found, labels, _: list(zip(found.to_pylist(), labels))) for n in (1, 5))
+    first, second = (
+        fit_on_sample(
+            examples.repartition(n), 100_000, lambda found, labels, _: list(zip(found.to_pylist(), labels))
+        )
+        for n in (1, 5)
+    )
     assert first == second and (b"one", 1) in first and len(set(first)) == len(first)
     assert 10_000 < sum(len(text) for text, _ in first) < 100_000
 
 
 @pytest.mark.together
 def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
-    rows = [(prose(n, 40, parts), lang) for lang, parts in SYLLABLES.items() for n in range(80)] + [(None, "dd"), ("ka lo", None)]
+    rows = (
+        [(prose(n, 40, parts), lang) for lang, parts in SYLLABLES.items() for n in range(80)]
+        + [(None, "dd"), ("ka lo", None)]
+    )
     identifier = fit_language_identifier(small_table(spark, rows, "text string, lang string"))
-    docs = [*ODD_DOCS, *[(n, prose(500, 12, parts).upper()) for n, parts in enumerate(SYLLABLES.values())], (3, "en"), (4, "Совсем другой язык и алфавит")]
+    docs = [
+        *ODD_DOCS,
+        *[(n, prose(500, 12, parts).upper()) for n, parts in enumerate(SYLLABLES.values())],
+        (3, "en"),
+        (4, "Совсем другой язык и алфавит"),
+    ]
     rows = identifier.identify(frame(spark, docs, "score", "lang")).collect()
     found = {row.doc_id: (row.lang_pred, row.rejected) for row in rows}
     assert [found[n] for n in (0, 1, 2, 906)] == [("aa", False), ("bb", False), ("cc", False), ("aa", False)]
     assert all(found[n] == ("und", True) for n in (900, 901, 902, 903))
     assert all(found[n][0] in SYLLABLES and found[n][1] for n in (3, 4, 905))
-    assert in_any_order(row[:2] for row in rows) == in_any_order(docs) and all(0 <= row.score <= 1 for row in rows)
+    assert (
+        in_any_order(row[:2] for row in rows) == in_any_order(docs)
+        and all(0 <= row.score <= 1 for row in rows)
+    )
     assert identifier.identify(frame(spark, [])).isEmpty()
 
 
 @pytest.mark.together
-@pytest.mark.parametrize("training, wanted", [([], ("und", 0.0, True)), ([(1, "only one")], ("lang", 1.0, False))])
+@pytest.mark.parametrize(
+    "training, wanted", [([], ("und", 0.0, True)), ([(1, "only one")], ("lang", 1.0, False))]
+)
 def test_no_language_or_one_can_be_learned(spark, training, wanted):
     identified = fit_language_identifier(frame(spark, training, "lang")).identify(frame(spark, [(1, "one")]))
     assert identified.select("lang_pred", "score", "rejected").collect() == [wanted]
@@ -81,10 +112,20 @@ def test_held_out_documents_get_their_language(spark, medium):
 @pytest.mark.together
 def test_unseen_misspellings_of_an_insult_are_caught(spark):
     draw = random.Random(1)
-    training = [(n, f"{prose(n, 40)} {draw.choice(INSULTS) if n % 5 == 0 else ''} {prose(-n, 20)}") for n in range(400)]
-    marks = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 1), (1, None), (None, 1), (2, 7), (900, 1), (5_000, 0)]
-    model = fit_toxicity_model(frame(spark, training + ODD_DOCS, "label"), small_table(spark, marks, "doc_id long, toxic int"))
-    misspelt = [(n, f"{prose(700 + n, 30)} {word}") for n, word in enumerate(["BLOKSKULL", "dund3rpate", "grubnoses"])]
+    training = [
+        (n, f"{prose(n, 40)} {draw.choice(INSULTS) if n % 5 == 0 else ''} {prose(-n, 20)}")
+        for n in range(400)
+    ]
+    marks = (
+        [(n, int(n % 5 == 0)) for n in range(400)]
+        + [(0, 1), (1, None), (None, 1), (2, 7), (900, 1), (5_000, 0)]
+    )
+    model = fit_toxicity_model(
+        frame(spark, training + ODD_DOCS, "label"), small_table(spark, marks, "doc_id long, toxic int")
+    )
+    misspelt = [
+        (n, f"{prose(700 + n, 30)} {word}") for n, word in enumerate(["BLOKSKULL", "dund3rpate", "grubnoses"])
+    ]
     rows = model.score(frame(spark, [*ODD_DOCS, *misspelt, (3, prose(800, 30))], "predicted")).collect()
     assert {row.doc_id for row in rows if row.predicted} == {0, 1, 2}
     assert len(rows) == len(ODD_DOCS) + 4 and all(0 <= row.score <= 1 for row in rows)
@@ -106,4 +147,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     unseen = rows[rows.held_out].join(truth, how="inner")
     assert (rows.predicted == (rows.score >= 0.3)).all()
     assert ranking_area(unseen.score, unseen.toxic) > 0.95
-    assert unseen[unseen.toxic == 1].predicted.mean() > 0.85 and unseen[unseen.toxic == 0].predicted.mean() < 0.01
+    assert (
+        unseen[unseen.toxic == 1].predicted.mean() > 0.85
+        and unseen[unseen.toxic == 0].predicted.mean() < 0.01
+    )

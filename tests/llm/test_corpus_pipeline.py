@@ -13,29 +13,49 @@ pytestmark = pytest.mark.together
 
 OTHER = "schü berg zwo pf ach".split()
 EXTRA = ["row", "score", "rejected", "kept", "contaminated", "secrets", "sample"]
-COLUMNS = ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *[f"{name} string" for name in EXTRA]])
+COLUMNS = ", ".join(
+    [
+        "doc_id long, text string, lang string, source string, n_chars long",
+        *[f"{name} string" for name in EXTRA],
+    ]
+)
 ITEM = prose(-1, 15)
 
 
 def documents(spark, docs):
-    rows = [(i, text, "bb" if "berg" in (text or "") else "aa", None, text and len(text) or 0, *EXTRA) for i, text in docs]
+    rows = [
+        (i, text, "bb" if "berg" in (text or "") else "aa", None, text and len(text) or 0, *EXTRA)
+        for i, text in docs
+    ]
     return small_table(spark, rows, COLUMNS)
 
 
 def write_tables(spark, folder, docs):
     documents(spark, docs).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, [(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    small_table(
+        spark, [(1, ITEM), (2, None)], "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_takes_effect_and_clean_documents_reach_the_end(spark, tmp_path, output):
     clean = {n: prose(n + 10, 80, OTHER) if n % 2 else prose(n + 10, 80) for n in range(60)}
-    planted = {100: "12345 !!!", 101: None, 102: clean[0], 103: f"{clean[2]} ka", 104: f"{prose(104, 40)} {ITEM}", 105: f"{prose(105, 60)} password: hunter22"}
+    planted = {
+        100: "12345 !!!",
+        101: None,
+        102: clean[0],
+        103: f"{clean[2]} ka",
+        104: f"{prose(104, 40)} {ITEM}",
+        105: f"{prose(105, 60)} password: hunter22",
+    }
     folder = write_tables(spark, tmp_path, [*clean.items(), *planted.items(), (4, clean[4])])
     result = corpus_pipeline.run(spark, folder, output)
 
     kept = [spark.read.parquet(f"{output}/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [sorted({row.doc_id for row in rows} - set(clean)) for rows in kept] == [[102, 103, 104, 105], [104, 105], [105], [105]]
+    assert (
+        [sorted({row.doc_id for row in rows} - set(clean)) for rows in kept]
+        == [[102, 103, 104, 105], [104, 105], [105], [105]]
+    )
     wanted = [*clean.items(), (105, f"{prose(105, 60)} [REDACTED]")]
     assert in_any_order(kept[-1]) == in_any_order(documents(spark, wanted).collect())
     decoded = decode_pieces(result, tokenizer_file(PIECE_MODEL)).select("doc_id", "decoded").collect()
@@ -47,7 +67,11 @@ def test_a_stage_returns_odd_rows_unchanged_or_not_at_all(spark, tmp_path, stage
     docs = documents(spark, ODD_DOCS)
     kept = stage(spark, docs, write_tables(spark, tmp_path, []))
     rows = kept.collect()
-    assert kept.dtypes == docs.dtypes and set(rows) <= set(docs.collect()) and 906 in {row.doc_id for row in rows}
+    assert (
+        kept.dtypes == docs.dtypes
+        and set(rows) <= set(docs.collect())
+        and 906 in {row.doc_id for row in rows}
+    )
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path, output):

@@ -32,7 +32,10 @@ def plain_search(docs, items, window):
         yield doc_id, len(words), hit, sorted(str(item) for item in found - {None})
 
 
-SENTENCES = st.lists(st.lists(st.sampled_from(["a", "B", "b,", "é", "longer-than-eight"]), max_size=30).map(" ".join), max_size=6)
+SENTENCES = st.lists(
+    st.lists(st.sampled_from(["a", "B", "b,", "é", "longer-than-eight"]), max_size=30).map(" ".join),
+    max_size=6,
+)
 
 
 @settings(deadline=None, max_examples=200)
@@ -48,7 +51,9 @@ def test_the_search_finds_what_comparing_every_position_finds(docs, items, windo
 def test_most_words_of_a_clean_text_are_never_looked_at(monkeypatch):
     windows, looked_at = BenchmarkWindows(texts("1"), texts(prose(1, 100, ["zu", "xe", "qi", "wo"])), 10), []
     fingerprints = Words.fingerprints
-    monkeypatch.setattr(Words, "fingerprints", lambda words, at: looked_at.extend(at) or fingerprints(words, at))
+    monkeypatch.setattr(
+        Words, "fingerprints", lambda words, at: looked_at.extend(at) or fingerprints(words, at)
+    )
     windows.find(texts(prose(2, 20_000)))
     assert len(looked_at) < 0.3 * 20_000
 
@@ -57,19 +62,39 @@ def test_most_words_of_a_clean_text_are_never_looked_at(monkeypatch):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
 def test_odd_rows_match_a_plain_search_with_the_benchmark_whole_or_in_shards(spark, shard_bytes):
     item = prose(5, 30)
-    items = [(1, item), (1, item), (10, item), (2, "Same ROW"), (None, "without an id"), (3, None), (4, "..."), (5, ODD_DOCS[6][1][-200:])]
-    docs = [*ODD_DOCS, (1, f"before {item.upper().replace(' ', ', ')} after"), (2, " ".join(item.split()[:9])), (3, " ".join(item.split()[9:14]))]
+    items = [
+        (1, item),
+        (1, item),
+        (10, item),
+        (2, "Same ROW"),
+        (None, "without an id"),
+        (3, None),
+        (4, "..."),
+        (5, ODD_DOCS[6][1][-200:]),
+    ]
+    docs = [
+        *ODD_DOCS,
+        (1, f"before {item.upper().replace(' ', ', ')} after"),
+        (2, " ".join(item.split()[:9])),
+        (3, " ".join(item.split()[9:14])),
+    ]
     benchmark = frame(spark, items).withColumnRenamed("doc_id", "item_id")
-    found = find_contamination(frame(spark, docs, "n_hit", "digest", "a.b"), benchmark, max_shard_bytes=shard_bytes)
+    found = find_contamination(
+        frame(spark, docs, "n_hit", "digest", "a.b"), benchmark, max_shard_bytes=shard_bytes
+    )
     rows = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated", "digest", "`a.b`").collect()
-    wanted = [(i, n, len(hit), ids, bool(hit), "digest", "a.b") for i, n, hit, ids in plain_search(docs, items, 10)]
+    wanted = [
+        (i, n, len(hit), ids, bool(hit), "digest", "a.b") for i, n, hit, ids in plain_search(docs, items, 10)
+    ]
     assert in_any_order(rows) == in_any_order(wanted)
 
 
 @pytest.mark.together
 def test_either_table_may_be_empty(spark):
     docs, nothing = frame(spark, [(1, "some words")]), frame(spark, [])
-    assert find_contamination(docs, nothing, item_id="doc_id").select("n_words", "n_hit").collect() == [(2, 0)]
+    assert (
+        find_contamination(docs, nothing, item_id="doc_id").select("n_words", "n_hit").collect() == [(2, 0)]
+    )
     assert find_contamination(nothing, docs, item_id="doc_id").isEmpty()
 
 

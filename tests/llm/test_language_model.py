@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import elias_fano
-from forecourt.llm.language_model import DISCOUNT, LanguageModel, fit_language_model
+from forecourt.llm.language_model import LanguageModel
 from forecourt.llm.ngram_batches import pack_rows, unpack_rows
+from forecourt.llm.ngram_fitting import DISCOUNT, fit_language_model
 from forecourt.llm.ngram_trie import dequantise, quantise
 from forecourt.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_DOCS, frame, is_held_out, prose, read_docs, words_of
@@ -47,7 +48,9 @@ class PlainModel:
             len(places),
             sum(self.counts[tokens[at],] > 0 for at in places),
             sum(math.log10(self.chance((), tokens[at])) for at in places),
-            sum(math.log10(self.chance(tokens[max(at - self.order + 1, 0) : at], tokens[at])) for at in places),
+            sum(
+                math.log10(self.chance(tokens[max(at - self.order + 1, 0) : at], tokens[at])) for at in places
+            ),
         )
 
 
@@ -55,7 +58,9 @@ def assert_scores(rows, plain, docs):
     def by_id(row):
         return repr(row[0]), row[1], round(row[3], 3)
 
-    for found, wanted in zip(sorted(rows, key=by_id), sorted((plain.score(*d) for d in docs), key=by_id), strict=True):
+    for found, wanted in zip(
+        sorted(rows, key=by_id), sorted((plain.score(*d) for d in docs), key=by_id), strict=True
+    ):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
@@ -64,7 +69,9 @@ def assert_scores(rows, plain, docs):
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, (1 << 63) - 1))), st.lists(st.integers(0, 400)))
 def test_elias_fano_gives_back_values_and_their_successors(values, others):
     values = np.array(sorted(values), np.int64)
-    coded, targets = elias_fano.EliasFano(elias_fano.encode(values)), np.array([*values, *others, (1 << 63) - 1])
+    coded, targets = (
+        elias_fano.EliasFano(elias_fano.encode(values)), np.array([*values, *others, (1 << 63) - 1])
+    )
     places, equal = coded.successor(targets)
     assert coded.decode().tolist() == values.tolist()
     assert places.tolist() == np.searchsorted(values, targets).tolist()
@@ -91,13 +98,20 @@ def test_quantising_errs_by_under_six_percent():
 def test_the_smoothing_gives_a_distribution():
     plain = PlainModel([(1, "a b a c"), (2, "b a b")], 3, rounded=False)
     for context in [(BEGIN,), ("a", "b"), ("c", "a"), ("x", "y")]:
-        assert sum(plain.chance(context, token) for token in ("a", "b", "c", END, "unknown")) == pytest.approx(1)
+        assert (
+            sum(plain.chance(context, token) for token in ("a", "b", "c", END, "unknown")) == pytest.approx(1)
+        )
 
 
 @pytest.mark.together
 @pytest.mark.parametrize(
     "order, sizes",
-    [(3, {}), (2, {"grams_per_slice": 900}), (3, {"grams_per_slice": 300, "max_ranked_words": 20}), (5, {"grams_per_slice": 2_000, "block_bytes": 900})],
+    [
+        (3, {}),
+        (2, {"grams_per_slice": 900}),
+        (3, {"grams_per_slice": 300, "max_ranked_words": 20}),
+        (5, {"grams_per_slice": 2_000, "block_bytes": 900}),
+    ],
 )
 def test_scores_match_a_plain_model_however_the_trie_is_sliced(spark, output, order, sizes):
     # One pair of words opens a third of all n-grams, so that its context spans many slices.
@@ -122,5 +136,7 @@ def test_the_report_learns_from_six_sevenths_and_beats_single_words_on_them(spar
     docs, rows = read_docs(small), language_model_scores(spark, small).collect()
     plain = PlainModel([doc for doc in docs if not is_held_out(doc[0], 7)], 3)
     assert_scores([(r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in rows], plain, docs)
-    assert all((row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 7), plain.n_tokens) for row in rows)
+    assert all(
+        (row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 7), plain.n_tokens) for row in rows
+    )
     assert all(row.score > row.base_score for row in rows if not row.held_out)

@@ -14,7 +14,7 @@ from forecourt.session import small_table
 from tests.llm.corpora import ODD_DOCS, frame, in_any_order, prose, read_docs, texts, words_of
 
 INDEX = TemplateIndex(TEMPLATES)
-MIT = f"MIT License\n\nCopyright (c) 2020 Nobody\n\n{TEMPLATES['MIT'][-1]}\n\nThe above copyright notice shall be included."
+MIT = f"MIT License\n\nCopyright (c) 2020 Nobody\n\n{TEMPLATES['MIT'][-1]}\n\nKeep this notice."
 APACHE = f"Apache License\n  Version 2.0, January 2004\n\n{prose(1, 900)}"
 
 
@@ -26,12 +26,19 @@ def as_header(wording):
 def test_every_wording_is_recognised_at_the_end_of_a_text_and_as_a_comment():
     for licence, wordings in TEMPLATES.items():
         tag = f"// SPDX-License-Identifier: {licence}\n{prose(3, 50)}"
-        cases = [tag, *map(as_header, wordings), *[f"{prose(4, 500)} of the\n{wording}" for wording in wordings]]
+        cases = [
+            tag, *map(as_header, wordings), *[f"{prose(4, 500)} of the\n{wording}" for wording in wordings]
+        ]
         assert INDEX.match(texts(*cases), THRESHOLD)[0].to_pylist() == [licence] * len(cases)
 
 
 def test_talk_of_licences_is_not_a_licence():
-    cases = ["Released under the Moon License.", "a copy of the software", "All rights are human rights.", "version 2.0 of the app"]
+    cases = [
+        "Released under the Moon License.",
+        "a copy of the software",
+        "All rights are human rights.",
+        "version 2.0 of the app",
+    ]
     assert INDEX.match(texts(*cases), THRESHOLD)[0].null_count == len(cases)
 
 
@@ -43,8 +50,13 @@ def test_the_similarity_is_the_tf_idf_cosine():
         return Counter([*words, *itertools.pairwise(words)])
 
     def vector(text):
-        used = [{*terms(own[0]), *terms(f"SPDX-License-Identifier: {name}")} for name, own in templates.items()]
-        weights = {t: (1 + math.log(n)) * (1 + math.log(3 / (1 + sum(t in each for each in used)))) for t, n in terms(text).items()}
+        used = [
+            {*terms(own[0]), *terms(f"SPDX-License-Identifier: {name}")} for name, own in templates.items()
+        ]
+        weights = {
+            t: (1 + math.log(n)) * (1 + math.log(3 / (1 + sum(t in each for each in used))))
+            for t, n in terms(text).items()
+        }
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     text = "Use it just as you wish as you like"
@@ -86,8 +98,17 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
 
 @pytest.mark.together
 def test_documents_have_a_licence_just_where_they_state_one(spark, medium):
-    notices = {"MIT License": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0", "rights reserved": "LicenseRef-All-Rights-Reserved"}
+    notices = {
+        "MIT License": "MIT",
+        "Apache": "Apache-2.0",
+        "GNU": "GPL-3.0",
+        "BY-NC": "CC-BY-NC-4.0",
+        "rights reserved": "LicenseRef-All-Rights-Reserved",
+    }
     docs = read_docs(medium) + ODD_DOCS
-    wanted = [(i, next((name for words, name in notices.items() if words in (text or "")), None)) for i, text in docs]
+    wanted = [
+        (i, next((name for words, name in notices.items() if words in (text or "")), None))
+        for i, text in docs
+    ]
     found = match_licences(frame(spark, docs, "similarity")).select("doc_id", "licence").collect()
     assert in_any_order(found) == in_any_order(wanted)

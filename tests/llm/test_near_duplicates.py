@@ -46,7 +46,7 @@ def edited(text, seed, edits):
 
 
 def hard_corpus():
-    """Copies around the threshold, twins that no pivot is close to, a drifting chain, and a common passage."""
+    """Copies around the threshold, twins far from any pivot, a drifting chain, and a common passage."""
     base, passage, draw = prose(1, 120), prose(2, 80), random.Random(1)
     bodies = [edited(base, n, draw.randint(1, 9)) for n in range(150)] + [base] * 30
     bodies += [edited(edited(base, 200 + n // 2, 8), 300 + n, 1) for n in range(40)]
@@ -58,7 +58,9 @@ def hard_corpus():
 
 def test_equal_minima_estimate_the_similarity():
     method = MinHash(shingle_words=1)
-    pairs = [[" ".join(f"w{n}x{at}" for at in span) for span in (range(90), range(10, 100))] for n in range(200)]
+    pairs = [
+        [" ".join(f"w{n}x{at}" for at in span) for span in (range(90), range(10, 100))] for n in range(200)
+    ]
     minima = method.minima(*method.shingles(texts(*itertools.chain(*pairs))))
     shares = (minima[::2] == minima[1::2]).mean(axis=1)
     assert shares.mean() == pytest.approx(0.8, abs=0.01)
@@ -68,14 +70,23 @@ def test_equal_minima_estimate_the_similarity():
 @pytest.mark.together
 @pytest.mark.parametrize("size, block_size", [(2, 1 << 18), (2, 2_000), (5, 5_000)])
 def test_groups_are_those_of_comparing_all_pairs(spark, size, block_size):
-    docs = hard_corpus() + ODD_DOCS + [(950, "THE same\trow twice"), (951, "two different texts"), (952, None), (953, "x" * 5_000)]
+    docs = (
+        hard_corpus()
+        + ODD_DOCS
+        + [(950, "THE same\trow twice"), (951, "two different texts"), (952, None), (953, "x" * 5_000)]
+    )
     groups = near_duplicate_groups(frame(spark, docs, "digest", "kept"), MinHash(size), block_size=block_size)
     assert in_any_order(groups.collect()) == in_any_order(plain_groups(docs, size))
 
 
 @pytest.mark.together
 def test_the_threshold_itself_links_and_just_under_it_does_not(spark):
-    docs = [(1, "a b c d e"), (2, "a b c d e f"), (3, " ".join(map(str, range(80)))), (4, " ".join(map(str, range(100))))]
+    docs = [
+        (1, "a b c d e"),
+        (2, "a b c d e f"),
+        (3, " ".join(map(str, range(80)))),
+        (4, " ".join(map(str, range(100)))),
+    ]
     groups = near_duplicate_groups(frame(spark, docs), MinHash(2)).collect()
     assert {row.doc_id: row.component_id for row in groups} == {1: 1, 2: 1, 3: 3, 4: 4}
 
@@ -96,10 +107,19 @@ def test_an_empty_table_has_no_groups(spark):
 @pytest.mark.together
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
     chain = random.Random(1).sample(range(1_000), 60)
-    links = [*itertools.pairwise(chain), *[(5_000, n) for n in range(2_000, 2_500)], (-1, -2), (-2, -1), (7_000, 7_000)]
+    links = [
+        *itertools.pairwise(chain),
+        *[(5_000, n) for n in range(2_000, 2_500)],
+        (-1, -2),
+        (-2, -1),
+        (7_000, 7_000),
+    ]
     found = connected_components(small_table(spark, [*links, (None, 8_000)], "a long, b long")).collect()
     root = least_reachable(links)
-    assert sorted(found) == sorted((node, root(node)) for node in set(itertools.chain(*links)) if root(node) != node)
+    assert (
+        sorted(found)
+        == sorted((node, root(node)) for node in set(itertools.chain(*links)) if root(node) != node)
+    )
 
 
 @pytest.mark.together

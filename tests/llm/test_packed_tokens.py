@@ -39,7 +39,9 @@ def test_values_of_any_width_come_back(width):
 
 
 def test_ids_take_the_fewest_bits():
-    assert [bits_per_id(size) for size in (1, 2, 3, 32_000, 50_257, 65_536, 65_537)] == [1, 1, 2, 15, 16, 16, 17]
+    assert (
+        [bits_per_id(size) for size in (1, 2, 3, 32_000, 50_257, 65_536, 65_537)] == [1, 1, 2, 15, 16, 16, 17]
+    )
 
 
 def test_a_file_gives_any_range_and_refuses_what_it_cannot_hold(tmp_path):
@@ -60,7 +62,29 @@ def test_a_file_gives_any_range_and_refuses_what_it_cannot_hold(tmp_path):
         TokenFile(pa.PythonFile(io.BytesIO(Path(path).read_bytes()[:-5]), "r"))
 
 
-PARTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "a", "Word", "'s", "'", "1", ".", ",", "é", "—", "<|endoftext|>"]
+PARTS = [
+    " ",
+    " ",
+    "\n",
+    "\n",
+    "\t",
+    "\r",
+    "\x1c",
+    "\x85",
+    "\xa0",
+    " ",
+    "　",
+    "a",
+    "Word",
+    "'s",
+    "'",
+    "1",
+    ".",
+    ",",
+    "é",
+    "—",
+    "<|endoftext|>",
+]
 
 
 @settings(deadline=None, max_examples=500)
@@ -81,18 +105,27 @@ def test_other_tokenizers_get_whole_texts_and_remembered_words_are_bounded(monke
 @pytest.mark.together
 def test_odd_rows_come_back_in_order_from_many_files(spark, output):
     docs = [*ODD_DOCS, *[(n, prose(n, 900)) for n in range(200, 0, -1)]]
-    manifest = write_packed_tokens(frame(spark, docs, "start", "file"), output, PATH, 2, ids_per_file=50_000).collect()
+    manifest = (
+        write_packed_tokens(frame(spark, docs, "start", "file"), output, PATH, 2, ids_per_file=50_000)
+        .collect()
+    )
     # A file that a failed task left behind is not part of the corpus.
     Path(output, "tokens-abandoned.bin").write_bytes(b"half a file")
 
     rows = sorted(read_packed_tokens(spark, output).collect(), key=lambda row: row.start)
-    assert in_any_order((r.doc_id, r.token_ids) for r in rows) == in_any_order((i, [*library_ids(t), 2]) for i, t in docs)
+    assert (
+        in_any_order((r.doc_id, r.token_ids) for r in rows)
+        == in_any_order((i, [*library_ids(t), 2]) for i, t in docs)
+    )
     assert [row.doc_id for row in rows] == [None, None, *sorted(i for i, _ in docs if i is not None)]
     assert [row.start for row in rows] == [0, *accumulate(len(row.token_ids) for row in rows[:-1])]
 
     sequence = [each for row in rows for each in row.token_ids]
     assert read_token_range(spark, output, 1_001, 300_001).tolist() == sequence[1_001:300_001]
-    assert len(manifest) > 8 and sum(Path(output, row.file).stat().st_size for row in manifest) < 2.05 * len(sequence)
+    assert (
+        len(manifest) > 8
+        and sum(Path(output, row.file).stat().st_size for row in manifest) < 2.05 * len(sequence)
+    )
 
 
 @pytest.mark.together

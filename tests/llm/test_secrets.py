@@ -50,7 +50,9 @@ WRAPPED = {
     "base64 bzip2": b64(bz2.compress(SECRET.encode())),
     "base64 xz": b64(lzma.compress(SECRET.encode() * 9)),
     "base64 zstd": b64(zstandard.compress(b"pass-" * 50 + SECRET.encode())),
-    "url base64 gzip base64": "".join(f"%{c:02X}" for c in base64.b64encode(gzip.compress(b64(SECRET).encode(), mtime=0))),
+    "url base64 gzip base64": "".join(
+        f"%{c:02X}" for c in base64.b64encode(gzip.compress(b64(SECRET).encode(), mtime=0))
+    ),
 }
 
 
@@ -59,7 +61,9 @@ def test_a_hidden_secret_is_mapped_to_the_text_that_hides_it(layers):
     text = f"😀 é %41 {WRAPPED[layers]} and so on"
     (found,), complete = scan_text(text.encode())
     assert complete and (found.kind, list(found.layers)) == ("assign", layers.split())
-    assert text[found.start : found.end] in (WRAPPED[layers][: len(WRAPPED[layers]) - cut] for cut in range(7))
+    assert text[found.start : found.end] in (
+        WRAPPED[layers][: len(WRAPPED[layers]) - cut] for cut in range(7)
+    )
 
 
 def test_a_span_covers_only_its_part_of_a_long_wrapped_or_shifted_run():
@@ -67,10 +71,30 @@ def test_a_span_covers_only_its_part_of_a_long_wrapped_or_shifted_run():
     for text in (base64.encodebytes(content), b"https://example.com/x/" + base64.urlsafe_b64encode(content)):
         (found,), _ = scan_text(text)
         assert found.kind == "access" and found.end - found.start <= 30
-        assert scan_text(text[: found.start] + b"A" * (found.end - found.start) + text[found.end :]) == ([], True)
-
-
-PARTS = ["token", "ToKeN", "api_key", "ſecret", "=", ":", " ", '"', "abc", "abcdef12", "AKIA", "ABCDEF12", "é", "😀", "%3D", "\n"]
+        assert (
+            scan_text(text[: found.start] + b"A" * (found.end - found.start) + text[found.end :])
+            == ([], True)
+        )
+
+
+PARTS = [
+    "token",
+    "ToKeN",
+    "api_key",
+    "ſecret",
+    "=",
+    ":",
+    " ",
+    '"',
+    "abc",
+    "abcdef12",
+    "AKIA",
+    "ABCDEF12",
+    "é",
+    "😀",
+    "%3D",
+    "\n",
+]
 
 
 @settings(deadline=None, max_examples=500)
@@ -87,7 +111,9 @@ def test_a_stream_that_unpacks_to_itself_is_a_cycle(monkeypatch):
 
 @pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress, zstandard.compress])
 def test_a_compression_bomb_is_reported_as_not_scanned(compress):
-    found, complete = scan_text(f"{b64(compress(b' ' * 3_000_000))} {KEY}".encode(), max_decoded_bytes=100_000)
+    found, complete = scan_text(
+        f"{b64(compress(b' ' * 3_000_000))} {KEY}".encode(), max_decoded_bytes=100_000
+    )
     assert not complete and [secret.kind for secret in found] == ["access"]
 
 

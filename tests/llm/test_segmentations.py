@@ -29,7 +29,9 @@ def all_segmentations(text, alpha):
             if (piece := LIBRARY.piece_to_id(rest[:end])) != LIBRARY.unk_id():
                 yield from ((piece, *more) for more in spell(rest[end:]))
 
-    weights = {ids: math.exp(alpha * VOCABULARY.weights[list(ids)].sum()) for ids in spell(LIBRARY.normalize(text))}
+    weights = {
+        ids: math.exp(alpha * VOCABULARY.weights[list(ids)].sum()) for ids in spell(LIBRARY.normalize(text))
+    }
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -67,7 +69,11 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_scores_are_unbi
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_characters="▁", exclude_categories=["Cs"])), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.text(st.characters(exclude_characters="▁", exclude_categories=["Cs"])), min_size=1, max_size=4
+    )
+)
 def test_samples_are_distinct_and_the_library_decodes_them_to_the_text(values):
     for text, samples in zip(values, draw(values, 3, 0.5)):
         assert len({ids for ids, *_ in samples}) == len(samples) >= 1
@@ -86,17 +92,29 @@ def test_a_text_gets_the_same_samples_whatever_came_before_or_stands_beside_it()
 def test_odd_rows_survive_the_round_trip_under_any_partitioning(spark):
     docs = frame(spark, [*ODD_DOCS, (1, "a literal ▁ reads as a space")], "seed", "sample")
     sampled = decode_pieces(sample_segmentations(docs, PATH), PATH).collect()
-    assert in_any_order(row[:-1] for row in sampled) == in_any_order(sample_segmentations(docs.coalesce(1), PATH).collect())
+    assert (
+        in_any_order(row[:-1] for row in sampled)
+        == in_any_order(sample_segmentations(docs.coalesce(1), PATH).collect())
+    )
     assert {row.doc_id for row in sampled if not row.round_trip} == {1}
     wanted = [(i, sample, text or "") for i, text in ODD_DOCS for sample in ((1, 2) if text else (1,))]
-    assert in_any_order((r.doc_id, r.sample, r.decoded) for r in sampled if r.doc_id != 1) == in_any_order(wanted)
+    assert (
+        in_any_order((r.doc_id, r.sample, r.decoded) for r in sampled if r.doc_id != 1)
+        == in_any_order(wanted)
+    )
     assert sample_segmentations(frame(spark, []), PATH).isEmpty()
 
 
 @pytest.mark.together
 def test_decoding_matches_the_library_and_has_an_answer_for_any_ids(spark):
     ordinary, unknown = [1, *LIBRARY.encode("  Two\nlines 😀"), 2], LIBRARY.decode([0])
-    cases = [(ordinary, LIBRARY.decode(ordinary)), (None, ""), ([], ""), ([None, -1, 99_999], unknown * 3), ([3 + 0xFF], "�")]
+    cases = [
+        (ordinary, LIBRARY.decode(ordinary)),
+        (None, ""),
+        ([], ""),
+        ([None, -1, 99_999], unknown * 3),
+        ([3 + 0xFF], "�"),
+    ]
     rows = decode_pieces(small_table(spark, cases, "piece_ids array<int>, wanted string"), PATH).collect()
     assert [row.decoded for row in rows] == [row.wanted for row in rows]
 

@@ -36,22 +36,37 @@ def assert_matches(spark, queries, corpus, k):
 @pytest.mark.parametrize("k", [1, 7, 1_000])
 def test_ties_go_to_the_smaller_id_when_a_third_of_the_vectors_are_equal(spark, k):
     random = np.random.default_rng(k)
-    rows = [(n, [0.5, 0.5, -0.25] if n % 3 == 0 else (random.integers(-3, 4, 3) / 4).tolist()) for n in range(300)]
+    rows = [
+        (n, [0.5, 0.5, -0.25] if n % 3 == 0 else (random.integers(-3, 4, 3) / 4).tolist()) for n in range(300)
+    ]
     assert_matches(spark, rows[::2], rows, k)
 
 
 def test_odd_rows_have_their_defined_results(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (None, [1.0, 1.0])]
-    unusual = [(5, []), (6, [0.0, 0.0]), (7, [-0.001]), (8, [1.0, 2.0, 3.0]), (9, [1.0, 1.0]), (9, [1.0, 1.0]), (9, [-1.0, 0.3])]
+    unusual = [
+        (5, []),
+        (6, [0.0, 0.0]),
+        (7, [-0.001]),
+        (8, [1.0, 2.0, 3.0]),
+        (9, [1.0, 1.0]),
+        (9, [1.0, 1.0]),
+        (9, [-1.0, 0.3]),
+    ]
     assert_matches(spark, unusable + unusual, unusable + unusual, 4)
 
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
-    rows = [(n, [2e6 + n / 256, 3e6 - n / 256, n % 3]) for n in range(20)] + [(20, [1e15, 0.0]), (21, [-1e15, 0.0]), (22, [0.01, 0.0])]
+    rows = (
+        [(n, [2e6 + n / 256, 3e6 - n / 256, n % 3]) for n in range(20)]
+        + [(20, [1e15, 0.0]), (21, [-1e15, 0.0]), (22, [0.01, 0.0])]
+    )
     assert_matches(spark, rows, rows, 22)
 
 
-@pytest.mark.parametrize("queries, corpus", [([], []), ([(1, [1.0])], []), ([], [(1, [1.0])]), ([(1, [1.0])], [(1, [1.0])])])
+@pytest.mark.parametrize(
+    "queries, corpus", [([], []), ([(1, [1.0])], []), ([], [(1, [1.0])]), ([(1, [1.0])], [(1, [1.0])])]
+)
 def test_without_queries_or_candidates_there_are_no_rows(spark, queries, corpus):
     assert_matches(spark, queries, corpus, 5)
 
