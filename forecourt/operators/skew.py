@@ -14,12 +14,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.session import materialise, shuffle_partitions
+from forecourt.session import materialise_and_sum, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 MIN_ROWS_PER_SALT = 2_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 200_000
+BLOCKS_PER_TASK = 4
+MULTIPLYING = 3
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,42 @@ class HotKeys:
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.ways_column() - 1)))
 
 
+@dataclass(frozen=True)
+class Grid:
+    """How many ways to split each side of an inner join's heavy keys, to join them block by block."""
+
+    left: HotKeys
+    right: HotKeys
+    # Whether the join returns many more rows than it takes in.
+    multiplies: bool = False
+
+    @classmethod
+    def find(cls, left: DataFrame, right: DataFrame, key: str) -> Grid:
+        """Count both key columns in one aggregation, and weigh each key by its rows in and out.
+
+        A sample would not do: a key with few rows on either side can have most of the pairs.
+        """
+        sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+        counts = sides.groupBy(key).agg(F.expr("count_if(_left) AS _l"), F.expr("count_if(NOT _left) AS _r"))
+        pairs = F.when(F.col(key).isNull(), 0).otherwise(F.expr("double(_l) * _r"))
+        work = pairs + F.expr("_l + _r")
+        # Light keys are summed up as one. The struct tells them, and the total, from the null key.
+        heavy = counts.withColumn("_heavy", F.when(work > MIN_ROWS_PER_SALT, F.struct(key)))
+        summed = heavy.rollup("_heavy").agg(F.sum("_l"), F.sum("_r"), F.sum(work).alias("_work"))
+        heaviest = summed.where("_work > 0").orderBy(F.desc("_work")).take(MAX_HOT_KEYS + 2)
+        _, all_left, all_right, total = heaviest[0] if heaviest else (None, 0, 0, 0)
+
+        fair = max(total / shuffle_partitions(left.sparkSession) / BLOCKS_PER_TASK, MIN_ROWS_PER_SALT)
+        left_ways, right_ways = {}, {}
+        for (value,), on_left, on_right, its_work in (row for row in heaviest if row[0] is not None):
+            # Square blocks repeat the fewest rows.
+            blocks = math.ceil(its_work / fair)
+            left_ways[value] = min(max(round(math.sqrt(blocks * on_left / max(on_right, 1))), 1), blocks)
+            right_ways[value] = math.ceil(blocks / left_ways[value])
+        split = [HotKeys(key, {v: n for v, n in ways.items() if n > 1}) for ways in (left_ways, right_ways)]
+        return cls(*split, multiplies=bool(left_ways) and total > MULTIPLYING * (all_left + all_right))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -77,31 +115,46 @@ def salted_join(
     *,
     spread_left: Column | str,
     spread_right: Column | str | None = None,
-    hot: HotKeys | None = None,
+    hot: HotKeys | Grid | None = None,
 ) -> DataFrame:
     """An equi-join that divides the rows of hot values of ``on[0]`` among many tasks.
 
     ``spread_left`` must vary among the left rows of a key and be the same when a task is retried.
-    Give ``spread_right`` if the right side can repeat keys too; a key that is hot on both sides
-    is then joined as a grid of blocks. That is only sound for an inner join. The left side's
-    ``hot`` keys can be given if they are known, or cheaper to find on an earlier form of its rows.
+    Give ``spread_right`` if the right side can repeat keys too; keys with many pairs are then joined
+    as a ``Grid``. That is only sound for an inner join. The grid, or the left side's ``hot`` keys,
+    can be given if they are known, or cheaper to find on an earlier form of the rows.
     """
     if spread_right is not None and how != "inner":
         raise ValueError("only an inner join can be spread on both sides")
-    keys = list(on)
-    hot_left = HotKeys.find(left, keys[0]) if hot is None else hot
-    hot_right = None if spread_right is None else HotKeys.find(right, keys[0])
-    if hot_left:
-        left = hot_left.scatter(left, spread_left, "_left_salt")
-        right = hot_left.replicate(right, "_left_salt")
+    keys, key = list(on), on[0]
+    if isinstance(hot, Grid):
+        grid = hot
+    elif spread_right is None:
+        grid = Grid(HotKeys.find(left, key) if hot is None else hot, HotKeys(key, {}))
+    else:
+        grid = Grid.find(left, right, key) if hot is None else Grid(hot, HotKeys.find(right, key))
+
+    if grid.left:
+        left = grid.left.scatter(left, spread_left, "_left_salt")
+        right = grid.left.replicate(right, "_left_salt")
         keys.append("_left_salt")
-    if hot_right:
-        right = hot_right.scatter(right, spread_right, "_right_salt")
-        left = hot_right.replicate(left, "_right_salt")
+    if grid.right:
+        right = grid.right.scatter(right, spread_right, "_right_salt")
+        left = grid.right.replicate(left, "_right_salt")
         keys.append("_right_salt")
+    if grid.multiplies:
+        # Spark merges partitions by the size of their input, which says little about this join's work.
+        partitions = shuffle_partitions(left.sparkSession)
+        left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
     return left.join(right, keys, how).drop("_left_salt", "_right_salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` computed once, and marked for broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows."""
+    table, size = materialise_and_sum(table, F.lit(1))
+    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -110,15 +163,16 @@ def lookup_join(
     *,
     spread: Column | str,
     max_rows: int | None = None,
+    weight: Column | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join to a table that is usually small, on a key with few values such as a segment.
 
-    The table is computed once and counted. It is broadcast if it has at most ``max_rows`` rows,
-    and takes a salted join if it has more.
+    The table is computed once and counted, each row ``weight`` times. It is broadcast if it has at
+    most ``max_rows`` rows, and takes a salted join if it has more.
     """
-    table = materialise(table)
-    if table.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
+    table, size = materialise_and_sum(table, F.lit(1) if weight is None else weight)
+    if size <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return rows.join(F.broadcast(table), list(on), how)
     whole_row = F.struct(*table.columns) if how == "inner" else None
     return salted_join(rows, table, on, how, spread_left=spread, spread_right=whole_row, hot=hot)

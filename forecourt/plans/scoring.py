@@ -98,8 +98,8 @@ def priority_call_list(spark: SparkSession, folder: str, output: str | None = No
     calls = offers.call_list(buyer.with_scores(model, candidates), popular, CALLS_PER_SEGMENT)
     # The list has at most a hundred rows per segment, and callers want it as one file.
     in_order = materialise(calls.repartition(1).sortWithinPartitions("lead_segment", "place"))
-    with Commits(spark, f"{output_folder(spark, output)}/call_list").begin() as commit:
-        write_csv(in_order, commit.folder)
+    with Commits(spark, f"{output_folder(spark, output)}/call_list").begin() as version:
+        write_csv(in_order, version)
     return in_order
 
 

@@ -18,7 +18,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,7 +41,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTING_LOCKS = defaultdict(threading.RLock)
+# For each changed setting, the value it had and then those of the open blocks.
+_SETTINGS = defaultdict(list)
+_SETTINGS_LOCK = threading.Lock()
 _SHIPPING_LOCK = threading.Lock()
 _SHIPPED_TO = weakref.WeakSet()
 
@@ -78,6 +81,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """``materialise``, and the sum of ``amount`` over the rows."""
+    rows = materialise(rows)
+    return rows, rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
@@ -120,17 +129,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of the block. Threads that want the same one take turns."""
-    with _SETTING_LOCKS[key]:
-        before = spark.conf.get(key, None)
+    """Change one SQL setting for the length of the block.
+
+    Blocks in other threads may overlap with it. The setting is put back when the last of them ends.
+    """
+    with _SETTINGS_LOCK:
+        values = _SETTINGS[spark, key]
+        values.extend([value] if values else [spark.conf.get(key, None), value])
         spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            del values[len(values) - 1 - values[::-1].index(value)]
+            if values[-1] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, before)
+                spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _SETTINGS[spark, key]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

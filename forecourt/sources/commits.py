@@ -1,34 +1,32 @@
 """All-or-nothing output folders, for any file system that Spark can write to.
 
-Each write goes to a folder of its own and counts only once an empty marker file names it. A job
-that stops half way therefore leaves the earlier result readable, and nothing is ever renamed,
-overwritten or deleted. One job at a time may write to a given path.
+Each write goes to a folder of its own and counts only once a small marker file names it. A job that
+stops half way therefore leaves the earlier result readable, and nothing is ever overwritten or
+deleted. Markers are numbered without gaps and the last one describes the whole state, so the log is
+never listed. One job at a time may write to a given path.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from forecourt.sources.folders import create_empty_file, list_names
-
-FULL = "full"
-PARTIAL = "partial"
-_NO_BATCH = "x"
+from forecourt.sources.folders import create_file, exists, read_file, size_of
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: ``FULL`` replaces all before it, ``PARTIAL`` adds to them."""
+    """The state after a write: the ``folders`` that count, oldest first, with their sizes, and ``notes``."""
 
-    number: int
-    kind: str
-    batch: int | None
-    folder: str
+    folders: dict[str, int]
+    notes: dict[str, Any]
 
 
 class Commits:
@@ -37,26 +35,38 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._counted = 0
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def count(self) -> int:
+        """The number of commits: one probe if none is new, else a doubling search from the last known."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._marker(number))
 
-    def _parse(self, name: str) -> Commit:
-        number, kind, batch, _ = name.split("-")
-        batch_id = None if batch == _NO_BATCH else int(batch)
-        return Commit(int(number), kind, batch_id, f"{self.path}/{name}")
+        step = 1
+        while not is_missing(self._counted + step - 1):
+            self._counted, step = self._counted + step, 2 * step
+        self._counted += bisect_left(range(self._counted, self._counted + step - 1), True, key=is_missing)
+        return self._counted
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        return [self._parse(name) for name in list_names(self.spark, f"{self.path}/_commits")]
+    def latest(self) -> Commit:
+        """The present state, which before the first write has no folders and no notes."""
+        if not (count := self.count()):
+            return Commit({}, {})
+        return Commit(**json.loads(read_file(self.spark, self._marker(count - 1))))
 
-    def current(self) -> list[Commit]:
-        """The last full commit and those after it. The folders of all others can be expired."""
-        history = self.history()
-        start = max((at for at, commit in enumerate(history) if commit.kind == FULL), default=0)
-        return history[start:]
+    def current(self) -> list[str]:
+        """The paths of the folders that count. All other version folders can be expired."""
+        return [f"{self.path}/{name}" for name in self.latest().folders]
 
     @contextmanager
-    def begin(self, kind: str = FULL, batch: int | None = None) -> Iterator[Commit]:
-        """Offer a new folder to write to, and commit it if the block ends without an error."""
-        number = max((commit.number for commit in self.history()), default=-1) + 1
-        name = f"{number:010d}-{kind}-{_NO_BATCH if batch is None else batch}-{uuid.uuid4().hex[:12]}"
-        yield self._parse(name)
-        create_empty_file(self.spark, f"{self.path}/_commits/{name}")
+    def begin(self, keep: Mapping[str, int] | None = None, **notes: Any) -> Iterator[str]:
+        """Offer a new folder to write to. If the block ends well, it counts after those to ``keep``."""
+        number = self.count()
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        yield f"{self.path}/{name}"
+        commit = Commit({**(keep or {}), name: size_of(self.spark, f"{self.path}/{name}")}, notes)
+        create_file(self.spark, self._marker(number), json.dumps(asdict(commit)))

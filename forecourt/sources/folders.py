@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 # Hadoop's names for the stores that Arrow knows under another scheme.
@@ -14,7 +16,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,10 +39,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create the file ``path``, which must not exist yet."""
+def exists(spark: SparkSession, path: str) -> bool:
     files, location = _open(spark, path)
-    files.create(location, False).close()
+    return files.exists(location)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    files, location = _open(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path``, which must not exist yet. Readers see all of it or none."""
+    files, location = _open(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(files.create(draft, False)) as out:
+        out.write(text.encode())
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(f"another job has written {path}")
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    files, location = _open(spark, path)
+    with closing(files.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
 
 
 @dataclass(frozen=True)
@@ -63,6 +86,12 @@ class TaskFolder:
         files.create_dir(path)
         return files.open_output_stream(f"{path}/{name}", compression=None)
 
+    def empty_files(self) -> list[str]:
+        """The names of the files of zero bytes, but for those that Spark takes as hidden."""
+        files, path = FileSystem.from_uri(self.uri)
+        names = (entry.base_name for entry in files.get_file_info(FileSelector(path)) if entry.size == 0)
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def open(self, name: str) -> pa.NativeFile:
         """Open the file ``name`` for random access: memory-mapped, unless it is in a remote store."""
         files, path = FileSystem.from_uri(self.uri)

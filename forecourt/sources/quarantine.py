@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cells import none_bad
 from forecourt.layout import Layout
-from forecourt.sources.commits import Commits
-from forecourt.sources.stored import store
+from forecourt.sources.stored import StoredTable, store
 
 
 def with_bad_numbers(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -41,9 +40,8 @@ class Sorted:
         return self.stored.where("verdict = 'rejected'").drop("verdict")
 
 
-def sort_out(rows: DataFrame, is_valid: Column, path: str) -> Sorted:
+def sort_out(rows: DataFrame, is_valid: Column, path: str, origin: str | None = None) -> Sorted:
     """Write ``rows`` in one pass to the folders ``verdict=valid`` and ``verdict=rejected``."""
     judged = rows.withColumn("verdict", F.when(is_valid, "valid").otherwise("rejected"))
-    with Commits(rows.sparkSession, path).begin() as commit:
-        judged.write.partitionBy("verdict").parquet(commit.folder)
-    return Sorted(rows.sparkSession.read.schema(judged.schema).parquet(commit.folder))
+    table = StoredTable(rows.sparkSession, path, partition_by=["verdict"])
+    return Sorted(table.replace(judged, origin=origin))

@@ -13,29 +13,33 @@ from forecourt.sources.commits import Commits
 M = TypeVar("M", bound=Model)
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> str:
+def save_model(spark: SparkSession, model: Model, path: str, settings: str = "") -> str:
     """Save ``model`` as the newest version under ``path``, and return that version's folder."""
-    with Commits(spark, path).begin() as commit:
-        model.save(commit.folder)
-    return commit.folder
+    with Commits(spark, path).begin(settings=settings) as folder:
+        model.save(folder)
+    return folder
 
 
 def load_model(spark: SparkSession, kind: type[M], path: str) -> M | None:
     """The newest model saved under ``path``, if there is one."""
     versions = Commits(spark, path).current()
-    return kind.load(versions[-1].folder) if versions else None
+    return kind.load(versions[-1]) if versions else None
 
 
 def load_or_fit(
-    spark: SparkSession, kind: type[M], path: str, fit: Callable[[], M | None], refit: bool = False
+    spark: SparkSession,
+    kind: type[M],
+    path: str,
+    fit: Callable[[], M | None],
+    refit: bool = False,
+    settings: str = "",
 ) -> M | None:
-    """The saved model; or, without one or with ``refit``, a newly fitted and saved one.
+    """The model saved with the same ``settings``; without one or with ``refit``, a newly saved fit.
 
     ``fit`` returns None when it has nothing to learn from, and then nothing is saved.
     """
-    model = None if refit else load_model(spark, kind, path)
-    if model is None:
-        model = fit()
-        if model is not None:
-            save_model(spark, model, path)
+    if not refit and Commits(spark, path).latest().notes.get("settings") == settings:
+        return load_model(spark, kind, path)
+    if (model := fit()) is not None:
+        save_model(spark, model, path, settings)
     return model

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.ordered import last_per_key
-from forecourt.operators.skew import same_values
+from forecourt.operators.skew import broadcast_if_small, same_values
 from forecourt.session import cached, small_table
-from forecourt.sources.commits import FULL, PARTIAL, Commits
+from forecourt.sources.commits import Commits
 
-MAX_PENDING_UPSERTS = 16
+MIN_FOLDED = 8
 
 
 class StoredTable:
     """The Parquet table under ``path``.
 
-    A table with a ``key`` takes upserts; one without takes appends. Writes may name the streaming
-    ``batch`` they belong to, so that a replayed batch can be recognised. With a ``schema``, a table
-    that was never written reads as empty.
+    A table with a ``key`` takes upserts; one without takes appends. Key and schema are stored with
+    it, so a reader needs only the path. Writes may name the streaming ``batch`` they belong to, so
+    that a replayed batch can be recognised. With a ``schema``, a table never written reads as empty.
     """
 
     def __init__(
@@ -30,68 +31,55 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.key = list(key)
         self.commits = Commits(spark, path)
+        self._key, self._partition_by = list(key), list(partition_by)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @property
+    def key(self) -> list[str]:
+        return self._key or self.commits.latest().notes.get("key", [])
+
     def exists(self) -> bool:
-        return bool(self.commits.history())
+        return self.commits.count() > 0
 
     def holds(self, batch: int) -> bool:
-        return any(commit.batch == batch for commit in self.commits.history())
+        """Whether this batch or a later one was written. A stream's batches come in order."""
+        last = self.commits.latest().notes.get("batch")
+        return last is not None and batch <= last
+
+    def is_from(self, origin: str) -> bool:
+        """Whether the table is as ``replace`` wrote it with this ``origin``."""
+        return self.commits.latest().notes.get("origin") == origin
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        folders = [commit.folder for commit in self.commits.current()]
-        if not folders:
-            if self._schema is None:
-                raise FileNotFoundError(f"no table has been stored under {self.commits.path}")
-            return small_table(self.spark, [], self._schema)
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        if not self.key or len(folders) == 1:
-            return reader.parquet(*folders)
-        base = reader.parquet(folders[0])
-        upserts = self.spark.read.parquet(*folders[1:])
-        changed = last_per_key(upserts, self.key, "_commit").drop("_commit")
-        unchanged = base.join(changed, same_values(base, changed, self.key), "left_anti")
-        return unchanged.unionByName(changed)
+        return self._combined(self._parts())
 
     def rows_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        stored, keys = self.read(), rows.select(*self.key).distinct()
-        return stored.join(keys, same_values(stored, keys, self.key), "left_semi")
+        """The stored rows whose key occurs in ``rows``. If the keys are few, no other row is shuffled."""
+        key = self.key
+        keys = broadcast_if_small(rows.select(*key).distinct())
+        wanted = [part.join(keys, same_values(part, keys, key), "left_semi") for part in self._parts()]
+        return self._combined(wanted)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int | None = None, origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return what was stored."""
-        with self.commits.begin(FULL, batch) as commit:
-            rows.write.parquet(commit.folder)
-        self._schema = rows.schema
+        self._write(rows, {}, batch, origin)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        with self.commits.begin(PARTIAL, batch) as commit:
-            rows.write.parquet(commit.folder)
+        self._add(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert ``rows``, unique by key, in place of any stored rows with their keys.
-
-        Only the changed rows are written. Once enough upserts have piled up to slow reading, they
-        are folded into a new full copy.
-        """
+        """Insert ``rows``, unique by key, in place of any stored rows with their keys."""
         if not self.key:
             raise ValueError("a table without a key takes appends, not upserts")
-        pending = len(self.commits.current())
-        if pending == 0:
-            self.replace(rows, batch)
-            return
-        with self.commits.begin(PARTIAL, batch) as commit:
-            rows.withColumn("_commit", F.lit(commit.number)).write.parquet(commit.folder)
-        if pending >= MAX_PENDING_UPSERTS:
-            self.replace(self.read(), batch)
+        self._add(rows, batch)
 
     def accumulate(self, rows: DataFrame, merges: Sequence[Column], batch: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of the same keys through the aggregates ``merges``."""
@@ -99,6 +87,47 @@ class StoredTable:
             both = arrived.unionByName(self.rows_for(arrived)) if self.exists() else arrived
             self.upsert(both.groupBy(*self.key).agg(*merges), batch)
 
+    def _parts(self) -> list[DataFrame]:
+        commit = self.commits.latest()
+        if commit.folders:
+            schema = StructType.fromJson(commit.notes["schema"])
+            paths = [f"{self.commits.path}/{name}" for name in commit.folders]
+            return [self.spark.read.schema(schema).parquet(path) for path in paths]
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been stored under {self.commits.path}")
+        return [small_table(self.spark, [], self._schema)]
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows of consecutive parts; with a key, each from the last part that has it."""
+        base, *later = parts
+        if not later or not (key := self.key):
+            return reduce(DataFrame.union, parts)
+        upserts = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
+        changed = last_per_key(reduce(DataFrame.union, upserts), key, "_part").drop("_part")
+        return base.join(changed, same_values(base, changed, key), "left_anti").unionByName(changed)
+
+    def _write(
+        self, rows: DataFrame, keep: Mapping[str, int], batch: int | None, origin: str | None = None
+    ) -> None:
+        batch = self.commits.latest().notes.get("batch") if batch is None else batch
+        notes = {"key": self._key, "schema": rows.schema.jsonValue(), "batch": batch, "origin": origin}
+        with self.commits.begin(keep, **notes) as folder:
+            rows.write.partitionBy(*self._partition_by).parquet(folder)
+
+    def _add(self, rows: DataFrame, batch: int | None) -> None:
+        """Write only ``rows``. Then fold the newest parts into one, if they outweigh the oldest of them.
+
+        A table thus has few parts, and a row is rewritten only when its part at least doubles.
+        """
+        self._key = self.key
+        self._write(rows, self.commits.latest().folders, batch)
+        folders = list(self.commits.latest().folders.items())
+        for start in range(len(folders) - MIN_FOLDED + 1):
+            if folders[start][1] <= sum(size for _, size in folders[start + 1 :]):
+                folded = self._combined(self._parts()[start:]).hint("rebalance", *self._partition_by)
+                self._write(folded, dict(folders[:start]), batch)
+                break
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table under ``path`` by ``rows``, and return what was stored."""

@@ -73,7 +73,7 @@ def folders(small, medium, awkward, empty) -> dict[str, str]:
 @pytest.fixture
 def interrupted(monkeypatch) -> Interruptions:
     interruptions = Interruptions()
-    monkeypatch.setattr(commits, "create_empty_file", interruptions)
+    monkeypatch.setattr(commits, "create_file", interruptions)
     return interruptions
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.layout import LEADS, SALES
 from forecourt.plans.sql import with_terms
-from forecourt.sources.folders import create_empty_file
+from forecourt.sources.folders import create_file
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 _TIME = pa.timestamp("us", "UTC")
@@ -183,10 +183,10 @@ class Interruptions:
     def __init__(self) -> None:
         self._commits_first: dict[str, bool] = {}
 
-    def __call__(self, spark: SparkSession, marker: str) -> None:
+    def __call__(self, spark: SparkSession, marker: str, text: str) -> None:
         path = marker.rpartition("/_commits/")[0]
         if self._commits_first.get(path, True):
-            create_empty_file(spark, marker)
+            create_file(spark, marker, text)
         if path in self._commits_first:
             raise Interrupted(f"stopped at {path}")
 

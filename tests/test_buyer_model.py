@@ -198,7 +198,7 @@ def test_the_call_list_has_the_best_non_buyers_of_each_segment(spark, medium, re
     calls = results["calls"]
     expected = candidates.from_pandas(ranked[ranked.place <= 100][calls.columns], preserve_index=False)
     assert_same_rows(calls, expected)
-    written = Commits(spark, f"{outputs}/calls/call_list").current()[-1].folder
+    written = Commits(spark, f"{outputs}/calls/call_list").current()[-1]
     assert_same_rows(spark.read.csv(written, calls.schema, header=True, enforceSchema=False), calls)
 
 

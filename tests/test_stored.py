@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.session import output_folder, setting, shared_folder, small_table
-from forecourt.sources import stored
+from forecourt.sources import commits, stored
 from forecourt.sources.stored import StoredTable
 from tests.support import tuples
 
@@ -50,16 +52,46 @@ def test_appends_add_up_and_record_their_batch(spark, rows, output):
 
 @pytest.mark.alone
 def test_upserts_replace_by_key_before_and_after_folding(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(stored, "MIN_FOLDED", 4)
     table, expected = StoredTable(spark, output, ["key"]), {}
     for batch, keys in enumerate([["a", None], ["b"], [None, "b"], ["a"], [None]]):
         expected |= dict.fromkeys(keys, batch)
         table.upsert(rows(*[(key, batch) for key in keys]), batch)
-        current = tuples(StoredTable(spark, output, ["key"]).read())
+        current = tuples(StoredTable(spark, output).read())
         assert len(current) == len(expected) and dict(current) == expected
     assert len(table.commits.current()) == 2 and table.holds(0)
 
 
+@pytest.mark.alone
+@pytest.mark.parametrize("key", [["key"], []])
+def test_small_writes_are_folded_without_rewriting_a_large_table(spark, rows, output, monkeypatch, key):
+    monkeypatch.setattr(stored, "MIN_FOLDED", 3)
+    table = StoredTable(spark, output, key)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    (large,) = table.commits.current()
+    for batch in range(5):
+        (table.upsert if key else table.append)(rows((str(batch % 2), -1 - batch)), batch)
+    assert table.commits.current()[0] == large and len(table.commits.current()) == 2
+    found = StoredTable(spark, output).read()
+    assert found.count() == (50_000 if key else 50_005)
+    assert tuples(found.where("value < 0"), "value") == [(n,) for n in range(-5, -3 if key else 0)]
+
+
+@pytest.mark.alone
+def test_a_long_log_takes_few_probes(spark, rows, output, monkeypatch):
+    StoredTable(spark, output).append(rows(("a", 1)), 7)
+    marker = Path(output, "_commits", f"{0:010d}.json").read_bytes()
+    for number in range(1, 10_000):
+        Path(output, "_commits", f"{number:010d}.json").write_bytes(marker)
+    probes = []
+    monkeypatch.setattr(commits, "exists", lambda _, path: probes.append(path) or Path(path).exists())
+
+    table = StoredTable(spark, output)
+    assert table.commits.count() == 10_000 and len(probes) < 30
+    probes.clear()
+    assert table.holds(7) and len(probes) == 1
+
+
 def test_accumulating_merges_with_the_stored_row(spark, rows, output):
     table = StoredTable(spark, output, ["key"])
     for part in (rows(("a", 1), ("a", 2), (None, 1)), rows((None, 5), ("b", 1))):
