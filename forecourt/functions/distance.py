@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,19 @@ def nearest(features: Sequence[str], centres: Mapping[int, Sequence[float]]) ->
         for segment, point in centres.items()
     ]
     return F.least(*candidates) if len(candidates) > 1 else candidates[0]
+
+
+def nearest_of_many(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
+    """``nearest`` to the last digit, worked out by NumPy so that no code has to be compiled per centre."""
+    ordered = sorted(centres.items())
+
+    def find(rows: pa.Array) -> pa.Array:
+        columns = [column.to_numpy(zero_copy_only=False) for column in rows.flatten()]
+        least, segments = np.full(len(rows), np.inf), np.full(len(rows), ordered[0][0])
+        for segment, point in ordered:
+            distance = sum((column - at) ** 2 for column, at in zip(columns, point, strict=True))
+            nearer = distance < least
+            least[nearer], segments[nearer] = distance[nearer], segment
+        return pa.StructArray.from_arrays([least, segments], ["sq_distance", "segment"])
+
+    return F.arrow_udf(find, "sq_distance double, segment bigint")(F.struct(*map(quoted, features)))

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_LEAF = 1_024
 QUERIES_PER_BLOCK = 2_048

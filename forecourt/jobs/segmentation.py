@@ -14,7 +14,7 @@ from forecourt.layout import LEADS, sale_layout_of
 from forecourt.models.centres import Centres
 from forecourt.models.kmeans import CAREFUL_STARTS, SEGMENTS, Points
 from forecourt.operators.affinity import held_out_catalog
-from forecourt.operators.encoding import to_features
+from forecourt.operators.encoding import name_numbers, to_features
 from forecourt.operators.labelling import weighted_buyers
 from forecourt.operators.segments import held_out_buyers
 from forecourt.session import side_by_side
@@ -32,6 +32,7 @@ def sale_points(sales: DataFrame) -> Points:
 
     Seeding ignores weights, and these points have very uneven ones, so a fit takes several starts.
     """
+    sales = name_numbers(sales)
     layout = sale_layout_of(sales.columns)
     training = to_features(sales.where(~sale_held_out()), layout, keep=())
     return Points(training, layout, starts=CAREFUL_STARTS)
@@ -46,9 +47,9 @@ class Segmentation:
 
     @classmethod
     def learn(cls, points: Points, model_path: str, segments: int, refit: bool) -> Segmentation:
-        """Fit and save a model, or reuse the one under ``model_path`` unless ``refit`` is set."""
-        fit = partial(points.fit, segments)
-        model = load_or_fit(points.rows.sparkSession, KMeansModel, model_path, fit, refit)
+        """Fit and save a model; without ``refit``, reuse one saved for these segments and features."""
+        fit, settings = partial(points.fit, segments), f"{segments} segments of {points.layout.features}"
+        model = load_or_fit(points.rows.sparkSession, KMeansModel, model_path, fit, refit, settings)
         return cls(points, Centres.from_model(model, points.layout))
 
     def store_report(self, path: str) -> DataFrame:
@@ -77,6 +78,6 @@ def segment_sales(sales: DataFrame, output: str, segments: int = SEGMENTS, refit
     report, _ = side_by_side(
         sales.sparkSession,
         partial(found.store_report, f"{output}/sale_centres"),
-        lambda: store(held_out_catalog(sales, found.centres), f"{output}/catalog"),
+        lambda: store(held_out_catalog(name_numbers(sales), found.centres), f"{output}/catalog"),
     )
     return report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -75,6 +76,14 @@ SALE_CODES = {
     },
 }
 
+_SALE_COLUMNS = ("row_seq", "booked_at", *SALE_HEADERS)
+
+# The columns that jobs put beside a sale's numbers.
+RESULT_COLUMNS = frozenset(
+    "buyers cost file_name first_booked last_booked last_seq lead_segment line_no members rounds sale_rows"
+    " sale_segment sale_seq segment segments source sq_distance status training_rows verdict".split()
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -123,8 +132,24 @@ def sale_layout(numbers: Sequence[str]) -> Layout:
 
 def sale_layout_of(columns: Sequence[str]) -> Layout:
     """The layout of a sales table, taking every column without a fixed meaning as a number."""
-    fixed = {"row_seq", "booked_at", *SALE_HEADERS}
-    return sale_layout([name for name in columns if name not in fixed])
+    return sale_layout([name for name in columns if name not in _SALE_COLUMNS])
+
+
+def number_names(headers: Sequence[str]) -> list[str]:
+    """Column names for a sale's numbers: their headers in lower case, with ``_`` between the words.
+
+    A name among ``RESULT_COLUMNS`` gets the ending ``_value``, so ``Cost`` is ``cost_value``. One
+    that is taken already or does not start with a letter is replaced by ``number_<position>``.
+    """
+    names = []
+    for position, header in enumerate(headers, start=1):
+        name = "_".join(re.findall("[a-z0-9]+", header.lower()))
+        if not name.isidentifier() or name in (*_SALE_COLUMNS, *names):
+            name = f"number_{position}"
+        while name in RESULT_COLUMNS or name in names:
+            name += "_value"
+        names.append(name)
+    return names
 
 
 LEADS = Layout(LEAD_HEADERS, ("customer_id", "first_name", "middle_name"), LEAD_CODES)

@@ -9,35 +9,37 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.distance import nearest
+from forecourt.functions.distance import nearest, nearest_of_many
 from forecourt.functions.sql_text import quoted
-from forecourt.layout import Layout
+from forecourt.layout import RESULT_COLUMNS, Layout, sale_layout_of
 from forecourt.operators.encoding import computed_once, to_features
 from forecourt.session import small_table
 
-MAX_CENTRES = 256
+# Up to so many coordinates, compiling the centres into the query is faster than handing rows to NumPy.
+MAX_COMPILED_VALUES = 400
 
 
 @dataclass(frozen=True)
 class Centres:
     """A point in the feature space of ``layout`` for each segment number.
 
-    The points are compiled into the query, so placing rows takes neither a join nor a shuffle.
+    The points travel with the query, so placing rows takes neither a join nor a shuffle.
     """
 
     layout: Layout
     points: Mapping[int, tuple[float, ...]]
 
-    def __post_init__(self) -> None:
-        if len(self.points) > MAX_CENTRES:
-            raise ValueError(f"at most {MAX_CENTRES} segments are supported")
-
     @classmethod
     def from_table(cls, table: DataFrame, layout: Layout) -> Centres:
         """The centres in a table of ``segment`` and one column per feature."""
-        rows = table.select("segment", *layout.features).take(MAX_CENTRES + 1)
+        rows = table.select("segment", *layout.features).collect()
         return cls(layout, {row[0]: tuple(row[1:]) for row in sorted(rows)})
 
+    @classmethod
+    def from_sale_table(cls, table: DataFrame) -> Centres:
+        """Sale centres with as many numbers as the table has, be it set by hand or a job's report."""
+        return cls.from_table(table, sale_layout_of([c for c in table.columns if c not in RESULT_COLUMNS]))
+
     @classmethod
     def from_model(cls, model: KMeansModel | None, layout: Layout) -> Centres:
         """The centres of a fitted model; none if there was nothing to fit."""
@@ -58,7 +60,9 @@ class Centres:
             # Unlike a limit of 0, this also works on a stream.
             no_rows = computed_once(rows, where=F.lit(False))
             return no_rows.selectExpr("*", "0L AS segment", "0D AS sq_distance")
-        placed = rows.withColumn("_nearest", nearest(self.layout.features, self.points))
+        features = self.layout.features
+        find = nearest if len(self.points) * len(features) <= MAX_COMPILED_VALUES else nearest_of_many
+        placed = rows.withColumn("_nearest", find(features, self.points))
         return placed.select("*", "_nearest.segment", "_nearest.sq_distance").drop("_nearest")
 
     def place(self, rows: DataFrame, keep: Sequence[str] = ("row_seq",)) -> DataFrame:

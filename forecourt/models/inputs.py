@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import literal, quoted
@@ -17,11 +17,14 @@ MAX_ROWS_PER_PARTITION = 2_000_000
 ROWS_WORTH_A_TASK = 2_500
 
 
+def _vector(features: Sequence[str]) -> Column:
+    values = F.expr(f"array({', '.join(map(quoted, features))})")
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
+
+
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the feature columns as the MLlib vector ``features``, its length stated in the schema."""
-    values = F.expr(f"array({', '.join(map(quoted, features))})")
-    metadata = {"ml_attr": {"num_attrs": len(features)}}
-    return rows.select("*", array_to_vector(values).alias("features", metadata=metadata))
+    return rows.select("*", _vector(features))
 
 
 def arranged(rows: DataFrame, count: int) -> DataFrame:
@@ -38,7 +41,7 @@ def arranged(rows: DataFrame, count: int) -> DataFrame:
 
 def training_vectors(rows: DataFrame, count: int, features: Sequence[str], *keep: str) -> DataFrame:
     """The ``arranged`` rows as ``features`` and ``keep``, computed once as MLlib reads them repeatedly."""
-    return materialise(with_vector(arranged(rows, count), features).select("features", *keep))
+    return materialise(arranged(rows, count).select(_vector(features), *keep))
 
 
 @dataclass(frozen=True)

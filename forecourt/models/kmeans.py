@@ -1,7 +1,7 @@
 """Learning segments with k-means.
 
 Fits work on *points*: the distinct feature combinations, each with the number of rows it stands for
-as ``weight``. That is the same problem as clustering every row, but a fleet buyer is one point, and
+as its weight. That is the same problem as clustering every row, but a fleet buyer is one point, and
 any number of sales at list prices come down to a few hundred.
 """
 
@@ -30,6 +30,9 @@ TOLERANCE = 1e-4
 SEEDING_STEPS = 2
 CAREFUL_STARTS = 5
 
+# No feature's name starts with an underscore.
+_WEIGHT = "_weight"
+
 
 class Points:
     """The distinct features of ``rows``, computed once. Rows count ``weight`` times each.
@@ -40,7 +43,7 @@ class Points:
     def __init__(self, rows: DataFrame, layout: Layout, weight: str | None = None, starts: int = 1) -> None:
         total = F.sum(weight) if weight else F.count("*")
         self.layout, self.starts = layout, starts
-        self.rows = materialise(rows.groupBy(*layout.features).agg(total.alias("weight")))
+        self.rows = materialise(rows.groupBy(*layout.features).agg(total.alias(_WEIGHT)))
         self.count = self.rows.count()
 
     def _fit_all(self, trials: Sequence[tuple[int, int]]) -> list[KMeansModel]:
@@ -50,7 +53,7 @@ class Points:
         def fit(k: int, seed: int) -> KMeansModel:
             # The block solver, which MLlib would pick, fails when seeding finds fewer than k points.
             learner = KMeans(
-                k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol="weight", solver="row"
+                k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, weightCol=_WEIGHT, solver="row"
             )
             model = learner.setInitSteps(SEEDING_STEPS).fit(vectors)
             if len(model.clusterCenters()) < min(k, self.count):
@@ -62,7 +65,7 @@ class Points:
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return training_vectors(self.rows, self.count, self.layout.features, "weight")
+        return training_vectors(self.rows, self.count, self.layout.features, _WEIGHT)
 
     def fit(self, k: int = SEGMENTS, seed: int = SEED) -> KMeansModel | None:
         """``k`` centres, or one per point if there are fewer; None without points."""
@@ -102,13 +105,13 @@ class Points:
 
     def report(self, centres: Centres) -> DataFrame:
         """Each centre with the ``members`` nearest to it and their summed squared distance, ``cost``."""
-        measured = fit_by(centres.assign(self.rows), ["segment"])
+        measured = fit_by(centres.assign(self.rows), ["segment"], _WEIGHT)
         table = centres.to_table(self.rows.sparkSession).join(measured, "segment", "left")
         filled = table.fillna({"members": 0, "cost": 0.0})
         return filled.select("segment", "members", "cost", *self.layout.features)
 
     def total_weight(self) -> int:
-        return self.rows.agg(F.sum("weight")).first()[0] or 0
+        return self.rows.agg(F.sum(_WEIGHT)).first()[0] or 0
 
 
 def _training_cost(model: KMeansModel) -> float:
@@ -128,7 +131,7 @@ def _segment_means(points: DataFrame, centres: Centres) -> dict[int, tuple[float
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(sums), len(segments)))
         for batch in batches:
-            columns, weight = [batch[name].to_numpy() for name in features], batch["weight"].to_numpy()
+            columns, weight = [batch[name].to_numpy() for name in features], batch[_WEIGHT].to_numpy()
             nearest = sum((column - at[:, [n]]) ** 2 for n, column in enumerate(columns)).argmin(0)
             totals += [np.bincount(nearest, weight * column, len(segments)) for column in (1, *columns)]
         yield pa.record_batch([segments, *totals], ["segment", *sums])
@@ -138,10 +141,10 @@ def _segment_means(points: DataFrame, centres: Centres) -> dict[int, tuple[float
     return {segment: tuple(x / weight for x in xs) for segment, weight, *xs in found if weight}
 
 
-def fit_by(assigned: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``members`` and ``cost`` of each group of weighted rows that have been given a segment."""
+def fit_by(assigned: DataFrame, groups: Sequence[str], weight: str) -> DataFrame:
+    """``members`` and ``cost`` of each group of rows that have a segment, each counting ``weight`` times."""
     return assigned.groupBy(*groups).agg(
-        F.expr("sum(weight) AS members"), F.expr("sum(weight * sq_distance) AS cost")
+        F.expr(f"sum({weight}) AS members"), F.expr(f"sum({weight} * sq_distance) AS cost")
     )
 
 
@@ -152,7 +155,7 @@ def sweep_segment_counts(training: Points, held_out: Points, ks: Sequence[int])
 
     def judge(k: int, model: KMeansModel) -> tuple:
         centres = Centres.from_model(model, training.layout)
-        fits = {side: fit for side, *fit in fit_by(centres.assign(both), ["source"]).collect()}
+        fits = {side: fit for side, *fit in fit_by(centres.assign(both), ["source"], _WEIGHT).collect()}
         sizes, costs = zip(*[fits.get(side, (0, 0.0)) for side in ("training", "held_out")])
         return k, len(centres.points), *sizes, *costs
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.splits import sale_held_out
+from forecourt.layout import Layout
 from forecourt.models.centres import Centres
 from forecourt.operators.encoding import decode
 from forecourt.operators.ordered import last_per_key
+from forecourt.operators.skew import lookup_join
 
 
 def latest_segments(placed_leads: DataFrame, placed_sales: DataFrame) -> DataFrame:
@@ -40,16 +42,15 @@ def segment_links(customers: DataFrame) -> DataFrame:
     return linking.groupBy("lead_segment", "sale_segment").agg(F.count("*").alias("buyers"))
 
 
-def segment_catalog(sales: DataFrame, centres: Centres) -> DataFrame:
+def segment_catalog(placed_sales: DataFrame, layout: Layout) -> DataFrame:
     """The distinct items of each sale segment, with the ``row_seq`` of their last sale."""
-    items = decode(centres.place(sales), centres.layout).withColumnRenamed("segment", "sale_segment")
-    grouped = items.groupBy("sale_segment", *centres.layout.features)
-    return grouped.agg(F.max("row_seq").alias("last_seq"))
+    items = decode(placed_sales, layout).withColumnRenamed("segment", "sale_segment")
+    return items.groupBy("sale_segment", *layout.features).agg(F.max("row_seq").alias("last_seq"))
 
 
 def held_out_catalog(sales: DataFrame, centres: Centres) -> DataFrame:
     """The catalog that offers are made from: that of the sales which no fit has seen."""
-    return segment_catalog(sales.where(sale_held_out()), centres)
+    return segment_catalog(centres.place(sales.where(sale_held_out())), centres.layout)
 
 
 def last_items(catalog: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def last_items(catalog: DataFrame) -> DataFrame:
 
 def segment_offers(links: DataFrame, catalog: DataFrame) -> DataFrame:
     """``lead_segment`` and item for each distinct item of the sale segments linked to it."""
-    # At most one link per pair of segments, and at most MAX_CENTRES segments of each kind.
-    pairs = F.broadcast(links.select("lead_segment", "sale_segment"))
-    return pairs.join(catalog, "sale_segment").drop("sale_segment", "last_seq").distinct()
+    pairs = links.select("lead_segment", "sale_segment")
+    item = [name for name in catalog.columns if name not in ("sale_segment", "last_seq")]
+    linked = lookup_join(catalog, pairs, ["sale_segment"], spread=F.struct(*item))
+    return linked.select("lead_segment", *item).distinct()

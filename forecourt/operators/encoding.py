@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cells import all_decimal, all_finite, customer_id, na_as_zero, to_number
 from forecourt.functions.labels import decoded_label, label_code, label_feature
-from forecourt.layout import SALES, Layout
+from forecourt.layout import SALES, Layout, number_names, sale_layout_of
+
+
+def name_numbers(sales: DataFrame) -> DataFrame:
+    """Give the number columns of ``sales`` their ``number_names``, under which they clash with nothing."""
+    numbers = sale_layout_of(sales.columns).numbers
+    names = dict(zip(numbers, number_names(numbers)))
+    return sales.toDF(*[names.get(name, name) for name in sales.columns])
 
 
 def encode_labels(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -36,7 +43,8 @@ def computed_once(
 
     Catalyst otherwise copies an expression into every filter on it, derives a constraint from the
     filter for each combination of aliases, and fuses all steps into one generated method that is
-    too long for the JVM to compile. For leads, the last alone makes a scan six times slower.
+    too long for the JVM to compile. For leads, the last alone makes a scan six times slower. No later
+    filter reaches the scan either, so rows are best chosen by id or side before they are parsed.
     """
     row = F.array(F.struct(*columns))
     return rows.select(F.inline(row if where is None else F.when(where, row)))

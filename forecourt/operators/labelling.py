@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.cells import all_finite, customer_id
 from forecourt.layout import LEADS, SALES, Layout
 from forecourt.operators.encoding import encode, to_features
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import Grid, HotKeys, salted_join
 
 
 def sale_counts(sales: DataFrame) -> DataFrame:
@@ -33,13 +33,18 @@ def with_bought(customers: DataFrame, sales: DataFrame) -> DataFrame:
     return counted.withColumn("bought", F.col("sale_rows").isNotNull()).drop("sale_rows")
 
 
-def _pair_up(leads: DataFrame, sales: DataFrame) -> DataFrame:
+def _grid(leads: DataFrame, sales: DataFrame) -> Grid:
+    return Grid.find(leads.select(customer_id()), sales.select(customer_id()), "customer_id")
+
+
+def _pair_up(leads: DataFrame, sales: DataFrame, grid: Grid | None = None) -> DataFrame:
     return salted_join(
         leads.withColumnRenamed("row_seq", "lead_seq").where("customer_id IS NOT NULL"),
         sales.withColumnRenamed("row_seq", "sale_seq").where("customer_id IS NOT NULL"),
         ["customer_id"],
         spread_left="lead_seq",
         spread_right="sale_seq",
+        hot=grid,
     )
 
 
@@ -55,27 +60,39 @@ def converted_leads(leads: DataFrame, sales: DataFrame) -> DataFrame:
     return pairs.select("lead_seq", "sale_seq", *LEADS.cells)
 
 
+def _unconverted(leads: DataFrame, sales: DataFrame, hot: HotKeys) -> DataFrame:
+    """Shuffles a lead once: by its id for both join and grouping, or if ``hot`` by all its cells."""
+
+    def distinct_without(rows: DataFrame, buyers: DataFrame) -> DataFrame:
+        others = rows.join(buyers, "customer_id", "left_anti")
+        distinct = others.groupBy(*LEADS.cells).agg(F.min("row_seq").alias("lead_seq"))
+        return distinct.select("lead_seq", *LEADS.cells)
+
+    encoded, buyers = encode(leads, LEADS), sale_counts(sales).select("customer_id")
+    if not hot:
+        return distinct_without(encoded, buyers)
+    # The hot ids are a list of bounded length.
+    is_hot = hot.ways_column() > 1
+    of_hot_ids = distinct_without(encoded.where(is_hot), F.broadcast(buyers.where(is_hot)))
+    return distinct_without(encoded.where(~is_hot), buyers).union(of_hot_ids)
+
+
 def unconverted_leads(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """The distinct encoded leads that have no sale, each under its first ``row_seq``."""
-    buyers = sale_counts(sales).select("customer_id")
-    others = salted_join(
-        encode(leads, LEADS), buyers, ["customer_id"], "left_anti", spread_left="row_seq"
-    )
-    distinct = others.groupBy(*LEADS.cells).agg(F.min("row_seq").alias("lead_seq"))
-    return distinct.select("lead_seq", *LEADS.cells)
+    return _unconverted(leads, sales, HotKeys.find(leads.select(customer_id()), "customer_id"))
 
 
 def training_set(leads: DataFrame, sales: DataFrame) -> DataFrame:
-    """Labelled examples: a 1 per valid lead and sale, a 0 per distinct valid lead without one."""
-    keep = ["lead_seq", "sale_seq", "label"]
-    bought = _pair_up(
-        leads.withColumn("customer_id", customer_id()), sales.select("row_seq", customer_id())
-    ).withColumn("label", F.lit(1.0))
-    others = unconverted_leads(leads, sales).withColumns(
-        {"sale_seq": F.lit(None).cast("bigint"), "label": F.lit(0.0)}
-    )
-    examples = to_features(bought, LEADS, keep).union(to_features(others, LEADS.encoded(), keep))
-    return examples.select("lead_seq", "sale_seq", "customer_id", "label", *LEADS.features)
+    """Labelled examples: a 1 per valid lead and sale, a 0 per distinct valid lead without one.
+
+    The ids are counted once for both halves, and a lead is parsed before its sales repeat it.
+    """
+    grid = _grid(leads, sales)
+    bought = _pair_up(to_features(leads, LEADS), sales.select("row_seq", customer_id()), grid)
+    others = to_features(_unconverted(leads, sales, grid.left), LEADS.encoded(), ["lead_seq"])
+    examples = bought.unionByName(others, allowMissingColumns=True)
+    label = F.col("sale_seq").isNotNull().cast("double").alias("label")
+    return examples.select("lead_seq", "sale_seq", "customer_id", label, *LEADS.features)
 
 
 def weighted_examples(leads: DataFrame, sales: DataFrame) -> DataFrame:

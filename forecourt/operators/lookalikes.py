@@ -9,6 +9,8 @@ just those.
 from __future__ import annotations
 
 import math
+import pickle
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,8 @@ from forecourt.layout import LEADS, SALES
 from forecourt.operators.encoding import decode, to_features
 from forecourt.operators.ordered import last_per_customer, top_per_group
 from forecourt.operators.skew import HotKeys
-from forecourt.session import materialise, shuffle_partitions
+from forecourt.session import materialise, output_folder, ship_package, shuffle_partitions
+from forecourt.sources.folders import TaskFolder
 
 LOOKALIKES = 5
 SLACK = 1.5
@@ -29,43 +32,80 @@ SLACK = 1.5
 BUYERS_PER_CELL = 4_000
 SAMPLED_PER_CELL = 32
 MAX_SAMPLE = 500_000
-MAX_BUYERS_PER_TASK = 1_000_000
+_CELL_BITS = 32
 
 
-class _Cells:
-    """The buyers, divided among cells whose borders come from a bounded sample of them.
+def _routed(batch: pa.RecordBatch, boxes: Boxes, name: str) -> pa.RecordBatch:
+    """Each row once for its own box and each box nearer than its ``reach``, numbered in ``name``."""
+    found = list(boxes.reached(as_matrix(batch, LEADS.features), batch["reach"].to_numpy()))
+    numbers = np.concatenate([np.full(len(at), box) for box, at in found])
+    taken = batch.take(np.concatenate([at for _, at in found]))
+    return taken.append_column(name, pa.array(numbers, pa.int64()))
 
-    Every cell holds more than ``count`` buyers if there are that many, so a lead always finds
-    enough at home to limit its further search.
+
+class Cells:
+    """The buyers, divided among cells that are of the same size however many buyers there are.
+
+    The driver cuts space into regions by a bounded sample, about as many as each will have cells.
+    Executors cut each region into cells by a sample of a fixed share, and keep those borders in the
+    shared folder. Every cell holds more than ``count`` buyers if there are that many, so a lead
+    always finds enough at home to limit its further search.
     """
 
     def __init__(self, buyers: DataFrame, count: int, buyers_per_cell: int) -> None:
-        one_in = math.ceil(max(buyers_per_cell / SAMPLED_PER_CELL, buyers.count() / MAX_SAMPLE))
-        sampled = buyers.where(F.xxhash64("buyer_id") % one_in == 0).select("buyer_id", *LEADS.features)
-        sample = as_matrix(sampled.toArrow().sort_by("buyer_id"), LEADS.features)
-        self._boxes = Boxes(sample, count + 1, SAMPLED_PER_CELL)
-        # Once the sample is at its limit the cells grow, and are dealt out to several tasks each.
-        self._shards = math.ceil(one_in * SAMPLED_PER_CELL / MAX_BUYERS_PER_TASK)
-        shard = F.pmod(F.hash("buyer_id"), F.lit(self._shards))
-        self._buyers = self.at_home(buyers).withColumn("shard", shard)
+        spark, draw = buyers.sparkSession, F.xxhash64("buyer_id")
+        ship_package(spark)
+        one_in = math.ceil(buyers_per_cell / SAMPLED_PER_CELL)
+        sampled = buyers.count() / one_in
+        thinning = math.ceil(max(math.sqrt(sampled / SAMPLED_PER_CELL), sampled / MAX_SAMPLE, 1))
+
+        def cut(sample: pa.Table) -> Boxes:
+            return Boxes(as_matrix(sample.sort_by("buyer_id"), LEADS.features), count + 1, SAMPLED_PER_CELL)
+
+        def cut_region(sample: pa.Table) -> pa.Table:
+            name = uuid.uuid4().hex
+            with folder.create(name) as out:
+                out.write(pickle.dumps(cut(sample)))
+            return pa.table({"region": sample["region"][:1], "borders": [name]})
+
+        fine = buyers.where(draw % one_in == 0).select("buyer_id", *LEADS.features, F.lit(0.0).alias("reach"))
+        self._folder = folder = TaskFolder.at(spark, output_folder(spark, None))
+        self._regions = cut(fine.where(draw % (one_in * thinning) == 0).toArrow())
+        regions = self._in_regions(fine).groupBy("region")
+        self._borders = dict(regions.applyInArrow(cut_region, "region bigint, borders string").collect())
+        self.buyers = self.at_home(buyers)
 
     def at_home(self, rows: DataFrame) -> DataFrame:
         """The rows with the ``cell`` that they lie in, computed once."""
         return materialise(self.in_reach(rows.withColumn("reach", F.lit(0.0))).drop("reach"))
 
+    def _in_regions(self, rows: DataFrame) -> DataFrame:
+        regions = self._regions
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_routed(batch, regions, "region") for batch in batches if len(batch))
+
+        return rows.mapInArrow(route, rows.selectExpr("*", "bigint(NULL) AS region").schema)
+
     def in_reach(self, rows: DataFrame) -> DataFrame:
         """Each row once for the ``cell`` it lies in and for each cell nearer than its ``reach``."""
-        boxes, features = self._boxes, LEADS.features
+        folder, borders = self._folder, self._borders
+
+        def cells_of(region: int) -> Boxes:
+            if region not in borders:
+                return Boxes(np.empty((0, len(LEADS.features))), 1, 1)
+            with folder.open(borders[region]) as source:
+                return pickle.loads(source.read())
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(boxes.reached(as_matrix(batch, features), batch["reach"].to_numpy()))
-                if found:
-                    cells = np.concatenate([np.full(len(at), cell) for cell, at in found])
-                    taken = batch.take(np.concatenate([at for _, at in found]))
-                    yield taken.append_column("cell", pa.array(cells, pa.int64()))
+                runs = np.unique(batch["region"], return_index=True, return_counts=True)
+                for region, start, size in zip(*runs):
+                    yield _routed(batch.slice(start, size), cells_of(region), "cell")
 
-        return rows.mapInArrow(route, rows.selectExpr("*", "bigint(NULL) AS cell").schema)
+        by_region = self._in_regions(rows).hint("rebalance", "region").sortWithinPartitions("region")
+        routed = by_region.mapInArrow(route, by_region.selectExpr("*", "bigint(NULL) AS cell").schema)
+        return routed.withColumn("cell", F.shiftleft("region", _CELL_BITS) + F.col("cell")).drop("region")
 
     def search(self, probes: DataFrame, count: int, slack: float) -> DataFrame:
         """For each lead and cell in ``probes``, the nearest buyers of that cell other than the lead."""
@@ -83,10 +123,8 @@ class _Cells:
             return matches.append_column("sq_distance", pa.array(distances.ravel(), pa.float64()))
 
         hot = HotKeys.find(probes, "cell")
-        shards = F.explode(F.sequence(F.lit(0), F.lit(self._shards - 1)))
-        asking = hot.scatter(probes, "customer_id", "salt").withColumn("shard", shards)
-        asked = hot.replicate(self._buyers, "salt")
-        tasks, block = shuffle_partitions(probes.sparkSession), ["cell", "shard", "salt"]
+        asking, asked = hot.scatter(probes, "customer_id", "salt"), hot.replicate(self.buyers, "salt")
+        tasks, block = shuffle_partitions(probes.sparkSession), ["cell", "salt"]
         blocks = asking.repartition(tasks, *block).groupBy(*block)
         blocks = blocks.cogroup(asked.repartition(tasks, *block).groupBy(*block))
         schema = f"buyer_id string, {' double, '.join(item)} double, customer_id string, sq_distance double"
@@ -111,7 +149,7 @@ def lookalike_buyers(
     buyers = buyers.drop("row_seq").withColumnRenamed("customer_id", "buyer_id")
     # Ties go to the lowest id, so of buyers with equal features only the first few can be chosen.
     eligible = top_per_group(buyers, LEADS.features, ["buyer_id"], count + 1).drop("place")
-    cells = _Cells(materialise(eligible), count, buyers_per_cell)
+    cells = Cells(materialise(eligible), count, buyers_per_cell)
 
     def best(matches: DataFrame) -> DataFrame:
         return top_per_group(matches, ["customer_id"], ["sq_distance", "buyer_id"], count)

@@ -27,7 +27,8 @@ class BinaryMetrics:
     (``threshold``): the pairs with that score (``pos``, ``neg``), the pairs scoring at least that
     (``tp``, ``fp``), the score's rank from the top (``point``), and the group's totals
     (``positives``, ``negatives``, ``thresholds``). A row thereby knows the curve point before its
-    own, so no measure has to look at neighbouring rows.
+    own, so no measure has to look at neighbouring rows. Setting ``few_scores`` saves work where a
+    group is known to have no more distinct scores than one task can sum.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class BinaryMetrics:
         by: Sequence[str] = (),
         score: str = "score",
         weight: str | None = None,
+        few_scores: bool = False,
     ) -> None:
         self.by = list(by)
         amount = F.col(weight) if weight else F.lit(1)
@@ -50,7 +52,8 @@ class BinaryMetrics:
             "neg": ("fp", "negatives"),
             "step": ("point", "thresholds"),
         }
-        self.sweep = running_totals(counts, by, "threshold", amounts, descending=True).withColumns(
+        totals = running_totals(counts, by, "threshold", amounts, descending=True, small_groups=few_scores)
+        self.sweep = totals.withColumns(
             {
                 "fn": F.expr("positives - tp"),
                 "tn": F.expr("negatives - fp"),

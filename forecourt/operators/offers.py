@@ -6,8 +6,6 @@ may be in several segments and gets the offers of all of them, each item once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from forecourt.operators.skew import lookup_join, salted_join
 from forecourt.session import materialise, shuffle_partitions
 
 TOP_OFFERS = 5
-ITEMS_PER_PAGE = 10_000
 MAX_BROADCAST_ITEMS = 1_000_000
 
 
@@ -69,23 +66,18 @@ def recommend(placed_leads: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def offer_sets(placed_leads: DataFrame, offers: DataFrame) -> DataFrame:
-    """``recommend`` as one row per customer, holding their set of ``items``.
+    """``recommend`` as one row per customer, holding their whole set of ``items``.
 
-    A set is built once for each combination of segments and then handed to its customers. Offers
-    too many for one row are dealt onto several pages; otherwise ``page`` is always 0.
+    A set is built once for each combination of segments and then handed to its customers.
     """
-    offers, customers = materialise(offers), materialise(all_segments(placed_leads))
-    item = F.struct(*_item_columns(offers))
-    distinct_items = max(offers.select(item).distinct().count(), 1)
-    page = F.pmod(F.hash(item), F.lit(math.ceil(distinct_items / ITEMS_PER_PAGE)))
-    sets = (
-        _pooled(customers.select("segments").distinct(), offers, "segments")
-        .groupBy(F.array_join("segments", ",").alias("_cohort"), page.alias("page"))
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-    )
-    members = _spread_out(customers).select("customer_id", F.array_join("segments", ",").alias("_cohort"))
-    max_rows = MAX_BROADCAST_ITEMS // min(distinct_items, ITEMS_PER_PAGE)
-    return lookup_join(members, sets, ["_cohort"], spread="customer_id", max_rows=max_rows).drop("_cohort")
+    customers = materialise(all_segments(placed_leads))
+    cohort = F.array_join("segments", ",").alias("_cohort")
+    items = F.sort_array(F.collect_list(F.struct(*_item_columns(offers)))).alias("items")
+    sets = _pooled(customers.select("segments").distinct(), offers, "segments").groupBy(cohort).agg(items)
+    members = _spread_out(customers).select("customer_id", cohort)
+    return lookup_join(
+        members, sets, ["_cohort"], spread="customer_id", max_rows=MAX_BROADCAST_ITEMS, weight=F.size("items")
+    ).drop("_cohort")
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
@@ -110,8 +102,7 @@ def popular_items(placed_leads: DataFrame, sales: DataFrame, count: int = TOP_OF
 
 def ranked_offers(placed_leads: DataFrame, popular: DataFrame) -> DataFrame:
     """The ``popular_items`` of each customer's last segment."""
-    # A fixed number of items for each of at most MAX_CENTRES segments.
-    offered = last_segment(placed_leads).join(F.broadcast(popular), "lead_segment")
+    offered = lookup_join(last_segment(placed_leads), popular, ["lead_segment"], spread="customer_id")
     return offered.select("customer_id", "place", "lead_segment", *SALES.features, "buyers")
 
 
@@ -185,11 +176,9 @@ def demand_forecast(past_leads: DataFrame, sales: DataFrame, new_leads: DataFram
     tallies = materialise(customers.groupBy("lead_segment", chose, *SALES.features).count())
     past = tallies.groupBy("lead_segment").agg(F.sum("count").alias("past_ids"))
     new = last_segment(new_leads).groupBy("lead_segment").agg(F.count("*").alias("new_ids"))
-    # One row per segment, of which there are at most MAX_CENTRES.
-    sizes = F.broadcast(past.join(new, "lead_segment", "left"))
+    sizes = past.join(new, "lead_segment", "left")
     return (
-        tallies.where("chose")
-        .join(sizes, "lead_segment")
+        lookup_join(tallies.where("chose"), sizes, ["lead_segment"], spread=F.struct(*SALES.features))
         .groupBy(*SALES.features)
         .agg(
             F.expr("sum(count) AS past_buyers"),

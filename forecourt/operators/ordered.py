@@ -14,7 +14,6 @@ from forecourt.operators.skew import HotKeys
 from forecourt.session import materialise, shuffle_partitions
 
 MAX_RANGES = 8_192
-MAX_TOP = 1_000
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_seq") -> DataFrame:
@@ -41,13 +40,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark plans a rank filter of up to ``MAX_TOP`` as a group limit ahead of the shuffle, so each
-    map task sends on at most ``count`` rows of a group however large the group is.
+    A large group never meets in one task. Spark cuts each map task's rows down to ``count`` ahead of
+    the shuffle; for a count too high for that, slices of the group are cut down first.
     """
-    if count > MAX_TOP:
-        raise ValueError(f"at most {MAX_TOP} rows per group can be ranked, not {count}")
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def first(among: DataFrame, *parts: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        return among.withColumn("place", place).where(F.col("place") <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows, *groups, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return first(rows, *groups)
 
 
 def _with_range(rows: DataFrame, order: str, measured: DataFrame) -> DataFrame:
@@ -65,6 +69,7 @@ def running_totals(
     order: str,
     amounts: Mapping[str, tuple[str, str]],
     descending: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Running and overall sums within each group, for groups of any size.
 
@@ -72,10 +77,18 @@ def running_totals(
     numeric, never null and unique within a group; null is a group value like any other.
 
     The order is cut into evenly filled ranges. Each range is summed up by its own task and then
-    shifted by the sum of the ranges before it, which takes one row per range to work out.
+    shifted by the sum of the ranges before it, which takes one row per range to work out. A caller
+    who knows that there are only ``small_groups`` gets a plain window instead.
     """
     rows = materialise(rows)
     direction = F.desc if descending else F.asc
+    if small_groups:
+        whole = Window.partitionBy(*groups)
+        for name, (running, total) in amounts.items():
+            so_far = F.sum(name).over(whole.orderBy(direction(order)))
+            rows = rows.withColumns({running: so_far, total: F.sum(name).over(whole)})
+        return rows
+
     ranged = _with_range(rows, order, rows).withColumn("_part", F.struct(*groups, "_range"))
 
     group = Window.partitionBy(*[f"_part.{name}" for name in groups])

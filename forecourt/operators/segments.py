@@ -14,6 +14,7 @@ from forecourt.models.centres import Centres
 from forecourt.operators.encoding import decode
 from forecourt.operators.labelling import weighted_buyers
 from forecourt.operators.ordered import running_totals, with_previous
+from forecourt.operators.skew import lookup_join
 from forecourt.session import small_table
 
 OUTLIER_PERCENTILE = 99
@@ -110,8 +111,7 @@ def segment_outliers(past: DataFrame, new: DataFrame, percentile: int = OUTLIER_
         .groupBy("segment")
         .agg(F.min("sq_distance").alias("cutoff"))
     )
-    # One cutoff per segment, of which there are at most MAX_CENTRES.
-    judged = new.join(F.broadcast(cutoffs), "segment", "left")
+    judged = lookup_join(new, cutoffs, ["segment"], "left", spread="row_seq")
     outliers = judged.where("cutoff IS NULL OR sq_distance > cutoff")
     return outliers.select("row_seq", "customer_id", "segment", "sq_distance", "cutoff")
 

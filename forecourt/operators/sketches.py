@@ -35,7 +35,7 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
     its own. Any other range then holds about a thousandth of the positives, which bounds the error
     of both areas however rare the positives are and however heavy the ties.
     """
-    pairs = materialise(pairs.select(by, "score", "label"))
+    pairs = pairs.select(by, "score", "label")
     shares = array_literal(step / (SCORE_BORDERS - 1) for step in range(SCORE_BORDERS))
     quantiles = F.expr(f"array_distinct(percentile_approx(score, {shares}, {BORDER_ACCURACY})) AS borders")
     borders = pairs.where("label = 1").coalesce(MAX_PARTIAL_SUMMARIES).groupBy(by).agg(quantiles)
@@ -50,7 +50,7 @@ def approx_areas(pairs: DataFrame, by: str) -> DataFrame:
         rows = rows.withColumn("passed", F.expr(step))
     ranged = rows.withColumn("range", F.expr("2 * passed - IF(get(borders, passed - 1) = score, 1, 0)"))
 
-    areas = BinaryMetrics(ranged, [by], "range").areas()
+    areas = BinaryMetrics(ranged, [by], "range", few_scores=True).areas()
     ranges = F.col("thresholds").cast("int").alias("ranges")
     return areas.select(by, "positives", "negatives", ranges, "area_pr", "area_roc")
 

@@ -84,12 +84,13 @@ def cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
     """How well the presets fit buyers and sales, on the training and held-out sides."""
     tables = Tables(spark, folder)
     buyers = tables.lead_presets.assign(labelling.weighted_buyers(tables.past_leads, tables.past_sales))
-    sales = tables.sale_presets.place(tables.past_sales).withColumn("weight", F.lit(1))
-    sides = {
-        "lead": buyers.withColumn("held_out", lead_held_out()),
-        "sale": sales.withColumn("held_out", sale_held_out()),
+    sales = tables.sale_presets.place(tables.past_sales)
+    groups = ["held_out", "segment"]
+    costs = {
+        "lead": fit_by(buyers.withColumn("held_out", lead_held_out()), groups, "weight"),
+        "sale": fit_by(sales.withColumn("held_out", sale_held_out()), groups, "1"),
     }
-    return stack({kind: fit_by(rows, ["held_out", "segment"]) for kind, rows in sides.items()}, "kind")
+    return stack(costs, "kind")
 
 
 def refine_lead_centres(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ def refine_lead_centres(spark: SparkSession, folder: str) -> DataFrame:
 def refine_sale_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the sale presets to the training sales, keeping their segment numbers."""
     tables = Tables(spark, folder)
-    sales = tables.past_sales.select("row_seq", *SALES.cells)
+    sales = tables.past_sales.select("row_seq", *tables.sale_presets.layout.cells)
     return _refined(sale_points(sales), tables.sale_presets)
 
 

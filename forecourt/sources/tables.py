@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.layout import LEADS, SALES
+from forecourt.layout import LEADS
 from forecourt.models.centres import Centres
+from forecourt.operators.encoding import name_numbers
 from forecourt.sources.folders import is_folder
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -42,11 +43,11 @@ class Tables:
 
     @cached_property
     def past_sales(self) -> DataFrame:
-        return self.read("past_sales")
+        return name_numbers(self.read("past_sales"))
 
     @cached_property
     def new_sales(self) -> DataFrame:
-        return self.read("new_sales")
+        return name_numbers(self.read("new_sales"))
 
     @cached_property
     def outside_scores(self) -> DataFrame:
@@ -66,4 +67,4 @@ class Tables:
 
     @cached_property
     def sale_presets(self) -> Centres:
-        return Centres.from_table(self.read("sale_presets"), SALES)
+        return Centres.from_sale_table(self.read("sale_presets"))

@@ -46,8 +46,8 @@ def test_every_lead_gets_five_buyers_within_the_slack(spark, folders, tables):
 
 @pytest.mark.alone
 @pytest.mark.parametrize("slack", [1.0, 1.5])
-def test_the_bound_holds_across_many_cells_and_shards(spark, medium, monkeypatch, slack):
-    monkeypatch.setattr(lookalikes, "MAX_BUYERS_PER_TASK", 100)
+def test_the_bound_holds_across_many_cells_and_regions(spark, medium, monkeypatch, slack):
+    monkeypatch.setattr(lookalikes, "MAX_SAMPLE", 100)
     tables = Tables(spark, medium)
     found = lookalikes.lookalike_buyers(
         tables.past_leads, tables.past_sales, tables.new_leads, slack=slack, buyers_per_cell=150
@@ -55,6 +55,16 @@ def test_the_bound_holds_across_many_cells_and_shards(spark, medium, monkeypatch
     assert_within_slack(found, medium, slack)
 
 
+@pytest.mark.alone
+@pytest.mark.parametrize("max_sample", [500_000, 40])
+def test_cells_keep_their_size_when_the_sample_is_at_its_bound(spark, monkeypatch, max_sample):
+    monkeypatch.setattr(lookalikes, "MAX_SAMPLE", max_sample)
+    features = [f"double(hash(id, {n})) AS {name}" for n, name in enumerate(LEADS.features)]
+    buyers = spark.range(30_000).selectExpr("string(id) AS buyer_id", *features)
+    sizes = [size for _, size in lookalikes.Cells(buyers, 5, 320).buyers.groupBy("cell").count().collect()]
+    assert sum(sizes) == 30_000 and 5 < min(sizes) and max(sizes) < 2 * 320
+
+
 def test_equal_buyers_are_taken_by_id_and_nobody_is_their_own_lookalike(spark, tmp_path):
     ids = [f"b{n:03d}" for n in range(300)]
     past = [lead(n, buyer) for n, buyer in enumerate(ids)]

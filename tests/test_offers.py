@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import affinity, offers
-from forecourt.session import small_table
-from tests.support import tuples
+from forecourt.session import setting, small_table
+from tests.support import plan_of, tuples
 
 pytestmark = pytest.mark.together
 
@@ -54,13 +54,18 @@ def test_the_short_list_has_the_last_item_of_each_segment(links, catalog, new_le
     assert offered(made) == to_both(SALOON, ELECTRIC)
 
 
+def test_a_customers_offers_are_one_set(links, catalog, new_leads):
+    sets = offers.offer_sets(new_leads, affinity.segment_offers(links, catalog))
+    assert sets.columns == ["customer_id", "items"] and sets.count() == 2
+    assert offered(sets.select("customer_id", F.inline("items"))) == to_both(SPORTS, SALOON, ELECTRIC)
+
+
 @pytest.mark.alone
-def test_a_set_is_one_row_unless_it_needs_pages(links, catalog, new_leads, monkeypatch):
-    on_offer = affinity.segment_offers(links, catalog)
-    whole = offers.offer_sets(new_leads, on_offer)
-    assert tuples(whole, "customer_id", "page") == [("n1", 0), ("n4", 0)]
-    monkeypatch.setattr(offers, "ITEMS_PER_PAGE", 1)
-    paged = offers.offer_sets(new_leads, on_offer)
-    assert paged.count() > 2
-    for sets in (whole, paged):
-        assert offered(sets.select("customer_id", F.inline("items"))) == to_both(SPORTS, SALOON, ELECTRIC)
+@pytest.mark.parametrize("limit", [1_000_000, 10_000])
+def test_a_set_stays_whole_however_many_items_there_are(spark, new_leads, monkeypatch, limit):
+    monkeypatch.setattr(offers, "MAX_BROADCAST_ITEMS", limit)
+    on_offer = spark.range(12_006).selectExpr("IF(id < 6, 0L, 3L) AS lead_segment", "double(id) AS price")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        sets = offers.offer_sets(new_leads, on_offer)
+        assert ("Broadcast" in plan_of(sets)) == (limit > 12_012)
+    assert tuples(sets.select("customer_id", F.size("items"))) == [("n1", 6), ("n4", 12_006)]

@@ -35,6 +35,9 @@ def test_the_fleet_is_hot_in_every_table(spark, awkward, name):
     [
         "join_leads_sales",
         "training_set",
+        "unconverted_leads",
+        "segment_outliers",
+        "item_demand_forecast",
         "label_leads",
         "cluster_cost",
         "roc_area_by_segment",

@@ -8,6 +8,7 @@ from forecourt.models.centres import Centres
 from forecourt.models.kmeans import Points
 from forecourt.plans import segmentation
 from forecourt.session import small_table
+from forecourt.sources.commits import Commits
 from forecourt.sources.saved_models import load_model
 from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import Tables
@@ -108,6 +109,44 @@ def test_further_sale_numbers_become_features(spark, table, output):
     ]
 
 
+def test_sale_numbers_may_have_any_name(spark, table, output):
+    names = ["Weight", "Cost", "Segment", "features", "_order", "Sq. distance", "verdict"]
+    sales = table("past_sales", [sale(n, "a") for n in range(40)])
+    report = segment_sales(sales.selectExpr("*", *[f"string(row_seq % 2) AS `{n}`" for n in names]), output)
+    named = [
+        "weight", "cost_value", "segment_value", "features", "order", "sq_distance_value", "verdict_value"
+    ]
+    assert report.columns == ["segment", "members", "cost", "training_rows", *SALES.features, *named]
+    assert tuples(report, "cost", *named) == [(0.0, *[0.0] * 7), (0.0, *[1.0] * 7)]
+    assert Centres.from_sale_table(report).layout.numbers == ["price", *named]
+
+
+def test_a_saved_model_is_reused_only_for_the_same_segments_and_features(spark, table, output):
+    sales = table("past_sales", [sale(n, "a", price=str(n)) for n in range(40)])
+    runs = [(sales, 7), (sales, 3), (sales, 3), (sales.withColumnRenamed("price", "seats"), 3)]
+    assert [segment_sales(rows, output, k).count() for rows, k in runs] == [7, 3, 3, 3]
+    assert Commits(spark, f"{output}/sale_model").count() == 3
+
+
+def test_fitted_sale_centres_are_the_means_of_far_apart_groups(spark, tmp_path):
+    sales = [sale(n, "a", price=str(n % 7 * 1_000_000 + n)) for n in range(140)]
+    folder = write_tables(tmp_path, past_sales=sales)
+    prices = sale_rows(folder)[:, 2]
+    means = [(1.0, 1000.0, prices[prices // 1_000_000 == group].mean()) for group in range(7)]
+    np.testing.assert_allclose(tuples(segmentation.fit_sale_segments(spark, folder), *SALES.features), means)
+
+
+def test_hundreds_of_centres_place_rows_as_a_few_do(spark, small):
+    leads = select(small, "FROM lead_vectors WHERE source = 'past_leads' ORDER BY row_seq")
+    rows = matrix(leads, LEADS.features)
+    points = np.vstack([rows[:290], rows[:10]]) + 0.1
+    centres = Centres(LEADS, dict(enumerate(map(tuple, points.tolist()))))
+    placed = centres.place(Tables(spark, small).past_leads).toArrow().sort_by("row_seq")
+    distances = ((rows[:, None] - points) ** 2).cumsum(2)[:, :, -1]
+    assert placed["segment"].to_pylist() == distances.argmin(1).tolist()
+    assert placed["sq_distance"].to_pylist() == distances.min(1).tolist()
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 7, 9])
 def test_there_are_fewer_than_seven_centres_only_for_fewer_points(spark, distinct):
     rows = small_table(spark, [(0.0, 0.0, 100.0**n) for n in range(distinct)] * 3, SALE_FEATURES)

@@ -58,6 +58,16 @@ def test_keys_hot_on_either_side_or_both_give_every_pair_once(spark):
     assert salted.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
 
 
+@pytest.mark.parametrize("on_left, on_right", [(4_000, 4_000), (60, 30_000), (900, 900)])
+def test_a_key_with_few_rows_but_most_pairs_is_spread_out(spark, on_left, on_right):
+    left = spark.range(200_000).selectExpr("id AS l", f"IF(id < {on_left}, 0, id) AS key")
+    right = spark.range(200_000).selectExpr("id AS r", f"IF(id < {on_right}, 0, id) AS key")
+    joined = salted_join(left, right, ["key"], spread_left="l", spread_right="r")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == on_left * on_right + 200_000 - max(on_left, on_right)
+    assert max(sizes) < 3 * sum(sizes) / 32
+
+
 def test_an_outer_join_cannot_be_spread_on_both_sides(skewed):
     with pytest.raises(ValueError, match="inner"):
         salted_join(skewed, skewed, ["key"], "left", spread_left="id", spread_right="id")
@@ -97,6 +107,11 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in plan_of(top)
 
 
+def test_any_number_of_top_rows_can_be_ranked(skewed):
+    top = top_per_group(skewed.where("key = 'hot'"), ["key"], ["id"], 2_000)
+    assert tuples(top, "place", "id") == [(n + 1, 3 * n) for n in range(2_000)]
+
+
 def test_the_last_row_keeps_its_nulls(spark):
     rows = spark.range(4).selectExpr("id DIV 2 AS key", "id AS row_seq", "nullif(id, 1) AS value")
     assert tuples(last_per_key(rows, ["key"])) == [(0, 1, None), (1, 3, 3)]
