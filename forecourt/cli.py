@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--no-line-breaks",
                 action="store_false",
                 dest="line_breaks",
-                help="no cell holds a line break, so large files can be split among tasks",
+                help="no cell holds a line break, so the files need not be searched for one",
             )
     return parser
 

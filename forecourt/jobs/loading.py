@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cells import none_bad
 from forecourt.layout import LEADS, SALE_HEADERS, Layout, sale_layout_of
-from forecourt.operators.encoding import encode, stack
+from forecourt.operators.encoding import encode, stack, to_features
 from forecourt.operators.quality import bad_cells
 from forecourt.session import side_by_side
 from forecourt.sources import uploads
-from forecourt.sources.csv_files import exact_headers, read_lead_csv, read_sale_csv
+from forecourt.sources.csv_files import exact_headers, files_digest, read_lead_csv, read_sale_csv
 from forecourt.sources.folders import is_folder
-from forecourt.sources.quarantine import sort_out
-from forecourt.sources.stored import store
+from forecourt.sources.quarantine import Sorted, sort_out
+from forecourt.sources.stored import StoredTable, store
 
 
 def _csv_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -45,29 +45,44 @@ def load_sales(spark: SparkSession, folder: str, output: str, line_breaks: bool
 
 
 @dataclass(frozen=True)
-class Inputs:
-    """The three inputs of the end-to-end jobs, valid rows and rejected rows alike."""
+class Input:
+    """A stored CSV input: its ``rows``, valid and rejected alike, and the state of their files."""
 
-    past_leads: DataFrame
-    past_sales: DataFrame
-    new_leads: DataFrame
+    rows: DataFrame
+    layout: Layout
+    origin: str
 
+    def features(self, path: str) -> DataFrame:
+        """The valid rows as numbers, kept under ``path`` so that they are parsed once for these files."""
+        table = StoredTable(self.rows.sparkSession, path)
+        if table.is_from(self.origin):
+            return table.read()
+        return table.replace(to_features(self.rows, self.layout), origin=self.origin)
 
-def ingest(spark: SparkSession, folder: str, output: str, line_breaks: bool = True) -> Inputs:
-    """Parse the three CSV inputs once into ``inputs/<name>``, rows with bad numbers apart."""
 
-    def leads(name: str) -> DataFrame:
-        rows = read_lead_csv(spark, _csv_path(spark, folder, name), line_breaks)
-        return sort_out(rows, none_bad(LEADS.numbers), f"{output}/inputs/{name}").all
+def ingest(spark: SparkSession, folder: str, output: str, line_breaks: bool = True) -> list[Input]:
+    """Parse ``past_leads``, ``past_sales`` and ``new_leads`` into ``inputs/<name>``, bad numbers apart.
 
-    def sales(name: str) -> DataFrame:
-        rows = read_sale_csv(spark, _csv_path(spark, folder, name), line_breaks)
-        numbers = sale_layout_of(rows.columns).numbers
-        return sort_out(rows, none_bad(numbers), f"{output}/inputs/{name}").all
+    An input whose files are as an earlier run found them is not read again.
+    """
+
+    def load(name: str, read: Callable[..., DataFrame], layout_of: Callable[[list[str]], Layout]) -> Input:
+        source, path = _csv_path(spark, folder, name), f"{output}/inputs/{name}"
+        table, origin = StoredTable(spark, path), files_digest(spark, source)
+        if table.is_from(origin):
+            rows = Sorted(table.read()).all
+        else:
+            parsed = read(spark, source, line_breaks)
+            rows = sort_out(parsed, none_bad(layout_of(parsed.columns).numbers), path, origin).all
+        return Input(rows, layout_of(rows.columns), origin)
 
-    steps = partial(leads, "past_leads"), partial(sales, "past_sales"), partial(leads, "new_leads")
     with exact_headers(spark):
-        return Inputs(*side_by_side(spark, *steps))
+        return side_by_side(
+            spark,
+            partial(load, "past_leads", read_lead_csv, lambda _: LEADS),
+            partial(load, "past_sales", read_sale_csv, sale_layout_of),
+            partial(load, "new_leads", read_lead_csv, lambda _: LEADS),
+        )
 
 
 def _keep_usable_lines(lines: DataFrame, path: str) -> DataFrame:

@@ -38,14 +38,14 @@ def run_propensity(
     Writes ``inputs``, ``buyer_model``, ``report``, ``pr_curve``, ``roc_curve`` and ``scores``, and
     returns the report. A model that an earlier run saved is reused unless ``refit`` is set.
     """
-    inputs = ingest(spark, folder, output, line_breaks)
-    examples = buyer.split_examples(inputs.past_leads, inputs.past_sales)
+    past_leads, sales, new_leads = ingest(spark, folder, output, line_breaks)
+    examples = buyer.split_examples(past_leads.rows, sales.rows)
     fit = partial(buyer.fit_classifier, examples)
     model = load_or_fit(spark, GBTClassificationModel, f"{output}/{MODEL}", fit, refit)
 
     def judge() -> DataFrame:
         scored = buyer.with_scores(model, examples.where("held_out"))
-        metrics = BinaryMetrics(scored, ["held_out"], "prediction", "weight")
+        metrics = BinaryMetrics(scored, ["held_out"], "prediction", "weight", few_scores=True)
         report = metrics.by_threshold().join(metrics.areas(), "held_out")
         counts = ["threshold", "tp", "fp", "positives", "negatives"]
         tables = {
@@ -56,7 +56,7 @@ def run_propensity(
         writes = [partial(store, rows, f"{output}/{name}") for name, rows in tables.items()]
         return side_by_side(spark, *writes)[0]
 
-    scores = partial(store, lead_scores(model, inputs.new_leads), f"{output}/scores")
+    scores = partial(store, lead_scores(model, new_leads.rows), f"{output}/scores")
     return side_by_side(spark, judge, scores)[0]
 
 

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.splits import lead_held_out, sale_held_out
 from forecourt.jobs.loading import ingest
-from forecourt.jobs.segmentation import Segmentation, buyer_points, sale_points
-from forecourt.models.kmeans import SEGMENTS
+from forecourt.jobs.segmentation import Segmentation
+from forecourt.models.kmeans import CAREFUL_STARTS, SEGMENTS, Points
 from forecourt.operators import affinity
+from forecourt.operators.labelling import with_sale_rows
 from forecourt.operators.offers import offer_sets
 from forecourt.session import side_by_side
 from forecourt.sources.stored import store
@@ -26,24 +28,33 @@ def run_recommendation(
 ) -> DataFrame:
     """Offer each new lead the cars of the sale segments that buyers of its segment bought from.
 
-    Writes ``inputs``, ``lead_model``, ``sale_model``, ``lead_centres``, ``sale_centres``, ``links``,
-    ``catalog`` and ``offers``, which holds a set of items per lead. Returns the offers with one row
-    per item. Models that an earlier run saved are reused unless ``refit`` is set.
+    Writes ``inputs``, ``features``, ``lead_model``, ``sale_model``, ``lead_centres``, ``sale_centres``,
+    ``links``, ``catalog`` and ``offers``, which holds one set of items per lead. Returns the offers
+    with one row per item. Models that an earlier run saved for as many segments and the same
+    features are reused unless ``refit`` is set.
     """
-    inputs = ingest(spark, folder, output, line_breaks)
-    leads, sales = inputs.past_leads, inputs.past_sales
-    of_leads, of_sales = side_by_side(
-        spark,
-        lambda: Segmentation.learn(buyer_points(leads, sales), f"{output}/lead_model", segments, refit),
-        lambda: Segmentation.learn(sale_points(sales), f"{output}/sale_model", segments, refit),
-    )
-    customers = affinity.latest_segments(of_leads.centres.place(leads), of_sales.centres.place(sales))
+    past_leads, past_sales, new_leads = ingest(spark, folder, output, line_breaks)
+
+    def segment_buyers() -> tuple[DataFrame, Segmentation]:
+        leads = past_leads.features(f"{output}/features/past_leads")
+        buyers = with_sale_rows(leads.where(~lead_held_out()), past_sales.rows).where("sale_rows > 0")
+        points = Points(buyers, past_leads.layout, "sale_rows")
+        return leads, Segmentation.learn(points, f"{output}/lead_model", segments, refit)
+
+    def segment_sales() -> tuple[DataFrame, Segmentation]:
+        sales = past_sales.features(f"{output}/features/past_sales")
+        points = Points(sales.where(~sale_held_out()), past_sales.layout, starts=CAREFUL_STARTS)
+        return sales, Segmentation.learn(points, f"{output}/sale_model", segments, refit)
+
+    (leads, of_leads), (sales, of_sales) = side_by_side(spark, segment_buyers, segment_sales)
+    customers = affinity.latest_segments(of_leads.centres.assign(leads), of_sales.centres.assign(sales))
+    items = affinity.segment_catalog(of_sales.centres.assign(sales.where(sale_held_out())), past_sales.layout)
     links, catalog, *_ = side_by_side(
         spark,
         partial(store, affinity.segment_links(customers), f"{output}/links"),
-        partial(store, affinity.held_out_catalog(sales, of_sales.centres), f"{output}/catalog"),
+        partial(store, items, f"{output}/catalog"),
         partial(of_leads.store_report, f"{output}/lead_centres"),
         partial(of_sales.store_report, f"{output}/sale_centres"),
     )
-    sets = offer_sets(of_leads.centres.place(inputs.new_leads), affinity.segment_offers(links, catalog))
+    sets = offer_sets(of_leads.centres.place(new_leads.rows), affinity.segment_offers(links, catalog))
     return store(sets, f"{output}/offers").select("customer_id", F.inline("items"))

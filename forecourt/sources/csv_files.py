@@ -1,25 +1,27 @@
 """Lead and sale tables as CSV files with a header line.
 
 Every cell is read as text and survives a round trip unchanged. A file may lead with a ``row_seq``
-column; without one, rows are numbered in order of file name and line.
+column; without one, rows are numbered by the rank of their file's path and their place in the file.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from forecourt.layout import CUSTOMER_HEADER, LEADS, SALE_HEADERS, Layout
+from forecourt.layout import CUSTOMER_HEADER, LEADS, SALE_HEADERS, Layout, number_names
 from forecourt.operators.skew import lookup_join
-from forecourt.session import setting
+from forecourt.session import materialise, setting
 
 ROWS_PER_FILE = 1_000_000
-_ROW_NUMBER_BITS = 33
+_ROW_NUMBER_BITS = 38
+
+# A line whose quotes all enclose whole cells, and which thus does not end inside one.
+_CLOSED_LINE = r'^(?:[^"]*+(?<![^,])(?:"[^"]*+")++(?![^,]))*+[^"]*+\z'
 
 _DIALECT = {
     "header": True,
@@ -52,8 +54,8 @@ def exact_headers(spark: SparkSession) -> AbstractContextManager[None]:
 def read_lead_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """``row_seq`` and the 21 cells of the lead files under ``path``.
 
-    Files whose cells can hold ``line_breaks`` are read by one task each. Turn it off to have large
-    files split among many tasks.
+    Large files are split among tasks, but for those in which a first scan finds a cell with a line
+    break. Turn ``line_breaks`` off to save that scan if there are none.
     """
     header = _first_header(spark, path)
     if _cell_headers(header) != list(LEADS.headers.values()):
@@ -71,11 +73,13 @@ def read_sale_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     cells = _cell_headers(header)
     if len(cells) < len(SALE_HEADERS) or cells[0] != CUSTOMER_HEADER:
         raise HeaderError(f"{path} does not have a sale header: {header}")
-    names = list(SALE_HEADERS)
-    for position, text in enumerate(cells[len(names) :], start=1):
-        name = "_".join(re.findall("[a-z0-9]+", text.lower()))
-        names.append(name if name.isidentifier() and name not in names else f"number_{position}")
-    return _read(spark, path, header, names, line_breaks)
+    return _read(spark, path, header, [*SALE_HEADERS, *number_names(cells[len(SALE_HEADERS) :])], line_breaks)
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file under ``path`` is added, removed or written again. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def _first_header(spark: SparkSession, path: str) -> list[str]:
@@ -91,24 +95,41 @@ def _read(
 ) -> DataFrame:
     """Each task checks its file's header against ``header``, and fails on a malformed line."""
     schema = StructType([StructField(h, LongType() if h == "row_seq" else StringType()) for h in header])
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=line_breaks)
-    rows = reader.schema(schema).csv(path)
-    if header[0] == "row_seq":
-        return rows.toDF("row_seq", *cells)
-    split = F.expr("concat(_metadata.file_path, ' ', lpad(_metadata.file_block_start, 19, '0'))")
-    return _numbered_in_file_order(rows.select(split, "*").toDF("_split", *cells))
+    is_numbered, file = header[0] == "row_seq", F.col("_metadata.file_path")
+
+    def scan(chosen: Column, multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
+        rows = reader.schema(schema).csv(path).where(chosen)
+        if is_numbered:
+            return rows.toDF("row_seq", *cells)
+        place = file, "_metadata.file_block_start", F.monotonically_increasing_id()
+        return rows.select(*place, "*").toDF("_file", "_split", "_position", *cells)
+
+    unsplittable = _files_with_open_lines(spark, path) if line_breaks else []
+    rows = scan(~file.isin(unsplittable), False)
+    if unsplittable:
+        rows = rows.union(scan(file.isin(unsplittable), True))
+    return rows if is_numbered else _numbered_in_file_order(rows).select("row_seq", *cells)
+
+
+def _files_with_open_lines(spark: SparkSession, path: str) -> list[str]:
+    line = F.col("value")
+    open_lines = spark.read.text(path).where(line.contains('"') & ~line.rlike(_CLOSED_LINE))
+    return [file for (file,) in open_lines.select("_metadata.file_path").distinct().collect()]
 
 
 def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
-    """Put the rank of a row's file split above its position in the task that reads the split.
+    """Add ``row_seq``: the rank of the row's file above its place in that file, however it was split.
 
-    Only the splits are ranked, and there are no more of them than files or read tasks.
+    Only the splits are ranked and summed, and there are no more of them than files and read tasks.
     """
-    rank = F.row_number().over(Window.orderBy("_split")).cast("bigint")
-    splits = rows.select("_split").distinct().withColumn("_rank", rank)
-    position = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    positioned = rows.withColumn("_position", position)
-    ranked = lookup_join(positioned, splits, ["_split"], "left", spread="_position")
-    resplit = F.raise_error("the files were split anew; set spark.sql.files.minPartitionNum")
-    row_seq = F.shiftleft(F.coalesce("_rank", resplit), _ROW_NUMBER_BITS) + F.col("_position")
-    return ranked.select(row_seq.alias("row_seq"), *rows.columns[1:])
+    with exact_headers(rows.sparkSession):
+        rows = materialise(rows)
+    extent = F.count("*").alias("_rows"), F.min("_position").alias("_first")
+    splits = rows.groupBy("_file", "_split").agg(*extent)
+    rank = F.dense_rank().over(Window.orderBy("_file")).cast("bigint")
+    before = F.sum("_rows").over(Window.partitionBy("_file").orderBy("_split")) - F.col("_rows")
+    shift = F.shiftleft(rank, _ROW_NUMBER_BITS) + before - F.col("_first")
+    shifts = splits.select("_file", "_split", shift.alias("_shift"))
+    shifted = lookup_join(rows, shifts, ["_file", "_split"], "left", spread="_position")
+    return shifted.withColumn("row_seq", F.col("_shift") + F.col("_position"))

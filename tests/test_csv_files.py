@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import BYTE_ORDER_MARK
 from forecourt.jobs.loading import import_lead_uploads, load_leads, load_sales
@@ -50,15 +51,40 @@ def test_rows_without_a_number_are_numbered_in_file_order(spark, tmp_path, line_
     folder = put(tmp_path, a=lines(range(5)), b=lines(range(5, 900)), c=lines(range(900, 1000)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
         numbered = tuples(read_sale_csv(spark, folder, line_breaks), "row_seq", "customer_id")
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        assert tuples(read_sale_csv(spark, folder, line_breaks), "row_seq", "customer_id") == numbered
     assert len({seq for seq, _ in numbered}) == 1000
     assert [int(customer) for _, customer in numbered] == list(range(1000))
 
 
+def test_only_a_file_with_a_line_break_in_a_cell_is_read_by_one_task(spark, tmp_path):
+    def lines(name, reference):
+        return "row_seq,Customer ID,a,b,c\n" + "".join(f"{n},{name},{reference},,\n" for n in range(900))
+
+    folder = put(tmp_path, a=lines("a", '"x, ""y"""'), b=lines("b", '"x\ny"'), c=lines('5"', '"x\ry"'))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        read = read_sale_csv(spark, folder).withColumn("task", F.spark_partition_id())
+        counts = tuples(read.groupBy("sale_ref").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert counts == [("x\ny", 900, False), ("x\ry", 900, False), ('x, "y"', 900, True)]
+
+
+def test_loaded_leads_have_their_labels_encoded_and_na_replaced(spark, tmp_path, output):
+    past = '7,NA,"Ada, B.", NA,yes,NA,,1,2,3,4,5,6,7,8,1e2, Female\t,married,3,Male,"Less than 25,000",x'
+    new = "7,007,NA,,No,1,1,1,1,1,1,1,1,1,1,1,NA,Single,1,Director,Greater than 100000,1"
+    header = f"row_seq,{LEAD_HEADER}\n"
+    loaded = load_leads(spark, put(tmp_path, past_leads=header + past, new_leads=header + new), output)
+    assert tuples(loaded) == [
+        ("new_leads", 7, "007", "0", None, "01", *"1" * 11, "0", "001", "1", "01000", "10000", "1"),
+        ("past_leads", 7, "0", "Ada, B.", " NA", "10", "0", None, *"12345678", "1e2")
+        + ("10", "0", "3", "01", "00000", "x"),
+    ]
+
+
 def test_sale_numbers_are_named_after_their_headers(spark, tmp_path):
-    folder = put(tmp_path, a='Customer ID,x,y,z,Price,"Engine, l.",Model,2\n1,2,3,4,5,6,7,8\n')
+    folder = put(tmp_path, a='Customer ID,x,y,z,Price,"Engine, l.",Model,2,Cost\n1,2,3,4,5,6,7,8,9\n')
     sales = read_sale_csv(spark, folder).drop("row_seq")
-    assert sales.columns == [*SALES.cells, "engine_l", "number_3", "number_4"]
-    assert tuples(sales) == [tuple("12345678")]
+    assert sales.columns == [*SALES.cells, "engine_l", "number_3", "number_4", "cost_value"]
+    assert tuples(sales) == [tuple("123456789")]
 
 
 def test_a_wrong_first_header_is_refused_at_once(spark, tmp_path, output):

@@ -1,13 +1,19 @@
 """The two jobs that go from CSV files to scores and offers, and the command line."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from forecourt import cli
+from forecourt.jobs.loading import ingest
 from forecourt.jobs.propensity import run_propensity
 from forecourt.jobs.recommendation import run_recommendation
 from forecourt.layout import LEADS, SALES
 from forecourt.plans import scoring
+from forecourt.plans.recommendation import recommend
 from forecourt.plans.sql import statement
+from forecourt.session import side_by_side
 from forecourt.sources.commits import Commits
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.stored import StoredTable
@@ -41,7 +47,7 @@ def test_propensity_resumes_with_its_saved_model(spark, interrupted, medium, tmp
     with interrupted.at(f"{output}/report"):
         run_propensity(spark, files, output)
     everyone, predicted = sorted(run_propensity(spark, files, output).collect())
-    assert len(Commits(spark, f"{output}/buyer_model").history()) == 1
+    assert Commits(spark, f"{output}/buyer_model").count() == 1
 
     held_out = scoring.score_holdout(spark, medium).toArrow().to_pandas()
     hits = held_out.label[held_out.prediction == 1]
@@ -84,10 +90,57 @@ def test_recommendation_resumes_with_its_saved_models(spark, interrupted, awkwar
     with interrupted.at(f"{output}/links"):
         run_recommendation(spark, files, output)
     offers = run_recommendation(spark, files, output)
-    assert [len(Commits(spark, f"{output}/{kind}_model").history()) for kind in ("lead", "sale")] == [1, 1]
+    kept = ["lead_model", "sale_model", "features/past_sales", *[f"inputs/{name}" for name in INPUTS]]
+    assert {Commits(spark, f"{output}/{name}").count() for name in kept} == {1}
     assert_offers_follow_the_written_centres(spark, offers, awkward, output, tmp_path)
 
 
+def test_only_an_input_whose_files_changed_is_stored_again(spark, awkward, tmp_path, output):
+    files = as_csv(spark, awkward, tmp_path)
+    before = ingest(spark, files, output)[1].rows.count()
+    Path(files, "past_sales", "more.csv").write_text(
+        f"row_seq,{','.join(SALES.headers.values())}\n-1,a,,,,5\n"
+    )
+    assert ingest(spark, files, output)[1].rows.count() == before + 1
+    assert [Commits(spark, f"{output}/inputs/{name}").count() for name in INPUTS] == [1, 2, 1]
+
+
+@pytest.mark.parametrize("job", [run_propensity, run_recommendation])
+def test_files_without_row_numbers_give_the_same_on_any_cluster(spark, small, tmp_path, job):
+    for name, layout in INPUTS.items():
+        cells = Tables(spark, small).read(name).select(*layout.cells).toDF(*layout.headers.values())
+        write_csv(cells, f"{tmp_path}/csv/{name}", rows_per_file=300)
+
+    def run_on(cores, split_bytes):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", cores)
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        return job(session, f"{tmp_path}/csv", f"{tmp_path}/{cores}").toArrow()
+
+    assert_same_rows(*side_by_side(spark, partial(run_on, 2, "128m"), partial(run_on, 12, "9k")))
+    for name in INPUTS:
+        assert_same_rows(*[stored(spark, tmp_path / cores, f"inputs/{name}") for cores in ("2", "12")])
+
+
+def test_written_centres_serve_as_presets_with_all_their_numbers(spark, small, tmp_path, output):
+    tables = Tables(spark, small)
+    more = [
+        f"string(row_seq % {n + 2} * 70000) AS {name}" for n, name in enumerate(["Weight", "Cost", "Segment"])
+    ]
+    sales = tables.past_sales.selectExpr("*", *more)
+    write_csv(sales.withColumnRenamed("customer_id", "Customer ID"), f"{tmp_path}/csv/past_sales")
+    for name in ("past_leads", "new_leads"):
+        write_csv(tables.read(name), f"{tmp_path}/csv/{name}", LEADS)
+        tables.read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    offers = run_recommendation(spark, f"{tmp_path}/csv", output)
+    assert offers.columns == ["customer_id", *SALES.features, "weight", "cost_value", "segment_value"]
+
+    sales.write.parquet(f"{tmp_path}/past_sales.parquet")
+    for kind in ("lead", "sale"):
+        stored(spark, output, f"{kind}_centres").write.parquet(f"{tmp_path}/{kind}_presets.parquet")
+    assert_same_rows(recommend(spark, str(tmp_path)), offers)
+
+
 @pytest.mark.parametrize("job", [run_propensity, run_recommendation])
 def test_files_with_only_headers_give_no_rows(spark, empty, tmp_path, output, job):
     assert job(spark, as_csv(spark, empty, tmp_path), output).collect() == []
