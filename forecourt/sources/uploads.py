@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_text import field_text, split_fields, split_lines, without_byte_order_mark
 from forecourt.layout import CUSTOMER_HEADER, LEADS, SALE_HEADERS
 from forecourt.operators.encoding import computed_once
+from forecourt.session import small_table
+from forecourt.sources.folders import TaskFolder
 from forecourt.sources.tables import MAX_BYTES_PER_BATCH
 
 HeaderRule = Callable[[Column], Column]
@@ -28,7 +30,7 @@ def is_sale_header(fields: Column) -> Column:
 
 
 def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream of ``file_name`` and ``body``."""
+    """A stream of ``file_name`` and ``body`` of the files in ``folder``, but for ``empty_uploads``."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -38,6 +40,12 @@ def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
 
 
+def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``body`` of the files of no bytes in ``folder``, which Spark's readers skip."""
+    names = TaskFolder.at(spark, folder).empty_files()
+    return small_table(spark, [(name, "") for name in names], "file_name string, body string")
+
+
 def _files(uploads: DataFrame, is_header: HeaderRule) -> DataFrame:
     """Each file's ``lines``, the number and fields of its header line, and its ``status``."""
     lines = split_lines(without_byte_order_mark(F.col("body")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -25,9 +26,17 @@ from forecourt.streaming.runner import RunningStream, append_once, first_arrival
 RESPONDED = float(LEADS.codes["campaign_response"]["yes"])
 
 
-def load_uploads(files: DataFrame, output: str, every: str | None = None) -> RunningStream:
-    """Append the valid leads of arriving files to ``leads``, and all other lines to ``quarantine``."""
-    lines = uploads.with_lead_cells(uploads.upload_lines(files, uploads.is_lead_header))
+def load_uploads(
+    files: DataFrame, empty_files: Callable[[], DataFrame], output: str, every: str | None = None
+) -> RunningStream:
+    """Append the valid leads of arriving files to ``leads``, and all other lines to ``quarantine``.
+
+    A file of no bytes starts a batch but gives it no row, so each batch asks for the ``empty_files``
+    and quarantines those that are new.
+    """
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return uploads.with_lead_cells(uploads.upload_lines(rows, uploads.is_lead_header))
 
     def features(rows: DataFrame) -> DataFrame:
         return to_features(rows.where("reason IS NULL"), LEADS, ["file_name", "line_no"])
@@ -36,13 +45,15 @@ def load_uploads(files: DataFrame, output: str, every: str | None = None) -> Run
         unusable = rows.where(F.col("reason").isNotNull() | ~none_bad(LEADS.numbers))
         return unusable.selectExpr("file_name", "line_no", "coalesce(reason, 'bad_number') AS reason", "line")
 
+    lines = lines_of(files)
     leads = StoredTable(files.sparkSession, f"{output}/leads", schema=features(lines).schema)
-    quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
+    quarantine = StoredTable(files.sparkSession, f"{output}/quarantine", schema=rejected(lines).schema)
 
     def step(arrived: DataFrame, batch: int) -> None:
+        unreported = empty_files().join(quarantine.read().where("reason = 'empty'"), "file_name", "left_anti")
         # Uploads are tiny, and the tasks that read a handful each would write as many tiny files.
         with cached(arrived.coalesce(shuffle_partitions(files.sparkSession))) as rows:
-            append_once(quarantine, rejected(rows), batch)
+            append_once(quarantine, rejected(rows).union(rejected(lines_of(unreported))), batch)
             leads.append(features(rows), batch)
 
     return start(lines, leads, step, every)
@@ -50,7 +61,8 @@ def load_uploads(files: DataFrame, output: str, every: str | None = None) -> Run
 
 def load_dropped_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load the lead files that dealers have dropped into ``folder`` since the last run."""
-    return load_uploads(uploads.watch_uploads(spark, folder), output).finish()
+    files = uploads.watch_uploads(spark, folder)
+    return load_uploads(files, partial(uploads.empty_uploads, spark, folder), output).finish()
 
 
 def score(leads: DataFrame, model_path: str, output: str, every: str | None = None) -> RunningStream:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import MICROS_PER_HOUR
 from forecourt.models.centres import Centres
 from forecourt.operators.affinity import latest_segments, segment_links
 from forecourt.operators.labelling import label_scores, sale_counts
@@ -15,6 +18,13 @@ from forecourt.session import materialise
 from forecourt.sources.stored import StoredTable
 from forecourt.streaming.runner import RunningStream, append_once, start
 
+_DAY_MICROS = 24 * MICROS_PER_HOUR
+_WAITING_DAYS = CONVERSION_MICROS // _DAY_MICROS
+
+
+def _among(days: Iterable[int]) -> Column:
+    return F.expr(f"day IN ({', '.join(map(str, sorted(days))) or 'NULL'})")
+
 
 def track_links(
     leads: DataFrame,
@@ -26,7 +36,7 @@ def track_links(
 ) -> RunningStream:
     """Keep each customer's last segments in ``customers``, and the pairs they link in ``links``.
 
-    The links are recounted from the customers, so one lapses once its last buyer has moved on.
+    A customer who moves is taken off one link and added to another, and a link without buyers lapses.
     """
     spark = leads.sparkSession
     latest = latest_segments(lead_centres.place(leads), sale_centres.place(sales))
@@ -34,10 +44,15 @@ def track_links(
     links = StoredTable(spark, f"{output}/links", schema=segment_links(latest).schema)
 
     def step(rows: DataFrame, batch: int) -> None:
+        rows = materialise(rows)
+        if not links.holds(batch):
+            left = segment_links(customers.rows_for(rows)).withColumn("buyers", -F.col("buyers"))
+            changes = segment_links(rows).union(left)
+            pairs = links.read().union(changes).groupBy("lead_segment", "sale_segment")
+            links.replace(pairs.agg(F.sum("buyers").alias("buyers")).where("buyers > 0"), batch)
         customers.upsert(rows, batch)
-        links.replace(segment_links(customers.read()), batch)
 
-    return start(latest, links, step, every)
+    return start(latest, customers, step, every, lambda _: links.read())
 
 
 def track_conversions(
@@ -46,19 +61,23 @@ def track_conversions(
     """Keep in ``conversions`` each lead's first sale within thirty days, whichever arrives first.
 
     A join of the two streams would hold all history as state and pair every lead of a customer with
-    every sale. Instead all ``events`` are stored, and a batch works out anew only the customers and
-    the stretch of time that it touches.
+    every sale. Instead all ``events`` are stored by day, and a batch reads only the days within thirty
+    of those it touches, and works out anew only its own customers.
     """
     spark = leads.sparkSession
-    arriving = timeline(leads, sales)
-    events = StoredTable(spark, f"{output}/events", schema=arriving.schema)
+    day = F.expr(f"(at - pmod(at, {_DAY_MICROS})) DIV {_DAY_MICROS}")
+    arriving = timeline(leads, sales).withColumn("day", day)
+    events = StoredTable(spark, f"{output}/events", schema=arriving.schema, partition_by=["day"])
     schema = "lead_seq bigint, customer_id string, sale_seq bigint, wait_seconds bigint"
     converted = StoredTable(spark, f"{output}/conversions", ["lead_seq"], schema)
 
     def step(rows: DataFrame, batch: int) -> None:
-        append_once(events, rows.distinct(), batch)
-        first, last = rows.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
-        is_nearby = F.col("at").between(first - CONVERSION_MICROS, last + CONVERSION_MICROS)
+        append_once(events, rows.distinct().hint("rebalance", "day"), batch)
+        # An event can change the leads of the thirty days before it, and those need their next thirty days.
+        touched = [day for (day,) in rows.select("day").distinct().collect()]
+        lead_days = {day - back for day in touched for back in range(_WAITING_DAYS + 1)}
+        days = lead_days | {day + ahead for day in touched for ahead in range(_WAITING_DAYS + 1)}
+        is_nearby = _among(days) & (F.col("lead_seq").isNull() | _among(lead_days))
         history = salted_join(
             events.read().where(is_nearby),
             rows.select("customer_id").distinct(),

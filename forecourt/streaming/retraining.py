@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forecourt.jobs.propensity import lead_scores
 from forecourt.models import buyer
 from forecourt.operators.encoding import stack
-from forecourt.operators.labelling import with_sale_rows
 from forecourt.operators.metrics import BinaryMetrics
 from forecourt.operators.outcomes import CONVERSION_MICROS
 from forecourt.session import materialise, small_table
@@ -19,7 +18,6 @@ from forecourt.sources.saved_models import load_model, load_or_fit
 from forecourt.sources.stored import StoredTable
 from forecourt.streaming.runner import RunningStream, append_once, start
 
-MIN_NEW_SALES = 100
 MIN_GAIN = 0.0
 
 _VERSIONS = (
@@ -31,22 +29,19 @@ _VERSIONS = (
 class Retraining:
     """A live buyer model and its challengers, kept under ``output``.
 
-    Version 0 is learned from the past tables. Whenever ``min_new_sales`` more sales have arrived, a
-    new version is learned from the past and the arrived rows. It goes live if its ROC area beats the
-    live version's by more than ``min_gain`` on the held-out customers, whom no version has seen.
+    Version 0 is learned from the past tables. Each batch's leads are scored by the version that was
+    live when the batch began. If the batch brings any sale, a new version is then learned from the
+    past and the arrived rows, so the stream's interval sets the pace of retraining. It goes live if
+    its ROC area beats the live version's by more than ``min_gain`` on the held-out customers, whom
+    no version has seen.
     """
 
     def __init__(
-        self,
-        past_leads: DataFrame,
-        past_sales: DataFrame,
-        output: str,
-        min_new_sales: int = MIN_NEW_SALES,
-        min_gain: float = MIN_GAIN,
+        self, past_leads: DataFrame, past_sales: DataFrame, output: str, min_gain: float = MIN_GAIN
     ) -> None:
         self._spark, self._output = past_leads.sparkSession, output
         self._past_leads, self._past_sales = past_leads, past_sales
-        self._min_new_sales, self._min_gain = min_new_sales, min_gain
+        self._min_gain = min_gain
         self.leads = StoredTable(self._spark, f"{output}/leads")
         self.sales = StoredTable(self._spark, f"{output}/sales")
         self.versions = StoredTable(self._spark, f"{output}/versions", schema=_VERSIONS)
@@ -63,11 +58,11 @@ class Retraining:
         both = leads.select(F.struct("*").alias("lead")).unionByName(
             sales.select(F.struct("*").alias("sale")), allowMissingColumns=True
         )
-        return start(both, self.scores, self._step, every, self._history)
+        return start(both, self.versions, self._step, every, self._history)
 
-    def _history(self, scores: DataFrame) -> DataFrame:
-        scored = scores.groupBy("version").agg(F.count("*").alias("leads_scored"))
-        return self.versions.read().join(scored, "version", "left").fillna({"leads_scored": 0})
+    def _history(self, versions: DataFrame) -> DataFrame:
+        scored = self.scores.read().groupBy("version").agg(F.count("*").alias("leads_scored"))
+        return versions.join(scored, "version", "left").fillna({"leads_scored": 0})
 
     def _model_path(self, version: int) -> str:
         return f"{self._output}/models/{version}"
@@ -82,26 +77,29 @@ class Retraining:
 
     def _step(self, rows: DataFrame, batch: int) -> None:
         leads = rows.where("lead IS NOT NULL").select("lead.*")
-        append_once(self.leads, leads, batch)
-        append_once(self.sales, rows.where("sale IS NOT NULL").select("sale.*").distinct(), batch)
-
-        newest, arrived = self._newest(), self.sales.read().count()
-        if arrived - newest.arrived_sales >= self._min_new_sales and not self.versions.holds(batch):
-            self._challenge(*self._known_outcomes(), newest, arrived, batch)
-            newest = self._newest()
-
+        sales = materialise(rows.where("sale IS NOT NULL").select("sale.*").distinct())
+        newest = self._newest()
         version = F.lit(newest.live_version).cast("int")
-        self.scores.append(lead_scores(self._live_model(newest), leads).withColumn("version", version), batch)
+        scores = lead_scores(self._live_model(newest), leads)
+        append_once(self.scores, scores.withColumn("version", version), batch)
+        append_once(self.leads, leads, batch)
+        append_once(self.sales, sales, batch)
+        if arrived := sales.count():
+            self._challenge(*self._known_outcomes(), newest, newest.arrived_sales + arrived, batch)
+        else:
+            self.versions.append(small_table(self._spark, [], _VERSIONS), batch)
 
     def _known_outcomes(self) -> tuple[DataFrame, DataFrame]:
-        """All sales so far, and the leads that have either bought or had thirty days to."""
+        """All sales so far, and the leads that have had thirty days to buy.
+
+        Quick buyers wait as long as the others, or recent leads would seem to buy more than they do.
+        """
         arrived = self.sales.read()
         now = arrived.agg(F.max(F.unix_micros("booked_at"))).first()[0]
         ids = ["row_seq", "customer_id"]
         sales = self._past_sales.select(*ids).union(arrived.select(*ids).distinct())
-        had_time = F.unix_micros("captured_at") + CONVERSION_MICROS <= F.lit(now)
-        decided = with_sale_rows(self.leads.read(), sales).where((F.col("sale_rows") > 0) | had_time)
-        return self._past_leads.union(materialise(decided.select(*self._past_leads.columns))), sales
+        decided = self.leads.read().where(F.unix_micros("captured_at") + CONVERSION_MICROS <= F.lit(now))
+        return self._past_leads.union(decided.select(*self._past_leads.columns)), sales
 
     def _challenge(
         self, leads: DataFrame, sales: DataFrame, newest: Row | None, arrived: int, batch: int | None

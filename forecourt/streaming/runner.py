@@ -1,17 +1,17 @@
 """Starting streams so that each row takes effect exactly once, across stops and restarts.
 
-Spark replays the batch that was running when a stream stopped. Every table records which batches
+Spark replays the batch that was running when a stream stopped. Every table records the last batch
 it holds, so a replay completes what is missing and repeats nothing. No stream sets a watermark,
 because leads and sales count however late they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.session import setting
@@ -78,10 +78,13 @@ def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of the stream, in the batch where it first occurs.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is
-    resent endlessly does not swamp one task. In a stream, the current time is that of the batch
-    and is kept in the checkpoint, so a replay finds the same rows to be new.
+    Copies are merged in each task before the shuffle, so a row that is resent endlessly does not
+    swamp the one task that remembers it.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    judged = seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return judged.where("_is_new").drop("_is_new")
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()

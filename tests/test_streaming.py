@@ -16,7 +16,6 @@ from forecourt.session import setting
 from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import Tables
 from forecourt.streaming.leads import count_by_day, load_dropped_files
-from forecourt.streaming.retraining import Retraining
 from tests.awkward import awkward_tables, lead_uploads
 from tests.support import (
     assert_same_rows,
@@ -75,6 +74,7 @@ def in_three_deliveries(spark, interrupted, tmp_path):
         ("stream_customer_segment", "customer_segments"),
         ("stream_segment_catalog", "catalog"),
         ("stream_segment_affinity", "links"),
+        ("stream_segment_affinity", "customers"),
         ("stream_lead_conversions", "conversions"),
         ("stream_confusion_counts", "confusion"),
     ],
@@ -101,6 +101,14 @@ def test_a_link_is_withdrawn_when_its_buyer_moves_on(spark, tmp_path, output):
     assert tuples(live.stream_segment_affinity(spark, folder, output)) == [(0, 3, 1)]
 
 
+def test_late_rows_far_apart_do_not_disturb_a_conversion_between_them(spark, tmp_path, output):
+    sales = [sale(day, "a", booked_at=hours(24 * day)) for day in (135, 145)]
+    folder = write_tables(tmp_path, new_leads=[lead(1, "a", captured_at=hours(24 * 125))], new_sales=sales)
+    before = tuples(live.stream_lead_conversions(spark, folder, output))
+    deliver(folder, "new_sales", [sale(day, "a", booked_at=hours(24 * day)) for day in (100, 170)])
+    assert tuples(live.stream_lead_conversions(spark, folder, output)) == before == [(1, "a", 135, 864_000)]
+
+
 @pytest.mark.parametrize(
     "plan", [live.stream_recommend, live.stream_segment_catalog, live.stream_sale_centres]
 )
@@ -153,6 +161,7 @@ def test_streamed_scores_equal_batch_scores(spark, awkward, in_three_deliveries,
 
 def test_dropped_files_are_loaded_exactly_once(spark, interrupted, table, tmp_path, output):
     uploads = [row | {"file_name": f"dealer {n}%41.csv"} for n, row in enumerate(lead_uploads())]
+    uploads += [{"file_name": f"nothing {n}.csv", "body": ""} for n in range(3)]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -160,16 +169,21 @@ def test_dropped_files_are_loaded_exactly_once(spark, interrupted, table, tmp_pa
         for file in files:
             (inbox / file["file_name"]).write_bytes(file["body"].encode())
 
-    drop(uploads[::2])
+    drop(uploads[:-1:2])
     with interrupted.at(f"{output}/leads"):
         load_dropped_files(spark, str(inbox), output)
-    drop(uploads[1::2])
+    drop(uploads[1:-1:2])
+    load_dropped_files(spark, str(inbox), output)
+    drop(uploads[-1:])
     loaded = load_dropped_files(spark, str(inbox), output)
 
     lines = import_lead_uploads(table("lead_uploads", uploads), output)
     assert_same_rows(loaded, to_features(lines, LEADS, ["file_name", "line_no"]))
     rejected = tuples(StoredTable(spark, f"{output}/quarantine").read(), "reason", "file_name", "line_no")
     assert len(rejected) == len(set(rejected))
+    in_batch = StoredTable(spark, f"{output}/lead_lines").read().where("verdict = 'rejected'")
+    malformed = [row for row in rejected if row[0] != "bad_number"]
+    assert malformed == tuples(in_batch, "reason", "file_name", "line_no")
     reasons = {row[0] for row in rejected}
     assert reasons == {"bad_header", "bad_number", "broken_quotes", "empty", "wrong_width"}
 
@@ -183,25 +197,27 @@ def test_scoring_switches_only_to_a_better_version(spark, interrupted, tmp_path,
     folder = write_tables(tmp_path, past_leads=people(0, 60), past_sales=past_sales)
 
     def run():
-        tables = Tables(spark, folder)
-        retraining = Retraining(tables.past_leads, tables.past_sales, output, min_new_sales=10)
-        history = retraining.start(tables.feed("new_leads"), tables.feed("new_sales")).finish()
-        return history, retraining.scores.read()
+        history = live.stream_retrain_buyer_model(spark, folder, output)
+        return history, StoredTable(spark, f"{output}/scores").read()
 
     deliver(folder, "new_leads", people(100, 400, captured_at=hours(0)))
     run()
-    deliver(folder, "new_sales", [sale(n, str(n), booked_at=hours(800)) for n in range(101, 500, 2)])
+    buyers = [*range(101, 500, 2), 1001]
+    deliver(folder, "new_sales", [sale(n, str(n), booked_at=hours(800)) for n in buyers])
     deliver(folder, "new_leads", people(1000, 2, captured_at=hours(799)))
-    with interrupted.at(f"{output}/scores"):
+    with interrupted.at(f"{output}/versions"):
         run()
-    deliver(folder, "new_sales", [sale(n, "stranger", booked_at=hours(801)) for n in range(600, 620)])
+    deliver(folder, "new_sales", [sale(n, "stranger", booked_at=hours(801)) for n in range(600, 605)])
     deliver(folder, "new_leads", people(2000, 2, captured_at=hours(801)))
     history, scores = run()
 
-    assert tuples(history, "version", "promoted", "live_version", "leads_scored") == [
-        (0, True, 0, 400),
-        (1, True, 1, 4),
-        (2, False, 1, 0),
+    # The two leads that came with the first sales were scored before those sales were learned from.
+    assert tuples(history, "version", "promoted", "live_version", "arrived_sales", "leads_scored") == [
+        (0, True, 0, 0, 402),
+        (1, True, 1, 201, 2),
+        (2, False, 1, 206, 0),
     ]
+    # Neither of them has had thirty days, so the one who bought at once is no example yet either.
+    assert tuples(history.selectExpr("training_examples + held_out_examples")) == [(60,), (460,), (460,)]
     old_leads = scores.where("row_seq % 2 = 1").select("version", "prediction").distinct()
     assert tuples(old_leads) == [(0, 0.0), (1, 1.0)]
