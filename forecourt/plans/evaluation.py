@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.jobs.calibration import calibrate_scorers
 from forecourt.operators import sketches
 from forecourt.operators.labelling import label_scores, usable_scores
 from forecourt.operators.metrics import BinaryMetrics, calibration
 from forecourt.operators.offers import last_segment
+from forecourt.session import output_folder
 from forecourt.sources.tables import Tables
 
 
@@ -102,3 +104,9 @@ def roc_area_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     segments = last_segment(tables.lead_presets.place(tables.past_leads))
     pairs = label_scores(tables.outside_scores, tables.past_sales, segments)
     return BinaryMetrics(pairs, ["scorer", "lead_segment"]).ranking_area()
+
+
+def scores_to_chances_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Turn each scorer's ratings into comparable chances of buying, keeping their order."""
+    tables = Tables(spark, folder)
+    return calibrate_scorers(tables.outside_scores, tables.past_sales, output_folder(spark, output))

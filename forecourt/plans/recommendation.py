@@ -6,9 +6,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.jobs.dealer_offers import offer_dealer_sales
 from forecourt.jobs.offer_book import OfferBook
+from forecourt.models.next_car import next_cars
 from forecourt.operators import affinity, lookalikes, offers
 from forecourt.session import materialise, output_folder, side_by_side
+from forecourt.sources.stored import store
 from forecourt.sources.tables import Tables
 
 
@@ -110,3 +113,15 @@ def lookalike_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """The five past buyers most like each new lead, and the car that each of them last bought."""
     tables = Tables(spark, folder)
     return lookalikes.lookalike_buyers(tables.past_leads, tables.past_sales, tables.new_leads)
+
+
+def next_car_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the five cars that each past buyer is likeliest to take next, judging by what they bought."""
+    return store(next_cars(Tables(spark, folder).past_sales), f"{output_folder(spark, output)}/next_cars")
+
+
+def dealer_sales_offers_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each lead segment's offers from dealers' sale files of any width, through refitted sale centres."""
+    tables = Tables(spark, folder)
+    presets = tables.lead_presets, tables.sale_presets
+    return offer_dealer_sales(tables.sale_uploads, tables.past_leads, *presets, output_folder(spark, output))
