@@ -1,3 +1,3 @@
 """Lead scoring, segmentation and car recommendations on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
