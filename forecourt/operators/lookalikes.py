@@ -46,7 +46,7 @@ def _routed(batch: pa.RecordBatch, boxes: Boxes, name: str) -> pa.RecordBatch:
 class Cells:
     """The buyers, divided among cells that are of the same size however many buyers there are.
 
-    The driver cuts space into regions by a bounded sample, about as many as each will have cells.
+    Space is first cut into regions by a bounded sample, about as many as each will have cells.
     Executors cut each region into cells by a sample of a fixed share, and keep those borders in the
     shared folder. Every cell holds more than ``count`` buyers if there are that many, so a lead
     always finds enough at home to limit its further search.
