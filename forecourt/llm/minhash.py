@@ -11,7 +11,18 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from forecourt.llm.arrays import GOLDEN, from_bytes, from_lists, mix, offsets_of, owners_of, ranges, run_heads
+from forecourt.llm.arrays import (
+    GOLDEN,
+    as_bytes,
+    as_lists,
+    from_bytes,
+    from_lists,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+)
 from forecourt.llm.words import AT_WHITESPACE, Words
 
 # The chance that checking signatures rejects a pair that is exactly at the threshold.
@@ -94,13 +105,14 @@ class MinHash:
             minima[:, sets] = np.minimum(minima[:, sets], least)
         return np.ascontiguousarray(minima.T)
 
-    def buckets(self, minima: np.ndarray) -> np.ndarray:
+    def buckets(self, minima: np.ndarray) -> pa.ListArray:
         """For each set, one key per band."""
-        return mix(minima).reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
+        keys = mix(minima).reshape(-1, self.rows).sum(axis=1).view(np.int64)
+        return as_lists(np.arange(len(minima) + 1) * self.bands, keys)
 
-    def signatures(self, minima: np.ndarray) -> np.ndarray:
+    def signatures(self, minima: np.ndarray) -> pa.LargeBinaryArray:
         """One byte of each minimum. Chance agreement can only make sets look more alike than they are."""
-        return mix(minima).astype(np.uint8)
+        return as_bytes(np.arange(len(minima) + 1) * minima.shape[1], mix(minima).astype(np.uint8))
 
     def _matrix(self, signatures: pa.Array) -> np.ndarray:
         return from_bytes(signatures)[1].reshape(-1, self.bands * self.rows)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import as_bytes, as_lists
+from forecourt.llm.arrays import as_lists, from_lists
 from forecourt.llm.components import connected_components
 from forecourt.llm.frames import (
     append_columns,
@@ -44,12 +44,12 @@ _DOCUMENT_WEIGHT = 64
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     def sketch(batch: pa.Array) -> tuple:
         offsets, shingles = method.shingles(batch)
-        minima, rows = method.minima(offsets, shingles), np.arange(len(offsets))
+        minima = method.minima(offsets, shingles)
         return (
             np.diff(offsets),
             [hashlib.blake2b(each, digest_size=16).digest() for each in np.split(shingles, offsets[1:-1])],
-            as_bytes(rows * minima.shape[1], method.signatures(minima)),
-            as_lists(rows * method.bands, method.buckets(minima).ravel()),
+            method.signatures(minima),
+            method.buckets(minima),
         )
 
     columns = "n_shingles long, digest binary, signature binary, buckets array<long>"
@@ -128,6 +128,13 @@ def _linkable(sets: DataFrame, method: MinHash) -> DataFrame:
     return sets.join(unshared, "row", "left").where(enough).drop("unshared")
 
 
+def _with_signatures(sets: DataFrame, method: MinHash) -> DataFrame:
+    def sign(shingles: pa.Array) -> tuple:
+        return (method.signatures(method.minima(*from_lists(shingles))),)
+
+    return append_columns(sets, [F.col("shingles")], lambda: sign, "signature binary")
+
+
 def _remaining_links(sets: DataFrame, method: MinHash, block_size: int) -> DataFrame:
     """Links between the components of each area, from tiles that each compare two of its blocks.
 
@@ -148,7 +155,9 @@ def _remaining_links(sets: DataFrame, method: MinHash, block_size: int) -> DataF
             F.xxhash64("area", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
             (block <= partner).alias("left"),
             (block >= partner).alias("right"),
-            *["component", "signature", "shingles"],
+            "component",
+            "signature",
+            "shingles",
         )
     )
 
@@ -191,9 +200,9 @@ def near_duplicate_groups(
     signatures = distinct.select("doc_id", "signature")
     known = connected_components(_pivot_links(members, signatures, texts, method).union(copies))
 
-    areas = stored(_open_areas(members, known).join(signatures, "doc_id"))
+    areas = stored(_open_areas(members, known))
     sets = _full_sets(texts, areas.select("doc_id"), method)
-    unsettled = stored(_linkable(areas.join(sets, "doc_id"), method))
+    unsettled = stored(_with_signatures(_linkable(areas.join(sets, "doc_id"), method), method))
     merged = connected_components(_remaining_links(unsettled, method, block_size))
 
     groups = _with_components(sketches.select("doc_id", "n_shingles"), "doc_id", known, "component_id")

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, through histogram selection.
 
-Every query is scored against every vector, but no score is ever stored or shuffled. Each round
+Every query is scored against every vector, but no score is ever stored or shuffled. Each pass
 counts, per query, the scores that share the digits found so far by their next digit; the summed
 histogram shows which digit the k-th highest score has. Once that score is known in full, a last
-round keeps what reaches it.
+pass keeps what reaches it.
 
 The vectors stay where they are read. The queries and their digits are a table in the shared folder
 that each task streams in blocks, so there may be any number of them.

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.splits import drawn
 from forecourt.llm.frames import Kernel, append_columns, column, ids_and_texts, stored
 from forecourt.llm.subword_model import Reader, SubwordModel, Training, softmax
 from forecourt.llm.subwords import Subwords
@@ -69,11 +70,14 @@ def fit_toxicity_model(
     marked = labels.select(column(doc_id).cast("long"), column(toxic).cast("int")).toDF("doc_id", "label")
     marked = stored(marked.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct())
     counts = dict(marked.groupBy("label").count().collect())
-    clean, harmful = (
-        marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label)
-        for label in (0, 1)
-    )
-    examples = ids_and_texts(docs, doc_id, text).join(F.broadcast(clean.union(harmful)), "doc_id")
+
+    def chosen(label: int) -> DataFrame:
+        # Only about twice as many as are wanted go on to be ranked.
+        likely = drawn("doc_id", chance=min(1, 2 * max_rows_per_label / counts.get(label, 1)))
+        shortlist = marked.where((F.col("label") == label) & likely)
+        return shortlist.orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label)
+
+    examples = ids_and_texts(docs, doc_id, text).join(F.broadcast(chosen(0).union(chosen(1))), "doc_id")
 
     def train(texts: pa.Array, numbers: np.ndarray, rates: dict[str, float]) -> ToxicityModel:
         present = np.array(list(rates), int)

@@ -132,7 +132,7 @@ def test_an_empty_table_gives_a_model_that_scores_nothing_down(spark, output):
 
 
 @pytest.mark.together
-def test_the_report_learns_from_six_sevenths_and_beats_single_words_on_them(spark, small):
+def test_the_report_learns_from_six_sevenths_and_beats_single_words(spark, small):
     docs, rows = read_docs(small), language_model_scores(spark, small).collect()
     plain = PlainModel([doc for doc in docs if not is_held_out(doc[0], 7)], 3)
     assert_scores([(r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in rows], plain, docs)
@@ -140,3 +140,4 @@ def test_the_report_learns_from_six_sevenths_and_beats_single_words_on_them(spar
         (row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 7), plain.n_tokens) for row in rows
     )
     assert all(row.score > row.base_score for row in rows if not row.held_out)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
