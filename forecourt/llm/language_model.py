@@ -89,7 +89,8 @@ class LanguageModel:
             for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
                 offsets, grams = keys.value.grams(block["text"], len(borders))
                 slices, places = by_slice(grams, borders)
-                packed = [pack_rows(np.vstack([np.diff(at, prepend=0), grams.take(at, 1)])) for at in places]
+                gaps = [np.diff(own, prepend=0) % offsets[-1] for own in places]
+                packed = [pack_rows(np.vstack([gap, grams.take(own, 1)])) for gap, own in zip(gaps, places)]
                 ids = block["doc_id"]
                 documents = pack_rows(np.stack([np.diff(offsets), ids.fill_null(0), ids.is_null()]))
                 yield slices, [number] * len(slices), packed, [documents] + [None] * (len(slices) - 1)
@@ -121,7 +122,7 @@ class LanguageModel:
                 found = np.empty((2 * order - 1, lengths.sum()), np.int64)
                 for message in messages:
                     answered = unpack_rows(message["packed"])
-                    found[:, np.cumsum(answered[0])] = answered[1:]
+                    found[:, np.cumsum(answered[0]) % found.shape[1]] = answered[1:]
                 yield pa.array(ids, mask=no_id > 0), lengths - 1, *_text_scores(found, lengths, slots)
 
         return map_batches(answers, interpolate, _SCORE_COLUMNS)

@@ -11,14 +11,15 @@ import zstandard
 
 from forecourt.llm.arrays import dense_ranks, find_sorted, offsets_of, ranges, run_heads
 from forecourt.llm.frames import in_chunks
-from forecourt.llm.ngram_trie import number_grams
+from forecourt.llm.ngram_trie import LEAST_RARE_KEY, number_grams
 from forecourt.llm.words import AT_WHITESPACE, Words
 
 # The keys of the marks before a text, at its end, and after its end.
 BEGIN, END, BEYOND = range(3)
 _FIRST_WORD = 3
-_FINGERPRINT_MARK = 1 << 62
 _GRAMS_PER_STEP = 1 << 19
+# The bytes of a packed value: up to three for ranks, counts and codes, and eight for fingerprints.
+_SIZES = (1, 2, 3, 8)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -29,7 +30,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
 
 def fingerprints(words: Words) -> np.ndarray:
     """Positive 62-bit hashes, above the key of any common word."""
-    return (words.fingerprints() >> np.uint64(2)).view(np.int64) | _FINGERPRINT_MARK
+    return (words.fingerprints() >> np.uint64(2)).view(np.int64) | LEAST_RARE_KEY
 
 
 class WordKeys:
@@ -61,39 +62,54 @@ def sum_counts(counted: np.ndarray) -> np.ndarray:
     keys = number_grams(counted[:-1])[2]
     order = np.argsort(keys)
     heads = np.flatnonzero(run_heads(keys[order]))
-    summed = counted[:, order[heads]]
+    summed = counted.take(order[heads], axis=1)
     summed[-1] = np.add.reduceat(counted[-1][order], heads)
     return summed
 
 
 def by_slice(grams: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The slices that get any of the grams, and the places of each one's. A border opens the next slice."""
-    keys = number_grams(np.concatenate([borders, grams], axis=1))[2]
-    slices = np.searchsorted(keys[: borders.shape[1]], keys[borders.shape[1] :], "right")
-    slices, places = np.divmod(np.sort(slices << 32 | np.arange(len(slices))), 1 << 32)
-    heads = np.flatnonzero(run_heads(slices))
-    return slices[heads], np.split(places, heads[1:])
+    """The slices that get any of the grams, and the places of each one's, by first word and then rising.
+
+    A border opens the next slice. Runs of one first word, and of the answers about it, pack to little.
+    """
+    _, numbers, keys = number_grams(np.concatenate([borders, grams], axis=1))
+    count = borders.shape[1]
+    slices = np.searchsorted(keys[:count], keys[count:], "right")
+    places = np.sort((slices + numbers[0, count:]) << 32 | np.arange(len(slices))) & 0xFFFFFFFF
+    heads = np.flatnonzero(run_heads(slices[places]))
+    return slices[places[heads]], np.split(places, heads[1:])
+
+
+def _pack_row(row: np.ndarray) -> list[np.ndarray]:
+    """Each value's class of size, then the values of each class, one array for each place of their bytes."""
+    row = np.ascontiguousarray(row, "<i8").view("<u8")
+    classes = sum((row >= 1 << 8 * size).view(np.uint8) for size in _SIZES[:-1])
+    planes = [classes]
+    for number, size in enumerate(_SIZES):
+        values = row.take(np.flatnonzero(classes == number)).view(np.uint8).reshape(-1, 8)
+        planes += list(values.T[:size]) if size < 8 else [values]
+    return planes
 
 
 def pack_rows(rows: np.ndarray) -> list[bytes]:
-    """Compress a matrix of integers that are mostly small, as one piece for each row and byte place."""
+    """Compress a matrix of integers that are mostly small. Bytes that mean alike are compressed together."""
     compressor = zstandard.ZstdCompressor(level=1)
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(*rows.shape, 8)
-    widths = [max(1, (int(row.view(np.uint64).max()).bit_length() + 7) // 8) for row in rows]
-    return [
-        compressor.compress(row[:, place].tobytes()) if place < width else b""
-        for row, width in zip(planes, widths)
-        for place in range(8)
-    ]
+    planes = itertools.chain.from_iterable(map(_pack_row, rows))
+    return [compressor.compress(plane.tobytes()) if plane.size else b"" for plane in planes]
 
 
 def unpack_rows(pieces: list[bytes]) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    planes = np.zeros((len(pieces) // 8, zstandard.frame_content_size(pieces[0]), 8), np.uint8)
-    for number, piece in enumerate(pieces):
-        if piece:
-            planes[number // 8, :, number % 8] = np.frombuffer(decompressor.decompress(piece), np.uint8)
-    return planes.view("<i8")[:, :, 0]
+    decompressor, rows = zstandard.ZstdDecompressor(), []
+    planes = (np.frombuffer(piece and decompressor.decompress(piece), np.uint8) for piece in pieces)
+    for classes in planes:
+        rows.append(row := np.empty(len(classes), np.int64))
+        for number, size in enumerate(_SIZES):
+            if size < 8:
+                values = sum(next(planes).astype(np.int64) << 8 * place for place in range(size))
+            else:
+                values = next(planes).view("<i8")
+            row[np.flatnonzero(classes == number)] = values
+    return np.stack(rows)
 
 
 def unpacked_in_steps(messages: Iterable[dict]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:

@@ -124,7 +124,7 @@ def _build_slices(
             yield [number], [_write(files, "structure", trie.parts)], [_border_shares(trie, borders, number)]
 
     messages = map_batches(texts, count, "slice int, packed array<binary>")
-    gathered = messages.repartition("slice").sortWithinPartitions("slice")
+    gathered = messages.repartitionById(borders.shape[1] + 1, "slice").sortWithinPartitions("slice")
     return single_use(map_batches(gathered, build, _STRUCTURE_COLUMNS)).collect()
 
 

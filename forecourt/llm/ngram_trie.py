@@ -2,9 +2,9 @@
 
 Level ``d`` has a node for each distinct run of ``d + 1`` words, in sorted order. Its parts are:
 
-- ``words``: each node's last word, as its number in the slice's ``vocabulary``, plus the last value
-  of the context before. The sequence thus rises, and a context's children are found by a successor
-  search relative to that value.
+- ``words``: each node's last word, as its number among the slice's ``common`` and ``rare`` keys,
+  plus the last value of the context before. The sequence thus rises, and a context's children are
+  found by a successor search relative to that value.
 - ``pointers``: where each node's children start in the next level.
 - ``counts``: the running total of occurrences in this slice. For single words, ``frequencies`` is
   that in the whole corpus.
@@ -32,6 +32,9 @@ _SCALE = 10.0 ** (-np.arange(256) / STEPS_PER_DECADE)
 NO_PROBABILITY, FULL_BACKOFF = 255, 0
 _SCALE[NO_PROBABILITY] = 0
 
+# Common words have small keys, and rare ones have keys from here up.
+LEAST_RARE_KEY = 1 << 62
+
 Totals = Mapping[tuple[int, ...], tuple[int, int]]
 
 
@@ -45,10 +48,24 @@ def dequantise(codes: np.ndarray) -> np.ndarray:
     return _SCALE[codes]
 
 
+def _number_words(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the grams in places among them. Small keys need no sorting for it."""
+    numbers = grams.flatten()
+    rare = np.flatnonzero(numbers >= LEAST_RARE_KEY)
+    rare_keys, rare_numbers = dense_ranks(numbers[rare])
+    numbers[rare] = -1
+    present = np.zeros(numbers.max(initial=0) + 2, bool)
+    present[numbers] = True
+    common_keys, places = np.flatnonzero(present[:-1]), np.zeros(len(present), np.int32)
+    places[common_keys] = np.arange(len(common_keys))
+    numbers[:] = places.take(numbers)
+    numbers[rare] = len(common_keys) + rare_numbers
+    return np.append(common_keys, rare_keys), numbers.reshape(grams.shape)
+
+
 def number_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For n-grams as columns: their words, the grams in word numbers, and a key that sorts like them."""
-    vocabulary, numbers = dense_ranks(grams.ravel())
-    numbers = numbers.reshape(grams.shape)
+    vocabulary, numbers = _number_words(grams)
     keys = numbers[0]
     for place in numbers[1:]:
         if (int(keys.max(initial=0)) + 1) * len(vocabulary) >= 1 << 63:
@@ -82,7 +99,7 @@ class Trie:
     def __init__(self, parts: Mapping[str, np.ndarray]) -> None:
         self.parts = parts
         self.order = sum(name.startswith("words") for name in parts)
-        self.vocabulary = EliasFano(parts["vocabulary"])
+        self.common, self.rare = EliasFano(parts["common"]), EliasFano(parts["rare"])
         self.words = [EliasFano(parts[f"words{level}"]) for level in range(self.order)]
         self.counts = [EliasFano(parts[f"counts{level}"]) for level in range(self.order)]
         self.pointers = [EliasFano(parts[f"pointers{level}"]) for level in range(self.order - 1)]
@@ -90,9 +107,9 @@ class Trie:
     @classmethod
     def build(cls, grams: np.ndarray, counts: np.ndarray) -> Trie:
         """A trie, as yet without probabilities, of distinct n-grams given as sorted columns."""
-        vocabulary, numbers = dense_ranks(grams.ravel())
-        numbers, totals = numbers.reshape(grams.shape), offsets_of(counts)
-        parts = {"vocabulary": vocabulary}
+        (vocabulary, numbers), totals = _number_words(grams), offsets_of(counts)
+        is_rare = vocabulary >= LEAST_RARE_KEY
+        parts = {"common": vocabulary[~is_rare], "rare": vocabulary[is_rare] - LEAST_RARE_KEY}
         contexts = np.array([0, len(counts)])
         for level in range(len(grams)):
             nodes = np.append(np.flatnonzero(run_heads(*numbers[: level + 1])), len(counts))
@@ -109,11 +126,14 @@ class Trie:
     def walk(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each level: the nodes of the grams' distinct prefixes, or -1, and which is each gram's."""
         words, numbers, keys = number_grams(grams)
-        places, known = self.vocabulary.successor(words)
+        common, rare = np.split(words, [np.searchsorted(words, LEAST_RARE_KEY)])
+        found = self.common.successor(common), self.rare.successor(rare - LEAST_RARE_KEY)
+        places, known = map(np.concatenate, zip(*found))
+        places[len(common) :] += self.common.count
         order = np.argsort(keys)
         heads, nodes = np.zeros(len(order), bool), np.zeros(1, np.int64)
         prefix = np.zeros(len(order), np.int64)
-        for level, number in enumerate(numbers[:, order]):
+        for level, number in enumerate(numbers.take(order, axis=1)):
             heads |= run_heads(number)
             context, word = nodes[prefix[heads]], number[heads]
             asked = np.flatnonzero((context >= 0) & known[word])
@@ -167,8 +187,8 @@ class Trie:
             if level:
                 own = np.where(nodes < 0, NO_PROBABILITY, self.parts[f"probabilities{level}"][nodes])
             else:
-                frequencies = EliasFano(self.parts["frequencies"])
-                own = frequencies[nodes + 1] - frequencies[np.maximum(nodes, 0)]
+                totals = EliasFano(self.parts["frequencies"])
+                own = totals[nodes + 1] - totals[np.maximum(nodes, 0)]
             answers.append(own[of_gram])
             if level < self.order - 1:
                 backoffs = np.where(nodes < 0, FULL_BACKOFF, self.parts[f"backoffs{level}"][nodes])
