@@ -13,21 +13,14 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from forecourt.llm.arrays import (
-    as_bytes,
-    chunks,
-    find_sorted,
-    from_bytes,
-    offsets_of,
-    ranges,
-    run_heads,
-)
+from forecourt.llm.arrays import as_bytes, from_bytes, offsets_of, ranges, run_heads
+from forecourt.llm.frames import in_chunks
 from forecourt.llm.words import SeenWords
 
 SPACE_MARK = "▁"
 # How much less likely than the rarest piece an unknown character or a byte of it is, in nats.
 FALLBACK_PENALTY = 10.0
-_NODES_PER_STEP = 1 << 17
+_NODES_PER_STEP = 1 << 15
 
 
 class Vocabulary:
@@ -69,11 +62,14 @@ class Vocabulary:
         self._index({spellings[piece]: piece for piece in ordinary.tolist()})
 
     def _index(self, pieces: dict[bytes, int]) -> None:
-        """Lay the pieces out as a trie whose state ``i + 1`` is reached by the ``i``-th sorted step."""
+        """Make a trie of the pieces: a bit per state and byte, whose ``i``-th set one leads to state ``i``."""
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         states = {prefix: state for state, prefix in enumerate(prefixes)}
-        self._steps = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
+        steps = np.zeros(len(prefixes) << 8, bool)
+        steps[[states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]]] = True
+        self._steps = np.packbits(steps, bitorder="little").view("<u8")
+        self._steps_before = offsets_of(np.bitwise_count(self._steps))
         self._completed = np.array([pieces.get(prefix, -1) for prefix in prefixes])
         # Whether a byte may follow another within one edge.
         self.joins = np.zeros((256, 256), bool)
@@ -82,6 +78,12 @@ class Vocabulary:
             if len(prefix) > 1:
                 self.joins[prefix[-2], prefix[-1]] = True
 
+    def _follow(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The state after one more byte each, or 0 where no piece goes on so."""
+        word = states << 2 | data >> 6
+        so_far = self._steps.take(word) << (63 - (data & 63))
+        return (self._steps_before.take(word) + np.bitwise_count(so_far)) * (so_far.view(np.int64) < 0)
+
     def normalise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and bytes of the texts as the model sees them."""
         bodies = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -92,7 +94,7 @@ class Vocabulary:
         """The node, length and piece of each edge that fits its node's ``room``, longest first."""
         found, node, state, length = [], np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(node):
-            state = find_sorted(self._steps, state << 8 | data[node + length]) + 1
+            state = self._follow(state, data[node + length])
             length += 1
             piece = self._completed[state]
             ending = np.flatnonzero(piece >= 0)
@@ -143,6 +145,21 @@ class Lattice:
     log_others: np.ndarray
 
 
+class _Growing:
+    """An array with room to spare, so that appending seldom copies it."""
+
+    def __init__(self, kind: type) -> None:
+        self._room = self.values = np.zeros(0, kind)
+
+    def extend(self, more: np.ndarray) -> None:
+        size = len(self.values) + len(more)
+        if size > len(self._room):
+            self._room = np.empty(2 * size, self._room.dtype)
+            self._room[: len(self.values)] = self.values
+        self._room[len(self.values) : size] = more
+        self.values = self._room[:size]
+
+
 class LatticeBuilder:
     """Builds lattices in which a path weighs the product of its pieces' weights to the power ``alpha``."""
 
@@ -152,11 +169,11 @@ class LatticeBuilder:
 
     def _forget(self) -> None:
         self._seen = SeenWords()
-        self._first_edge = np.zeros(1, np.int32)
-        self._edges = [np.zeros(0, kind) for kind in (np.int32, np.int16, np.float32, np.float32, np.float32)]
+        self._first_edge = _Growing(np.int32)
+        self._edges = [_Growing(kind) for kind in (np.int32, np.int16, np.float32, np.float32, np.float32)]
 
     def _weigh(self, links: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The number of edges of each node of ``links``, and the columns of those edges."""
+        """The first edge of each node of ``links``, and the columns of all their edges."""
         offsets, data = from_bytes(links)
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
         node, length, piece = self.vocabulary.edges(data, room)
@@ -182,10 +199,10 @@ class LatticeBuilder:
             above[down] = above[down - 1] + chance[down - 1]
             below[up] = below[up + 1] + chance[up + 1]
         with np.errstate(divide="ignore"):
-            return counts, [piece, length, log_chance, below, np.log(above + below)]
+            return first[:-1], [piece, length, log_chance, below, np.log(above + below)]
 
     def build(self, texts: pa.Array) -> Lattice:
-        if len(self._first_edge) > self.max_remembered_bytes:
+        if len(self._first_edge.values) > self.max_remembered_bytes:
             self._forget()
         text_offsets, data = self.vocabulary.normalise(texts)
         cut = np.ones(len(data) + 1, bool)
@@ -194,14 +211,11 @@ class LatticeBuilder:
         link_offsets = np.flatnonzero(cut)
         numbers, unseen = self._seen.number(as_bytes(link_offsets, data))
 
-        parts = chunks(np.diff(from_bytes(unseen)[0]), _NODES_PER_STEP)
-        weighed = [self._weigh(unseen[part]) for part in parts]
-        for counts, _ in weighed:
-            more = self._first_edge[-1] + np.cumsum(counts, dtype=np.int32)
-            self._first_edge = np.append(self._first_edge, more)
-        self._edges = [
-            np.concatenate([known, *[columns[place] for _, columns in weighed]], dtype=known.dtype)
-            for place, known in enumerate(self._edges)
-        ]
+        for part in in_chunks(unseen, _NODES_PER_STEP):
+            first, columns = self._weigh(unseen[part])
+            self._first_edge.extend(len(self._edges[0].values) + first)
+            for known, more in zip(self._edges, columns):
+                known.extend(more)
         nodes = ranges(from_bytes(self._seen.words)[0][numbers], np.diff(link_offsets))
-        return Lattice(text_offsets, link_offsets, self._first_edge.take(nodes), *self._edges)
+        edges = [known.values for known in self._edges]
+        return Lattice(text_offsets, link_offsets, self._first_edge.values.take(nodes), *edges)

@@ -19,6 +19,7 @@ from forecourt.llm.piece_lattice import LatticeBuilder, Vocabulary
 SAMPLES = 2
 ALPHA = 0.5
 
+_CHUNK_BYTES = 1 << 18
 _COLUMNS = (
     "doc_id long, sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 )
@@ -62,7 +63,7 @@ def sample_segmentations(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         vocabulary = _vocabulary(model.value)
         builder = LatticeBuilder(vocabulary, alpha)
-        for rows in (batch[part] for batch in batches for part in in_chunks(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in in_chunks(batch["text"], _CHUNK_BYTES)):
             search = GumbelSearch(builder.build(rows["text"]), rows["seed"].to_numpy())
             originals = rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
             for number, (inclusion, paths) in enumerate(zip(search.run(samples), search.paths), 1):
