@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from forecourt.llm.arrays import GOLDEN, mix, offsets_of, ranges, reduce_segments, run_heads
-from forecourt.llm.piece_lattice import Lattice
+from forecourt.llm.piece_lattice import MAX_IN_STEP, Lattice
 
 # Log probabilities are summed as integers of this unit, which no order of addition rounds differently.
 _UNIT = 2.0**-30
@@ -63,20 +63,34 @@ class GumbelSearch:
     def _gumbel(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         return -np.log(-np.log(self._uniform(stream, places)))
 
+    def _sample_edges(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        below, luck = self.lattice.below, self._uniform(stream, places)
+        edges = self.lattice.first_edge[places].astype(np.int64).clip(max=len(below) - 1)
+        passing = np.flatnonzero(luck < below[edges])
+        while len(passing):
+            edges[passing] += 1
+            passing = passing[luck[passing] < below[edges[passing]]]
+        return edges
+
     def _sample_onwards(self, taken: np.ndarray, resume: np.ndarray) -> None:
         """Enter in ``taken`` a random edge for each place reached from ``resume``, in all links at once."""
         lattice = self.lattice
         place = np.maximum(lattice.link_offsets[:-1], resume[self.link_text])
         end, stream = lattice.link_offsets[1:], self._new_stream()[self.link_text]
-        while len(going := np.flatnonzero(place < end)):
+        for _ in range(MAX_IN_STEP):
+            going = np.flatnonzero(place < end)
+            if not len(going):
+                return
             place, end, stream = place[going], end[going], stream[going]
-            edge, luck = lattice.first_edge[place].astype(np.int64), self._uniform(stream, place)
-            passing = np.flatnonzero(luck < lattice.below[edge])
-            while len(passing):
-                edge[passing] += 1
-                passing = passing[luck[passing] < lattice.below[edge[passing]]]
-            taken[place] = edge
-            place = place + lattice.length[edge]
+            taken[place] = edges = self._sample_edges(stream, place)
+            place = place + lattice.length[edges]
+
+        for start, stop, own_stream in zip(place, end, stream):
+            edges = self._sample_edges(own_stream, np.arange(start, stop))
+            lengths, step = lattice.length[edges].tolist(), 0
+            while step < len(lengths):
+                taken[start + step] = edges[step]
+                step += lengths[step]
 
     def _log_chances(self, places: np.ndarray, used: np.ndarray) -> np.ndarray:
         """For each place, the log chances of its edges; minus infinity for ``used`` and missing ones."""

@@ -7,6 +7,7 @@ distinct link of the chain is worked out once.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from forecourt.llm.words import SeenWords
 SPACE_MARK = "▁"
 # How much less likely than the rarest piece an unknown character or a byte of it is, in nats.
 FALLBACK_PENALTY = 10.0
+# Links are worked through in step for so many nodes. Few are longer, and a plain loop finishes those.
+MAX_IN_STEP = 128
 _NODES_PER_STEP = 1 << 15
 
 
@@ -62,7 +65,7 @@ class Vocabulary:
         self._index({spellings[piece]: piece for piece in ordinary.tolist()})
 
     def _index(self, pieces: dict[bytes, int]) -> None:
-        """Make a trie of the pieces: a bit per state and byte, whose ``i``-th set one leads to state ``i``."""
+        """Make the pieces a trie: a bit per state and byte, whose ``i``-th set one leads to state ``i``."""
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         states = {prefix: state for state, prefix in enumerate(prefixes)}
@@ -145,6 +148,25 @@ class Lattice:
     log_others: np.ndarray
 
 
+def _log_ways_on(first: np.ndarray, weights: np.ndarray, target: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For each node, the log weight of all ways to the end of its link: the exact heuristic for A-star."""
+    ahead, counts = np.zeros(len(first)), np.diff(first)
+    near = np.flatnonzero((counts > 0) & (room <= MAX_IN_STEP))
+    near = near[np.argsort(room[near].astype(np.int16), kind="stable")]
+    for step in np.split(near, np.flatnonzero(run_heads(room[near]))[1:]):
+        edges = ranges(first[step], counts[step])
+        ways = weights[edges] + ahead[target[edges]]
+        ahead[step] = np.logaddexp.reduceat(ways, offsets_of(counts[step])[:-1])
+
+    far = np.flatnonzero((counts > 0) & (room > MAX_IN_STEP))
+    sums, first, weights, target = map(memoryview, (ahead, first, weights, target))
+    for node in memoryview(far[::-1]):
+        ways = [weights[edge] + sums[target[edge]] for edge in range(first[node], first[node + 1])]
+        most = max(ways)
+        sums[node] = most + math.log(sum([math.exp(way - most) for way in ways]))
+    return ahead
+
+
 class _Growing:
     """An array with room to spare, so that appending seldom copies it."""
 
@@ -180,18 +202,12 @@ class LatticeBuilder:
         counts = np.bincount(node, minlength=len(data))
         first = offsets_of(counts)
 
-        # From the ends backwards, the log weight of all ways to finish: the exact heuristic for A-star.
-        ahead = np.zeros(len(data) + 1)
         target = np.where(length < room[node], node + length, len(data))
-        through = self.alpha * self.vocabulary.weights[piece]
-        nodes = np.flatnonzero(counts)
-        nodes = nodes[np.argsort(room[nodes], kind="stable")]
-        for step in np.split(nodes, np.flatnonzero(run_heads(room[nodes]))[1:]):
-            edges = ranges(first[step], counts[step])
-            through[edges] += ahead[target[edges]]
-            ahead[step] = np.logaddexp.reduceat(through[edges], offsets_of(counts[step])[:-1])
-        log_chance = through - ahead[node]
+        weights = self.alpha * self.vocabulary.weights[piece]
+        ahead = _log_ways_on(first, weights, target, room)
+        log_chance = weights + ahead[target] - ahead[node]
 
+        nodes = np.arange(len(data))
         chance, above, below = np.exp(log_chance).clip(1e-30), np.zeros(len(node)), np.zeros(len(node))
         for place in range(1, counts.max()):
             nodes = nodes[counts[nodes] > place]

@@ -88,6 +88,15 @@ def test_a_text_gets_the_same_samples_whatever_came_before_or_stands_beside_it()
     assert alone == beside != other_key
 
 
+def test_a_long_unbroken_run_is_sampled_as_a_short_one_would_be(monkeypatch):
+    text = f"so {prose(1, 150).replace(' ', 'é')} long"
+    (finished_by_loop,) = draw([text], 3, 0.5)
+    for module in ("piece_lattice", "gumbel_search"):
+        monkeypatch.setattr(f"forecourt.llm.{module}.MAX_IN_STEP", 10_000)
+    for found, wanted in zip(finished_by_loop, *draw([text], 3, 0.5), strict=True):
+        assert found[0] == wanted[0] and found[1:] == pytest.approx(wanted[1:])
+
+
 @pytest.mark.together
 def test_odd_rows_survive_the_round_trip_under_any_partitioning(spark):
     docs = frame(spark, [*ODD_DOCS, (1, "a literal ▁ reads as a space")], "seed", "sample")
