@@ -1,11 +1,14 @@
 """From raw documents to token ids: drop unknown languages, copies and leaks; hide secrets; encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever those are called and whatever nulls
+they hold. Texts of any length are processed whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from forecourt.llm.queries import PIECE_MODEL
 from forecourt.llm.secrets import redact_secrets, scan_secrets
 from forecourt.llm.segmentations import sample_segmentations
 from forecourt.llm.tokenising import tokenizer_file
-from forecourt.session import output_folder
+from forecourt.session import build_session, output_folder
 from forecourt.sources.tables import Tables
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder to keep each stage's result in")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)

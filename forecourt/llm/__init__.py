@@ -2,5 +2,6 @@
 
 Nothing else in the library imports this package. Operators take and return DataFrames. Those that
 judge one row at a time append their columns to the input, replacing input columns of the same
-name, and leave the rest as they are; the others read only the columns they name. Ids are integers.
+name, and leave the rest as they are; the others read only the columns they name. Ids are
+integers. A text of any length is processed whole, so a task needs memory in proportion to the longest.
 """

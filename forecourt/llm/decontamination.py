@@ -127,7 +127,8 @@ def find_contamination(
     cut between items into shards of about that size, each searched for in a scan of its own.
 
     Null and empty texts have no words, in both tables. An item without an id hits words but is not
-    listed. Repeated items count once, and repeated documents each get their result.
+    listed. Repeated items count once, and repeated documents each get their result. An empty benchmark
+    hits nothing. Texts of any length are searched whole, and input columns of these names are replaced.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")

@@ -47,7 +47,8 @@ class LanguageIdentifier:
 
         A rejected text still gets the likeliest language. One that is null or has no letter is
         ``und`` with a score of 0 and is rejected, as are all if there was nothing to learn from.
-        Repeated rows each get their result, and a tie goes to the language that sorts first.
+        Repeated rows each get their result, and a tie goes to the language that sorts first. An empty
+        table stays empty, and input columns of these names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -84,7 +84,9 @@ def scan_licences(
     Texts are matched where they are read, and only paths are shuffled: each distinct directory is
     joined once with its ancestors. Paths are separated by ``/``; empty and ``.`` parts are ignored.
     A file without a path inherits nothing, and those without a repository form one. Of several
-    licence files in a directory the closest match wins. Repeated rows each get their result.
+    licence files in a directory the closest match wins. A null or empty text declares nothing, and a
+    long one is read whole. Repeated rows each get their result, an empty table gives an empty one, and
+    other columns are ignored.
     """
     named = files.select(*map(column, (doc_id, repo, path, text))).toDF("doc_id", "repo", "path", "text")
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))

@@ -186,7 +186,8 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and no links. A row without an id has no links either:
     its component is null and it is kept. Rows that share an id are one document, linked through
-    any of their texts, and each of them is returned. An empty table gives an empty result.
+    any of their texts, and each of them is returned. An empty table gives an empty result. Texts of
+    any length count whole, and other columns are ignored.
     """
     texts = ids_and_texts(docs, doc_id, text)
     sketches = stored(_sketch(texts, method))

@@ -60,7 +60,8 @@ def write_packed_tokens(
     folder must not have a manifest yet.
 
     A null or empty text is just the end id. Rows without an id come first, and rows that share one
-    are all kept, in an order that their texts decide. An empty table gives an empty manifest.
+    are all kept, in an order that their texts decide. An empty table gives an empty manifest. A long
+    text is never cut or spread over files, and other columns are ignored.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))

@@ -236,7 +236,8 @@ def scan_secrets(
     ``max_decoded_bytes`` plus ``MAX_EXPANSION`` times its own size. Beyond that, what was found is
     returned with ``scan_complete`` false; the text itself is always scanned in full.
 
-    A null or empty text has no secrets. Repeated rows each get their result.
+    A null or empty text has no secrets. Repeated rows each get their result, an empty table stays
+    empty, and input columns of these names are replaced.
     """
 
     def scan(texts: pa.Array) -> tuple:

@@ -54,7 +54,8 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the id and the text, so retries and repeated rows give the
     same; a null id is a key like any other. A text with fewer segmentations gets them all, and a
-    null or empty one has a single segmentation without pieces.
+    null or empty one has a single segmentation without pieces. An empty table gives an empty result,
+    and other columns are ignored.
     """
     if samples < 1 or alpha < 0:
         raise ValueError(f"need at least one sample and an alpha of 0 or more, not {samples} and {alpha}")

@@ -156,7 +156,8 @@ def top_k_search(
 
     A row takes no part if its id, its vector or a component is null, or a component is not finite.
     The shorter of two vectors counts as padded with zeros. Repeated rows are separate candidates,
-    and repeated queries are each answered. An empty table gives an empty result.
+    and repeated queries are each answered. An empty table gives an empty result, and other columns are
+    ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

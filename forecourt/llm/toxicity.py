@@ -36,7 +36,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Append each whole text's toxicity ``score``, and ``predicted``: 1 if it reaches ``threshold``.
 
-        A null or empty text scores like one without any telling word. Repeated rows each get their result.
+        A null or empty text scores like one without any telling word. Repeated rows each get their
+        result, an empty table stays empty, and input columns of these names are replaced.
         """
         model = docs.sparkSession.sparkContext.broadcast(self.model)
 

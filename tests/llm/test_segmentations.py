@@ -88,6 +88,19 @@ def test_a_text_gets_the_same_samples_whatever_came_before_or_stands_beside_it()
     assert alone == beside != other_key
 
 
+def test_a_unigram_model_has_the_segmentations_that_the_library_lists():
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for number, piece in enumerate(["▁", "a", "é", "aé", "▁a", "éa", "▁aéa"]):
+        model.pieces.add(piece=piece, score=-1.5 - number / 3)
+    vocabulary, text = Vocabulary(model.SerializeToString()), " aéa  a😀é"
+    (samples,) = draw([text], 100, 0.7, builder=LatticeBuilder(vocabulary, 0.7))
+    listed = vocabulary.processor.nbest_encode(text, nbest_size=100)
+    scores = 0.7 * np.array([sum(vocabulary.processor.get_score(ids)) for ids in listed])
+    wanted = dict(zip(map(tuple, listed), scores - np.logaddexp.reduce(scores)))
+    assert {ids: log_prob for ids, log_prob, _ in samples} == pytest.approx(wanted, abs=1e-4)
+
+
 def test_a_long_unbroken_run_is_sampled_as_a_short_one_would_be(monkeypatch):
     text = f"so {prose(1, 150).replace(' ', 'é')} long"
     (finished_by_loop,) = draw([text], 3, 0.5)
