@@ -14,6 +14,8 @@ from forecourt.llm import bits
 from forecourt.llm.arrays import offsets_of
 
 _HEADER_BYTES = 16
+# So many searches at a time keep their working arrays in the processor's cache.
+_TARGETS_PER_STEP = 1 << 14
 # For each byte, the places of its set bits in order.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
@@ -79,18 +81,19 @@ class EliasFano:
         The zeros of the unary part delimit the values that share the target's high part, and a
         binary search of their low bits does the rest.
         """
+        steps = np.split(targets, range(_TARGETS_PER_STEP, len(targets), _TARGETS_PER_STEP))
+        return tuple(map(np.concatenate, zip(*map(self._successor, steps))))
+
+    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         high = np.minimum(targets >> self.width, self._nth_zero.before[-1] - 1)
         low = targets & ((1 << self.width) - 1)
         end = self._nth_zero(high) - high
-        first = np.where(high > 0, self._nth_zero(np.maximum(high - 1, 0)) - (high - 1), 0)
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            difference = bits.unpack(self._low, self.width, middle) - low[searching]
-            below = difference < 0
-            first[searching[below]] = middle[below] + 1
-            end[searching[~below]] = middle[~below]
-            equal[searching[difference == 0]] = True
-            searching = searching[first[searching] < end[searching]]
-        return first, equal
+        first = (self._nth_zero(np.maximum(high - 1, 0)) - (high - 1)) * (high > 0)
+        searching, size = np.arange(len(targets)), end - first
+        while len(going := np.flatnonzero(size > 0)):
+            searching, size = searching[going], size[going]
+            half = size >> 1
+            below = bits.unpack(self._low, self.width, first[searching] + half) < low[searching]
+            first[searching] += below * (half + 1)
+            size = (size - below) >> 1
+        return first, (first < end) & (bits.unpack(self._low, self.width, first) == low)

@@ -30,7 +30,7 @@ from forecourt.llm.ngram_batches import (
 from forecourt.llm.ngram_trie import Trie, dequantise, read_parts, unseen
 from forecourt.sources.folders import TaskFolder
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 4 << 20
 SLICE_COLUMNS = "slice int, structure string, values string"
 SUMMARY_COLUMNS = "order int, n_tokens long, n_distinct long, keys string"
 
@@ -38,6 +38,17 @@ _MESSAGE_COLUMNS = "block long, packed array<binary>, documents array<binary>"
 _SCORE_COLUMNS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def _request(grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ``places`` above their n-grams. Places and first words mostly rise, and are given as gaps."""
+    first, *others = grams.take(places, axis=1)
+    return np.stack([np.diff(places, prepend=0) % grams.shape[1], np.diff(first, prepend=0), *others])
+
+
+def _requested_grams(requests: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    first = np.concatenate([np.cumsum(gaps) for gaps in np.split(requests[1], offsets[1:-1])])
+    return np.vstack([first, requests[2:]])
+
+
 def _text_scores(found: np.ndarray, lengths: np.ndarray, slots: int) -> list[np.ndarray]:
     """Each text's known tokens and two scores, from what ``Trie.look_up`` gave at each of its places."""
     place = ranges(0, lengths)
@@ -78,10 +89,7 @@ class LanguageModel:
         return self._interpolate(self._answer(requests).repartition("block").sortWithinPartitions("block"))
 
     def _ask(self, texts: DataFrame, block_bytes: int) -> DataFrame:
-        """A message from each block to each slice: its n-grams, under the gaps between their places.
-
-        The first message of a block also lists the block's documents.
-        """
+        """A request from each block to each slice. A block's first one also lists its documents."""
         keys, borders = self.spark.sparkContext.broadcast(self.keys), self.borders
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -89,8 +97,7 @@ class LanguageModel:
             for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
                 offsets, grams = keys.value.grams(block["text"], len(borders))
                 slices, places = by_slice(grams, borders)
-                gaps = [np.diff(own, prepend=0) % offsets[-1] for own in places]
-                packed = [pack_rows(np.vstack([gap, grams.take(own, 1)])) for gap, own in zip(gaps, places)]
+                packed = [pack_rows(_request(grams, own)) for own in places]
                 ids = block["doc_id"]
                 documents = pack_rows(np.stack([np.diff(offsets), ids.fill_null(0), ids.is_null()]))
                 yield slices, [number] * len(slices), packed, [documents] + [None] * (len(slices) - 1)
@@ -106,7 +113,8 @@ class LanguageModel:
                 mapped = [read_parts(files.open(name)) for name in slice_files.value.get(number, ())]
                 look_up = Trie(mapped[0] | mapped[1]).look_up if mapped else unseen
                 for taken, offsets, asked in unpacked_in_steps(messages):
-                    answers = np.split(np.vstack([asked[0], look_up(asked[1:])]), offsets[1:-1], axis=1)
+                    found = look_up(_requested_grams(asked, offsets))
+                    answers = np.split(np.vstack([asked[0], found]), offsets[1:-1], axis=1)
                     blocks, documents = ([each[name] for each in taken] for name in ("block", "documents"))
                     yield blocks, list(map(pack_rows, answers)), documents
 

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from forecourt.llm.arrays import dense_ranks, find_sorted, offsets_of, ranges, run_heads
+from forecourt.llm.arrays import offsets_of, ranges, run_heads
 from forecourt.llm.frames import in_chunks
-from forecourt.llm.ngram_trie import LEAST_RARE_KEY, number_grams
+from forecourt.llm.ngram_trie import LEAST_RARE_KEY, sort_keys
 from forecourt.llm.words import AT_WHITESPACE, Words
 
 # The keys of the marks before a text, at its end, and after its end.
 BEGIN, END, BEYOND = range(3)
 _FIRST_WORD = 3
 _GRAMS_PER_STEP = 1 << 19
-# The bytes of a packed value: up to three for ranks, counts and codes, and eight for fingerprints.
-_SIZES = (1, 2, 3, 8)
+_PIECES_PER_ROW = 5
+# Packed bytes have uneven frequencies and long runs, but few short repeats worth looking for.
+_ENTROPY_CODING = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=8)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -37,19 +38,28 @@ class WordKeys:
     """Stands for a common word by its rank, which packs well, and for any other by its fingerprint."""
 
     def __init__(self, commonest_first: np.ndarray) -> None:
-        self.ranks = np.argsort(commonest_first).astype(np.int32)
-        self.common = commonest_first[self.ranks]
+        ranks = np.argsort(commonest_first)
+        self._keys = np.append(ranks + _FIRST_WORD, 0).astype(np.int32)
+        self._sorted = np.append(commonest_first[ranks].view(np.uint64), np.uint64(1 << 63))
+        self._shift = 62 - len(ranks).bit_length()
+        stretches = np.arange(1 << 62 - self._shift) << self._shift | LEAST_RARE_KEY
+        self._starts = np.searchsorted(self._sorted, stretches.view(np.uint64)).astype(np.int32)
+
+    def _of(self, words: np.ndarray) -> np.ndarray:
+        """Fingerprints are spread evenly, so their leading bits tell within a step or two where they sort."""
+        places, wanted = self._starts.take((words - LEAST_RARE_KEY) >> self._shift), words.view(np.uint64)
+        early = np.flatnonzero(self._sorted.take(places) < wanted)
+        while len(early):
+            places[early] += 1
+            early = early[self._sorted.take(places[early]) < wanted[early]]
+        return np.where(self._sorted.take(places) == wanted, self._keys.take(places), words)
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's n-grams start, and the n-grams as columns: one from each word and both marks."""
         words = Words.split(texts, AT_WHITESPACE)
-        distinct, which = dense_ranks(fingerprints(words))
-        places = find_sorted(self.common, distinct)
-        distinct[places >= 0] = self.ranks[places[places >= 0]] + _FIRST_WORD
-
         offsets = offsets_of(words.counts + 2)
         grams = np.full((order, offsets[-1]), BEGIN, np.int64)
-        grams[0, ranges(offsets[:-1] + 1, words.counts)] = distinct[which]
+        grams[0, ranges(offsets[:-1] + 1, words.counts)] = self._of(fingerprints(words))
         grams[0, offsets[1:] - 1] = END
         for earlier, later in itertools.pairwise(grams):
             later[:-1] = earlier[1:]
@@ -59,7 +69,7 @@ class WordKeys:
 
 def sum_counts(counted: np.ndarray) -> np.ndarray:
     """Sort columns that each hold an n-gram above its count, and add up the counts of equal n-grams."""
-    keys = number_grams(counted[:-1])[2]
+    keys = sort_keys(counted[:-1])
     order = np.argsort(keys)
     heads = np.flatnonzero(run_heads(keys[order]))
     summed = counted.take(order[heads], axis=1)
@@ -72,44 +82,56 @@ def by_slice(grams: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, list[n
 
     A border opens the next slice. Runs of one first word, and of the answers about it, pack to little.
     """
-    _, numbers, keys = number_grams(np.concatenate([borders, grams], axis=1))
+    keys = sort_keys(np.concatenate([borders, grams], axis=1))
     count = borders.shape[1]
     slices = np.searchsorted(keys[:count], keys[count:], "right")
-    places = np.sort((slices + numbers[0, count:]) << 32 | np.arange(len(slices))) & 0xFFFFFFFF
+    groups = slices + np.minimum(grams[0], 1 << 24)
+    places = np.sort(groups << 32 | np.arange(len(slices))) & 0xFFFFFFFF
     heads = np.flatnonzero(run_heads(slices[places]))
     return slices[places[heads]], np.split(places, heads[1:])
 
 
-def _pack_row(row: np.ndarray) -> list[np.ndarray]:
-    """Each value's class of size, then the values of each class, one array for each place of their bytes."""
-    row = np.ascontiguousarray(row, "<i8").view("<u8")
-    classes = sum((row >= 1 << 8 * size).view(np.uint8) for size in _SIZES[:-1])
-    planes = [classes]
-    for number, size in enumerate(_SIZES):
-        values = row.take(np.flatnonzero(classes == number)).view(np.uint8).reshape(-1, 8)
-        planes += list(values.T[:size]) if size < 8 else [values]
-    return planes
+def _pack_row(row: np.ndarray, compress: Callable[[np.ndarray], bytes]) -> list[bytes]:
+    """Values are grouped by size: one, two, three or eight bytes.
+
+    The sizes and each group's leading bytes are compressed apart from the rest, which is close to
+    random. A row of single bytes takes just one piece.
+    """
+    row = row.astype("<u8")
+    if row.max() < 1 << 8:
+        return [compress(row.astype(np.uint8)), b"", b"", b"", b""]
+    sizes = sum((row >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
+    ordered = row.take(np.argsort(sizes, kind="stable"))
+    one, two, three, _ = np.bincount(sizes, minlength=4).cumsum()
+    planes = ordered.view(np.uint8).reshape(-1, 8)
+    leading = planes[:one, 0], planes[one:two, 1], planes[two:three, 2]
+    rest = np.concatenate([planes[one:three, 0], planes[two:three, 1], planes[three:].ravel()])
+    return [compress(np.ascontiguousarray(piece)) for piece in (sizes, *leading, rest)]
+
+
+def _unpack_row(pieces: list[bytes], decompress: Callable[[bytes], bytes]) -> np.ndarray:
+    if not pieces[1]:
+        return np.frombuffer(decompress(pieces[0]), np.uint8)
+    sizes, ones, twos, threes, rest = (np.frombuffer(decompress(piece), np.uint8) for piece in pieces)
+    one, two, three = itertools.accumulate(map(len, (ones, twos, threes)))
+    planes = np.zeros((len(sizes), 8), np.uint8)
+    planes[:one, 0], planes[one:two, 1], planes[two:three, 2] = ones, twos, threes
+    for part in (planes[one:three, 0], planes[two:three, 1], planes[three:].ravel()):
+        part[:], rest = rest[: len(part)], rest[len(part) :]
+    row = np.empty(len(sizes), np.int64)
+    row[np.argsort(sizes, kind="stable")] = planes.view("<i8").ravel()
+    return row
 
 
 def pack_rows(rows: np.ndarray) -> list[bytes]:
-    """Compress a matrix of integers that are mostly small. Bytes that mean alike are compressed together."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    planes = itertools.chain.from_iterable(map(_pack_row, rows))
-    return [compressor.compress(plane.tobytes()) if plane.size else b"" for plane in planes]
+    """Compress a matrix of 64-bit integers that are mostly small."""
+    compress = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING).compress
+    return [piece for row in rows for piece in _pack_row(row, compress)]
 
 
 def unpack_rows(pieces: list[bytes]) -> np.ndarray:
-    decompressor, rows = zstandard.ZstdDecompressor(), []
-    planes = (np.frombuffer(piece and decompressor.decompress(piece), np.uint8) for piece in pieces)
-    for classes in planes:
-        rows.append(row := np.empty(len(classes), np.int64))
-        for number, size in enumerate(_SIZES):
-            if size < 8:
-                values = sum(next(planes).astype(np.int64) << 8 * place for place in range(size))
-            else:
-                values = next(planes).view("<i8")
-            row[np.flatnonzero(classes == number)] = values
-    return np.stack(rows)
+    decompress, starts = zstandard.ZstdDecompressor().decompress, range(0, len(pieces), _PIECES_PER_ROW)
+    return np.array([_unpack_row(pieces[at : at + _PIECES_PER_ROW], decompress) for at in starts], np.int64)
 
 
 def unpacked_in_steps(messages: Iterable[dict]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:

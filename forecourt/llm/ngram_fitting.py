@@ -26,7 +26,7 @@ from forecourt.llm.ngram_batches import (
     text_blocks,
     unpacked_in_steps,
 )
-from forecourt.llm.ngram_trie import Trie, number_grams, read_parts, write_parts
+from forecourt.llm.ngram_trie import Trie, read_parts, sort_keys, write_parts
 from forecourt.llm.words import AT_WHITESPACE, Words
 from forecourt.session import single_use, small_table
 from forecourt.sources.folders import TaskFolder
@@ -54,7 +54,7 @@ def _count_words(texts: DataFrame, max_ranked: int) -> tuple[int, int, np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            yield pa.array(fingerprints(Words.split(block["text"], AT_WHITESPACE))).value_counts().flatten()
+            yield np.unique(fingerprints(Words.split(block["text"], AT_WHITESPACE)), return_counts=True)
             yield [None], [len(block)]
 
     counts = stored(map_batches(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
@@ -84,9 +84,9 @@ def _draw_borders(texts: DataFrame, keys: Broadcast, order: int, slices: int, ra
     chance = F.least(F.lit(1.0), (F.coalesce(F.octet_length("text"), F.lit(0)) + 2) * rate)
     read = texts.withColumn("chance", chance).where(F.rand(1) < F.col("chance"))
     sample = from_lists(map_batches(read, draw, "gram array<long>").toArrow()["gram"])[1].reshape(-1, order).T
-    sort_keys = number_grams(sample)[2]
-    cuts = np.argsort(sort_keys)[np.arange(1, slices) * len(sort_keys) // slices] if len(sort_keys) else []
-    return sample[:, cuts][:, np.unique(sort_keys[cuts], return_index=True)[1]]
+    ranks = sort_keys(sample)
+    cuts = np.argsort(ranks)[np.arange(1, slices) * len(ranks) // slices] if len(ranks) else []
+    return sample[:, cuts][:, np.unique(ranks[cuts], return_index=True)[1]]
 
 
 def _border_shares(trie: Trie, borders: np.ndarray, number: int) -> list[tuple]:

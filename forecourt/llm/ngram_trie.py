@@ -48,30 +48,36 @@ def dequantise(codes: np.ndarray) -> np.ndarray:
     return _SCALE[codes]
 
 
-def _number_words(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the grams in places among them. Small keys need no sorting for it."""
-    numbers = grams.flatten()
-    rare = np.flatnonzero(numbers >= LEAST_RARE_KEY)
-    rare_keys, rare_numbers = dense_ranks(numbers[rare])
-    numbers[rare] = -1
-    present = np.zeros(numbers.max(initial=0) + 2, bool)
-    present[numbers] = True
-    common_keys, places = np.flatnonzero(present[:-1]), np.zeros(len(present), np.int32)
-    places[common_keys] = np.arange(len(common_keys))
-    numbers[:] = places.take(numbers)
-    numbers[rare] = len(common_keys) + rare_numbers
-    return np.append(common_keys, rare_keys), numbers.reshape(grams.shape)
-
-
-def number_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For n-grams as columns: their words, the grams in word numbers, and a key that sorts like them."""
-    vocabulary, numbers = _number_words(grams)
-    keys = numbers[0]
-    for place in numbers[1:]:
-        if (int(keys.max(initial=0)) + 1) * len(vocabulary) >= 1 << 63:
+def _small_keys(grams: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """The grams with rare words numbered after the common keys, the first such number, and their keys."""
+    small = grams.flatten()
+    rare = np.flatnonzero(small >= LEAST_RARE_KEY)
+    rare_keys, rare_numbers = dense_ranks(small[rare])
+    small[rare] = 0
+    first_rare = int(small.max(initial=0)) + 1
+    small[rare] = first_rare + rare_numbers
+    return small.reshape(grams.shape), first_rare, rare_keys
+
+
+def _number_words(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct common and rare keys in order, and the grams in places among them all."""
+    small, first_rare, rare_keys = _small_keys(grams)
+    present = np.zeros(first_rare + len(rare_keys), bool)
+    present[small] = True
+    keys, places = np.flatnonzero(present), np.zeros(len(present), np.int32)
+    places[keys] = np.arange(len(keys))
+    return keys[keys < first_rare], rare_keys - LEAST_RARE_KEY, places.take(small).astype(np.int64)
+
+
+def sort_keys(grams: np.ndarray) -> np.ndarray:
+    """For n-grams given as columns, one integer each that sorts and compares as they do."""
+    small, first_rare, rare_keys = _small_keys(grams)
+    keys, radix = small[0], first_rare + len(rare_keys)
+    for place in small[1:]:
+        if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
             keys = dense_ranks(keys)[1]
-        keys = keys * len(vocabulary) + place
-    return vocabulary, numbers, keys
+        keys = keys * radix + place
+    return keys
 
 
 def unseen(grams: np.ndarray) -> np.ndarray:
@@ -107,9 +113,8 @@ class Trie:
     @classmethod
     def build(cls, grams: np.ndarray, counts: np.ndarray) -> Trie:
         """A trie, as yet without probabilities, of distinct n-grams given as sorted columns."""
-        (vocabulary, numbers), totals = _number_words(grams), offsets_of(counts)
-        is_rare = vocabulary >= LEAST_RARE_KEY
-        parts = {"common": vocabulary[~is_rare], "rare": vocabulary[is_rare] - LEAST_RARE_KEY}
+        common, rare, numbers = _number_words(grams)
+        parts, totals = {"common": common, "rare": rare}, offsets_of(counts)
         contexts = np.array([0, len(counts)])
         for level in range(len(grams)):
             nodes = np.append(np.flatnonzero(run_heads(*numbers[: level + 1])), len(counts))
@@ -125,12 +130,10 @@ class Trie:
 
     def walk(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each level: the nodes of the grams' distinct prefixes, or -1, and which is each gram's."""
-        words, numbers, keys = number_grams(grams)
-        common, rare = np.split(words, [np.searchsorted(words, LEAST_RARE_KEY)])
-        found = self.common.successor(common), self.rare.successor(rare - LEAST_RARE_KEY)
-        places, known = map(np.concatenate, zip(*found))
+        common, rare, numbers = _number_words(grams)
+        places, known = map(np.concatenate, zip(self.common.successor(common), self.rare.successor(rare)))
         places[len(common) :] += self.common.count
-        order = np.argsort(keys)
+        order = np.argsort(sort_keys(numbers))
         heads, nodes = np.zeros(len(order), bool), np.zeros(1, np.int64)
         prefix = np.zeros(len(order), np.int64)
         for level, number in enumerate(numbers.take(order, axis=1)):
