@@ -54,7 +54,7 @@ def in_three_deliveries(spark, interrupted, tmp_path):
         tables = awkward_tables()
         feeds = {name: random.Random(1).sample(tables[name], len(tables[name])) for name in FEEDS}
         at_rest = {name: rows for name, rows in tables.items() if name not in FEEDS}
-        folder = write_tables(tmp_path / plan.__name__, **at_rest)
+        folder = write_tables(tmp_path / plan.__name__ / table_name, **at_rest)
         for part in range(3):
             for name, rows in feeds.items():
                 deliver(folder, name, rows[part::3])
