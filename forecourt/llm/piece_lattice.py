@@ -121,8 +121,9 @@ class Vocabulary:
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> list[str]:
         """The text of each run of ids. An id that the model lacks reads as its unknown piece."""
-        ids = np.where((ids >= 0) & (ids < len(self.spellings)), ids, self.processor.unk_id())
-        starts, data = from_bytes(self.spellings.take(ids.astype(np.int32)))
+        is_piece = (ids >= 0) & (ids < len(self.spellings))
+        ids = np.where(is_piece, ids, self.processor.unk_id()).astype(np.int32)
+        starts, data = from_bytes(self.spellings.take(ids))
         bodies = as_bytes(starts[offsets], data).to_pylist()
         firsts = np.searchsorted(starts, starts[offsets[:-1]], "right") - 1
         skipped = [bool(body and self._opens_text[ids[first]]) for body, first in zip(bodies, firsts)]
