@@ -17,7 +17,7 @@ from forecourt.llm.training import fit_on_sample
 UNDETERMINED = "und"
 TRAINING = Training(Subwords(shortest=2, longest=4, bits=21, digits=False), embedding_rate=3.0)
 MAX_SAMPLE_BYTES = 8 << 20
-PRECISION = 0.99
+LEAST_SCORE = 0.5
 
 _EXCERPT_WORDS = (1, 2, 4, 8, 16)
 _CALIBRATE_EVERY = 5
@@ -35,7 +35,7 @@ class LanguageIdentifier:
     temperature: float = 1.0
     # A mean of few subwords is noisy, so the logits of a text of so many letters count only half.
     half_trusted_letters: int = 1
-    least_score: float = 0.5
+    least_score: float = LEAST_SCORE
     least_coverage: float = 0.0
 
     def chances(self, reading: Reading) -> np.ndarray:
@@ -60,9 +60,9 @@ class LanguageIdentifier:
                 reading = reader.read(texts)
                 readable = (reading.n_letters > 0) & bool(identifier.languages)
                 score = identifier.chances(reading).max(axis=1) * readable
-                rejected = (score < identifier.least_score) | (reading.coverage < identifier.least_coverage)
+                doubtful = (score < identifier.least_score) | (reading.coverage < identifier.least_coverage)
                 answers = np.where(readable, reading.logits.argmax(axis=1), len(names) - 1)
-                return names.take(answers), score, rejected
+                return names.take(answers), score, doubtful | ~readable
 
             return identify
 
@@ -81,10 +81,8 @@ def _with_excerpts(texts: pa.Array, labels: np.ndarray, seed: int) -> tuple[pa.A
     return pa.concat_arrays([texts, pa.array(excerpts, texts.type)]), np.append(labels, their_labels)
 
 
-def _calibrate(
-    raw: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, precision: float
-) -> LanguageIdentifier:
-    """Fit the calibration and the two limits on examples that the model has not seen."""
+def _calibrate(raw: LanguageIdentifier, texts: pa.Array, labels: np.ndarray) -> LanguageIdentifier:
+    """Fit the calibration and the least coverage on examples that the model has not seen."""
     reading = Reader(raw.model).read(texts)
     readable = reading.n_letters > 0
     if not readable.any():
@@ -96,12 +94,7 @@ def _calibrate(
 
     grid = itertools.product(_TEMPERATURES, _HALF_TRUSTED_LETTERS)
     best = min((replace(raw, temperature=heat, half_trusted_letters=half) for heat, half in grid), key=loss)
-    scores = best.chances(reading).max(axis=1)
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum((reading.logits.argmax(axis=1) == labels)[order])
-    accepted = np.flatnonzero(right >= precision * np.arange(1, len(order) + 1)).max(initial=len(order) // 2)
-    least_score = scores[order[accepted + 1 :]].max(initial=raw.least_score)
-    return replace(best, least_score=least_score, least_coverage=np.median(reading.coverage) / 4)
+    return replace(best, least_coverage=np.median(reading.coverage) / 4)
 
 
 def fit_language_identifier(
@@ -109,16 +102,17 @@ def fit_language_identifier(
     *,
     text: str = "text",
     lang: str = "lang",
-    precision: float = PRECISION,
+    least_score: float = LEAST_SCORE,
     max_sample_bytes: int = MAX_SAMPLE_BYTES,
     training: Training = TRAINING,
 ) -> LanguageIdentifier:
     """Learn the values of ``lang`` from a sample of about ``max_sample_bytes`` of texts, equal for each.
 
     A fifth of the sample is set aside, with short excerpts of it, to calibrate on. It gives the
-    softmax its temperature by length of text, and the least score above which answers reach
-    ``precision``: never under a half, nor so high that most would be rejected. A text is also rejected
-    if it has under a quarter of the usual share of known subwords, as one in an unseen script does.
+    softmax its temperature by length of text, so that a score is the chance of being right. A text is
+    rejected if that is under ``least_score``, or if it has under a quarter of the usual share of known
+    subwords, as one in an unseen script does.
+
     Rows with a null text or language teach nothing, and repeated texts count once.
     """
 
@@ -129,7 +123,7 @@ def fit_language_identifier(
         learned = _with_excerpts(texts.filter(~aside), labels[~aside], training.seed)
         unseen = _with_excerpts(texts.filter(aside), labels[aside], training.seed)
         model = SubwordModel.train(*learned, max(len(rates), 1), training)
-        return _calibrate(LanguageIdentifier(list(rates), model), *unseen, precision)
+        return _calibrate(LanguageIdentifier(list(rates), model, least_score=least_score), *unseen)
 
     examples = docs.select(column(lang).alias("label"), column(text).alias("text"))
     return fit_on_sample(examples, max_sample_bytes, train)

@@ -90,6 +90,20 @@ def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     assert identifier.identify(frame(spark, [])).isEmpty()
 
 
+@pytest.mark.together
+def test_foreign_passages_and_wrong_labels_in_training_cost_no_clean_text(spark):
+    def with_a_passage(n, own):
+        return f"{prose(n, 60, SYLLABLES[own])} {prose(1, n % 4 * 15, SYLLABLES['cc'])}"
+
+    rows = [(with_a_passage(n, lang), lang if n % 20 else "bb") for lang in SYLLABLES for n in range(200)]
+    identifier = fit_language_identifier(small_table(spark, rows, "text string, lang string"))
+    clean = [
+        (prose(900 + n, 20 + 40 * n, parts), lang) for lang, parts in SYLLABLES.items() for n in range(9)
+    ]
+    found = identifier.identify(small_table(spark, clean, "text string, lang string")).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in found)
+
+
 @pytest.mark.together
 @pytest.mark.parametrize(
     "training, wanted", [([], ("und", 0.0, True)), ([(1, "only one")], ("lang", 1.0, False))]
