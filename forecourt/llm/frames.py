@@ -73,13 +73,29 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _frugally(results: Iterable) -> Iterator:
+    """Pass on a task's results, and hand freed memory back to the system before and after.
+
+    Python workers are reused, and Arrow's own allocator and NumPy's would each keep their peak for
+    good. With one allocator for both, what one frees the other can use.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from results
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """Run ``task`` on each partition. It yields its result in parts, each a sequence of ``columns``."""
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return rows.mapInArrow(lambda batches: (_as_batch(part, schema) for part in task(batches)), columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _frugally(_as_batch(part, schema) for part in task(batches))
+
+    return rows.mapInArrow(run, columns)
 
 
 def append_columns(
@@ -98,13 +114,16 @@ def append_columns(
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start_kernel()
         for batch in batches:
             given = batch.flatten()
             for part in in_chunks(given[0], chunk):
                 yield _as_batch(kernel(*[values[part] for values in given]), schema).to_struct_array()
 
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _frugally(results(batches))
+
     # Marked as not deterministic so that a filter on the result does not compute it a second time.
     computed = F.arrow_udf(compute, struct).asNondeterministic()
     working = working_name()

@@ -186,12 +186,12 @@ class _Growing:
 class LatticeBuilder:
     """Builds lattices in which a path weighs the product of its pieces' weights to the power ``alpha``."""
 
-    def __init__(self, vocabulary: Vocabulary, alpha: float, max_remembered_bytes: int = 2 << 20) -> None:
+    def __init__(self, vocabulary: Vocabulary, alpha: float, max_remembered_bytes: int = 1 << 20) -> None:
         self.vocabulary, self.alpha, self.max_remembered_bytes = vocabulary, alpha, max_remembered_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._seen = SeenWords()
+        self._seen = SeenWords(slot_bits=20)
         self._first_edge = _Growing(np.int32)
         self._edges = [_Growing(kind) for kind in (np.int32, np.int16, np.float32, np.float32, np.float32)]
 

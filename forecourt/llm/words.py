@@ -13,7 +13,6 @@ from forecourt.llm.arrays import GOLDEN, as_bytes, from_bytes, mix, offsets_of,
 from forecourt.llm.bits import PADDING, unaligned_words
 
 SPACE = ord(" ")
-_SLOT_BITS = 22
 _KEEP_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -85,15 +84,15 @@ class SeenWords:
     that has lost its slot to another simply gets a new number.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, slot_bits: int = 22) -> None:
         self.words = pa.array([], pa.large_binary())
-        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._slots, self._shift = np.zeros(1 << slot_bits, np.int32), np.uint64(64 - slot_bits)
 
     def number(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
         """The number of each word, and the words that have just got theirs, in order."""
         offsets, data = from_bytes(words)
         hashes = fingerprint(np.pad(data, (0, PADDING)), offsets[:-1], np.diff(offsets))
-        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        slots = (hashes >> self._shift).view(np.int64)
         numbers, missed = self._slots.take(slots), np.arange(len(words))
         if len(self.words):
             missed = np.flatnonzero(pc.not_equal(self.words.take(numbers), words))
