@@ -14,7 +14,7 @@ from forecourt.models import buyer
 from forecourt.models.trees import Node, read_nodes
 from forecourt.operators.encoding import to_features
 from forecourt.operators.metrics import BinaryMetrics
-from forecourt.session import side_by_side
+from forecourt.session import side_by_side, spooled
 from forecourt.sources.quarantine import quarantine
 from forecourt.sources.saved_models import load_model, load_or_fit, save_model
 from forecourt.sources.stored import store
@@ -97,8 +97,10 @@ def tune_depth(
     leads: DataFrame, sales: DataFrame, output: str, depths: Sequence[int] = (3, 5, 7), folds: int = 4
 ) -> DataFrame:
     """Cross-validate ``depths``, then save a model of the best one fitted to all training examples."""
-    examples = buyer.split_examples(leads, sales)
-    report, best = buyer.cross_validate_depths(examples, depths, folds)
-    if (model := buyer.fit_classifier(examples, buyer.Boosting(max_depth=best))) is not None:
+    examples = buyer.sided_examples(leads, sales)
+    with spooled(buyer.with_folds(examples, folds)) as folded:
+        report, best = buyer.cross_validate_depths(folded, depths)
+        model = buyer.fit_classifier(folded, buyer.Boosting(max_depth=best))
+    if model is not None:
         save_model(leads.sparkSession, model, f"{output}/{MODEL}")
     return report

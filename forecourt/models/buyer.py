@@ -7,10 +7,9 @@ model is None, and whatever would use it returns no rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +17,31 @@ from pyspark.sql import functions as F
 from forecourt.functions.splits import lead_bucket, lead_held_out
 from forecourt.functions.sql_text import literal
 from forecourt.layout import LEADS
-from forecourt.models.inputs import training_vectors, with_vector
+from forecourt.models.boosting import Boosting
+from forecourt.models.inputs import with_vector
+from forecourt.operators.encoding import stack
 from forecourt.operators.labelling import weighted_examples
 from forecourt.operators.metrics import BinaryMetrics
 from forecourt.session import materialise, side_by_side, small_table
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown. They minimise log loss and treat every feature as continuous."""
-
-    rounds: int = 10
-    max_depth: int = 5
-    step: float = 0.1
-    seed: int = 1
-
-    def fit(self, vectors: DataFrame | None) -> GBTClassificationModel | None:
-        if vectors is None:
-            return None
-        learner = GBTClassifier(maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step)
-        return learner.setSeed(self.seed).setWeightCol("weight").fit(vectors)
+def sided_examples(leads: DataFrame, sales: DataFrame) -> DataFrame:
+    """The examples with their side in ``held_out``."""
+    return weighted_examples(leads, sales).withColumn("held_out", lead_held_out())
 
 
 def split_examples(leads: DataFrame, sales: DataFrame) -> DataFrame:
-    """The examples with their side in ``held_out``, computed once for fitting and for judging."""
-    return materialise(weighted_examples(leads, sales).withColumn("held_out", lead_held_out()))
+    """The ``sided_examples``, computed once for fitting and for judging."""
+    return materialise(sided_examples(leads, sales))
 
 
-def _vectors(examples: DataFrame) -> DataFrame | None:
-    training = examples.where("NOT held_out").select("lead_seq", "label", "weight", *LEADS.features)
-    count = training.count()
-    return training_vectors(training, count, LEADS.features, "label", "weight") if count else None
+def _training(examples: DataFrame) -> DataFrame:
+    return examples.where("NOT held_out").select("lead_seq", "label", "weight", *LEADS.features)
 
 
 def fit_classifier(examples: DataFrame, boosting: Boosting = Boosting()) -> GBTClassificationModel | None:
     """Fit the model to the training side of ``split_examples``."""
-    return boosting.fit(_vectors(examples))
+    return boosting.fit(_training(examples), LEADS.features)
 
 
 def learn_buyers(leads: DataFrame, sales: DataFrame) -> GBTClassificationModel | None:
@@ -91,32 +79,35 @@ def losses_by_round(model: GBTClassificationModel | None, examples: DataFrame) -
     )
 
 
-def cross_validate_depths(
-    examples: DataFrame, depths: Sequence[int], folds: int
-) -> tuple[DataFrame, int]:
-    """The ROC area of each depth on each fold of the training side, and the best depth.
+def with_folds(examples: DataFrame, folds: int) -> DataFrame:
+    """The training side with each example's ``fold``.
+
+    Folds follow the customer's split bucket, so a buyer's examples never straddle two of them.
+    """
+    return examples.where("NOT held_out").withColumn("fold", lead_bucket() % folds)
+
+
+def cross_validate_depths(folded: DataFrame, depths: Sequence[int]) -> tuple[DataFrame, int]:
+    """The ROC area of each depth on each fold of ``with_folds``, and the best depth.
 
-    Folds follow the customer's split bucket, so a buyer's examples never straddle two of them. The
-    best depth has the highest mean area; ties go to the shallower one.
+    The best depth has the highest mean area; ties go to the shallower one.
     """
-    spark = examples.sparkSession
-    folded = materialise(examples.where("NOT held_out").withColumn("fold", lead_bucket() % folds))
+    spark = folded.sparkSession
     sizes = folded.groupBy("fold").agg(
         F.expr("sum(IF(label = 1, weight, 0))"), F.expr("sum(IF(label = 0, weight, 0))")
     )
     classes = {fold: counts for fold, *counts in sizes.collect()}
     trials = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in sorted(classes)]
-    preparations = [partial(_vectors, folded.where(F.col("fold") != fold)) for fold in classes]
-    other_folds = dict(zip(classes, side_by_side(spark, *preparations)))
 
-    def score_fold(depth: int, fold: int) -> DataFrame:
-        model = Boosting(max_depth=depth).fit(other_folds[fold])
-        scored = with_scores(model, folded.where(F.col("fold") == fold))
-        return scored.select(F.lit(depth).alias("max_depth"), "fold", "probability", "label", "weight")
+    def score_fold(fold: int) -> DataFrame:
+        own, others = folded.where(F.col("fold") == fold), folded.where(F.col("fold") != fold)
+        models = Boosting().fit_depths(_training(others), LEADS.features, depths)
+        scored = stack({depth: with_scores(model, own) for depth, model in zip(depths, models)}, "max_depth")
+        return scored.select("max_depth", "fold", "probability", "label", "weight")
 
     areas: dict[tuple[int, int], float] = {}
     if trials:
-        scored = side_by_side(spark, *[partial(score_fold, *trial) for trial in trials])
+        scored = side_by_side(spark, *[partial(score_fold, fold) for fold in classes])
         pairs = reduce(DataFrame.union, scored)
         measured = BinaryMetrics(pairs, ["max_depth", "fold"], "probability", "weight").ranking_area()
         areas = {(r.max_depth, r.fold): r.area_roc for r in measured.dropna().collect()}

@@ -27,16 +27,28 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select("*", _vector(features))
 
 
+def with_order(rows: DataFrame) -> DataFrame:
+    """Add ``_order``, a hash of the whole row."""
+    return rows.withColumn("_order", F.xxhash64("*"))
+
+
+def in_order(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows partitioned and sorted by ``_order``.
+
+    A fit runs dozens of short stages; growing their tasks with the square root of the rows balances
+    the cost of scheduling them against their length, until partitions are full.
+    """
+    partitions = max(math.sqrt(count / ROWS_WORTH_A_TASK), count / MAX_ROWS_PER_PARTITION, 1)
+    return rows.repartition(math.ceil(partitions), "_order").sortWithinPartitions("_order")
+
+
 def arranged(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` distinct ``rows`` in partitions and an order that depend on them alone.
 
     MLlib samples by position, so only this makes a seeded fit repeatable across file layouts and
-    cluster sizes. A fit runs dozens of short stages; growing their tasks with the square root of
-    the rows balances the cost of scheduling them against their length, until partitions are full.
+    cluster sizes.
     """
-    partitions = max(math.sqrt(count / ROWS_WORTH_A_TASK), count / MAX_ROWS_PER_PARTITION, 1)
-    shuffled = rows.withColumn("_order", F.xxhash64("*")).repartition(math.ceil(partitions), "_order")
-    return shuffled.sortWithinPartitions("_order").drop("_order")
+    return in_order(with_order(rows), count).drop("_order")
 
 
 def training_vectors(rows: DataFrame, count: int, features: Sequence[str], *keep: str) -> DataFrame:

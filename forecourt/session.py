@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folders import TaskFolder, qualified
+from forecourt.sources.folders import TaskFolder, qualified, scratch_folder
 
 MAX_CONCURRENT_STEPS = 8
 
@@ -87,6 +87,18 @@ def materialise_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int
     return rows, rows.agg(F.sum(amount)).first()[0] or 0
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as Parquet in the shared folder, for the length of the block.
+
+    A checkpoint is read back whole and row by row, so wide rows that are scanned often are better off here.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

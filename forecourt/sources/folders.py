@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -50,6 +51,18 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent``, which is removed again when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    files, location = _open(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Create the small file ``path``, which must not exist yet. Readers see all of it or none."""
     files, location = _open(spark, path)
