@@ -9,18 +9,24 @@ and no buyer is ever compared with the whole range of cars.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.layout import SALES
 from forecourt.operators.encoding import to_items
 from forecourt.operators.ordered import top_per_group
-from forecourt.operators.skew import lookup_join
-from forecourt.session import materialise
+from forecourt.operators.skew import HotKeys, lookup_join
+from forecourt.session import materialise, materialise_and_sum
 
 NEXT_CARS = 5
 # The first kind of taste, which names no attribute, is the one that everybody has.
 TASTES = ((), ("model",), ("colour",), ("model", "colour"), ("model", "price"), tuple(SALES.features))
+# Pairs of buyer and item in a task. Each votes for a few dozen items at most.
+ROWS_PER_TASK = 50_000
 
 # Votes are whole multiples of this, so that no order of adding them can break a tie differently.
 _VOTE = 1e-6
@@ -33,11 +39,35 @@ def _tastes() -> Column:
     return F.inline(F.array(*map(F.struct, kinds, texts)))
 
 
-def _loyalties(shown: DataFrame, sizes: DataFrame) -> list[float]:
-    """For each kind, from 0 to 1, how much likelier two sales share a taste if they have one buyer."""
+def _per_buyer(bought: DataFrame) -> Callable[[Callable[[DataFrame], DataFrame]], DataFrame]:
+    """A way to run steps that multiply the rows of ``bought`` and then reduce them buyer by buyer.
+
+    Buyers are dealt out beforehand, in partitions small enough for the multiplied rows to be neither
+    shuffled nor spilled. Only buyers with too many items for one task are left for Spark to spread.
+    """
+    bought, rows = materialise_and_sum(bought, F.lit(1))
+    partitions = max(math.ceil(rows / ROWS_PER_TASK), bought.sparkSession.sparkContext.defaultParallelism)
+    hot = HotKeys.find(bought, "customer_id")
+    is_hot = hot.ways_column() > 1
+    parts = [bought.where(~is_hot).repartition(partitions, "customer_id")]
+    parts += [bought.where(is_hot)] if hot else []
+    return lambda step: reduce(DataFrame.union, map(step, parts))
+
+
+def _agreements(bought: DataFrame, tastes: DataFrame) -> DataFrame:
+    """By kind, the sum and number of the buyers' chances that two of their own sales share a taste."""
+    shown = lookup_join(bought, tastes, ["item"], spread="customer_id")
+    shown = shown.select("customer_id", "sales", F.posexplode("tastes").alias("kind", "taste"))
+    shown = shown.groupBy("customer_id", "kind", "taste").agg(F.sum("sales").alias("sales"))
     all_pairs = "double(sum(sales)) * (sum(sales) - 1)"
     agreement = F.expr(f"try_divide(sum(double(sales) * (sales - 1)), {all_pairs}) AS own")
-    own = dict(shown.groupBy("customer_id", "kind").agg(agreement).groupBy("kind").avg("own").collect())
+    own = shown.groupBy("customer_id", "kind").agg(agreement)
+    return own.groupBy("kind").agg(F.sum("own").alias("own"), F.count("own").alias("buyers"))
+
+
+def _loyalties(agreements: DataFrame, sizes: DataFrame) -> list[float]:
+    """For each kind, from 0 to 1, how much likelier two sales share a taste if they have one buyer."""
+    own = dict(agreements.groupBy("kind").agg(F.expr("try_divide(sum(own), sum(buyers))")).collect())
     anyone = dict(sizes.groupBy("kind").agg(F.expr("sum(pow(size, 2)) / pow(sum(size), 2)")).collect())
     loyalties = [1.0] + [0.0] * (len(TASTES) - 1)
     for kind, chance in anyone.items():
@@ -46,29 +76,52 @@ def _loyalties(shown: DataFrame, sizes: DataFrame) -> list[float]:
     return loyalties
 
 
-def next_cars(sales: DataFrame, count: int = NEXT_CARS) -> DataFrame:
-    """Each buyer's ``count`` best items by ``place``, with their ``score`` and the buyer's ``sale_rows``."""
-    items = to_items(sales, keep=()).where("customer_id IS NOT NULL")
-    bought = materialise(items.groupBy("customer_id", *SALES.features).agg(F.count("*").alias("sales")))
-    shown = bought.select("customer_id", "sales", _tastes())
-    shown = materialise(shown.groupBy("customer_id", "kind", "taste").agg(F.sum("sales").alias("sales")))
-
-    popularity = bought.groupBy(*SALES.features).agg(F.count("*").alias("buyers"))
-    on_sale = materialise(popularity.select("*", _tastes()))
-    sizes = on_sale.groupBy("kind", "taste").agg(F.sum("buyers").alias("size"))
-    in_order = [F.asc_nulls_last(name) for name in SALES.features]
-    vote = F.get(F.lit(_loyalties(shown, sizes)), "kind") * F.col("buyers") / F.col("size") / _VOTE
-    leading = top_per_group(on_sale, ["taste"], [F.desc("buyers"), *in_order], count)
+def _ballots(on_sale: DataFrame, sizes: DataFrame, loyalties: list[float], count: int) -> DataFrame:
+    """For each item, the items that one sale of it votes for, and its ``votes`` over all its tastes."""
+    vote = F.get(F.lit(loyalties), "kind") * F.col("buyers") / F.col("size") / _VOTE
+    leading = top_per_group(on_sale, ["taste"], [F.desc("buyers"), "item"], count)
     favourites = (
         leading.join(sizes, ["kind", "taste"])
-        .select("taste", *SALES.features, F.ceil(vote).alias("vote"))
+        .select("taste", F.col("item").alias("offer"), F.ceil(vote).alias("vote"))
         .where("vote > 0")
     )
+    cast = lookup_join(on_sale, favourites, ["taste"], spread="item")
+    summed = cast.groupBy("item", "offer").agg(F.expr("int(sum(vote)) AS vote"))
+    ballots = summed.groupBy("item").agg(F.expr("collect_list(struct(offer, vote)) AS ballot"))
+    return ballots.selectExpr("item", "ballot.offer AS offers", "ballot.vote AS votes")
+
+
+def _best_offers(bought: DataFrame, ballots: DataFrame, count: int) -> DataFrame:
+    votes = lookup_join(bought, ballots, ["item"], spread="customer_id")
+    votes = votes.select("customer_id", "sales", "votes", F.posexplode("offers").alias("at", "item"))
+    score = F.expr("sum(sales * votes[at])") * _VOTE
+    scored = votes.groupBy("customer_id", "item").agg(score.alias("score"))
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], count)
+    return best.join(bought.groupBy("customer_id").agg(F.sum("sales").alias("sale_rows")), "customer_id")
+
+
+def next_cars(sales: DataFrame, count: int = NEXT_CARS) -> DataFrame:
+    """Each buyer's ``count`` best items by ``place``, with their ``score`` and the buyer's ``sale_rows``."""
+    sold = to_items(sales, keep=()).where("customer_id IS NOT NULL")
+    bought = materialise(sold.groupBy("customer_id", *SALES.features).agg(F.count("*").alias("sales")))
+
+    # An item goes by a number, which rises in the order that breaks ties.
+    popularity = bought.groupBy(*SALES.features).agg(F.count("*").alias("buyers"))
+    in_order = popularity.orderBy(*map(F.asc_nulls_last, SALES.features))
+    items = materialise(in_order.withColumn("item", F.monotonically_increasing_id()))
+    name = F.to_json(F.struct(*SALES.features)).alias("name")
+    named = bought.select("customer_id", "sales", name)
+    numbered = lookup_join(named, items.select(name, "item"), ["name"], spread="customer_id")
+    per_buyer = _per_buyer(numbered.drop("name"))
+
+    # Within its kind, a taste goes by the number of its first item.
+    on_sale = items.select("item", "buyers", _tastes())
+    sizes = on_sale.groupBy("kind", "taste").agg(F.expr("sum(buyers) AS size"), F.expr("min(item) AS first"))
+    firsts = lookup_join(on_sale, sizes.select("taste", "first"), ["taste"], spread="item")
+    by_kind = F.expr("sort_array(collect_list(struct(kind, first))).first AS tastes")
+    tastes = firsts.groupBy("item").agg(by_kind)
 
-    votes = lookup_join(shown, favourites, ["taste"], spread="customer_id")
-    score = F.expr("sum(sales * vote)") * _VOTE
-    scored = votes.groupBy("customer_id", *SALES.features).agg(score.alias("score"))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), *in_order], count)
-    histories = shown.where("kind = 0").selectExpr("customer_id", "sales AS sale_rows")
-    offers = best.join(histories, "customer_id")
+    loyalties = _loyalties(per_buyer(partial(_agreements, tastes=tastes)), sizes)
+    best = per_buyer(partial(_best_offers, ballots=_ballots(on_sale, sizes, loyalties, count), count=count))
+    offers = lookup_join(best, items, ["item"], spread="customer_id")
     return offers.select("customer_id", "place", "sale_rows", *SALES.features, "score")

@@ -1,10 +1,14 @@
+import re
+
 import pytest
 
 from forecourt.layout import SALES
 from forecourt.models.next_car import next_cars
+from forecourt.operators import skew
 from forecourt.plans.recommendation import next_car_job
+from forecourt.session import setting
 from forecourt.sources.tables import Tables
-from tests.support import assert_same_rows, sale, select, tuples
+from tests.support import assert_same_rows, plan_of, sale, select, tuples
 
 pytestmark = pytest.mark.together
 
@@ -43,3 +47,29 @@ def test_with_few_items_every_buyer_gets_them_all(table):
 
 def test_without_sales_there_are_no_offers(spark, empty):
     assert next_car_job(spark, empty).isEmpty()
+
+
+def varied_sales(buyers):
+    colours = list(SALES.codes["colour"])
+    return [
+        sale(n, buyer, colour=colours[n // 2 % 6], price=str(n // 3 % 17)) for n, buyer in enumerate(buyers)
+    ]
+
+
+@pytest.mark.alone
+def test_votes_are_counted_without_being_shuffled(spark, table):
+    sales = table("past_sales", varied_sales([str(n // 4) for n in range(200)]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(next_cars(sales))
+    assert set(re.findall(r"Exchange hashpartitioning\((.*?)#\d+L?, \d+\)", plan)) == {"customer_id"}
+    assert "Exchange" not in plan.partition("Generate")[0]
+
+
+@pytest.mark.alone
+def test_a_fleet_and_a_range_too_large_to_broadcast_give_the_same_offers(table, monkeypatch):
+    sales = table("past_sales", varied_sales(["fleet"] * 90 + [str(n // 4) for n in range(200)]))
+    expected = next_cars(sales).toArrow()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    hot = {"customer_id": {"fleet": 3}}
+    monkeypatch.setattr(skew.HotKeys, "find", lambda rows, key: skew.HotKeys(key, hot.get(key, {})))
+    assert_same_rows(next_cars(sales), expected)
