@@ -58,6 +58,10 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_words_apart(self.tokenizer)
+        # White space before an added token stays in one piece, as it does at the end of a text.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._starts_word = ~_MAY_BE_SPACE
+        self._starts_word[[token.content.encode()[0] for token in added]] = False
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -86,7 +90,7 @@ class TextEncoder:
         cut[text_offsets] = True
         if self.by_word:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            gaps = gaps[~_MAY_BE_SPACE[data[gaps + 1]] & ~cut[gaps + 1]]
+            gaps = gaps[self._starts_word[data[gaps + 1]] & ~cut[gaps + 1]]
             cut[gaps] = True
             cut[gaps[data[gaps] == ord("\n")] + 1] = True
             before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))

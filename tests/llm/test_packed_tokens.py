@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -89,6 +89,7 @@ PARTS = [
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.one_of(st.none(), st.text(), st.lists(st.sampled_from(PARTS)).map("".join)), min_size=1))
+@example(["\n\n<|endoftext|>", "a \xa0 <|endoftext|> b\n\n<c"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(values):
     assert encoded(ENCODER, *values) == list(map(library_ids, values))
 
