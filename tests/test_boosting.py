@@ -7,8 +7,10 @@ from pyspark.ml.classification import GBTClassifier
 
 from forecourt.jobs.propensity import save_with_nodes
 from forecourt.layout import LEADS
-from forecourt.models import boosting
+from forecourt.models import binning, boosting
 from forecourt.models.boosting import Boosting
+from forecourt.plans import live
+from tests.support import hours, lead, sale, tuples, write_tables
 
 
 def pack_any_rows(monkeypatch):
@@ -43,3 +45,21 @@ def test_one_packed_row_gives_trees_of_one_leaf(spark, monkeypatch):
     pack_any_rows(monkeypatch)
     model = Boosting(rounds=2).fit(spark.sql("SELECT 3D AS age, 1D AS label, 7L AS weight"), ["age"])
     assert [tree.numNodes for tree in model.trees] == [1, 1]
+
+
+def test_retraining_packs_examples_from_parquet_within_the_stream(spark, monkeypatch, tmp_path, output):
+    sources = []
+    pack_any_rows(monkeypatch)
+    monkeypatch.setattr(binning, "ROWS_FOR_BORDERS", 30)
+    monkeypatch.setattr(
+        boosting, "pack", lambda rows, *rest: sources.append(rows.inputFiles()) or binning.pack(rows, *rest)
+    )
+    folder = write_tables(
+        tmp_path,
+        past_leads=[lead(n, str(n), age=str(20 + n % 2 * 40)) for n in range(60)],
+        past_sales=[sale(n, str(n)) for n in range(0, 60, 2)],
+        new_sales=[sale(100, "0", booked_at=hours(1))],
+    )
+    history = live.stream_retrain_buyer_model(spark, folder, output)
+    assert tuples(history, "version", "area_roc", "rival_area_roc") == [(0, 1.0, None), (1, 1.0, 1.0)]
+    assert len(sources) == 2 and all(sources)
