join_leads_sales: shuffle a lead's cells as one line of text

Symptom: Pairing 0.07 GB of leads and sales wrote and read 342 MB of shuffle.
Evidence: The leads were 209 MB of it. Their 20 other cells are mostly a digit or two, but each takes 16 bytes or more of a shuffled row.
Fix: Join those cells with concat_ws before the shuffle and split them after the join. A row that would not split back unchanged keeps its cells as a list, and a join whose pairs far outnumber its rows keeps its columns. Nothing is broadcast, and hot ids are salted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 606 s, shuffle 3.47 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 2157 -> 2230 s, shuffle 20.86 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 419 -> 403 MB; with hot keys, at 1 GB of input CPU 595 -> 557 s, shuffle 3.43 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 260 -> 252 MB.

@@ -12,6 +12,8 @@ from forecourt.functions.cells import all_decimal, all_finite, customer_id, na_a
 from forecourt.functions.labels import decoded_label, label_code, label_feature
 from forecourt.layout import SALES, Layout, number_names, sale_layout_of
 
+CELL_SEPARATOR = "\N{UNIT SEPARATOR}"
+
 
 def name_numbers(sales: DataFrame) -> DataFrame:
     """Give the number columns of ``sales`` their ``number_names``, under which they clash with nothing."""
@@ -36,6 +38,30 @@ def encode(rows: DataFrame, layout: Layout) -> DataFrame:
     return replace_na(encode_labels(rows, layout), layout)
 
 
+def cells_to_line(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Replace ``cells`` by one line of text, which is cheaper to shuffle and to sort.
+
+    Spark spends 16 bytes of a row on even the shortest text, and most cells are a digit or two.
+    Cells that would not split apart unchanged, as one holds the separator or is not UTF-8, stay a list.
+    """
+    line, splits = F.col("_line"), F.col("_splits")
+    texts = [F.coalesce(name, F.lit("")) for name in cells]
+    no_extra_separator = F.substring_index(line, CELL_SEPARATOR, len(cells)) == line
+    return (
+        rows.withColumn("_line", F.concat_ws(CELL_SEPARATOR, *texts))
+        .withColumn("_splits", no_extra_separator & F.is_valid_utf8(line))
+        .withColumns({"_line": F.when(splits, line), "_cells": F.when(~splits, F.array(*cells))})
+        .drop("_splits", *cells)
+    )
+
+
+def cells_from_line(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Undo ``cells_to_line``. A null may come back as empty text, which ``replace_na`` makes null again."""
+    listed = rows.withColumn("_cells", F.coalesce("_cells", F.split("_line", CELL_SEPARATOR)))
+    columns = {name: F.get("_cells", place) for place, name in enumerate(cells)}
+    return listed.withColumns(columns).drop("_line", "_cells")
+
+
 def computed_once(
     rows: DataFrame, columns: Sequence[str] = ("*",), where: Column | None = None
 ) -> DataFrame:

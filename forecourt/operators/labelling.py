@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cells import all_finite, customer_id
 from forecourt.layout import LEADS, SALES, Layout
-from forecourt.operators.encoding import encode, to_features
+from forecourt.operators.encoding import (
+    cells_from_line,
+    cells_to_line,
+    encode,
+    encode_labels,
+    replace_na,
+    to_features,
+)
 from forecourt.operators.skew import Grid, HotKeys, salted_join
 
 
@@ -49,8 +56,20 @@ def _pair_up(leads: DataFrame, sales: DataFrame, grid: Grid | None = None) -> Da
 
 
 def join_leads_sales(leads: DataFrame, sales: DataFrame, layout: Layout = SALES) -> DataFrame:
-    """One row of encoded cells for each lead and each sale of the same customer."""
-    pairs = _pair_up(encode(leads, LEADS), encode(sales, layout))
+    """One row of encoded cells for each lead and each sale of the same customer.
+
+    A lead's cells are shuffled as one line and split again for each pair. That does not pay if the
+    pairs far outnumber the rows, so such a join keeps its columns.
+    """
+    leads, sales = leads.where("customer_id <> ''"), sales.where("customer_id <> ''")
+    grid, sold = _grid(leads, sales), encode(sales, layout)
+    if grid.multiplies:
+        pairs = _pair_up(encode(leads, LEADS), sold, grid)
+    else:
+        # NA is replaced after the join, to keep the scan's generated method short enough to compile.
+        coded, carried = encode_labels(leads, LEADS).withColumn("customer_id", customer_id()), LEADS.cells[1:]
+        lines = _pair_up(cells_to_line(coded, carried), sold, grid)
+        pairs = replace_na(cells_from_line(lines, carried), LEADS)
     return pairs.select("lead_seq", "sale_seq", *LEADS.cells, *layout.cells[1:])
 
 

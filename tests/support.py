@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -159,6 +160,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(plan: str) -> list[list[str]]:
+    """The columns that each shuffle of a formatted plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
 def matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in columns])
 

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.splits import drawn
+from forecourt.layout import LEADS, SALES
 from forecourt.operators import labelling
+from forecourt.operators.encoding import CELL_SEPARATOR, encode
 from forecourt.plans.examples import random_row_split
 from forecourt.plans.sql import statement
 from tests.support import assert_same_rows, lead, run_sql, sale, tuples
@@ -34,6 +36,30 @@ def test_ids_match_as_exact_text_except_for_na(table):
     assert tuples(labelling.unconverted_leads(leads, sales), "lead_seq") == [(1,), (2,), (3,)]
 
 
+def test_joined_cells_are_those_of_a_plain_join_whatever_they_hold(table):
+    # Made-up texts, most of them corrupted on purpose.
+    texts = [None, "", "NA", " NA", 'a,"b"\\', "\r\n\x00", "名", CELL_SEPARATOR, f"1{CELL_SEPARATOR}2"]
+    changes = [{name: text} for text in texts for name in ("first_name", "gender", "age", "vehicles_owned")]
+    changes += [dict.fromkeys(LEADS.cells[1:], text) for text in texts]
+    ids = ["a", "a", "NA", "0", "", None]
+    leads = table("past_leads", [lead(seq, c, **cells) for seq, cells in enumerate(changes) for c in ids])
+    sales = table("past_sales", [sale(seq, c) for seq, c in enumerate(ids)])
+
+    joined = labelling.join_leads_sales(leads, sales)
+    left = encode(leads, LEADS).withColumnRenamed("row_seq", "lead_seq")
+    right = encode(sales, SALES).withColumnRenamed("row_seq", "sale_seq")
+    assert_same_rows(joined, left.join(right, "customer_id").select(joined.columns))
+    assert joined.count() == 8 * len(changes)
+
+
+def test_a_joined_cell_keeps_bytes_that_are_not_utf8(table):
+    # A made-up name, in the wrong encoding on purpose.
+    name = "René".encode("latin-1")
+    leads = table("past_leads", [lead(1, "a")]).withColumn("first_name", F.lit(name).cast("string"))
+    joined = labelling.join_leads_sales(leads, table("past_sales", [sale(2, "a")]))
+    assert tuples(joined.selectExpr("binary(first_name)", "middle_name")) == [(name, "B")]
+
+
 def test_negatives_are_compared_as_encoded_text(table):
     variants = [{}, {"gender": " Male"}, {"age": "1.0"}, {"age": "NA"}, {"age": "0"}, {"age": None}]
     leads = table("past_leads", [lead(seq, "a", **cells) for seq, cells in enumerate(variants)])

@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.cli import plans
 from forecourt.session import setting
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_columns
 
 pytestmark = pytest.mark.together
 
@@ -34,6 +34,7 @@ def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(plan, name):
     "name",
     [
         "assign_lead_segments",
+        "join_leads_sales",
         "label_leads",
         "decode_lead_features",
         "scaled_lead_segments",
@@ -59,3 +60,8 @@ def test_last_leads_and_last_sales_meet_in_one_shuffle(plan):
 def test_offers_are_not_shuffled_once_they_are_made(plan):
     above_the_join, _ = plan("recommend").split("BroadcastHashJoin")
     assert "Exchange" not in above_the_join
+
+
+def test_the_cells_of_a_lead_meet_its_sales_as_one_line(plan):
+    shuffles = shuffled_columns(plan("join_leads_sales", "formatted"))
+    assert len(shuffles) == 2 and ["lead_seq", "customer_id", "_line", "_cells"] in shuffles

@@ -1,13 +1,17 @@
 """Hot keys change how work is spread over tasks, and nothing about the result."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordered import last_per_key, running_totals, top_per_group, with_previous
 from forecourt.operators.skew import HotKeys, lookup_join, salted_join
+from forecourt.plans.examples import join_leads_sales
 from forecourt.session import setting
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, lead, plan_of, sale, tuples, write_tables
+from tests.test_query_plans import JIT_LIMIT
 
 ROWS = 90_000
 
@@ -68,6 +72,27 @@ def test_a_key_with_few_rows_but_most_pairs_is_spread_out(spark, on_left, on_rig
     assert max(sizes) < 3 * sum(sizes) / 32
 
 
+def join_of_ids(spark, folder, lead_ids, sale_ids):
+    leads = [lead(seq, customer) for seq, customer in enumerate(lead_ids)]
+    sales = [sale(seq, customer) for seq, customer in enumerate(sale_ids)]
+    return join_leads_sales(spark, write_tables(folder, past_leads=leads, past_sales=sales))
+
+
+def test_lines_of_leads_salted_on_both_sides_are_still_compiled(spark, tmp_path):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = join_of_ids(spark, tmp_path, "a" * 3_000 + "b", "a" + "b" * 3_000)
+        plan = plan_of(joined, "codegen")
+    assert all(column in plan for column in ("_line", "_left_salt", "_right_salt"))
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < JIT_LIMIT
+    assert joined.count() == 6_000
+
+
+def test_leads_keep_their_columns_if_pairs_far_outnumber_rows(spark, tmp_path):
+    joined = join_of_ids(spark, tmp_path, "a" * 100, "a" * 100)
+    assert "_line#" not in plan_of(joined)
+    assert joined.count() == 10_000
+
+
 def test_an_outer_join_cannot_be_spread_on_both_sides(skewed):
     with pytest.raises(ValueError, match="inner"):
         salted_join(skewed, skewed, ["key"], "left", spread_left="id", spread_right="id")
