item_sales_summary: shuffle model and colour as one number

Symptom: Summing up 0.04 GB of sales into 202 items wrote and read 55 MB of shuffle.
Evidence: The exact count of buyers shuffles a row for each item and buyer, 2,077,768 in all, and each carried its model and colour as decoded text.
Fix: Group by the price and one number for the combination of model and colour, and turn that number back into labels on the finished totals. It is still one scan, summed before the shuffle and spread by buyer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 207 -> 190 s, shuffle 0.56 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 657 -> 573 s, shuffle 3.36 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 210 -> 179 s, shuffle 0.56 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,3 +49,18 @@ def decoded_attribute(feature: str, value: str, codes: Mapping[str, Mapping[str,
     """``decoded_label`` for long tables, where the column ``feature`` names each row's feature."""
     features = ", ".join(f"{literal(name)}, {_labels_by_value(own)}" for name, own in codes.items())
     return F.expr(f"map({features})[{quoted(feature)}][{quoted(value)}]")
+
+
+def combination_number(codes: Mapping[str, Mapping[str, str]]) -> Column:
+    """The place of a row's decoded labels among all combinations of them, null being a label too."""
+    number = F.lit(0)
+    for name, own in codes.items():
+        place = F.coalesce(F.array_position(F.lit(list(own)), F.col(name)), F.lit(0))
+        number = number * (len(own) + 1) + place
+    return number
+
+
+def combination_labels(number: str, codes: Mapping[str, Mapping[str, str]]) -> list[Column]:
+    """The label columns that a ``combination_number`` stands for."""
+    columns = zip(*product(*[[None, *own] for own in codes.values()]))
+    return [F.get(F.lit(list(labels)), number).alias(name) for name, labels in zip(codes, columns)]

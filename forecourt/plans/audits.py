@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.labels import combination_labels, combination_number
 from forecourt.jobs import loading, merging
 from forecourt.layout import LEADS, SALES, Layout
 from forecourt.operators import quality, sketches
@@ -75,11 +76,14 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue and distinct buyers of each item among the past sales."""
-    return to_items(Tables(spark, folder).past_sales, keep=()).groupBy(*SALES.features).agg(
+    items = to_items(Tables(spark, folder).past_sales, keep=())
+    # A row is shuffled for each buyer of an item, so model and colour travel as one number.
+    totals = items.groupBy("price", combination_number(SALES.codes).alias("car")).agg(
         F.count("*").alias("sale_rows"),
         F.sum("price").alias("revenue"),
         F.count_distinct("customer_id").alias("buyers"),
     )
+    return totals.select(*combination_labels("car", SALES.codes), "price", "sale_rows", "revenue", "buyers")
 
 
 def heavy_buyers(spark: SparkSession, folder: str) -> DataFrame:

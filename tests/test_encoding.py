@@ -7,9 +7,11 @@ import pytest
 from forecourt.functions.cells import none_bad
 from forecourt.layout import LEADS, SALES, sale_layout_of
 from forecourt.operators.encoding import decode, encode, to_features, to_items
+from forecourt.plans.audits import item_sales_summary
+from forecourt.plans.sql import statement
 from forecourt.session import setting
 from tests.awkward import BAD_NUMBERS, ODD_NUMBERS
-from tests.support import assert_same_rows, lead, sale, tuples
+from tests.support import assert_same_rows, lead, run_sql, sale, tuples, write_tables
 
 pytestmark = pytest.mark.together
 
@@ -85,3 +87,16 @@ def test_sales_may_have_any_number_of_number_columns(table):
     narrow = sales.drop("price").limit(1)
     assert tuples(to_items(wide, sale_layout_of(wide.columns))) == [(1, "a", "sports", "red", 2e4, 1.6)]
     assert tuples(to_items(narrow, sale_layout_of(narrow.columns))) == [(1, "a", "sports", "red")]
+
+
+def test_every_model_and_colour_is_summed_up_apart_and_all_unknown_ones_together(spark, tmp_path):
+    # Made-up sales, with odd labels, prices and ids on purpose.
+    labels = [*SALES.dictionary, " sports", "Van", "", None]
+    prices, ids = ["17000", "17000.00", "0.1", "-0", None, "?"], ["a", "a", "NA", "0", "", None]
+    rows = enumerate(itertools.product(ids, labels, labels, prices))
+    sales = [sale(seq, buyer, model=m, colour=c, price=p) for seq, (buyer, m, c, p) in rows]
+    folder = write_tables(tmp_path, past_sales=sales)
+    summary = item_sales_summary(spark, folder)
+    assert_same_rows(summary, run_sql(folder, statement("item_sales_summary")))
+    # As a model, yellow has the same feature as sports.
+    assert ("sports", "Blue", 17_000.0, 36, 612_000.0, 2) in tuples(summary)

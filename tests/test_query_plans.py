@@ -65,3 +65,10 @@ def test_offers_are_not_shuffled_once_they_are_made(plan):
 def test_the_cells_of_a_lead_meet_its_sales_as_one_line(plan):
     shuffles = shuffled_columns(plan("join_leads_sales", "formatted"))
     assert len(shuffles) == 2 and ["lead_seq", "customer_id", "_line", "_cells"] in shuffles
+
+
+def test_buyers_of_items_are_counted_in_one_scan_without_shuffling_labels(plan):
+    summary = plan("item_sales_summary", "formatted")
+    by_buyer, by_item = shuffled_columns(summary)
+    assert "customer_id" in by_buyer and not {"model", "colour"} & {*by_buyer, *by_item}
+    assert summary.count(") Scan parquet") == 1
