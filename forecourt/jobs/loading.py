load_leads_job: read small lead files once

Symptom: Loading 1,760,000 leads read 7,040,014 rows, every CSV line twice.
Evidence: Before parsing, a text scan searched each input for cells with line breaks, only to learn which files may be split among tasks.
Fix: An input in which no file is over 128 MB or a core's share of the load is parsed one whole file at a time, which needs no search and keeps line breaks. Larger files are searched and split as before, and a load that meets mixed line ends or lines of white space starts over that way. A stray line-end character inside a row of a small file no longer fails the load.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 654 -> 635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.86 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2775 -> 2219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 17.16 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 792 -> 561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.86 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,14 @@ from forecourt.operators.encoding import encode, stack, to_features
 from forecourt.operators.quality import bad_cells
 from forecourt.session import side_by_side
 from forecourt.sources import uploads
-from forecourt.sources.csv_files import exact_headers, files_digest, read_lead_csv, read_sale_csv
+from forecourt.sources.csv_files import (
+    exact_headers,
+    files_digest,
+    folders_of_small_files,
+    is_refusal,
+    read_lead_csv,
+    read_sale_csv,
+)
 from forecourt.sources.folders import is_folder
 from forecourt.sources.quarantine import Sorted, sort_out
 from forecourt.sources.stored import StoredTable, store
@@ -28,13 +37,25 @@ def _csv_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def load_leads(spark: SparkSession, folder: str, output: str, line_breaks: bool = True) -> DataFrame:
-    """Store the CSV inputs ``past_leads`` and ``new_leads`` as one encoded table, ``leads``."""
-    files = {
-        name: read_lead_csv(spark, _csv_path(spark, folder, name), line_breaks)
-        for name in ("past_leads", "new_leads")
-    }
-    with exact_headers(spark):
-        return store(encode(stack(files), LEADS), f"{output}/leads")
+    """Store the CSV inputs ``past_leads`` and ``new_leads`` as one encoded table, ``leads``.
+
+    Files that need no splitting are read whole, in one pass. If one is refused that way, nothing has
+    been stored, and the load starts over with the reading that searches the files first.
+    """
+    paths = {name: _csv_path(spark, folder, name) for name in ("past_leads", "new_leads")}
+
+    def load(whole: Collection[str] = ()) -> DataFrame:
+        files = {name: read_lead_csv(spark, path, line_breaks, path in whole) for name, path in paths.items()}
+        with exact_headers(spark):
+            return store(encode(stack(files), LEADS), f"{output}/leads")
+
+    if line_breaks and (small := folders_of_small_files(spark, paths.values())):
+        try:
+            return load(whole=small)
+        except (Py4JJavaError, PySparkException) as error:
+            if not is_refusal(error):
+                raise
+    return load()
 
 
 def load_sales(spark: SparkSession, folder: str, output: str, line_breaks: bool = True) -> DataFrame:

@@ -6,19 +6,24 @@ column; without one, rows are numbered by the rank of their file's path and thei
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from forecourt.functions.csv_text import BYTE_ORDER_MARK
 from forecourt.layout import CUSTOMER_HEADER, LEADS, SALE_HEADERS, Layout, number_names
 from forecourt.operators.skew import lookup_join
 from forecourt.session import materialise, setting
+from forecourt.sources.folders import entry_sizes, is_folder
 
 ROWS_PER_FILE = 1_000_000
+# What Spark gives to one task by default.
+MAX_WHOLE_FILE_BYTES = 128 << 20
 _ROW_NUMBER_BITS = 38
+_STRAY_MARK = "a line end or byte-order mark is in the first or last cell of a row"
 
 # A line whose quotes all enclose whole cells, and which thus does not end inside one.
 _CLOSED_LINE = r'^(?:[^"]*+(?<![^,])(?:"[^"]*+")++(?![^,]))*+[^"]*+\z'
@@ -51,16 +56,33 @@ def exact_headers(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.caseSensitive", "true")
 
 
-def read_lead_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def folders_of_small_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The folders among ``paths`` in which no file is too much for a task, or over a core's share of all."""
+    sizes = {path: entry_sizes(spark, path) for path in paths if is_folder(spark, path)}
+    share = sum(map(sum, sizes.values())) / spark.sparkContext.defaultParallelism
+    return [path for path, own in sizes.items() if max(own, default=0) <= min(share, MAX_WHOLE_FILE_BYTES)]
+
+
+def is_refusal(error: Exception) -> bool:
+    """Whether a job failed because it could not read one of its files."""
+    return "FAILED_READ_FILE" in str(error) or _STRAY_MARK in str(error)
+
+
+def read_lead_csv(
+    spark: SparkSession, path: str, line_breaks: bool = True, whole_files: bool = False
+) -> DataFrame:
     """``row_seq`` and the 21 cells of the lead files under ``path``.
 
     Large files are split among tasks, but for those in which a first scan finds a cell with a line
     break. Turn ``line_breaks`` off to save that scan if there are none.
+
+    With ``whole_files`` no file is split, so there is no such scan and cells may have line breaks. But a
+    file that mixes line ends or has lines of only white space is then refused, and must be read without.
     """
     header = _first_header(spark, path)
     if _cell_headers(header) != list(LEADS.headers.values()):
         raise HeaderError(f"{path} does not have the lead header: {header}")
-    return _read(spark, path, header, LEADS.cells, line_breaks)
+    return _read(spark, path, header, LEADS.cells, line_breaks, whole_files)
 
 
 def read_sale_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
@@ -91,7 +113,12 @@ def _cell_headers(header: list[str]) -> list[str]:
 
 
 def _read(
-    spark: SparkSession, path: str, header: list[str], cells: Sequence[str], line_breaks: bool
+    spark: SparkSession,
+    path: str,
+    header: list[str],
+    cells: Sequence[str],
+    line_breaks: bool,
+    whole_files: bool = False,
 ) -> DataFrame:
     """Each task checks its file's header against ``header``, and fails on a malformed line."""
     schema = StructType([StructField(h, LongType() if h == "row_seq" else StringType()) for h in header])
@@ -105,13 +132,22 @@ def _read(
         place = file, "_metadata.file_block_start", F.monotonically_increasing_id()
         return rows.select(*place, "*").toDF("_file", "_split", "_position", *cells)
 
-    unsplittable = _files_with_open_lines(spark, path) if line_breaks else []
-    rows = scan(~file.isin(unsplittable), False)
-    if unsplittable:
-        rows = rows.union(scan(file.isin(unsplittable), True))
+    if whole_files:
+        rows = _refusing_stray_marks(scan(F.lit(True), True), cells)
+    else:
+        unsplittable = _files_with_open_lines(spark, path) if line_breaks else []
+        rows = scan(~file.isin(unsplittable), False)
+        if unsplittable:
+            rows = rows.union(scan(file.isin(unsplittable), True))
     return rows if is_numbered else _numbered_in_file_order(rows).select("row_seq", *cells)
 
 
+def _refusing_stray_marks(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Read whole, a file has one kind of line end and one byte-order mark. Others would end up in cells."""
+    stray = F.concat_ws("", cells[0], cells[-1]).rlike(f"[\r\n{BYTE_ORDER_MARK}]")
+    return rows.where(F.assert_true(~stray, _STRAY_MARK).isNull())
+
+
 def _files_with_open_lines(spark: SparkSession, path: str) -> list[str]:
     line = F.col("value")
     open_lines = spark.read.text(path).where(line.contains('"') & ~line.rlike(_CLOSED_LINE))

@@ -51,6 +51,15 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def entry_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file in ``folder``. A folder inside it counts as one file."""
+    files, location = _open(spark, folder)
+    return [
+        entry.getLen() if entry.isFile() else size_of(spark, entry.getPath().toString())
+        for entry in files.listStatus(location)
+    ]
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent``, which is removed again when the block ends."""

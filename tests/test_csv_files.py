@@ -1,6 +1,7 @@
 """Header CSV files and dealer uploads. The file contents are made up, some broken on purpose."""
 
 import itertools
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_text import BYTE_ORDER_MARK
 from forecourt.jobs.loading import import_lead_uploads, load_leads, load_sales
 from forecourt.layout import LEADS, SALES
+from forecourt.operators.encoding import encode, stack
 from forecourt.plans.audits import quarantine_bad_numbers
 from forecourt.session import setting
+from forecourt.sources import csv_files
 from forecourt.sources.csv_files import HeaderError, read_lead_csv, read_sale_csv, write_csv
 from forecourt.sources.stored import StoredTable
 from tests.awkward import LEAD_HEADER, LEAD_LINE
@@ -80,6 +83,79 @@ def test_loaded_leads_have_their_labels_encoded_and_na_replaced(spark, tmp_path,
     ]
 
 
+PLAIN_FILE = f"{LEAD_HEADER}\n" + f"{LEAD_LINE}\n" * 3
+
+
+def put_many(spark, folder, **past_leads):
+    """Both lead inputs with a plain file for each core, and the given files among the past leads."""
+    plain = {f"plain{n}": PLAIN_FILE for n in range(spark.sparkContext.defaultParallelism)}
+    put(folder / "past_leads", **plain, **past_leads)
+    put(folder / "new_leads", **plain)
+    return str(folder)
+
+
+def searched_and_read(spark, folder):
+    files = {name: read_lead_csv(spark, f"{folder}/{name}") for name in ("past_leads", "new_leads")}
+    return encode(stack(files), LEADS)
+
+
+@pytest.fixture
+def search(monkeypatch):
+    """Records the scans for line breaks."""
+    spy = Mock(wraps=csv_files._files_with_open_lines)
+    monkeypatch.setattr(csv_files, "_files_with_open_lines", spy)
+    return spy
+
+
+def test_small_lead_files_are_read_once_even_with_line_breaks(spark, tmp_path, output, search):
+    folder = put_many(
+        spark,
+        tmp_path,
+        breaks=PLAIN_FILE.replace("Ada", '"two\nlines\r\n"'),
+        spreadsheet=BYTE_ORDER_MARK + PLAIN_FILE.replace("\n", "\r\n\r\n"),
+        nulls=f"{LEAD_HEADER}\n{',' * 20}",
+        header=LEAD_HEADER,
+        empty="",
+    )
+    loaded = load_leads(spark, folder, output)
+    search.assert_not_called()
+    assert_same_rows(loaded, searched_and_read(spark, folder))
+    assert ("two\nlines\r\n",) in tuples(loaded, "first_name")
+
+
+@pytest.mark.parametrize(
+    "line",
+    [f"{LEAD_LINE}\r\n", " \n", f"{BYTE_ORDER_MARK}{LEAD_LINE}\n", f'{LEAD_LINE[:-1]}"1\n"\n'],
+    ids=["other line end", "white space", "byte-order mark", "break in the last cell"],
+)
+def test_small_lead_files_with_odd_lines_load_like_large_ones(spark, tmp_path, output, line):
+    folder = put_many(spark, tmp_path, odd=PLAIN_FILE + line)
+    assert_same_rows(load_leads(spark, folder, output), searched_and_read(spark, folder))
+
+
+def test_a_load_that_starts_over_stores_each_row_once(spark, tmp_path, output):
+    cores = range(spark.sparkContext.defaultParallelism)
+    for name, end in (("past_leads", "\n"), ("new_leads", "\r\n")):
+        put(tmp_path / name, **{f"a{n}": f"row_seq,{LEAD_HEADER}\n{n},{LEAD_LINE}{end}" for n in cores})
+    loaded = tuples(load_leads(spark, str(tmp_path), output), "source", "row_seq", "vehicles_owned")
+    assert loaded == [(name, n, "1") for name in ("new_leads", "past_leads") for n in cores]
+
+
+@pytest.mark.parametrize("right, wrong", [("Age", "age"), ("Ada,", "")], ids=["header", "short line"])
+def test_one_faulty_file_among_small_ones_stores_nothing(spark, tmp_path, output, right, wrong):
+    folder = put_many(spark, tmp_path, faulty=f"{LEAD_HEADER}\n{LEAD_LINE}\n".replace(right, wrong))
+    with pytest.raises(Py4JJavaError, match="faulty.csv"):
+        load_leads(spark, folder, output)
+    assert not StoredTable(spark, f"{output}/leads").exists()
+
+
+def test_an_input_with_a_large_file_is_still_searched(spark, tmp_path, output, search, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", len(PLAIN_FILE))
+    folder = put_many(spark, tmp_path, large=PLAIN_FILE + LEAD_LINE)
+    load_leads(spark, folder, output)
+    search.assert_called_once_with(spark, f"{folder}/past_leads")
+
+
 def test_sale_numbers_are_named_after_their_headers(spark, tmp_path):
     folder = put(tmp_path, a='Customer ID,x,y,z,Price,"Engine, l.",Model,2,Cost\n1,2,3,4,5,6,7,8,9\n')
     sales = read_sale_csv(spark, folder).drop("row_seq")
