load_leads_job: refuse unquoted line ends in small files again

Symptom: Since small lead files are read in one pass, a row with an unquoted CR or LF in a middle cell was stored, while the same row in a large file failed the load.
Evidence: The single pass looked for stray line ends only in a row's first and last cell. It took 10 of 48 made-up odd files that the two-pass reading refuses.
Fix: Look at every cell. A line end that may be unquoted makes the load start over with the two-pass reading, which keeps quoted ones and refuses the others. A CR right after a closing quote is still dropped by the parser instead of refused (2 of the 48).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 654 -> 635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.86 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2775 -> 2219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 17.16 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 792 -> 561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.86 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,7 +23,7 @@ ROWS_PER_FILE = 1_000_000
 # What Spark gives to one task by default.
 MAX_WHOLE_FILE_BYTES = 128 << 20
 _ROW_NUMBER_BITS = 38
-_STRAY_MARK = "a line end or byte-order mark is in the first or last cell of a row"
+_STRAY_MARK = "a cell has a line end or byte-order mark that may not belong to it"
 
 # A line whose quotes all enclose whole cells, and which thus does not end inside one.
 _CLOSED_LINE = r'^(?:[^"]*+(?<![^,])(?:"[^"]*+")++(?![^,]))*+[^"]*+\z'
@@ -76,8 +76,8 @@ def read_lead_csv(
     Large files are split among tasks, but for those in which a first scan finds a cell with a line
     break. Turn ``line_breaks`` off to save that scan if there are none.
 
-    With ``whole_files`` no file is split, so there is no such scan and cells may have line breaks. But a
-    file that mixes line ends or has lines of only white space is then refused, and must be read without.
+    With ``whole_files`` no file is split, so there is no such scan. But a file that mixes line ends, has
+    lines of only white space or has a lone CR or LF in a cell may be refused, and must then be read without.
     """
     header = _first_header(spark, path)
     if _cell_headers(header) != list(LEADS.headers.values()):
@@ -143,9 +143,16 @@ def _read(
 
 
 def _refusing_stray_marks(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Read whole, a file has one kind of line end and one byte-order mark. Others would end up in cells."""
-    stray = F.concat_ws("", cells[0], cells[-1]).rlike(f"[\r\n{BYTE_ORDER_MARK}]")
-    return rows.where(F.assert_true(~stray, _STRAY_MARK).isNull())
+    """Read whole, a file has one kind of line end and one byte-order mark. Others would end up in cells.
+
+    Inside a row, only CRLF is sure to have been quoted, since it would have ended the row in any file.
+    """
+    first, *between, last = cells
+    at_edge = F.concat_ws("", first, last).rlike(f"[\r\n{BYTE_ORDER_MARK}]")
+    text = F.concat_ws(",", *between)
+    inside = (text.contains("\r") | text.contains("\n")) & ~text.contains("\r\n")
+    # In a filter or an earlier column, Catalyst would copy this test for each combination of renamed cells.
+    return rows.withColumn(last, F.when(at_edge | inside, F.raise_error(_STRAY_MARK)).otherwise(F.col(last)))
 
 
 def _files_with_open_lines(spark: SparkSession, path: str) -> list[str]:

@@ -149,6 +149,22 @@ def test_one_faulty_file_among_small_ones_stores_nothing(spark, tmp_path, output
     assert not StoredTable(spark, f"{output}/leads").exists()
 
 
+@pytest.mark.parametrize("end, stray", [("\n", "\r"), ("\r\n", "\r"), ("\r\n", "\n"), ("\r", "\n")])
+def test_an_unquoted_line_end_inside_a_row_of_a_small_file_stores_nothing(
+    spark, tmp_path, output, end, stray
+):
+    folder = put_many(spark, tmp_path, faulty=PLAIN_FILE.replace("\n", end).replace("Ada", f"A{stray}da"))
+    with pytest.raises(Py4JJavaError, match="faulty.csv"):
+        load_leads(spark, folder, output)
+    assert not StoredTable(spark, f"{output}/leads").exists()
+
+
+@pytest.mark.parametrize("name", ["A\nda", "A\rda"])
+def test_a_quoted_line_end_in_a_small_file_is_kept(spark, tmp_path, output, name):
+    folder = put_many(spark, tmp_path, quoted=PLAIN_FILE.replace("Ada", f'"{name}"'))
+    assert tuples(load_leads(spark, folder, output), "first_name").count((name,)) == 3
+
+
 def test_an_input_with_a_large_file_is_still_searched(spark, tmp_path, output, search, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", len(PLAIN_FILE))
     folder = put_many(spark, tmp_path, large=PLAIN_FILE + LEAD_LINE)
