item_sales_summary: work out revenue after the shuffle

Symptom: Summing up 0.04 GB of sales into 202 items still wrote and read 36 MB of shuffle.
Evidence: Each of the 2,077,768 rows shuffled to count buyers carried a running sum of prices, although the price is part of the item's key.
Fix: Shuffle only the count and take revenue as price times units on the finished totals. With fractional prices it is now rounded once, so its last digits can differ from those of a running sum.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 207 -> 190 s, shuffle 0.56 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 657 -> 573 s, shuffle 3.36 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 210 -> 179 s, shuffle 0.56 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -80,10 +80,11 @@ def item_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     # A row is shuffled for each buyer of an item, so model and colour travel as one number.
     totals = items.groupBy("price", combination_number(SALES.codes).alias("car")).agg(
         F.count("*").alias("sale_rows"),
-        F.sum("price").alias("revenue"),
         F.count_distinct("customer_id").alias("buyers"),
     )
-    return totals.select(*combination_labels("car", SALES.codes), "price", "sale_rows", "revenue", "buyers")
+    # All sales of an item have the same price, so no running sum has to travel with them.
+    revenue = (F.col("price") * F.col("sale_rows")).alias("revenue")
+    return totals.select(*combination_labels("car", SALES.codes), "price", "sale_rows", revenue, "buyers")
 
 
 def heavy_buyers(spark: SparkSession, folder: str) -> DataFrame:

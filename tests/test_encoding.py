@@ -100,3 +100,14 @@ def test_every_model_and_colour_is_summed_up_apart_and_all_unknown_ones_together
     assert_same_rows(summary, run_sql(folder, statement("item_sales_summary")))
     # As a model, yellow has the same feature as sports.
     assert ("sports", "Blue", 17_000.0, 36, 612_000.0, 2) in tuples(summary)
+
+
+def test_repeated_sales_and_those_without_a_buyer_add_to_units_and_revenue(spark, tmp_path):
+    # Made-up sales: a fleet's one row many times over, and an item that only unknown buyers took.
+    fleet = [sale(1, "fleet", model="sports", colour="red", price="19999.99")] * 1_000
+    unknown = [sale(2, buyer, model=None, colour=None, price="0.5") for buyer in (None, None, "")]
+    folder = write_tables(tmp_path, past_sales=fleet + unknown)
+    assert tuples(item_sales_summary(spark, folder)) == [
+        (None, None, 0.5, 3, 1.5, 0),
+        ("sports", "red", 19_999.99, 1_000, pytest.approx(19_999_990, rel=1e-12), 1),
+    ]

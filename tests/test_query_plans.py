@@ -72,3 +72,9 @@ def test_buyers_of_items_are_counted_in_one_scan_without_shuffling_labels(plan):
     by_buyer, by_item = shuffled_columns(summary)
     assert "customer_id" in by_buyer and not {"model", "colour"} & {*by_buyer, *by_item}
     assert summary.count(") Scan parquet") == 1
+
+
+def test_a_count_is_the_only_total_shuffled_for_each_buyer_of_an_item(plan):
+    by_buyer, _ = shuffled_columns(plan("item_sales_summary", "formatted"))
+    keys, totals = by_buyer[:3], by_buyer[3:]
+    assert "customer_id" in keys and totals == ["count"]
